@@ -2,7 +2,7 @@
 
 The models see only the calendar, the carrier and the distance, so a large table holds each
 combination many times over. Training therefore runs on *examples*: the distinct combinations of
-features and LABEL, each with the number of FLIGHTS it stands for. This gives the same fit, and the
+features and LABEL, each with the number of FLIGHTS it stands for. The objective is the same, and the
 solver's input stops growing long before the table does.
 """
 
@@ -86,7 +86,7 @@ class FeatureCoding:
         )
         if len(per_carrier) > MAX_CARRIERS:
             raise ValueError(f"OP_CARRIER has more than {MAX_CARRIERS} values, too many for one feature each")
-        carriers = tuple(Carrier(row.OP_CARRIER, row.flights, row.positives) for row in per_carrier)
+        carriers = tuple(Carrier(row.OP_CARRIER, row.flights, row.positives or 0) for row in per_carrier)
         flights = sum(carrier.flights for carrier in carriers)
         numeric = tuple(_pool(name, [row[name] for row in per_carrier], flights) for name in NUMERIC_FEATURES)
         return cls(carriers, numeric)

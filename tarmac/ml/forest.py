@@ -51,7 +51,9 @@ def score_forest(rows: DataFrame, model: ForestModel | None) -> DataFrame:
     else:
         trees = model.trees
         only_votes = {trees.probabilityCol: "votes", trees.predictionCol: "", trees.rawPredictionCol: ""}
-        voted = trees.transform(rows.withColumn("features", _features(model.coding)), only_votes)
+        # The copy also sheds the training summary, which Spark 4.1 cannot send to executors once
+        # the session has observed metrics.
+        voted = trees.copy(only_votes).transform(rows.withColumn("features", _features(model.coding)))
         probability = F.when(all_present(NUMERIC_FEATURES), vector_to_array(F.col("votes"))[1])
         scored = voted.withColumn("PROBABILITY", probability).drop("features", "votes")
     return scored.withColumn("PREDICTION", (F.col("PROBABILITY") > 0.5).cast("int"))

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.derived import all_present
 from tarmac.functions.draws import fingerprint, uniform_draw
-from tarmac.schema import FIELDS_BY_NAME
+from tarmac.schema import FLIGHT_COLUMNS
 
 TRAIN_SHARE = 0.8
 
+_REQUIRED = ("OP_CARRIER", "ORIGIN", "DEST", "DISTANCE")
+
 
 @dataclass(frozen=True)
 class Target:
@@ -26,9 +28,13 @@ class Target:
     sample_seed: int
     split_seed: int
 
+    def is_reported(self) -> Column:
+        """True for flights with the outcome behind the label, a carrier, a route and a distance."""
+        return all_present([self.source, *_REQUIRED])
+
     def is_complete(self) -> Column:
         """True for flights with a label, a carrier, a route and a distance."""
-        return all_present([self.label, "OP_CARRIER", "ORIGIN", "DEST", "DISTANCE"])
+        return all_present([self.label, *_REQUIRED])
 
     def is_eligible(self) -> Column:
         """True for complete flights that a binary classifier can learn from."""
@@ -67,8 +73,8 @@ TARGETS = (DELAY, CANCELLATION)
 
 
 def flight_fingerprint() -> Column:
-    """Hashes every reported column, because no smaller set tells all clean flights apart."""
-    return fingerprint(FIELDS_BY_NAME)
+    """Hashes every column, because no smaller set tells all clean flights apart."""
+    return fingerprint(FLIGHT_COLUMNS)
 
 
 def training_columns(target: Target) -> list[str]:
@@ -77,14 +83,14 @@ def training_columns(target: Target) -> list[str]:
 
 
 def training_set(flights: DataFrame, target: Target) -> DataFrame:
-    """The complete flights, narrowed to the columns that bear on a model."""
-    return flights.where(target.is_complete()).select(*training_columns(target))
+    """The fully reported flights, narrowed to the columns that bear on a model."""
+    return flights.where(target.is_reported()).select(*training_columns(target))
 
 
 def split_training_set(flights: DataFrame, target: Target) -> DataFrame:
     """``training_set`` with each flight's SPLIT."""
     split = target.split(flight_fingerprint()).alias("SPLIT")
-    return flights.where(target.is_complete()).select(*training_columns(target), split)
+    return flights.where(target.is_reported()).select(*training_columns(target), split)
 
 
 def draw_for_targets(flights: DataFrame, targets: Sequence[Target] = TARGETS) -> DataFrame:

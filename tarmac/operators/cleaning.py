@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.derived import calendar_parts, delay_label
 from tarmac.functions.parsing import decimal_number, is_blank, parse_as
 from tarmac.operators.joins import null_safe_join
-from tarmac.schema import FIELDS_BY_NAME, REPORTED_FIELDS, Field, require_columns
+from tarmac.schema import FIELDS_BY_NAME, FLIGHT_COLUMNS, REPORTED_FIELDS, Field, require_columns
 
 
 def type_fields(raw: DataFrame, names: Sequence[str] = tuple(FIELDS_BY_NAME)) -> DataFrame:
@@ -55,8 +55,8 @@ def not_yet_stored(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     The stored side is first cut down to its matches. If Spark finds the delivery small enough to
     broadcast, the stored flights are then scanned without being shuffled.
     """
-    known = null_safe_join(stored, delivered, tuple(FIELDS_BY_NAME), "left_semi")
-    return null_safe_join(delivered, known, tuple(FIELDS_BY_NAME), "left_anti")
+    known = null_safe_join(stored, delivered, FLIGHT_COLUMNS, "left_semi")
+    return null_safe_join(delivered, known, FLIGHT_COLUMNS, "left_anti")
 
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:

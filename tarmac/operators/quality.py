@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.derived import all_filled, all_present, flight_month, year_and_month
+from tarmac.functions.derived import all_filled, all_present, month_number, year_and_month
 from tarmac.schema import LEG
 
 
@@ -23,7 +23,7 @@ def conflicting_legs(flights: DataFrame) -> DataFrame:
 
 def carrier_missing_months(flights: DataFrame) -> DataFrame:
     """The months between the table's first and last in which a carrier has no row."""
-    flown = flights.select("OP_CARRIER", flight_month().alias("number")).distinct()
+    flown = flights.select("OP_CARRIER", month_number(F.year("FL_DATE"), F.month("FL_DATE")).alias("number")).distinct()
     span = flown.agg(F.sequence(F.min("number"), F.max("number"))).scalar()
     # Rows without a carrier are dropped by giving them no months rather than by a filter. A filter
     # would be pushed into the scan, and the span could then no longer share that scan.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators import metrics
-from tarmac.operators.streaks import longest_streak
+from tarmac.operators.streaks import as_daily, longest_streak
 
 FAMILIES = {"delay": metrics.DELAY, "canc_div": metrics.DISRUPTION, "dist": metrics.DISTANCE}
 STREAK_REPORT = "s_max_consec_delay_year_carrier"
@@ -57,5 +57,5 @@ def all_reports(days: DataFrame, ordered: bool = False) -> list[Report]:
             if ordered and family != "delay":
                 rows = in_report_order(rows, grain)
             reports.append(Report(report_name(family, grain), rows, () if time_keys else ("OP_CARRIER",)))
-    daily = days.withColumn("AVG_DAILY_ARR_DELAY", metrics.from_totals("AVG_ARR_DELAY"))
+    daily = as_daily(metrics.roll_up(days, ("OP_CARRIER", "FL_DATE"), ["AVG_ARR_DELAY"]))
     return [*reports, Report(STREAK_REPORT, longest_streak(daily))]

@@ -1,6 +1,6 @@
 """Bringing stored history together with newer data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.derived import flight_month
@@ -27,16 +27,20 @@ def monthly_delay_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     months. One grouping both de-duplicates the delivery and compares it with the stored flights.
     """
     stacked = stored.withColumn("stored", F.lit(True)).unionByName(delivered.withColumn("stored", F.lit(False)))
+    counted = F.greatest("stored_copies", F.lit(1))
+    is_new = F.col("stored_copies") == 0
+
+    def mean(name: str) -> Column:
+        return F.try_divide(F.sum(F.col(name).cast("double") * counted), F.sum(F.when(F.isnotnull(name), counted)))
+
     return (
         stacked.groupBy(*FLIGHT_COLUMNS)
-        .agg(F.bool_or("stored").alias("stored"))
+        .agg(F.count_if("stored").alias("stored_copies"))
         .groupBy(*CARRIER_MONTH)
         .agg(
-            F.avg("DEP_DELAY").alias("AVG_DEP_DELAY"),
-            F.avg("ARR_DELAY").alias("AVG_ARR_DELAY"),
-            F.when(F.bool_or("stored"), "updated").otherwise("inserted").alias("ACTION"),
-            F.bool_and("stored").alias("unchanged"),
+            mean("DEP_DELAY").alias("AVG_DEP_DELAY"),
+            mean("ARR_DELAY").alias("AVG_ARR_DELAY"),
+            F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated").alias("ACTION"),
         )
-        .where(~F.col("unchanged"))
-        .drop("unchanged")
+        .where(F.col("ACTION").isNotNull())
     )

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators import metrics
 from tarmac.schema import ROUTE
 
 CARRIER = ("OP_CARRIER",)
@@ -17,11 +18,14 @@ CARRIER = ("OP_CARRIER",)
 
 def daily_arrival_delay(flights: DataFrame, keys: Sequence[str] = CARRIER) -> DataFrame:
     """Mean arrival delay per key and date. Days without any arrival delay have no row."""
-    return (
-        flights.where(F.col("ARR_DELAY").isNotNull())
-        .groupBy(*keys, "YEAR", "FL_DATE")
-        .agg(F.avg("ARR_DELAY").alias("AVG_DAILY_ARR_DELAY"))
-    )
+    arrivals = flights.where(F.col("ARR_DELAY").isNotNull())
+    return as_daily(metrics.summarise(arrivals, (*keys, "FL_DATE"), ["AVG_ARR_DELAY"]), keys)
+
+
+def as_daily(means: DataFrame, keys: Sequence[str] = CARRIER) -> DataFrame:
+    """A table of AVG_ARR_DELAY per key and date, in the form that the streak functions take."""
+    mean = F.col("AVG_ARR_DELAY").alias("AVG_DAILY_ARR_DELAY")
+    return means.select(*keys, F.year("FL_DATE").alias("YEAR"), "FL_DATE", mean)
 
 
 def _number_delayed_days(daily: DataFrame, keys: Sequence[str]) -> DataFrame:

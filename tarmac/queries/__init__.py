@@ -4,3 +4,23 @@ Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that
 into a fresh work folder and return what they read back from it. Where SQL can state a result, a
 ``*_SQL`` constant beside the query does so in DuckDB's dialect, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query in this package, by the name of its function."""
+    modules = (importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }

@@ -98,8 +98,9 @@ def _vectors_sql(flights: str) -> str:
     return f"""
         WITH coding AS ({CARRIER_INDEX_SQL}),
         coded AS (
-            SELECT flights.*, (SELECT count(*) FROM coding) AS k, coalesce(INDEX_CARRIER, k)::int AS INDEX_CARRIER
-            FROM ({flights}) flights LEFT JOIN coding USING (OP_CARRIER) WHERE DISTANCE IS NOT NULL)
+            SELECT flights.*, coalesce(INDEX_CARRIER, k)::int AS INDEX_CARRIER
+            FROM (SELECT *, (SELECT count(*) FROM coding) AS k FROM ({flights})) flights
+            LEFT JOIN coding USING (OP_CARRIER) WHERE DISTANCE IS NOT NULL)
         SELECT *, [MONTH, DAYOFMONTH, DAYOFWEEK]::double[]
                   || list_transform(range(k), lambda slot: (slot = INDEX_CARRIER)::double)
                   || [DISTANCE::double] AS FEATURES_UNSCALED
@@ -113,7 +114,7 @@ ASSEMBLED_FEATURES_SQL = f"""
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay model's feature vectors, standardised over its training set."""
     features = _delay_coding(spark, data_dir).standardised().alias("FEATURES")
-    return flight_history(spark, data_dir).where(DELAY.is_complete()).select(*LEG, DELAY.label, features)
+    return flight_history(spark, data_dir).where(DELAY.is_reported()).select(*LEG, DELAY.label, features)
 
 
 SCALED_FEATURES_SQL = f"""
