@@ -80,6 +80,9 @@ _TOPIC = _all_of(
     _option("--topic", default=LIVE_TOPIC, help="the topic's name (default: %(default)s)"),
     _key_values("--topic-option", "a setting of the Kafka connector or the file stream"),
 )
+_START = _option(
+    "--start", choices=("earliest", "latest"), help="where a new job begins (default: latest on Kafka, else earliest)"
+)
 _KEEP_NULLS = _option("--keep-nulls", action="store_true", help="send missing values as null instead of 0")
 _CHECKPOINTS = _option("--checkpoints", required=True, metavar="FOLDER", help="shared folder from which to resume")
 _STREAM = _all_of(
@@ -127,10 +130,10 @@ def _publisher(args: Namespace) -> ParquetFolder | SearchCluster | SearchBulkFil
     return _destination(args) or SearchBulkFiles(args.bulk_files)
 
 
-def _topic(args: Namespace, starting_offsets: str = "latest") -> Topic:
+def _topic(args: Namespace, starting_offsets: str | None = None) -> Topic:
     if args.kafka:
-        return KafkaTopic(args.kafka, args.topic, starting_offsets, dict(args.topic_option))
-    return FolderTopic(args.topic_folder, args.topic, dict(args.topic_option))
+        return KafkaTopic(args.kafka, args.topic, starting_offsets or "latest", dict(args.topic_option))
+    return FolderTopic(args.topic_folder, args.topic, starting_offsets or "earliest", dict(args.topic_option))
 
 
 def _stream_settings(args: Namespace) -> StreamSettings:
@@ -229,10 +232,10 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     feed.publish_events(_raw(spark, args), _topic(args), fill_missing=not args.keep_nulls)
 
 
-@_job("echo", _TOPIC, _OPTIONAL_DESTINATION, _STREAM)
+@_job("echo", _TOPIC, _START, _OPTIONAL_DESTINATION, _STREAM)
 def _echo(spark: SparkSession, args: Namespace) -> None:
     """Copy a topic unchanged, to the console unless a destination is given."""
-    feed.echo_topic(spark, _topic(args), _destination(args) or Console(), _stream_settings(args))
+    feed.echo_topic(spark, _topic(args, args.start), _destination(args) or Console(), _stream_settings(args))
 
 
 _EXTRA_OUTPUTS = ("events", "quarantine", "latest_flights", "airport_hours", "delay_streaks")
@@ -241,6 +244,7 @@ _EXTRA_OUTPUTS = ("events", "quarantine", "latest_flights", "airport_hours", "de
 @_job(
     "stream",
     _TOPIC,
+    _START,
     _MODELS,
     _DESTINATION,
     _STREAM,
@@ -250,7 +254,8 @@ _EXTRA_OUTPUTS = ("events", "quarantine", "latest_flights", "airport_hours", "de
 )
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Score live events and keep their monthly statistics."""
-    with speed_layer.LiveOutputs(spark, _topic(args), _destination(args), _stream_settings(args)) as outputs:
+    topic = _topic(args, args.start)
+    with speed_layer.LiveOutputs(spark, topic, _destination(args), _stream_settings(args)) as outputs:
         outputs.scored_events(args.models)
         outputs.monthly_stats()
         for name in set(args.also):

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,12 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.createNewFile(hadoop_path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    fs, hadoop_path = _resolve(spark, path)
+    if not fs.rename(hadoop_path, _resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str):
     fs, hadoop_path = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
     return fs.globStatus(hadoop_path) or []
@@ -53,6 +60,13 @@ def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
+def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Refuse a path that holds anything but an earlier write by Spark, so that a typo destroys nothing."""
+    written_by_spark = ",".join(["part-*", "_*", ".*.crc", ".spark-staging-*", *(f"{name}=*" for name in partition_by)])
+    if is_file(spark, path) or len(_glob(spark, path, "*")) > len(_glob(spark, path, f"{{{written_by_spark}}}")):
+        raise FileExistsError(f"{path} holds something other than a table, so it is not replaced")
+
+
 class OwnFolder:
     """A folder that this process creates under a unique name, and so may also remove."""
 

@@ -1,0 +1,42 @@
+"""Reading the first line of a file without reading the rest.
+
+This module is shipped by value and imports nothing else from the package, so executors need no copy.
+"""
+
+import io
+import sys
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _read_first_line(uri: str) -> str | None:
+    if not uri.lower().endswith(".csv"):
+        return None
+    # Spark leaves accented letters in its URIs, which Arrow wants escaped.
+    file_system, path = FileSystem.from_uri(quote(uri, safe="%/:@"))
+    with io.TextIOWrapper(file_system.open_input_stream(path), encoding="utf-8", errors="replace") as text:
+        return text.readline().rstrip("\n")
+
+
+def first_line(uri: Column) -> Column:
+    """The first line of each uncompressed CSV file.
+
+    Other files give null. So does a whole batch once Arrow fails to open one of its files, since a
+    file system that it lacks support or credentials for would fail, perhaps slowly, on all of them.
+    """
+
+    @F.arrow_udf("string")
+    def read(uris: pa.Array) -> pa.Array:
+        try:
+            return pa.array([_read_first_line(each) for each in uris.to_pylist()], pa.string())
+        except (OSError, pa.ArrowException):
+            return pa.nulls(len(uris), pa.string())
+
+    return read(uri)

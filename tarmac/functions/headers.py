@@ -1,4 +1,4 @@
-"""Judging a CSV header line against the standard raw layout."""
+"""Checking a CSV header line against the standard raw layout."""
 
 from collections.abc import Iterable
 

@@ -23,11 +23,12 @@ def decimal_number(text: Column, sql_type: str = "float") -> Column:
     """ASCII digits with an optional sign, point, exponent and surrounding spaces.
 
     A bare cast would also take ``NaN``, ``12f`` and ``0x1p3``, and turn overflow into infinity.
-    The search for such characters costs more than the cast, so it is skipped for unpadded text
-    ending in ``.00``: nearly all of the data, and never one of those forms.
+    Ruling those out costs more than the cast, so it is skipped for short, unpadded text ending in
+    ``.00``: nearly all of the data, and never one of those forms.
     """
-    usual = text.endswith(".00") & (text > "!")
-    return F.when(usual | ~text.rlike(_FOREIGN_TO_DECIMALS), finite(text.try_cast(sql_type)))
+    usual = text.endswith(".00") & (text > "!") & (F.octet_length(text) < 20)
+    number = text.try_cast(sql_type)
+    return F.when(usual, number).when(~text.rlike(_FOREIGN_TO_DECIMALS), finite(number))
 
 
 def flag(text: Column) -> Column:
@@ -48,10 +49,3 @@ def loose_date(text: Column) -> Column:
 def clock_hour(hhmm: Column) -> Column:
     """The hour of a four-digit clock time, where ``2400`` is hour 0."""
     return F.when(hhmm.rlike(_CLOCK_TIME), F.substring(hhmm, 1, 2).try_cast("int") % 24)
-
-
-def parse_as(text: Column, sql_type: str) -> Column:
-    """Raw text as one of the clean table's types. Strings pass unchanged."""
-    if sql_type == "string":
-        return text
-    return {"date": strict_date, "float": decimal_number, "int": flag}[sql_type](text)

@@ -1,13 +1,15 @@
 """Studies of the linear classifier. Each scans the flights once and then works on their examples."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.ml.evaluation import count_outcomes, with_measures
-from tarmac.ml.features import FeatureCoding, count_examples
-from tarmac.ml.linear import LinearModel, fit_svm, held_for_training, score
+from tarmac.ml.features import FeatureCoding
+from tarmac.ml.linear import LinearModel, fit_svm, fit_vectors, score, svm, training_vectors
 from tarmac.ml.targets import DELAY
-from tarmac.runtime import run_concurrently, summary_frame
+from tarmac.runtime import cached, run_concurrently, summary_frame
 
 REGULARISATION_GRID = (0.001, 0.01, 0.1, 1.0)
 
@@ -30,52 +32,58 @@ def cross_validate(
     into each other. Of equally good settings the strongest regularisation wins.
     """
     spark = flights.sparkSession
-    fold_number = (F.col("DAYOFMONTH") % folds).alias("FOLD")
-    with held_for_training(count_examples(flights.where(DELAY.is_eligible()), DELAY.label, [fold_number])) as examples:
-        training = {fold: examples.where(F.col("FOLD") != fold) for fold in _values(examples, "FOLD")}
-        codings = dict(zip(training, run_concurrently(spark, FeatureCoding.learn, training.values())))
-
-        def run_trial(setting: tuple[float, int]) -> dict:
-            regularisation, fold = setting
-            model = fit_svm(training[fold], codings[fold], regularisation)
-            tested = count_outcomes(score(examples.where(F.col("FOLD") == fold), model).fillna(0, "PREDICTION")).first()
+    examples = DELAY.examples(flights, by=[(F.col("DAYOFMONTH") % folds).alias("FOLD")])
+    by_fold = run_concurrently(spark, lambda fold: _try_fold(examples, fold, grid), _values(examples, "FOLD"))
+    trials = list(chain.from_iterable(by_fold))
+    correct = {value: sum(trial["N_CORRECT"] for trial in trials if trial["REG_PARAM"] == value) for value in grid}
+    best = max(grid, key=lambda value: (correct[value], value))
+    results = [{**trial, "IS_BEST": trial["REG_PARAM"] == best} for trial in trials]
+    return summary_frame(spark, results, _TRIAL_SCHEMA), fit_svm(examples, solver=svm(best))
+
+
+def _try_fold(examples: DataFrame, fold: int, grid: tuple[float, ...]) -> list[dict]:
+    """Test every setting on one fold. Where nothing can be trained, every prediction is 0."""
+    training, test = examples.where(F.col("FOLD") != fold), examples.where(F.col("FOLD") == fold)
+    coding = FeatureCoding.learn(training)
+    with cached(training_vectors(training, coding)) as vectors:
+
+        def trial(regularisation: float) -> dict:
+            model = fit_vectors(vectors, coding, svm(regularisation))
+            tested = count_outcomes(score(test, model).fillna(0, "PREDICTION")).first()
             return {
                 "REG_PARAM": regularisation,
                 "FOLD": fold,
-                "N_TRAIN": codings[fold].flights,
+                "N_TRAIN": coding.flights,
                 "N_TEST": tested.N_TEST,
                 "N_DELAYED": tested.N_POSITIVE,
                 "N_CORRECT": tested.TP + tested.TN,
                 "ACCURACY": (tested.TP + tested.TN) / tested.N_TEST,
             }
 
-        trials = run_concurrently(spark, run_trial, [(value, fold) for value in grid for fold in training])
-        correct = {value: sum(trial["N_CORRECT"] for trial in trials if trial["REG_PARAM"] == value) for value in grid}
-        best = max(grid, key=lambda value: (correct[value], value))
-        results = [{**trial, "IS_BEST": trial["REG_PARAM"] == best} for trial in trials]
-        return summary_frame(spark, results, _TRIAL_SCHEMA), fit_svm(examples, regularisation=best)
+        return run_concurrently(examples.sparkSession, trial, grid)
 
 
 def backtest(flights: DataFrame) -> DataFrame:
     """Month by month, how the delay model does on each year when trained on the years before it."""
-    spark = flights.sparkSession
-    with held_for_training(count_examples(flights.where(DELAY.is_eligible()), DELAY.label, ["YEAR"])) as examples:
+    examples = DELAY.examples(flights, by=["YEAR"])
 
-        def test_year(year: int) -> list[dict]:
-            past = examples.where(F.col("YEAR") < year)
-            coding = FeatureCoding.learn(past)
-            scored = score(examples.where(F.col("YEAR") == year), fit_svm(past, coding))
-            months = with_measures(count_outcomes(scored, by=["YEAR", "MONTH"])).collect()
-            return [{**month.asDict(), "N_TRAIN": coding.flights, "N_DELAYED": month.N_POSITIVE} for month in months]
+    def test_year(year: int) -> list[dict]:
+        past = examples.where(F.col("YEAR") < year)
+        coding = FeatureCoding.learn(past)
+        scored = score(examples.where(F.col("YEAR") == year), fit_svm(past, coding))
+        months = with_measures(count_outcomes(scored, by=["YEAR", "MONTH"])).collect()
+        return [{**month.asDict(), "N_TRAIN": coding.flights, "N_DELAYED": month.N_POSITIVE} for month in months]
 
-        years = run_concurrently(spark, test_year, _values(examples, "YEAR")[1:])
-    return summary_frame(spark, [month for months in years for month in months], _BACKTEST_SCHEMA)
+    years = run_concurrently(flights.sparkSession, test_year, _values(examples, "YEAR")[1:])
+    return summary_frame(flights.sparkSession, list(chain.from_iterable(years)), _BACKTEST_SCHEMA)
 
 
-def converged_weights(flights: DataFrame, max_iterations: int = 500) -> DataFrame:
-    """What each standardised feature contributes to the delay model once its solver has converged."""
-    with held_for_training(count_examples(flights.where(DELAY.is_eligible()), DELAY.label)) as examples:
-        model = fit_svm(examples, max_iterations=max_iterations)
+def converged_weights(flights: DataFrame, max_iterations: int = 500, tolerance: float = 5e-4) -> DataFrame:
+    """What each standardised feature contributes to the delay model once its solver has converged.
+
+    The solver stops when its last 20 iterations together have gained less than ``tolerance``.
+    """
+    model = fit_svm(DELAY.examples(flights), solver=svm(max_iterations=max_iterations, tolerance=tolerance))
     records = []
     if model:
         records = [

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tarmac.runtime import checkpointed
+
 NUMERIC_FEATURES = ("MONTH", "DAYOFMONTH", "DAYOFWEEK", "DISTANCE")
 FEATURE_COLUMNS = (*NUMERIC_FEATURES, "OP_CARRIER")
 # Carrier codes have two characters, so a count near this means that the column holds something else.
@@ -20,8 +22,12 @@ MAX_CARRIERS = 10_000
 
 
 def count_examples(flights: DataFrame, label: str, by: Sequence[Column | str] = ()) -> DataFrame:
-    """Collapse flights into examples, keeping apart those that differ in ``by``."""
-    return flights.groupBy(*by, *FEATURE_COLUMNS, F.col(label).alias("LABEL")).agg(F.count("*").alias("FLIGHTS"))
+    """Collapse flights into examples, keeping apart those that differ in ``by``.
+
+    The examples are checkpointed, so that no later pass, and no lost executor, scans the flights again.
+    """
+    alike = flights.groupBy(*by, *FEATURE_COLUMNS, F.col(label).alias("LABEL"))
+    return checkpointed(alike.agg(F.count("*").alias("FLIGHTS")))
 
 
 def as_examples(flights: DataFrame, label: str) -> DataFrame:

@@ -1,8 +1,6 @@
 """Linear classifiers: fitted by MLlib, applied as column expressions."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -12,18 +10,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.ml.features import FEATURE_COLUMNS, FeatureCoding, doubles
+from tarmac.ml.features import FEATURE_COLUMNS, FeatureCoding, Slot, doubles
 from tarmac.ml.storage import load_document, save_document
-from tarmac.runtime import cached
 from tarmac.schema import missing_columns
 
 logger = logging.getLogger(__name__)
 
-# The standard settings of both support vector classifiers.
-MAX_ITERATIONS = 10
-REGULARISATION = 0.1
+Solver = LinearSVC | LogisticRegression
 
-_EXAMPLES_PER_TASK = 100_000
+# The features arrive standardised, so the penalty applies to the weights as they are.
+_SOLVER_INPUT = {"labelCol": "LABEL", "weightCol": "weight", "standardization": False}
 
 
 @dataclass(frozen=True)
@@ -44,12 +40,15 @@ class LinearModel:
         No vector is built. All carrier slots together come to one constant per carrier, so scoring
         is a lookup and four products, the same in batch and on a stream.
         """
-        weight = {slot.name: value for slot, value in zip(self.coding.slots, self.weights)}
-        carrier_slots = self.coding.carrier_slots
-        unknown = self.intercept + sum(weight[slot.name] * slot.standardise(0.0) for slot in carrier_slots)
-        known = [unknown + weight[slot.name] * (slot.standardise(1.0) - slot.standardise(0.0)) for slot in carrier_slots]
-        terms = (slot.standardise(F.col(slot.name).cast("double")) * weight[slot.name] for slot in self.coding.numeric)
-        return sum(terms, start=doubles([*known, unknown])[self.coding.carrier_index()])
+        weight = dict(zip(self.coding.slots, self.weights))
+
+        def term(slot: Slot, value: Column | float) -> Column | float:
+            return slot.standardise(value) * weight[slot]
+
+        unknown = self.intercept + sum(term(slot, 0.0) for slot in self.coding.carrier_slots)
+        known = [unknown - term(slot, 0.0) + term(slot, 1.0) for slot in self.coding.carrier_slots]
+        by_carrier = doubles([*known, unknown])[self.coding.carrier_index()]
+        return sum((term(slot, F.col(slot.name).cast("double")) for slot in self.coding.numeric), start=by_carrier)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model with its feature preparation, replacing the earlier one."""
@@ -70,7 +69,9 @@ def load_if_usable(spark: SparkSession, folder: str) -> LinearModel | None:
         return None
 
 
-def score(rows: DataFrame, model: LinearModel | None, margin: str = "MARGIN", prediction: str = "PREDICTION") -> DataFrame:
+def score(
+    rows: DataFrame, model: LinearModel | None, margin: str = "MARGIN", prediction: str = "PREDICTION"
+) -> DataFrame:
     """Add a margin and a 0/1 prediction to every row of a table or stream.
 
     Both are null for a row that cannot be scored, and for all rows if there is no model or a feature
@@ -82,41 +83,38 @@ def score(rows: DataFrame, model: LinearModel | None, margin: str = "MARGIN", pr
     return rows.withColumn(margin, value).withColumn(prediction, (F.col(margin) > 0).cast("int"))
 
 
-@contextmanager
-def held_for_training(examples: DataFrame) -> Iterator[DataFrame]:
-    """Cache examples, in no more tasks than their number warrants: a solver runs a job per step."""
-    with cached(examples):
-        yield examples.coalesce(examples.count() // _EXAMPLES_PER_TASK + 1)
+def svm(regularisation: float = 0.1, max_iterations: int = 10, tolerance: float = 1e-6) -> LinearSVC:
+    """A support vector solver, by default with the standard settings of both models."""
+    return LinearSVC(regParam=regularisation, maxIter=max_iterations, tol=tolerance, **_SOLVER_INPUT)
+
+
+def training_vectors(examples: DataFrame, coding: FeatureCoding, balanced: bool = False) -> DataFrame:
+    """The solver's input. An example weighs its flights or, if ``balanced``, their share of its class."""
+    weight = F.col("FLIGHTS")
+    if balanced:
+        weight /= F.when(F.col("LABEL") == 1, coding.positives).otherwise(coding.flights - coding.positives)
+    return examples.select("LABEL", weight.alias("weight"), array_to_vector(coding.standardised()).alias("features"))
+
+
+def fit_vectors(vectors: DataFrame, coding: FeatureCoding, solver: Solver) -> LinearModel | None:
+    """Fit ``training_vectors``; None, with a warning, if they lack a class."""
+    if coding.obstacle:
+        logger.warning("Training skipped: %s", coding.obstacle)
+        return None
+    fitted = solver.fit(vectors)
+    return LinearModel(coding, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
 
 def fit_svm(
-    examples: DataFrame,
-    coding: FeatureCoding | None = None,
-    regularisation: float = REGULARISATION,
-    max_iterations: int = MAX_ITERATIONS,
+    examples: DataFrame, coding: FeatureCoding | None = None, solver: LinearSVC | None = None
 ) -> LinearModel | None:
-    """A support vector classifier; None, with a warning, if the examples lack a class.
-
-    Pass the examples' ``coding`` if it is already known.
-    """
-    solver = LinearSVC(regParam=regularisation, maxIter=max_iterations, standardization=False)
-    return _fit(solver, examples, coding or FeatureCoding.learn(examples), F.col("FLIGHTS"))
+    """A support vector classifier. Pass the examples' ``coding`` if it is already known."""
+    coding = coding or FeatureCoding.learn(examples)
+    return fit_vectors(training_vectors(examples, coding), coding, solver or svm())
 
 
 def fit_balanced(examples: DataFrame, regularisation: float = 0.01, max_iterations: int = 25) -> LinearModel | None:
     """A logistic regression in which both classes weigh the same, so that a rare one is not ignored."""
     coding = FeatureCoding.learn(examples)
-    class_size = F.when(F.col("LABEL") == 1, coding.positives).otherwise(coding.flights - coding.positives)
-    solver = LogisticRegression(regParam=regularisation, maxIter=max_iterations, standardization=False)
-    return _fit(solver, examples, coding, F.col("FLIGHTS") / class_size)
-
-
-def _fit(
-    solver: LinearSVC | LogisticRegression, examples: DataFrame, coding: FeatureCoding, weight: Column
-) -> LinearModel | None:
-    if coding.obstacle:
-        logger.warning("Training skipped: %s", coding.obstacle)
-        return None
-    vectors = examples.select("LABEL", weight.alias("weight"), array_to_vector(coding.standardised()).alias("features"))
-    fitted = solver.setLabelCol("LABEL").setWeightCol("weight").fit(vectors)
-    return LinearModel(coding, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+    solver = LogisticRegression(regParam=regularisation, maxIter=max_iterations, tol=1e-4, **_SOLVER_INPUT)
+    return fit_vectors(training_vectors(examples, coding, balanced=True), coding, solver)

@@ -5,9 +5,12 @@ import json
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tarmac import filesystem
+
 
 def save_document(spark: SparkSession, document: dict, folder: str) -> None:
-    """Replace whatever ``folder`` held."""
+    """Replace the document that ``folder`` holds."""
+    filesystem.require_replaceable(spark, folder)
     spark.range(1, numPartitions=1).select(F.lit(json.dumps(document))).write.save(folder, "text", "overwrite")
 
 

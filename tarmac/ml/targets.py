@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.derived import all_present
 from tarmac.functions.draws import fingerprint, uniform_draw
+from tarmac.ml.features import count_examples
 from tarmac.schema import FLIGHT_COLUMNS
 
 TRAIN_SHARE = 0.8
@@ -40,6 +41,10 @@ class Target:
         """True for complete flights that a binary classifier can learn from."""
         return self.is_complete() & F.col(self.label).isin(0, 1)
 
+    def examples(self, flights: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+        """All eligible flights as counted examples."""
+        return count_examples(flights.where(self.is_eligible()), self.label, by)
+
     def is_sampled(self, flight: Column) -> Column:
         """Whether the flight with this ``flight_fingerprint`` is in the sample."""
         return uniform_draw(flight, self.sample_seed) < self.sample_fraction

@@ -6,37 +6,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.derived import calendar_parts, delay_label
-from tarmac.functions.parsing import decimal_number, is_blank, parse_as
+from tarmac.functions.parsing import decimal_number, flag, is_blank, strict_date
 from tarmac.operators.joins import null_safe_join
 from tarmac.schema import FIELDS_BY_NAME, FLIGHT_COLUMNS, REPORTED_FIELDS, Field, require_columns
 
 
-def type_fields(raw: DataFrame, names: Sequence[str] = tuple(FIELDS_BY_NAME)) -> DataFrame:
-    """The named clean columns, read from their raw ones. Every row stays.
+def type_fields(raw: DataFrame, fields: Sequence[Field] = REPORTED_FIELDS, *extra: Column) -> DataFrame:
+    """The fields read from their raw columns, followed by any ``extra`` expressions. Every row stays.
 
     The measures are parsed as one array. Spelled out column by column, they generate a method too
     long for the JVM to compile, which then runs at about half the speed.
     """
-    fields = [FIELDS_BY_NAME[name] for name in names]
     require_columns(raw, [field.raw for field in fields])
     measures = [field.raw for field in fields if field.type == "float"]
 
     def typed(field: Field) -> Column:
-        if field.raw in measures:
-            return F.col("measures")[measures.index(field.raw)]
-        return parse_as(F.col(field.raw), field.type)
+        if field.type == "float":
+            return F.expr(f"measures[{measures.index(field.raw)}] AS {field.name}")
+        if field.type == "string":
+            return F.expr(f"{field.raw} AS {field.name}")
+        return {"date": strict_date, "int": flag}[field.type](F.col(field.raw)).alias(field.name)
 
-    parsed = raw.withColumn("measures", F.transform(F.array(*measures), lambda text: decimal_number(text)))
-    return parsed.select(*(typed(field).alias(field.name) for field in fields))
+    texts = F.expr(f"array({', '.join(measures)})")
+    parsed = raw.select("*", F.transform(texts, lambda text: decimal_number(text)).alias("measures"))
+    return parsed.select(*map(typed, fields), *extra)
+
+
+def _dated_and_labelled(typed: DataFrame, delay_threshold: float) -> DataFrame:
+    derived = {**calendar_parts("FL_DATE"), "IS_DELAY": delay_label(F.col("ARR_DELAY"), delay_threshold)}
+    return typed.where(F.col("FL_DATE").isNotNull()).withColumns(derived)
 
 
 def dated_flights(raw: DataFrame, delay_threshold: float = 0) -> DataFrame:
     """All 40 clean columns for each record with a readable date, repeats included."""
-    return (
-        type_fields(raw)
-        .where(F.col("FL_DATE").isNotNull())
-        .withColumns({**calendar_parts("FL_DATE"), "IS_DELAY": delay_label(F.col("ARR_DELAY"), delay_threshold)})
-    )
+    return _dated_and_labelled(type_fields(raw), delay_threshold)
 
 
 def clean_flights(raw: DataFrame, delay_threshold: float = 0) -> DataFrame:
@@ -46,7 +49,7 @@ def clean_flights(raw: DataFrame, delay_threshold: float = 0) -> DataFrame:
     number is spelled collapse, while differing reports of one leg all stay. Each task drops its own
     repeats before the shuffle, so a heavily repeated record makes no hot partition.
     """
-    return dated_flights(raw, delay_threshold).distinct()
+    return _dated_and_labelled(type_fields(raw).distinct(), delay_threshold)
 
 
 def not_yet_stored(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -82,18 +85,13 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
 def cast_failure_profile(raw: DataFrame) -> DataFrame:
     """For each typed column, how many raw values are missing, readable or silently lost."""
     fields = [field for field in REPORTED_FIELDS if field.type != "string"]
-    require_columns(raw, [field.raw for field in fields])
-
-    def profile(field: Field) -> Column:
-        missing = F.count_if(is_blank(F.col(field.raw)))
-        readable = F.count(parse_as(F.col(field.raw), field.type))
-        return F.struct(
-            F.lit(field.raw).alias("RAW_COLUMN"), missing.alias("N_MISSING"), readable.alias("N_READABLE")
-        )
-
-    totals = raw.agg(F.count("*").alias("rows"), F.array(*map(profile, fields)).alias("profiles"))
-    return (
-        totals.select("rows", F.inline("profiles"))
-        .withColumn("N_UNREADABLE", F.col("rows") - F.col("N_MISSING") - F.col("N_READABLE"))
-        .drop("rows")
+    blanks = (is_blank(F.col(field.raw)).alias(f"{field.name}_blank") for field in fields)
+    profiles = (
+        F.expr(f"""
+            struct('{field.raw}' AS RAW_COLUMN,
+                   count_if({field.name}_blank) AS N_MISSING,
+                   count({field.name}) AS N_READABLE,
+                   count(*) - count_if({field.name}_blank) - count({field.name}) AS N_UNREADABLE)""")
+        for field in fields
     )
+    return type_fields(raw, fields, *blanks).agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))

@@ -64,7 +64,7 @@ def check_csv_lines(lines: DataFrame) -> DataFrame:
 
 
 def screen_downloads(downloads: DataFrame) -> DataFrame:
-    """Judge downloads by their HTTP response alone.
+    """Sort out downloads by their HTTP response alone.
 
     ``refusal`` is ``http_error``, ``not_zip`` or null. Refused downloads lose their ``content``, so
     it is never sent on to be unpacked.

@@ -28,7 +28,7 @@ def read_checked_csv(spark: SparkSession, pattern: str) -> DataFrame:
     Logs what the raw folder holds, and each rejected file with the columns that it lacks.
     """
     listing = csv_files.list_files(spark, csv_files.folder_of(pattern))
-    for file in listing.orderBy("path").toLocalIterator():
+    for file in listing.hint("rebalance").sortWithinPartitions("path").toLocalIterator():
         logger.info("Found %s (%d bytes)", file.path, file.length)
 
     rejected = checkpointed(csv_files.check_headers(spark, pattern).where(F.col("STATUS") != "ok"))
@@ -43,8 +43,8 @@ def store_clean(raw: DataFrame, table: ParquetTable, delay_threshold: float = 0)
     read = Counted(raw)
     kept = Counted(clean_flights(read.rows, delay_threshold))
     table.replace(kept.rows)
-    logger.info("Read %d records and kept %d flights in %s", read.count, kept.count, table.path)
-    return CleaningSummary(read.count, kept.count)
+    logger.info("Read %d records and kept %d flights in %s", read.total, kept.total, table.path)
+    return CleaningSummary(read.total, kept.total)
 
 
 def clean_csv_files(spark: SparkSession, pattern: str, output: str) -> CleaningSummary:
@@ -59,10 +59,10 @@ def reload_months(raw: DataFrame, table: ParquetTable, first_year: int, first_mo
     Returns how many those were.
     """
     too_early = flight_month() < month_number(first_year, first_month)
-    set_aside = Counted(clean_flights(raw), too_early)
-    table.replace_partitions(set_aside.rows.where(~too_early))
-    logger.info("Set aside %d flights dated before %04d-%02d", set_aside.count, first_year, first_month)
-    return set_aside.count
+    delivered = Counted(clean_flights(raw), too_early)
+    table.replace_partitions(delivered.rows.where(~too_early))
+    logger.info("Set aside %d flights dated before %04d-%02d", delivered.matching, first_year, first_month)
+    return delivered.matching
 
 
 def upsert_legs(raw: DataFrame, table: ParquetTable) -> None:

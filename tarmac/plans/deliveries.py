@@ -30,7 +30,7 @@ def append_new_flights(flights: DataFrame, output: str) -> int:
     def append(rows: DataFrame) -> int:
         added = Counted(rows)
         table.append(added.rows)
-        return added.count
+        return added.total
 
     if table.read_for_update().isEmpty():
         return append(flights.distinct())

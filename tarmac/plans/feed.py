@@ -4,12 +4,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.runtime import Counted
 from tarmac.schema import MESSAGE_ID
 from tarmac.sources.destinations import StreamSink
 from tarmac.sources.live_tables import LiveTable
-from tarmac.sources.topics import Topic
+from tarmac.sources.topics import FolderTopic, Topic
 from tarmac.streaming.events import draft_events, to_messages
 from tarmac.streaming.runner import StreamGroup, StreamSettings
 
@@ -26,10 +27,9 @@ class PublishingSummary:
 
 def publish_events(raw: DataFrame, topic: Topic, fill_missing: bool = True) -> PublishingSummary:
     """Send one keyed JSON event per raw record, skipping those with an unreadable number."""
-    drafts = Counted(draft_events(raw, fill_missing))
-    messages = Counted(to_messages(drafts.rows))
-    topic.publish(messages.rows)
-    summary = PublishingSummary(sent=messages.count, skipped=drafts.count - messages.count)
+    drafts = Counted(draft_events(raw, fill_missing), F.col("sendable"), observe=isinstance(topic, FolderTopic))
+    topic.publish(to_messages(drafts.rows))
+    summary = PublishingSummary(sent=drafts.matching, skipped=drafts.total - drafts.matching)
     logger.info("Sent %d events and skipped %d records with an unreadable number", summary.sent, summary.skipped)
     return summary
 
@@ -37,4 +37,4 @@ def publish_events(raw: DataFrame, topic: Topic, fill_missing: bool = True) -> P
 def echo_topic(spark: SparkSession, topic: Topic, sink: StreamSink, settings: StreamSettings) -> None:
     """Pass every record of a topic to a sink, byte for byte."""
     with StreamGroup(settings) as streams:
-        streams.publish(topic.subscribe(spark), TOPIC_COPY, sink)
+        streams.publish(topic.subscribe(spark, settings.checkpoints), TOPIC_COPY, sink)

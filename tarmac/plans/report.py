@@ -38,7 +38,8 @@ def publish_carrier_reports(
 
 def publish_monthly_delay(flights: DataFrame, destination: Publisher, prefix: str = REPORT_PREFIX) -> None:
     """Replace just the monthly delay report."""
-    destination.replace(reports.carrier_report(flights, "delay", "year_month"), prefix + MONTHLY_DELAY_REPORT, CARRIER_MONTH)
+    rows = reports.carrier_report(flights, "delay", "year_month")
+    destination.replace(rows, prefix + MONTHLY_DELAY_REPORT, CARRIER_MONTH)
 
 
 def refresh_monthly_delay(

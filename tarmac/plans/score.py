@@ -8,7 +8,6 @@ from tarmac.ml.features import NUMERIC_FEATURES
 from tarmac.ml.linear import load_if_usable, score
 from tarmac.ml.targets import TARGETS
 from tarmac.plans.train import model_path
-from tarmac.runtime import Counted
 from tarmac.schema import LEG
 from tarmac.sources.destinations import Publisher
 
@@ -23,6 +22,5 @@ def publish_predictions(flights: DataFrame, model_folder: str, destination: Publ
     for target in TARGETS:
         model = load_if_usable(flights.sparkSession, model_path(model_folder, target))
         scored = score(scored, model, target.margin, target.prediction)
-    published = Counted(scored)
-    destination.replace(published.rows, name)
-    logger.info("Published %d predictions to %s", published.count, name)
+    destination.replace(scored, name)
+    logger.info("Published %s", name)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac import filesystem
 from tarmac.ml.linear import load_if_usable, score
 from tarmac.ml.targets import CANCELLATION, DELAY, Target
 from tarmac.operators.serving import monthly_stats
@@ -12,6 +11,7 @@ from tarmac.plans.train import model_path
 from tarmac.schema import CARRIER_MONTH, MESSAGE_ID
 from tarmac.sources.destinations import StreamSink
 from tarmac.sources.live_tables import LiveTable
+from tarmac.sources.parquet_table import ParquetTable
 from tarmac.sources.topics import Topic
 from tarmac.streaming import aggregates
 from tarmac.streaming.events import decode_events, faulty_messages
@@ -43,7 +43,7 @@ class LiveOutputs(StreamGroup):
         super().__init__(settings)
         self._spark = spark
         self._sink = sink
-        self._messages = topic.subscribe(spark)
+        self._messages = topic.subscribe(spark, settings.checkpoints)
         self._timed_events = decode_events(self._messages, keep=(*MESSAGE_ID, "timestamp"))
         self._events = self._timed_events.drop("timestamp")
 
@@ -90,13 +90,9 @@ class LiveOutputs(StreamGroup):
         The baseline is computed at the first start and kept with the checkpoints, so that all events
         of a running count are compared with the same figure.
         """
-        path = f"{self.settings.checkpoints}/{ROUTE_MONTHS.name}_baseline"
-        baseline = aggregates.route_baseline(history)
-        if not filesystem.exists(self._spark, f"{path}/_COMMITTED"):
-            baseline.write.parquet(path, mode="overwrite")
-            filesystem.touch(self._spark, f"{path}/_COMMITTED")
-        stored = self._spark.read.schema(baseline.schema).parquet(path)
-        self.publish(aggregates.versus_baseline(self._events, stored), ROUTE_MONTHS, self._sink)
+        stored = ParquetTable(self._spark, f"{self.settings.checkpoints}/route_baseline")
+        baseline = stored.write_once(aggregates.route_baseline(history))
+        self.publish(aggregates.versus_baseline(self._events, baseline), ROUTE_MONTHS, self._sink)
 
     def _scored(self, model_folder: str, target: Target) -> DataFrame:
         """The model is loaded once, here; restart the job to pick up a newer one."""

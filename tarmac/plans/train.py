@@ -1,8 +1,7 @@
 """Training, testing and saving the classifiers."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from tarmac.ml import experiments
 from tarmac.ml.evaluation import evaluate
 from tarmac.ml.features import FEATURE_COLUMNS, FeatureCoding, count_examples
 from tarmac.ml.forest import fit_forest, score_forest
-from tarmac.ml.linear import LinearModel, fit_balanced, fit_svm, held_for_training, score
+from tarmac.ml.linear import LinearModel, fit_balanced, fit_svm, score
 from tarmac.ml.targets import CANCELLATION, DELAY, TARGETS, Target, draw_for_targets
 from tarmac.runtime import run_concurrently, summary_frame
 
@@ -39,12 +38,12 @@ def train_models(flights: DataFrame, model_folder: str, targets: Sequence[Target
     # Flights outside the sample are only counted; blanked out, they collapse into a row per label.
     sampled_only = {name: F.when(F.col("SAMPLED"), F.col(name)) for name in (*FEATURE_COLUMNS, "SPLIT")}
     eligible = draw_for_targets(flights, targets).where(F.col("LABEL").isin(0, 1)).withColumns(sampled_only)
-    with held_for_training(count_examples(eligible, "LABEL", by=["MODEL", "SPLIT"])) as examples:
+    examples = count_examples(eligible, "LABEL", by=["MODEL", "SPLIT"])
 
-        def train(target: Target) -> dict:
-            return _train_and_test(examples.where(F.col("MODEL") == target.name), target, model_folder)
+    def train(target: Target) -> dict:
+        return _train_and_test(examples.where(F.col("MODEL") == target.name), target, model_folder)
 
-        return summary_frame(spark, run_concurrently(spark, train, targets), _SUMMARY_SCHEMA)
+    return summary_frame(spark, run_concurrently(spark, train, targets), _SUMMARY_SCHEMA)
 
 
 def _train_and_test(examples: DataFrame, target: Target, model_folder: str) -> dict:
@@ -73,38 +72,36 @@ def _train_and_test(examples: DataFrame, target: Target, model_folder: str) -> d
 
 def train_on_all(flights: DataFrame, model_folder: str, target: Target) -> LinearModel | None:
     """Fit and save a model for deployment, holding nothing back."""
-    with held_for_training(count_examples(flights.where(target.is_eligible()), target.label)) as examples:
-        model = fit_svm(examples)
+    model = fit_svm(target.examples(flights))
     if model:
         model.save(flights.sparkSession, model_path(model_folder, target))
         logger.info("Saved the %s model, trained on %d flights", target.name, model.coding.flights)
     return model
 
 
-@contextmanager
-def _latest_year_held_out(flights: DataFrame, target: Target) -> Iterator[tuple[DataFrame, Column]]:
-    """The target's examples, and a condition that picks the latest eligible year."""
-    with held_for_training(count_examples(flights.where(target.is_eligible()), target.label, ["YEAR"])) as examples:
-        yield examples, F.col("YEAR") == F.lit(examples.agg(F.max("YEAR")).first()[0])
+def _in_latest_year(examples: DataFrame) -> Column:
+    return F.col("YEAR") == F.lit(examples.agg(F.max("YEAR")).first()[0])
 
 
 def train_balanced(flights: DataFrame, model_folder: str, target: Target = CANCELLATION) -> DataFrame:
     """Fit, test and save a class-balanced model. Returns the latest year, held out and scored."""
-    with _latest_year_held_out(flights, target) as (examples, held_out):
-        model = fit_balanced(examples.where(~held_out))
-        if model:
-            evaluate(score(examples.where(held_out), model), f"balanced {target.name}")
-            model.save(flights.sparkSession, model_path(model_folder, target, "balanced"))
+    examples = target.examples(flights, by=["YEAR"])
+    held_out = _in_latest_year(examples)
+    model = fit_balanced(examples.where(~held_out))
+    if model:
+        evaluate(score(examples.where(held_out), model), f"balanced {target.name}")
+        model.save(flights.sparkSession, model_path(model_folder, target, "balanced"))
     return score(flights.where(target.is_eligible() & held_out), model)
 
 
 def train_forest(flights: DataFrame, model_folder: str, target: Target = DELAY) -> DataFrame:
     """Fit, test and save a random forest. Returns the latest year, held out and scored."""
-    with _latest_year_held_out(flights, target) as (examples, held_out):
-        model = fit_forest(examples.where(~held_out))
-        if model:
-            evaluate(score_forest(examples.where(held_out), model), f"{target.name} forest")
-            model.save(flights.sparkSession, model_path(model_folder, target, "forest"))
+    examples = target.examples(flights, by=["YEAR"])
+    held_out = _in_latest_year(examples)
+    model = fit_forest(examples.where(~held_out))
+    if model:
+        evaluate(score_forest(examples.where(held_out), model), f"{target.name} forest")
+        model.save(flights.sparkSession, model_path(model_folder, target, "forest"))
     return score_forest(flights.where(target.is_eligible() & held_out), model)
 
 

@@ -13,7 +13,7 @@ from tarmac.plans import train
 from tarmac.plans.score import PREDICTIONS, publish_predictions
 from tarmac.queries.cleaning import CLEAN_FLIGHTS_SQL
 from tarmac.runtime import run_concurrently, summary_frame, work_folder
-from tarmac.schema import LEG
+from tarmac.schema import LEG, fields_named
 from tarmac.sources.dataset import flight_history, raw_flights, read_table
 from tarmac.sources.destinations import ParquetFolder
 
@@ -193,7 +193,8 @@ def score_new_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def likely_delayed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the ten new flights that the delay model rates most likely to be late."""
     model = train.train_on_all(flight_history(spark, data_dir), work_folder(spark, "models"), DELAY)
-    return ranking.riskiest_flights(type_fields(raw_flights(spark, data_dir), ranking.CANDIDATE), model)
+    candidates = type_fields(raw_flights(spark, data_dir), fields_named(ranking.CANDIDATE))
+    return ranking.riskiest_flights(candidates, model)
 
 
 def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from tarmac.operators import offsets, quality
 from tarmac.operators.cleaning import type_fields
 from tarmac.queries.cleaning import CLEAN_FLIGHTS_SQL
 from tarmac.queries.streams import DECODED_EVENTS_SQL
-from tarmac.schema import LEG
+from tarmac.schema import LEG, fields_named
 from tarmac.sources.dataset import flight_history, live_messages, raw_flights
 from tarmac.streaming.events import decode_events
 
@@ -41,7 +41,7 @@ CARRIER_MISSING_MONTHS_SQL = """
 
 def batch_speed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the live feed and the later raw records cover the same legs and agree on their delay."""
-    delivered = type_fields(raw_flights(spark, data_dir), (*LEG, "ARR_DELAY"))
+    delivered = type_fields(raw_flights(spark, data_dir), fields_named([*LEG, "ARR_DELAY"]))
     return quality.reconcile_with_feed(delivered, decode_events(live_messages(spark, data_dir)))
 
 

@@ -180,10 +180,11 @@ _SQL_BY_REPORT = {
     for family, template in {"delay": _DELAY_BY, "canc_div": _DISRUPTION_BY, "dist": _DISTANCE_BY}.items()
     for grain, time_keys in metrics.TIME_GRAINS.items()
 } | {"s_max_consec_delay_year_carrier": MAX_DELAY_STREAK_SQL}
+_STACKED = " UNION ALL BY NAME ".join(f"SELECT '{name}' AS REPORT, * FROM ({q})" for name, q in _SQL_BY_REPORT.items())
 CARRIER_REPORTS_SQL = f"""
     SELECT REPORT, OP_CARRIER, YEAR, MONTH, DAYOFWEEK, AVG_DEP_DELAY, AVG_ARR_DELAY, CANC_PERC, CANC_COUNT,
            DIV_PERC, DIV_COUNT, TOTAL_FLIGHTS, TOTAL_DISTANCE, MAX_CONSEC_DELAY_DAYS
-    FROM ({" UNION ALL BY NAME ".join(f"SELECT {name!r} AS REPORT, * FROM ({sql})" for name, sql in _SQL_BY_REPORT.items())})"""
+    FROM ({_STACKED})"""
 
 
 def search_index_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cached_property
 from typing import TypeVar
 
@@ -80,25 +80,38 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 class Counted:
-    """Counts rows, or those that meet a condition, while they flow into a write.
+    """Counts rows, and those of them that meet a condition, while they flow into a write.
 
-    Build on ``rows`` and read ``count`` once the write has finished. This saves a second pass just
+    Build on ``rows`` and read the counts once the write has finished. This saves a second pass just
     for the log. A stage that is rerun may count twice, so results never depend on these counts.
+
+    Only Spark's own writers report observed metrics. With the Kafka or Elasticsearch connector the
+    wait for them might never end, so pass ``observe=False`` to count in a separate pass.
     """
 
-    def __init__(self, rows: DataFrame, condition: Column | None = None):
+    def __init__(self, rows: DataFrame, condition: Column | None = None, observe: bool = True):
         self._unobserved = rows
-        self._count = (F.count("*") if condition is None else F.count_if(condition)).alias("rows")
-        self._observation = Observation()
-        self.rows = rows.observe(self._observation, self._count)
+        self._aggregates = [F.count("*").alias("total")]
+        if condition is not None:
+            self._aggregates.append(F.count_if(condition).alias("matching"))
+        self._observation = Observation() if observe else None
+        self.rows = rows.observe(self._observation, *self._aggregates) if observe else rows
+
+    @property
+    def total(self) -> int:
+        return self._counts["total"]
+
+    @property
+    def matching(self) -> int:
+        return self._counts["matching"]
 
     @cached_property
-    def count(self) -> int:
-        try:
-            return self._observation.get["rows"]
-        except (KeyError, Py4JJavaError):
-            # Adaptive execution discards a stage that yields no rows, and its observation with it.
-            return self._unobserved.agg(self._count).first()["rows"]
+    def _counts(self) -> dict[str, int]:
+        # Adaptive execution discards a stage that yields no rows, and its observation with it.
+        with suppress(Py4JJavaError):
+            if self._observation and (observed := self._observation.get):
+                return observed
+        return self._unobserved.agg(*self._aggregates).first().asDict()
 
 
 def run_concurrently(

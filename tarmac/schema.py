@@ -100,6 +100,10 @@ CARRIER_MONTH = ("OP_CARRIER", "YEAR", "MONTH")
 MESSAGE_ID = ("topic", "partition", "offset")
 
 
+def fields_named(names: Iterable[str]) -> list[Field]:
+    return [FIELDS_BY_NAME[name] for name in names]
+
+
 def _ddl(fields: Iterable[Field]) -> str:
     return ", ".join(f"{field.name} {field.type}" for field in fields)
 

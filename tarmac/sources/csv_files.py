@@ -5,12 +5,15 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.first_lines import first_line
 from tarmac.functions.headers import header_names, header_verdict
+from tarmac.runtime import checkpointed
 from tarmac.schema import RAW_SCHEMA
 
 # Quotes protect commas, and a backslash is ordinary text. Short lines are padded with nulls and
 # surplus fields, such as the empty one after a trailing comma, are ignored.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+MAX_SCANNED_BYTES = 1 << 29
 MAX_SKIPPED_BY_NAME = 2_000
 
 _FILE_PATH = "_metadata.file_path"
@@ -27,18 +30,33 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).drop("content")
 
 
-def check_headers(spark: SparkSession, pattern: str) -> DataFrame:
+def check_headers(spark: SparkSession, pattern: str, max_scanned_bytes: int = MAX_SCANNED_BYTES) -> DataFrame:
     """The path, STATUS and MISSING_COLUMNS of each non-empty file that matches a pattern.
 
-    This is a scan of unparsed text, of which one line per file is shuffled.
+    Spark cannot read just the start of a file. So for a large input, tasks fetch each first line
+    through Arrow. A small input, or one that Arrow cannot open, is scanned as unparsed text instead.
     """
-    lines = spark.read.text(pattern).where(F.col("_metadata.file_block_start") == 0)
+    files = spark.read.load(pattern, format="binaryFile").select(F.col(_FILE_PATH).alias("path"), "length")
+    is_large = files.agg(F.sum("length") > max_scanned_bytes).first()[0]
+    headers = _fetch_headers(files) if is_large else None
+    if headers is None:
+        headers = _scan_headers(spark, pattern)
+    names = headers.select("path", header_names(F.col("header")).alias("names"))
+    return names.withColumns(header_verdict(F.col("names"))).drop("names")
+
+
+def _fetch_headers(files: DataFrame) -> DataFrame | None:
+    headers = checkpointed(files.select("path", first_line(F.col("path")).alias("header")).hint("rebalance"))
+    return headers if headers.where(F.col("header").isNull()).isEmpty() else None
+
+
+def _scan_headers(spark: SparkSession, pattern: str) -> DataFrame:
     return (
-        lines.select(F.col(_FILE_PATH).alias("path"), "value", F.monotonically_increasing_id().alias("position"))
+        spark.read.text(pattern)
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select(F.col(_FILE_PATH).alias("path"), "value", F.monotonically_increasing_id().alias("position"))
         .groupBy("path")
-        .agg(header_names(F.min_by("value", "position")).alias("names"))
-        .withColumns(header_verdict(F.col("names")))
-        .drop("names")
+        .agg(F.min_by("value", "position").alias("header"))
     )
 
 

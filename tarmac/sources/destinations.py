@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarmac.runtime import cached
+from tarmac import filesystem
+from tarmac.runtime import Counted, cached
 from tarmac.sources.live_tables import BatchFolders, LiveTable
 from tarmac.sources.parquet_table import ParquetTable
 
@@ -30,8 +31,8 @@ class Destination(Publisher, Protocol):
 class StreamSink(Protocol):
     """Takes the output of streaming queries."""
 
-    def write_batch(self, rows: DataFrame, table: LiveTable, batch_id: int) -> None:
-        """Apply one micro-batch to a live table. After a restart, the last batch may come again."""
+    def write_batch(self, rows: DataFrame, table: LiveTable, batch_id: int) -> int:
+        """Apply one micro-batch and return its row count. After a restart, the last batch may come again."""
 
 
 @dataclass(frozen=True)
@@ -40,11 +41,13 @@ class Console:
 
     rows_shown: int = 20
 
-    def write_batch(self, rows: DataFrame, table: LiveTable, batch_id: int) -> None:
+    def write_batch(self, rows: DataFrame, table: LiveTable, batch_id: int) -> int:
         # A stateful query commits its state only if the whole batch is consumed.
         with cached(rows):
-            print(f"{table.name}, batch {batch_id}: {rows.count()} rows")
+            count = rows.count()
+            print(f"{table.name}, batch {batch_id}: {count} rows")
             rows.show(self.rows_shown)
+            return count
 
 
 @dataclass(frozen=True)
@@ -62,8 +65,10 @@ class ParquetFolder:
     def upsert(self, rows: DataFrame, name: str, keys: Sequence[str]) -> None:
         ParquetTable(rows.sparkSession, self.path(name)).upsert(rows, keys)
 
-    def write_batch(self, rows: DataFrame, table: LiveTable, batch_id: int) -> None:
-        BatchFolders(rows.sparkSession, self.path(table.name), table).write(rows, batch_id)
+    def write_batch(self, rows: DataFrame, table: LiveTable, batch_id: int) -> int:
+        written = Counted(rows)
+        BatchFolders(rows.sparkSession, self.path(table.name), table).write(written.rows, batch_id)
+        return written.total
 
     def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
         return ParquetTable(spark, self.path(name), schema=schema).read()
@@ -89,7 +94,6 @@ class SearchCluster:
 
     nodes: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connector: str = "org.elasticsearch.spark.sql"
 
     def replace(self, rows: DataFrame, name: str, keys: Sequence[str] = ()) -> None:
         self._index(rows, name, keys, "overwrite")
@@ -97,15 +101,17 @@ class SearchCluster:
     def upsert(self, rows: DataFrame, name: str, keys: Sequence[str]) -> None:
         self._index(rows, name, keys, "append")
 
-    def write_batch(self, rows: DataFrame, table: LiveTable, batch_id: int) -> None:
-        self._index(rows, table.name, table.keys, "overwrite" if table.mode == "complete" else "append")
+    def write_batch(self, rows: DataFrame, table: LiveTable, batch_id: int) -> int:
+        with cached(rows):
+            self._index(rows, table.name, table.keys, "overwrite" if table.mode == "complete" else "append")
+            return rows.count()
 
     def _index(self, rows: DataFrame, name: str, keys: Sequence[str], mode: str) -> None:
         options = {"es.nodes": self.nodes, "es.resource": name, "es.spark.dataframe.write.null": "true"}
         if keys:
             rows = rows.withColumn("document_id", document_id(keys))
             options |= {"es.mapping.id": "document_id", "es.mapping.exclude": "document_id"}
-        rows.write.save(format=self.connector, mode=mode, **{**options, **self.options})
+        rows.write.save(format="org.elasticsearch.spark.sql", mode=mode, **{**options, **self.options})
 
 
 @dataclass(frozen=True)
@@ -123,9 +129,9 @@ class SearchBulkFiles:
         target = [F.lit(name).alias("_index"), *([document_id(keys).alias("_id")] if keys else [])]
         action = F.to_json(F.struct(F.struct(*target).alias("index")))
         document = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        rows.select(F.concat_ws("\n", action, document)).write.save(
-            f"{self.root}/{name}", "text", "overwrite", maxRecordsPerFile=self.documents_per_file
-        )
+        requests, path = rows.select(F.concat_ws("\n", action, document)), f"{self.root}/{name}"
+        filesystem.require_replaceable(rows.sparkSession, path)
+        requests.write.save(path, "text", "overwrite", maxRecordsPerFile=self.documents_per_file)
 
     def read_requests(self, spark: SparkSession) -> DataFrame:
         """INDEX_NAME, DOCUMENT_ID (null where the cluster is to generate it) and DOCUMENT of every request."""

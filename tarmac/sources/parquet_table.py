@@ -44,10 +44,19 @@ class ParquetTable:
         present = rows.select(*self.partition_by).distinct().select(partition).collect()
         return partition.isin([row[0] for row in present])
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, already_clustered: bool = False) -> None:
+        """Make ``rows`` the whole table. ``already_clustered`` saves the shuffle if they come in partition order."""
+        filesystem.require_replaceable(self.spark, self.path, self.partition_by)
         self._finish_stopped_upserts(rows.schema)
-        self._save(self._clustered(rows), "overwrite", partitionOverwriteMode="static")
+        self._save(rows if already_clustered else self._clustered(rows), "overwrite", partitionOverwriteMode="static")
+
+    def write_once(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` unless an earlier call has stored its own, and return what is stored."""
+        marker = f"{self.path}/{_READY}"
+        if not filesystem.exists(self.spark, marker):
+            self.replace(rows)
+            filesystem.touch(self.spark, marker)
+        return self._load(self.path, rows.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``.
@@ -98,13 +107,11 @@ class ParquetTable:
 
     def _apply(self, stage: str, schema: StructType) -> None:
         self._save(self._load(f"{stage}/rows", schema), "overwrite", partitionOverwriteMode="dynamic")
-        filesystem.touch(self.spark, f"{stage}/{_APPLIED}")
+        filesystem.rename(self.spark, f"{stage}/{_READY}", f"{stage}/{_APPLIED}")
 
     def _finish_stopped_upserts(self, schema: StructType) -> None:
         for marker in filesystem.matches(self.spark, self._staging, f"*/{_READY}"):
-            stage = marker.removesuffix(f"/{_READY}")
-            if not filesystem.exists(self.spark, f"{stage}/{_APPLIED}"):
-                self._apply(stage, schema)
+            self._apply(marker.removesuffix(f"/{_READY}"), schema)
 
     def _prepare_change(self, schema: StructType) -> None:
         if self.partition_by and (

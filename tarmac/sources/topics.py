@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import filesystem
+from tarmac.operators.joins import look_up
 from tarmac.schema import MESSAGE_SCHEMA
 from tarmac.sources.parquet_table import ParquetTable
 
@@ -21,8 +22,8 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Send a table of binary ``key`` and ``value``, from all tasks at once."""
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """A stream of records with the broker's seven columns."""
+    def subscribe(self, spark: SparkSession, checkpoints: str) -> DataFrame:
+        """A stream of records with the broker's seven columns, for the job with these checkpoints."""
 
 
 @dataclass(frozen=True)
@@ -37,21 +38,22 @@ class KafkaTopic:
     name: str = LIVE_TOPIC
     starting_offsets: str = "latest"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connector: str = "kafka"
 
     def publish(self, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        messages.select("key", "value").write.save(format=self.connector, mode="append", **options)
+        messages.select("key", "value").write.save(format="kafka", mode="append", **options)
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
+    def subscribe(self, spark: SparkSession, checkpoints: str) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
             "failOnDataLoss": "false",
+            # A day's events share a key and so a partition, which must not end up in one task.
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
             **self.options,
         }
-        return spark.readStream.load(format=self.connector, **options)
+        return spark.readStream.load(format="kafka", **options)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
@@ -67,11 +69,13 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str)
 class FolderTopic:
     """A topic kept as Parquet files, for replays and for running without a broker.
 
+    Subscriptions behave as on Kafka, except that by default they start at the ``earliest`` message.
     ``options`` go to the file stream, for example ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``.
     """
 
     path: str
     name: str = LIVE_TOPIC
+    starting_offsets: Literal["earliest", "latest"] = "earliest"
     options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame) -> None:
@@ -89,8 +93,17 @@ class FolderTopic:
         )
         ParquetTable(spark, self.path).append(records)
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE_SCHEMA, **self.options)
+    def subscribe(self, spark: SparkSession, checkpoints: str) -> DataFrame:
+        records = stream_parquet(spark, self.path, MESSAGE_SCHEMA, **{"ignoreMissingFiles": "true", **self.options})
+        if self.starting_offsets == "earliest":
+            return records
+        newest = self.read(spark).groupBy("topic", "partition").agg(F.max("offset").alias("backlog_end"))
+        at_first_start = ParquetTable(spark, f"{checkpoints}/starting_offsets").write_once(newest)
+        return (
+            look_up(records, at_first_start, ("topic", "partition"), row_id=["offset"])
+            .where(F.col("backlog_end").isNull() | (F.col("offset") > F.col("backlog_end")))
+            .select(*records.columns)
+        )
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every record published so far."""

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.derived import calendar_parts, delay_label
 from tarmac.functions.json_events import parse_event, render_event
-from tarmac.functions.parsing import finite, is_blank, loose_date, parse_as
-from tarmac.schema import EVENT_COLUMNS, EVENT_FIELDS, MESSAGE_ID, Field, require_columns
+from tarmac.functions.parsing import finite, is_blank, loose_date
+from tarmac.operators.cleaning import type_fields
+from tarmac.schema import EVENT_COLUMNS, EVENT_FIELDS, MESSAGE_ID
 
-_FILLERS = {"string": "", "float": 0.0, "int": 0}
+_FILLERS = {"string": "''", "float": "0F", "int": "0"}
 
 
 def draft_events(raw: DataFrame, fill_missing: bool = True) -> DataFrame:
@@ -22,20 +23,15 @@ def draft_events(raw: DataFrame, fill_missing: bool = True) -> DataFrame:
     numbers become 0 and missing text empty, which makes cancelled flights look punctual downstream;
     without ``fill_missing`` they stay null, and live means agree with the batch reports.
     """
-    require_columns(raw, [field.raw for field in EVENT_FIELDS])
     numbers = [field for field in EVENT_FIELDS if field.type != "string"]
-    typed = raw.select(
-        *(parse_as(F.col(field.raw), field.type).alias(field.name) for field in EVENT_FIELDS),
-        *(is_blank(F.col(field.raw)).alias(f"{field.name}_blank") for field in numbers),
+    blanks = (is_blank(F.col(field.raw)).alias(f"{field.name}_blank") for field in numbers)
+    sendable = " AND ".join(f"({field.name} IS NOT NULL OR {field.name}_blank)" for field in numbers)
+    sent = (
+        F.expr(f"coalesce({field.name}, {_FILLERS[field.type]}) AS {field.name}") if fill_missing else field.name
+        for field in EVENT_FIELDS
     )
-    readable = (F.col(field.name).isNotNull() | F.col(f"{field.name}_blank") for field in numbers)
-
-    def sent(field: Field) -> Column:
-        filler = F.lit(_FILLERS[field.type] if fill_missing else None).cast(field.type)
-        return F.coalesce(field.name, filler).alias(field.name)
-
-    event = F.struct(*map(sent, EVENT_FIELDS), reduce(operator.and_, readable).alias("sendable"))
-    return typed.select(_evaluated_once(event))
+    event = F.struct(*sent, F.expr(sendable).alias("sendable"))
+    return type_fields(raw, EVENT_FIELDS, *blanks).select(_evaluated_once(event))
 
 
 def to_messages(drafts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.runtime import Counted, session_settings
+from tarmac.runtime import session_settings
 from tarmac.sources.destinations import StreamSink
 from tarmac.sources.live_tables import LiveTable
 
@@ -66,16 +66,10 @@ class StreamGroup:
         rows: DataFrame,
         table: LiveTable,
         sink: StreamSink,
-        finish: Callable[[DataFrame], DataFrame] | None = None,
+        finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> None:
         """Keep a table up to date with a stream. ``finish`` is applied to each micro-batch first."""
-
-        def write(batch: DataFrame, batch_id: int) -> int:
-            written = Counted(finish(batch) if finish else batch)
-            sink.write_batch(written.rows, table, batch_id)
-            return written.count
-
-        self.start(rows, table, write)
+        self.start(rows, table, lambda batch, batch_id: sink.write_batch(finish(batch), table, batch_id))
 
     def start(self, rows: DataFrame, table: LiveTable, write: Callable[[DataFrame, int], int]) -> None:
         """Pass each micro-batch to ``write``, which must be repeatable and returns the rows it wrote."""

@@ -1,3 +1,4 @@
+import gzip
 from datetime import date
 
 import pytest
@@ -57,7 +58,7 @@ def raw_folder(tmp_path):
     odd_lines = ["", HEADER, "2023,1,1,3,2,2023-01-03", csv_line(record("2023-01-04")) + "surplus,fields"]
     contents = {
         "a/2023_1.csv": csv_text(record("2023-01-01", OriginCityName="Port, XY\\")) + "\n".join(odd_lines),
-        "a/2023_2 (1).csv": csv_text(record("2023-02-01"), header="﻿" + HEADER.upper(), line_end="\r\n"),
+        "a/2023_2 (1).csv": csv_text(record("2023-02-01"), header="\ufeff" + HEADER.upper(), line_end="\r\n"),
         "b/2023_2.csv": csv_text(record("2023-02-01"), header=",".join(RAW_COLUMNS)),
         "b/2023_3 [é 100%].csv": csv_text(record("2023-03-01"), header=swapped),
         "b/2023_4.csv": csv_text(record("2023-04-01"), header=HEADER.replace("FlightDate", "Day")),
@@ -98,6 +99,23 @@ def test_a_long_list_of_rejected_files_gives_the_same_records(spark, raw_folder)
     assert_same_rows(by_join, csv_files.read_records(spark, pattern, rejected))
 
 
+def test_fetching_first_lines_gives_the_verdicts_of_a_scan(spark, raw_folder, monkeypatch):
+    scanned = csv_files.check_headers(spark, f"{raw_folder}/*/*")
+    monkeypatch.delattr(csv_files, "_scan_headers")
+    assert_same_rows(csv_files.check_headers(spark, f"{raw_folder}/*/*", max_scanned_bytes=0), scanned)
+
+
+def test_compressed_files_are_scanned_however_large(spark, tmp_path):
+    (tmp_path / "2023_1.csv.gz").write_bytes(gzip.compress(csv_text(record()).encode()))
+    assert column(csv_files.check_headers(spark, str(tmp_path), max_scanned_bytes=0), "STATUS") == ["ok"]
+
+
+def test_the_raw_folder_is_not_replaced_by_mistake(spark, raw_folder):
+    with pytest.raises(FileExistsError):
+        clean.store_clean(records(spark, record()), flight_table(spark, str(raw_folder)))
+    assert (raw_folder / "a/2023_1.csv").exists()
+
+
 def test_a_file_split_over_many_tasks_is_judged_by_its_first_line(spark, tmp_path):
     rows = [record(Flight_Number_Reporting_Airline=str(number)) for number in range(100)]
     (tmp_path / "good.csv").write_text(csv_text(*rows))

@@ -34,7 +34,7 @@ def test_from_csv_files_to_the_merged_view(spark, tmp_path, run, capsys):
     run("score --archives ~/*.zip --models ~/models --to ~/out")
     run("publish --archives ~/*.zip --topic-folder ~/topic")
     run("echo --topic-folder ~/topic --checkpoints ~/checkpoints --catch-up")
-    run("stream --topic-folder ~/topic --models ~/models --to ~/out --checkpoints ~/checkpoints --catch-up --also events")
+    run("stream --topic-folder ~/topic --models ~/models --to ~/out --checkpoints ~/state --catch-up --also events")
     run("merge-stats --table ~/flights --live ~/out --to ~/out")
 
     out = ParquetFolder(f"{tmp_path}/out")

@@ -18,7 +18,11 @@ from tests.builders import flight, flights, record, records
 def saved(monkeypatch):
     """Records the options and rows of every write instead of performing it."""
     calls = []
-    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: calls.append((options, writer._df.collect())))
+
+    def save(writer, **options):
+        calls.append((options, writer._df.collect()))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
     return calls
 
 
@@ -49,8 +53,8 @@ def test_changed_statistics_are_indexed_by_key_without_erasing_the_others(spark,
 
 def test_bulk_requests_hold_every_row_of_every_report(spark, data_dir, duck):
     def comparable(name, values):
-        present = {key: value for key, value in values.items() if value is not None}
-        return name, frozenset((key, f"{value:.9g}" if isinstance(value, float) else value) for key, value in present.items())
+        rounded = {key: f"{value:.9g}" if isinstance(value, float) else value for key, value in values.items()}
+        return name, frozenset((key, value) for key, value in rounded.items() if value is not None)
 
     requests = reports.search_index_publish(spark, data_dir).collect()
     expected = duck.sql(reports.CARRIER_REPORTS_SQL)
@@ -64,16 +68,29 @@ def test_bulk_requests_hold_every_row_of_every_report(spark, data_dir, duck):
 def test_events_go_to_the_live_topic_as_bytes(spark, saved):
     feed.publish_events(records(spark, record()), KafkaTopic("broker.example:9092"))
     [(options, [message])] = saved
-    assert options == {"format": "kafka", "mode": "append", "kafka.bootstrap.servers": "broker.example:9092", "topic": "live-data"}
+    assert options == {
+        "format": "kafka",
+        "mode": "append",
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "topic": "live-data",
+    }
     assert message.key == b"2023-03-01" and json.loads(message.value)["DISTANCE"] == 100
 
 
+def test_counts_do_not_wait_for_a_connector_that_reports_nothing(spark, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: None)
+    raw = records(spark, record(), record(Distance="x"))
+    assert feed.publish_events(raw, KafkaTopic("broker.example")) == feed.PublishingSummary(sent=1, skipped=1)
+    assert SearchCluster("search.example").write_batch(flights(spark, flight()), speed_layer.MONTHLY_STATS, 0) == 1
+
+
 def test_a_subscription_starts_at_the_newest_offsets_and_survives_expiry(spark, monkeypatch):
     monkeypatch.setattr(DataStreamReader, "load", lambda _, **options: options)
-    assert KafkaTopic("broker.example:9092").subscribe(spark) == {
+    assert KafkaTopic("broker.example:9092").subscribe(spark, "unused") == {
         "format": "kafka",
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "live-data",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
     }

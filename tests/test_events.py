@@ -37,16 +37,23 @@ def test_a_mistyped_field_spoils_only_itself(spark):
 
 
 def test_the_first_reason_that_applies_is_given(spark):
-    faulty = [None, b"", b"{}", event("5/1/2024", OP_CARRIER=""), event(OP_CARRIER="", DISTANCE=None), event(DISTANCE="x")]
-    found = tuples(faulty_messages(messages(spark, *faulty, event(), event(OP_CARRIER=" "))), "offset", "REASON", "value")
-    reasons = ["no_value", "no_value", "unreadable", "bad_date", "no_carrier", "no_distance"]
-    assert [row[1:] for row in found] == list(zip(reasons, faulty))
+    reasons = {
+        None: "no_value",
+        b"": "no_value",
+        b"{}": "unreadable",
+        event("5/1/2024", OP_CARRIER=""): "bad_date",
+        event(OP_CARRIER="", DISTANCE=None): "no_carrier",
+        event(DISTANCE="x"): "no_distance",
+    }
+    found = faulty_messages(messages(spark, *reasons, event(), event(OP_CARRIER=" ")))
+    assert dict(tuples(found, "value", "REASON")) == reasons
 
 
 def test_missing_values_are_filled_and_unreadable_numbers_skip_the_record(spark):
     raw = records(spark, {}, record("soon", Cancelled="1.90", ArrDelay=""), record(TaxiIn=" "), record(Diverted="true"))
     (no_key, empty), (key, value) = tuples(to_messages(draft_events(raw)))
-    assert no_key is None and json.loads(empty) == {name: "" if name in EVENT_COLUMNS[:5] else 0 for name in EVENT_COLUMNS}
+    assert no_key is None
+    assert json.loads(empty) == {name: "" if name in EVENT_COLUMNS[:5] else 0 for name in EVENT_COLUMNS}
     assert key == b"soon" and b'"ARR_DELAY":0.0,"CANCELLED":1,' in value
 
 

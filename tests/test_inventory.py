@@ -30,12 +30,13 @@ def downloads(spark, *rows):
         "path string, fetched_at timestamp, http_status int, content_type string, "
         "content_disposition string, content binary"
     )
-    return summary_frame(spark, [{"path": f"{number:02}", **defaults, **row} for number, row in enumerate(rows)], schema)
+    numbered = [{"path": f"{number:02}", **defaults, **row} for number, row in enumerate(rows)]
+    return summary_frame(spark, numbered, schema)
 
 
 def test_periods_come_only_from_long_download_names(spark):
     matching = [f"a/{LONG_NAME}2020_1.csv", f"a/{LONG_NAME.lower()}(x)_1999_2021_03.CSV", f"{LONG_NAME}_2022_13.csv"]
-    other = [f"{LONG_NAME}2020_1.csv.tmp", f"{LONG_NAME}12020_1.csv", f"{LONG_NAME}/2020_1.csv", f"x{LONG_NAME}2020_1.csv"]
+    other = [f"x{LONG_NAME}2020_1.csv", *(LONG_NAME + end for end in ("2020_1.csv.tmp", "12020_1.csv", "/2020_1.csv"))]
     assert tuples(inventory.file_periods(listing(spark, *matching, *other)), "year", "month", "short_name") == [
         (2020, 1, "2020_1.csv"),
         (2021, 3, "2021_03.csv"),
@@ -51,7 +52,7 @@ def test_a_month_is_held_only_under_its_exact_name(spark):
 
 def test_header_verdicts(spark):
     headers = {
-        "﻿" + HEADER.upper(): ("ok", ""),
+        "\ufeff" + HEADER.upper(): ("ok", ""),
         HEADER + '""': ("ok", ""),
         HEADER + ",": ("other_layout", ""),
         '"a,b",' + HEADER: ("other_layout", ""),
@@ -111,7 +112,7 @@ def test_archives_give_back_every_record_of_their_standard_members(spark, tmp_pa
     many = [record(Flight_Number_Reporting_Airline=str(number), OriginCityName="Zoë, XY") for number in range(6000)]
     members = {
         "large.csv": csv_text(*many, line_end="\r\n"),
-        "more/REST.CSV": csv_text(record(Flight_Number_Reporting_Airline="last"), header="﻿" + HEADER).rstrip(),
+        "more/REST.CSV": csv_text(record(Flight_Number_Reporting_Airline="last"), header="\ufeff" + HEADER).rstrip(),
         "other_layout.csv": csv_text(record(), header="FL_DATE,OP_CARRIER"),
         "readme.txt": csv_text(record()),
     }

@@ -30,7 +30,8 @@ def eligible(spark, data_dir):
 def two_carriers(spark):
     """One carrier that is always late and one that never is. Neither cancels."""
     days = [f"2023-03-{day:02}" for day in range(1, 31)]
-    return flights(spark, *(flight(day, OP_CARRIER=code, ARR_DELAY=late) for day in days for code, late in (("L", 9), ("P", -9))))
+    delays = {"L": 9, "P": -9}
+    return flights(spark, *(flight(day, OP_CARRIER=code, ARR_DELAY=delays[code]) for day in days for code in delays))
 
 
 def carrier_rule(training, test, label, threshold=0.5):
@@ -38,16 +39,22 @@ def carrier_rule(training, test, label, threshold=0.5):
     return (test.OP_CARRIER.map(training.groupby("OP_CARRIER")[label].mean()) > threshold).astype(int)
 
 
+def correct_by_carrier(training, test):
+    return (carrier_rule(training, test, "IS_DELAY") == test.IS_DELAY).sum()
+
+
 def assert_rivals_the_carrier_rule(training, test, prediction, label="IS_DELAY"):
     test = test.dropna(subset=[prediction, label])
     assert len(test) >= 1000
-    assert (test[prediction] == test[label]).mean() >= (carrier_rule(training, test, "IS_DELAY") == test[label]).mean() - 0.03
+    by_carrier = carrier_rule(training, test, "IS_DELAY")
+    assert (test[prediction] == test[label]).mean() >= (by_carrier == test[label]).mean() - 0.03
 
 
 def assert_linear(scored, margin="MARGIN", prediction="PREDICTION"):
     assert (scored[margin].isna() == scored[list(NUMERIC_FEATURES)].isna().any(axis=1)).all()
     scored = scored.dropna(subset=[margin])
-    design = np.column_stack([scored[list(NUMERIC_FEATURES)], pd.get_dummies(scored.OP_CARRIER, dummy_na=True)]).astype(float)
+    carriers = pd.get_dummies(scored.OP_CARRIER, dummy_na=True)
+    design = np.column_stack([scored[list(NUMERIC_FEATURES)], carriers]).astype(float)
     np.testing.assert_allclose(design @ np.linalg.lstsq(design, scored[margin])[0], scored[margin], atol=1e-8)
     assert (scored[prediction] == (scored[margin] > 0)).all()
 
@@ -62,10 +69,14 @@ def test_measures_of_a_model_that_always_says_no(spark):
 def test_an_untrainable_model_is_skipped_and_the_other_is_saved(spark, two_carriers, tmp_path, job_log):
     unsampled = [replace(target, sample_fraction=1.0) for target in TARGETS]
     summary = train.train_models(two_carriers, str(tmp_path), unsampled)
-    assert tuples(summary, "MODEL", "N_SAMPLE", "TRAINED", "ACCURACY") == [("cancellation", 60, False, None), ("delay", 60, True, 1.0)]
+    assert tuples(summary, "MODEL", "N_SAMPLE", "TRAINED", "ACCURACY") == [
+        ("cancellation", 60, False, None),
+        ("delay", 60, True, 1.0),
+    ]
     assert "Skipped the cancellation model: all" in job_log.text
     assert 0 < job_log.text.count("delay model: prediction") <= train.PREVIEW_ROWS
-    assert [load_if_usable(spark, train.model_path(str(tmp_path), target)) is None for target in TARGETS] == [False, True]
+    assert load_if_usable(spark, train.model_path(str(tmp_path), DELAY))
+    assert not load_if_usable(spark, train.model_path(str(tmp_path), CANCELLATION))
 
 
 def test_training_summary_is_consistent(spark, data_dir, eligible):
@@ -73,7 +84,8 @@ def test_training_summary_is_consistent(spark, data_dir, eligible):
     for target in TARGETS:
         row = summary[target.name]
         assert row.TRAINED and row.N_ELIGIBLE == len(eligible[target])
-        for drawn, expected in ((row.N_SAMPLE, row.N_ELIGIBLE * target.sample_fraction), (row.N_TEST, row.N_SAMPLE / 5)):
+        expected_sizes = (row.N_ELIGIBLE * target.sample_fraction, row.N_SAMPLE / 5)
+        for drawn, expected in zip((row.N_SAMPLE, row.N_TEST), expected_sizes):
             assert abs(drawn - expected) < 4 * expected**0.5
         assert row.TP + row.FP + row.FN + row.TN == row.N_TEST
         assert row.ACCURACY == pytest.approx((row.TP + row.TN) / row.N_TEST)
@@ -85,7 +97,8 @@ def test_saved_models_predict_the_same_and_keep_unscorable_rows(spark, two_carri
     replace(linear, intercept=99.0).save(spark, f"{tmp_path}/linear")
     linear.save(spark, f"{tmp_path}/linear")
     forest.save(spark, f"{tmp_path}/forest")
-    new = flights(spark, *(flight(OP_CARRIER=code) for code in (None, "L", "P", "new")), flight(OP_CARRIER="z", DISTANCE=None))
+    unscorable = flight(OP_CARRIER="z", DISTANCE=None)
+    new = flights(spark, *(flight(OP_CARRIER=code) for code in (None, "L", "P", "new")), unscorable)
 
     assert LinearModel.load(spark, f"{tmp_path}/linear") == linear
     assert_same_rows(score_forest(new, ForestModel.load(spark, f"{tmp_path}/forest")), score_forest(new, forest))
@@ -97,7 +110,9 @@ def test_saved_models_predict_the_same_and_keep_unscorable_rows(spark, two_carri
 
 
 # These damaged model files are made up for the test.
-@pytest.mark.parametrize("text", ["", "{", "[]", '{"coding": {"carriers": [], "numeric": []}, "weights": [1], "intercept": 0}'])
+@pytest.mark.parametrize(
+    "text", ["", "{", "[]", '{"coding": {"carriers": [], "numeric": []}, "weights": [1], "intercept": 0}']
+)
 def test_a_damaged_model_is_reported_and_not_used(spark, tmp_path, job_log, text):
     (tmp_path / "model.txt").write_text(text)
     assert load_if_usable(spark, str(tmp_path)) is None
@@ -145,7 +160,7 @@ def test_tuning_marks_the_most_accurate_setting(spark, data_dir, eligible):
     assert (trials.IS_BEST == (trials.REG_PARAM == correct[correct == correct.max()].index.max())).all()
     folds = rows.groupby(rows.DAYOFMONTH % 3)
     assert (trials.N_DELAYED == trials.FOLD.map(folds.IS_DELAY.sum())).all()
-    by_carrier = sum((carrier_rule(rows.drop(test.index), test, "IS_DELAY") == test.IS_DELAY).sum() for _, test in folds)
+    by_carrier = sum(correct_by_carrier(rows.drop(test.index), test) for _, test in folds)
     assert correct.max() >= by_carrier - 0.03 * len(rows)
 
 
@@ -154,16 +169,15 @@ def test_backtest_trains_on_earlier_years_only(spark, data_dir, eligible):
     later = rows.query("YEAR > YEAR.min()")
     assert (months.N_TRAIN == months.YEAR.map(lambda year: (rows.YEAR < year).sum())).all()
     assert months.set_index(["YEAR", "MONTH"]).N_TEST.to_dict() == later.groupby(["YEAR", "MONTH"]).size().to_dict()
-    by_carrier = sum(
-        (carrier_rule(rows[rows.YEAR < year], test, "IS_DELAY") == test.IS_DELAY).sum() for year, test in later.groupby("YEAR")
-    )
+    by_carrier = sum(correct_by_carrier(rows[rows.YEAR < year], test) for year, test in later.groupby("YEAR"))
     assert (months.ACCURACY * months.N_TEST).sum() >= by_carrier - 0.03 * len(later)
 
 
 def test_experiments_survive_training_sets_with_one_class(spark, tmp_path):
     rows = flights(spark, flight("2022-01-01"), flight("2023-01-02", ARR_DELAY=5.0, CANCELLED=1))
     assert tuples(experiments.backtest(rows)) == [(2023, 1, 1, 1, 1, None, None, None)]
-    assert tuples(experiments.cross_validate(rows)[0].where("IS_BEST"), "REG_PARAM", "FOLD", "N_CORRECT") == [(1, 1, 1), (1, 2, 0)]
+    best = experiments.cross_validate(rows)[0].where("IS_BEST")
+    assert tuples(best, "REG_PARAM", "FOLD", "N_CORRECT") == [(1, 1, 1), (1, 2, 0)]
     assert experiments.converged_weights(rows.where("YEAR = 2022")).count() == 0
     for job in (train.train_balanced, train.train_forest):
         assert tuples(job(rows, str(tmp_path)), "YEAR", "PREDICTION") == [(2023, None)]
@@ -197,7 +211,8 @@ def test_converged_weights_are_within_half_a_percent_of_the_minimum(spark, data_
     assert slots.FEATURE_MEAN.to_dict() == pytest.approx(values.mean().to_dict())
     assert slots.FEATURE_STD.to_dict() == pytest.approx(values.std().to_dict())
 
-    features, signs = ((values - values.mean()) / values.std())[slots.index].to_numpy(), rows.IS_DELAY.to_numpy() * 2.0 - 1
+    features = ((values - values.mean()) / values.std())[slots.index].to_numpy()
+    signs = rows.IS_DELAY.to_numpy() * 2.0 - 1
     margins = features @ slots.WEIGHT.to_numpy() + table.WEIGHT["INTERCEPT"]
     reached = np.maximum(1 - signs * margins, 0).mean() + 0.05 * (slots.WEIGHT**2).sum()
     assert reached <= 1.005 * dual_bound(features, signs)

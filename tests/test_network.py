@@ -49,7 +49,8 @@ def test_chains_break_where_the_aircraft_or_the_delay_does_not_carry_over(spark)
         ("1600", "F", "G", "x", "5"),
     ]
     names = ("CRSDepTime", "Origin", "Dest", "ArrDelay", "LateAircraftDelay")
-    raw = records(spark, *(record(Tail_Number=tail, **dict(zip(names, hop))) for hop in hops for tail in ("N1", "", None)))
+    tails = ("N1", "", None)
+    raw = records(spark, *(record(Tail_Number=tail, **dict(zip(names, hop))) for hop in hops for tail in tails))
     assert [row[2:] for row in tuples(delay_chains(raw))] == [
         ("0600", "A", "B", 30.0, 3, "D", 35.0),
         ("1400", "X", "F", 40.0, 2, "G", 5.0),

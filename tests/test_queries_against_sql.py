@@ -79,4 +79,5 @@ def test_query_matches_its_sql(spark, data_dir, duck, query, sql):
 
 def test_published_events_match_their_sql(spark, data_dir, duck):
     published = streams.publish_events_job(spark, data_dir).select("MESSAGE_KEY", *EVENT_COLUMNS)
-    assert_same_rows(published, duck.sql(f"SELECT nullif(FL_DATE, '') AS MESSAGE_KEY, * FROM ({streams.SENT_EVENTS_SQL})"))
+    keyed = f"SELECT nullif(FL_DATE, '') AS MESSAGE_KEY, * FROM ({streams.SENT_EVENTS_SQL})"
+    assert_same_rows(published, duck.sql(keyed))

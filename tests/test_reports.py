@@ -95,18 +95,21 @@ def test_rolling_delay_weighs_flights_and_spans_calendar_days(spark):
 
 def test_an_older_year_never_stands_in_for_the_previous_one(spark):
     rows = flights(spark, *(flight(f"{year}-01-01", OP_CARRIER=None, ARR_DELAY=year) for year in (2020, 2022, 2023)))
-    assert tuples(trends.year_over_year(rows), "YEAR", "PREV_AVG_ARR_DELAY") == [(2020, None), (2022, None), (2023, 2022)]
+    previous = tuples(trends.year_over_year(rows), "YEAR", "PREV_AVG_ARR_DELAY")
+    assert previous == [(2020, None), (2022, None), (2023, 2022)]
 
 
 def test_tied_carriers_share_a_rank_and_leave_a_gap(spark):
     delays = [("A", 1.0), ("B", 0.0), ("B", 2.0), ("C", 9.0), (None, 99.0), ("D", None)]
-    ranking = trends.monthly_ranking(flights(spark, *(flight(OP_CARRIER=code, ARR_DELAY=late) for code, late in delays)))
+    rows = flights(spark, *(flight(OP_CARRIER=code, ARR_DELAY=late) for code, late in delays))
+    ranking = trends.monthly_ranking(rows)
     assert tuples(ranking, "OP_CARRIER", "DELAY_RANK", "MONTH_AVG_ARR_DELAY") == [("A", 1, 3), ("B", 1, 3), ("C", 3, 3)]
 
 
 def test_worst_routes_break_ties_by_code_point_and_ignore_early_flights(spark):
     delays = [("a", 5.0), ("Z", 5.0), ("M", 6.0), ("M", -60.0), (None, 99.0)]
-    worst = hotspots.worst_routes(flights(spark, *(flight(ORIGIN=code, ARR_DELAY=late) for code, late in delays)), top=2)
+    rows = flights(spark, *(flight(ORIGIN=code, ARR_DELAY=late) for code, late in delays))
+    worst = hotspots.worst_routes(rows, top=2)
     assert tuples(worst, "ROUTE_RANK", "ORIGIN") == [(1, "M"), (2, "Z")]
 
 

@@ -1,6 +1,8 @@
 """Streams must give the same tables however their input is cut up, and across failures and restarts."""
 
+from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -84,13 +86,14 @@ class FailsAfterWriting:
         self.sink, self.table = sink, table
 
     def write_batch(self, rows, table, batch_id):
-        self.sink.write_batch(rows, table, batch_id)
+        count = self.sink.write_batch(rows, table, batch_id)
         if (table, batch_id) == (self.table, 1):
             raise ConnectionError("sink unreachable")
+        return count
 
 
 @pytest.mark.parametrize("failing", [speed_layer.SCORED_EVENTS, speed_layer.MONTHLY_STATS], ids=["events", "stats"])
-def test_either_output_fails_the_job_and_a_restart_counts_each_message_once(spark, topic, sink, settings, failing, job_log):
+def test_either_output_fails_the_job_and_a_restart_repeats_nothing(spark, topic, sink, settings, failing, job_log):
     send(topic, messages(spark, event(), event(OP_CARRIER="BB")))
     send(topic, messages(spark, event(), event("2023-01-01"), first_offset=2))
     no_models, endless = sink.path("models"), StreamSettings(settings.checkpoints, trigger_seconds=1)
@@ -102,10 +105,31 @@ def test_either_output_fails_the_job_and_a_restart_counts_each_message_once(spar
 
     scored, stats = (sink.read_live(spark, table) for table in (speed_layer.SCORED_EVENTS, speed_layer.MONTHLY_STATS))
     assert tuples(scored, "offset", "PREDICTED_IS_DELAY") == [(offset, None) for offset in range(4)]
-    assert tuples(stats, "OP_CARRIER", "YEAR", "TOTAL_DISTANCE") == [("AA", 2023, 100), ("AA", 2024, 200), ("BB", 2024, 100)]
+    miles = tuples(stats, "OP_CARRIER", "YEAR", "TOTAL_DISTANCE")
+    assert miles == [("AA", 2023, 100), ("AA", 2024, 200), ("BB", 2024, 100)]
     assert "No usable model" in job_log.text and f"{failing.name}: wrote 2 rows in batch 1" in job_log.text
 
 
+def test_subscribing_from_the_latest_offsets_skips_only_the_first_backlog(spark, topic, sink, settings):
+    newest_only = replace(topic, starting_offsets="latest")
+    later = messages(spark, b"new", {"value": b"other", "partition": 1}, first_offset=1)
+    for batch in (messages(spark, b"old"), later):
+        send(topic, batch)
+        feed.echo_topic(spark, newest_only, sink, settings)
+    assert column(sink.read_live(spark, feed.TOPIC_COPY), "value") == [b"new", b"other"]
+
+
+def test_a_subscription_carries_on_past_expired_messages(spark, topic, sink, settings):
+    for offset in range(3):
+        send(topic, messages(spark, event(), first_offset=offset))
+    with pytest.raises(StreamingQueryException):
+        feed.echo_topic(spark, topic, FailsAfterWriting(sink, feed.TOPIC_COPY), settings)
+    next(file for file in Path(topic.path).glob("part-*") if pq.read_table(file)["offset"].to_pylist() == [1]).unlink()
+
+    feed.echo_topic(spark, topic, sink, settings)
+    assert column(sink.read_live(spark, feed.TOPIC_COPY), "offset") == [0, 2]
+
+
 def test_late_events_join_split_and_remove_streaks(spark, topic, sink, settings):
     def after(*delays):
         send(topic, messages(spark, *(event(f"2024-05-{day}", ARR_DELAY=delay) for day, delay in delays)))
@@ -151,7 +175,8 @@ def test_each_flight_is_stored_once_across_deliveries_and_restarts(spark, small_
         (tmp_path / f"landing/{run}").mkdir(parents=True)
         for third in thirds:
             deliver_third(source, tmp_path / f"landing/{run}", third)
-        clean_deliveries(stream_parquet(spark, f"{tmp_path}/landing/*", RAW_SCHEMA, maxFilesPerTrigger="1"), output, settings)
+        landing = stream_parquet(spark, f"{tmp_path}/landing/*", RAW_SCHEMA, maxFilesPerTrigger="1")
+        clean_deliveries(landing, output, settings)
     assert_same_rows(flight_table(spark, output).read(), connect(small_data_dir).sql(CLEAN_FLIGHTS_SQL))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.ml import targets
 from tarmac.ml.features import FeatureCoding, as_examples, count_examples
-from tarmac.ml.linear import fit_svm
+from tarmac.ml.linear import LinearModel, fit_svm, svm, training_vectors
 from tarmac.ml.targets import DELAY, TARGETS
 from tarmac.queries import models
 from tarmac.schema import LEG
@@ -45,7 +45,8 @@ def test_the_split_keeps_every_row_and_tests_a_fifth_of_each_group(spark, data_d
 def test_draws_do_not_depend_on_partitioning(spark, small_data_dir):
     history = flight_history(spark, small_data_dir)
     as_stored, shuffled = (
-        targets.draw_for_targets(rows).select(*LEG, "MODEL", "SAMPLED", "SPLIT") for rows in (history, history.repartition(5))
+        targets.draw_for_targets(rows).select(*LEG, "MODEL", "SAMPLED", "SPLIT")
+        for rows in (history, history.repartition(5))
     )
     assert_same_rows(as_stored, shuffled)
 
@@ -93,7 +94,8 @@ def test_features_and_margins_equal_those_of_stock_mllib_stages(spark, small_dat
     model = fit_svm(as_examples(rows, "IS_DELAY"))
 
     # A copy has no training summary, which Spark 4.1 cannot serialise once a session has observed metrics.
-    compared = stock.copy().transform(rows).select("features", model.coding.standardised(), "rawPrediction", model.margin())
+    scored = stock.copy().transform(rows)
+    compared = scored.select("features", model.coding.standardised(), "rawPrediction", model.margin())
     stock_features, features, stock_scores, margins = (np.array(values) for values in zip(*compared.collect()))
     np.testing.assert_allclose(features, stock_features, atol=1e-9)
     np.testing.assert_allclose(margins, stock_scores[:, 1], atol=1e-6)
@@ -102,11 +104,12 @@ def test_features_and_margins_equal_those_of_stock_mllib_stages(spark, small_dat
 def test_counted_examples_pose_the_same_problem_as_their_flights(spark, small_data_dir):
     copies = F.explode(F.array_repeat(F.lit(0), F.when(F.col("MONTH") == 1, 20).otherwise(1)))
     rows = targets.training_set(flight_history(spark, small_data_dir), DELAY).withColumn("copy", copies)
-    plain, counted = (fit_svm(examples(rows, "IS_DELAY"), max_iterations=40) for examples in (as_examples, count_examples))
-
-    def objective(model):
-        loss = F.greatest(1 - (2 * F.col("IS_DELAY") - 1) * model.margin(), F.lit(0.0))
-        return rows.agg(F.avg(loss)).first()[0] + 0.05 * sum(weight**2 for weight in model.weights)
-
-    assert counted.coding == plain.coding
-    assert objective(counted) == pytest.approx(objective(plain), rel=1e-3)
+    counted = count_examples(rows, "IS_DELAY")
+    coding = FeatureCoding.learn(counted)
+    assert coding == FeatureCoding.learn(as_examples(rows, "IS_DELAY"))
+
+    fitted = svm().fit(training_vectors(counted, coding))
+    model = LinearModel(coding, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+    loss = F.greatest(1 - (2 * F.col("IS_DELAY") - 1) * model.margin(), F.lit(0.0))
+    over_all_flights = rows.agg(F.avg(loss)).first()[0] + 0.05 * sum(weight**2 for weight in model.weights)
+    assert fitted.summary().objectiveHistory[-1] == pytest.approx(over_all_flights, rel=1e-9)
