@@ -40,15 +40,18 @@ def delay_chains(raw: DataFrame) -> DataFrame:
     only the distinct flights of one aircraft on one date.
     """
     rotation = Window.partitionBy(*_AIRCRAFT_DAY).orderBy(*_FLIGHT_ORDER)
-    continues = (
-        (F.col("inherited_delay") > 0)
-        & (F.lag("arrival_delay").over(rotation) > 0)
-        & (F.lag("DEST").over(rotation) == F.col("ORIGIN"))
-    )
+
+    def continues(offset: int) -> Column:
+        """Whether the flight ``offset`` places on from this one continues the flight before it."""
+        inherited, origin = (F.lead(name, offset).over(rotation) for name in ("inherited_delay", "ORIGIN"))
+        late, dest = (F.lead(name, offset - 1).over(rotation) for name in ("arrival_delay", "DEST"))
+        return ((inherited > 0) & (late > 0) & (origin == dest)).eqNullSafe(True)
+
     flight = F.struct(*_FLIGHT_ORDER, F.col("arrival_delay").alias("ROOT_ARR_DELAY"))
     return (
         aircraft_flights(raw)
-        .withColumn("is_root", ~continues.eqNullSafe(True))
+        .withColumns({"is_root": ~continues(0), "is_continued": continues(1)})
+        .where(~F.col("is_root") | F.col("is_continued"))
         .withColumn("chain", F.count_if("is_root").over(rotation.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*_AIRCRAFT_DAY, "chain")
         .agg(
@@ -57,6 +60,5 @@ def delay_chains(raw: DataFrame) -> DataFrame:
             F.max(flight)["DEST"].alias("LAST_DEST"),
             F.sum(F.when(~F.col("is_root"), F.col("inherited_delay"))).alias("INHERITED_MINUTES"),
         )
-        .where(F.col("N_FLIGHTS") > 1)
         .select(*_AIRCRAFT_DAY, "root.*", "N_FLIGHTS", "LAST_DEST", "INHERITED_MINUTES")
     )

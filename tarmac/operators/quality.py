@@ -22,7 +22,10 @@ def conflicting_legs(flights: DataFrame) -> DataFrame:
 
 
 def carrier_missing_months(flights: DataFrame) -> DataFrame:
-    """The months between the table's first and last in which a carrier has no row."""
+    """The months between the table's first and last in which a carrier has no row.
+
+    Flights are reduced to distinct carrier-months first, so a carrier's list is bounded by the calendar.
+    """
     flown = flights.select("OP_CARRIER", month_number(F.year("FL_DATE"), F.month("FL_DATE")).alias("number")).distinct()
     span = flown.agg(F.sequence(F.min("number"), F.max("number"))).scalar()
     # Rows without a carrier are dropped by giving them no months rather than by a filter. A filter

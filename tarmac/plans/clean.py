@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.derived import flight_month, month_number
 from tarmac.operators.cleaning import clean_flights
-from tarmac.runtime import Counted, checkpointed
+from tarmac.runtime import Counted
 from tarmac.schema import LEG
 from tarmac.sources import csv_files
 from tarmac.sources.parquet_table import ParquetTable, flight_table
@@ -31,7 +31,7 @@ def read_checked_csv(spark: SparkSession, pattern: str) -> DataFrame:
     for file in listing.hint("rebalance").sortWithinPartitions("path").toLocalIterator():
         logger.info("Found %s (%d bytes)", file.path, file.length)
 
-    rejected = checkpointed(csv_files.check_headers(spark, pattern).where(F.col("STATUS") != "ok"))
+    rejected = csv_files.check_headers(spark, pattern).where(F.col("STATUS") != "ok")
     for file in rejected.toLocalIterator():
         fault = f"missing {file.MISSING_COLUMNS}" if file.MISSING_COLUMNS else "columns not in the standard layout"
         logger.warning("Rejected %s: %s", file.path, fault)

@@ -32,7 +32,8 @@ def append_new_flights(flights: DataFrame, output: str) -> int:
         table.append(added.rows)
         return added.total
 
-    if table.read_for_update().isEmpty():
+    table.prepare_change(flights.schema)
+    if not table.partition_folders():
         return append(flights.distinct())
     with cached(flights.distinct()) as delivered:
-        return append(not_yet_stored(delivered, table.read().where(table.partitions_of(delivered))))
+        return append(not_yet_stored(delivered, table.read_partitions_of(delivered)))

@@ -52,8 +52,7 @@ def refresh_monthly_delay(
     published by ``publish_monthly_delay``, which identifies its rows by carrier and month.
     """
     delivered = dated_flights(raw)
-    stored = table.read().where(table.partitions_of(delivered))
-    changes = checkpointed(serving.monthly_delay_changes(stored, delivered))
+    changes = checkpointed(serving.monthly_delay_changes(table.read_partitions_of(delivered), delivered))
     destination.upsert(changes.drop("ACTION"), prefix + MONTHLY_DELAY_REPORT, CARRIER_MONTH)
     logger.info("Refreshed %d rows of %s%s", changes.count(), prefix, MONTHLY_DELAY_REPORT)
     return changes

@@ -42,7 +42,7 @@ def check_headers(spark: SparkSession, pattern: str, max_scanned_bytes: int = MA
     if headers is None:
         headers = _scan_headers(spark, pattern)
     names = headers.select("path", header_names(F.col("header")).alias("names"))
-    return names.withColumns(header_verdict(F.col("names"))).drop("names")
+    return checkpointed(names.withColumns(header_verdict(F.col("names"))).drop("names"))
 
 
 def _fetch_headers(files: DataFrame) -> DataFrame | None:

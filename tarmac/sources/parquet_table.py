@@ -31,18 +31,25 @@ class ParquetTable:
     def read(self) -> DataFrame:
         return self._load(self.path, self.schema)
 
-    def read_for_update(self) -> DataFrame:
-        """``read`` for a table with a declared schema, after creating it or finishing a stopped write."""
-        self._prepare_change(self.schema)
-        return self.read()
-
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter that prunes this table to the partitions in which ``rows`` belong."""
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions in which ``rows`` belong. No other partition is even listed."""
         if not self.partition_by:
-            return F.lit(True)
-        partition = F.concat_ws("/", *self.partition_by)
-        present = rows.select(*self.partition_by).distinct().select(partition).collect()
-        return partition.isin([row[0] for row in present])
+            return self._load(self.path, rows.schema)
+        wanted = rows.select(*self.partition_by).distinct().collect()
+        if stored := self.partition_folders():
+            names = ("/".join(f"{column}={row[column]}" for column in self.partition_by) for row in wanted)
+            return self._load([stored[name] for name in names if name in stored], rows.schema, basePath=self.path)
+        # An unpartitioned copy. The filters on single columns let Parquet skip its row groups.
+        found = self._load(self.path, rows.schema)
+        for column in self.partition_by:
+            found = found.where(F.col(column).isin(sorted({row[column] for row in wanted})))
+        return found.where(F.concat_ws("/", *self.partition_by).isin(["/".join(map(str, row)) for row in wanted]))
+
+    def partition_folders(self) -> dict[str, str]:
+        """The path of each stored partition, by a name such as ``YEAR=2023/MONTH=7``."""
+        pattern = "/".join(f"{column}=*" for column in self.partition_by)
+        folders = filesystem.matches(self.spark, self.path, pattern) if pattern else []
+        return {"/".join(folder.split("/")[-len(self.partition_by) :]): folder for folder in folders}
 
     def replace(self, rows: DataFrame, already_clustered: bool = False) -> None:
         """Make ``rows`` the whole table. ``already_clustered`` saves the shuffle if they come in partition order."""
@@ -58,19 +65,28 @@ class ParquetTable:
             filesystem.touch(self.spark, marker)
         return self._load(self.path, rows.schema)
 
+    def prepare_change(self, schema: StructType) -> None:
+        """Create the table if need be, check its layout and finish any upsert that was stopped."""
+        if self.partition_by and (
+            filesystem.is_file(self.spark, self.path) or filesystem.last_match(self.spark, self.path, "*.parquet")
+        ):
+            raise ValueError(f"{self.path} is not partitioned by {', '.join(self.partition_by)}; replace it first")
+        filesystem.make_folder(self.spark, self.path)
+        self._finish_stopped_upserts(schema)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``.
 
         Each append gets an attempt number of its own. Otherwise it would also commit the finished
         tasks of an earlier append that was stopped, and so add their rows twice.
         """
-        self._prepare_change(rows.schema)
+        self.prepare_change(rows.schema)
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}
         self._save(self._clustered(rows), "append", **attempt)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that ``rows`` has a row in, and leave the others alone."""
-        self._prepare_change(rows.schema)
+        self.prepare_change(rows.schema)
         self._save(self._clustered(rows), "overwrite", partitionOverwriteMode="dynamic")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -80,8 +96,8 @@ class ParquetTable:
         Their new contents are first staged beside the table. If a run stops while overwriting, the
         next write finishes from that copy, so no stored row is ever lost.
         """
-        self._prepare_change(rows.schema)
-        stored = self._load(self.path, rows.schema).where(self.partitions_of(rows))
+        self.prepare_change(rows.schema)
+        stored = self.read_partitions_of(rows)
         merged = null_safe_join(stored, rows.select(*keys).distinct(), keys, "left_anti").unionByName(rows)
         stage = filesystem.OwnFolder(self.spark, self._staging, "upsert")
         self._clustered(merged).write.parquet(f"{stage.path}/rows", partitionBy=list(self.partition_by))
@@ -93,8 +109,8 @@ class ParquetTable:
     def _staging(self) -> str:
         return f"{self.path.rstrip('/')}.staging"
 
-    def _load(self, path: str, schema: StructType | None) -> DataFrame:
-        rows = self.spark.read.load(path, format="parquet", schema=schema)
+    def _load(self, path: str | list[str], schema: StructType | None, **options: str) -> DataFrame:
+        rows = self.spark.read.load(path, format="parquet", schema=schema, **options)
         # Spark moves partition columns to the end.
         return rows.selectExpr(*schema.names) if schema and self.partition_by else rows
 
@@ -113,14 +129,6 @@ class ParquetTable:
         for marker in filesystem.matches(self.spark, self._staging, f"*/{_READY}"):
             self._apply(marker.removesuffix(f"/{_READY}"), schema)
 
-    def _prepare_change(self, schema: StructType) -> None:
-        if self.partition_by and (
-            filesystem.is_file(self.spark, self.path) or filesystem.last_match(self.spark, self.path, "*.parquet")
-        ):
-            raise ValueError(f"{self.path} is not partitioned by {', '.join(self.partition_by)}; replace it first")
-        filesystem.make_folder(self.spark, self.path)
-        self._finish_stopped_upserts(schema)
-
 
 def flight_table(spark: SparkSession, path: str) -> ParquetTable:
     """The clean flight table, one partition per month. It can also read an unpartitioned copy."""

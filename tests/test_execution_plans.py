@@ -69,9 +69,9 @@ def test_the_watch_list_is_cut_down_before_its_shuffle(spark, small_data_dir):
 def test_a_delivery_prunes_the_flight_table_to_its_months(spark, tmp_path):
     table = flight_table(spark, str(tmp_path))
     table.replace(flights(spark, flight("2023-01-01"), flight("2023-02-01")))
-    # Damaged on purpose: reading this month would fail.
-    next((tmp_path / "YEAR=2023/MONTH=2").glob("*.parquet")).write_text("not parquet")
-    assert table.read().where(table.partitions_of(flights(spark, flight("2023-01-09")))).count() == 1
+    stored = table.read_partitions_of(flights(spark, flight("2023-01-09"), flight("2024-02-01")))
+    assert stored.count() == 1 and all("YEAR=2023/MONTH=1/" in path for path in stored.inputFiles())
+    assert table.read_partitions_of(flights(spark, flight("2024-02-01"))).count() == 0
 
 
 def test_parsing_code_is_short_enough_for_the_jvm_to_compile(spark, small_data_dir, capsys):
