@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.ml.targets import TARGETS, Target
-from tarmac.operators.cleaning import clean_flights
+from tarmac.operators.cleaning import clean_flights, dated_flights
 from tarmac.plans import batch_layer, clean, deliveries, feed, report, score, speed_layer, train
 from tarmac.queries import named_queries
 from tarmac.schema import RAW_SCHEMA
@@ -167,6 +167,12 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
     clean.upsert_legs(_raw(spark, args), flight_table(spark, args.table))
 
 
+@_job("append", _RAW, _TABLE)
+def _append(spark: SparkSession, args: Namespace) -> None:
+    """Add the delivered flights that the flight table lacks."""
+    print(f"Added {deliveries.append_new_flights(dated_flights(_raw(spark, args)), args.table)} flights")
+
+
 @_job("clean-stream", _option("--deliveries", required=True, metavar="FOLDER", help="raw Parquet"), _TABLE, _STREAM)
 def _clean_stream(spark: SparkSession, args: Namespace) -> None:
     """Clean deliveries into the flight table as they land."""

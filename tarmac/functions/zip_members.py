@@ -5,10 +5,8 @@ shipped by value and imports nothing else from the package, so executors need no
 """
 
 import io
-import lzma
 import sys
 import zipfile
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,10 +17,6 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLOCK_SIZE = 1 << 20
-# What damaged, cut-off, encrypted or unsupported archives raise.
-_UNREADABLE = (
-    zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError,
-)
 
 CSV_BLOCK_SCHEMA = "header string, lines string"
 
@@ -40,7 +34,8 @@ def _verified_csv_sizes(content: bytes | None) -> list[int] | None:
                     while unpacked.read(_BLOCK_SIZE):
                         pass
             return [member.file_size for member in archive.infolist() if _is_csv(member)]
-    except _UNREADABLE:
+    except Exception:
+        # Damage surfaces as almost any error type, depending on which header or decompressor it hits.
         return None
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.derived import all_filled, all_present, month_number, year_and_month
-from tarmac.schema import LEG
+from tarmac.schema import CARRIER_MONTH, LEG
 
 
 def conflicting_legs(flights: DataFrame) -> DataFrame:
@@ -68,3 +68,20 @@ def reconcile_with_feed(flights: DataFrame, events: DataFrame) -> DataFrame:
         F.count_if(~F.col("in_batch")).alias("N_LIVE_ONLY"),
         F.count_if(in_both & F.col("differs")).alias("N_DELAY_DIFFERS"),
     )
+
+
+def zero_fill_bias(flights: DataFrame) -> DataFrame:
+    """How far the feed's zeros would move each carrier's monthly mean arrival delay.
+
+    The feed sends 0 for a missing delay, so cancelled and diverted flights count as punctual in live
+    means but not in the reports, and a served trend jumps where the layers meet. BIAS_MINUTES is the
+    size of that jump.
+    """
+    true_mean, sent_mean = F.avg("ARR_DELAY"), F.avg(F.zeroifnull("ARR_DELAY"))
+    return flights.groupBy(*CARRIER_MONTH).agg(
+        F.count("*").alias("TOTAL_FLIGHTS"),
+        F.count_if(F.col("ARR_DELAY").isNull()).alias("N_FILLED"),
+        true_mean.alias("AVG_ARR_DELAY"),
+        sent_mean.alias("LIVE_AVG_ARR_DELAY"),
+        (sent_mean - true_mean).alias("BIAS_MINUTES"),
+    )

@@ -31,11 +31,13 @@ def read_checked_csv(spark: SparkSession, pattern: str) -> DataFrame:
     for file in listing.hint("rebalance").sortWithinPartitions("path").toLocalIterator():
         logger.info("Found %s (%d bytes)", file.path, file.length)
 
+    # The files to read are fixed first, so that none can arrive after the check and slip through.
+    records = csv_files.read_records(spark, pattern)
     rejected = csv_files.check_headers(spark, pattern).where(F.col("STATUS") != "ok")
     for file in rejected.toLocalIterator():
         fault = f"missing {file.MISSING_COLUMNS}" if file.MISSING_COLUMNS else "columns not in the standard layout"
         logger.warning("Rejected %s: %s", file.path, fault)
-    return csv_files.read_records(spark, pattern, rejected)
+    return csv_files.skip_files(records, rejected)
 
 
 def store_clean(raw: DataFrame, table: ParquetTable, delay_threshold: float = 0) -> CleaningSummary:

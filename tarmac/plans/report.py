@@ -48,8 +48,11 @@ def refresh_monthly_delay(
     """Upsert the rows of the monthly delay report that a delivery affects, and return them.
 
     Only the delivered months of the flight table are read. Their means are recomputed rather than
-    adjusted, so a repeated refresh changes nothing. In a search index, the report must have been
-    published by ``publish_monthly_delay``, which identifies its rows by carrier and month.
+    adjusted, so a repeated refresh changes nothing. The flight table is left as it is: append the
+    delivery to it before refreshing with the next one.
+
+    In a search index, the report must have been published by ``publish_monthly_delay``, which
+    identifies its rows by carrier and month.
     """
     delivered = dated_flights(raw)
     changes = checkpointed(serving.monthly_delay_changes(table.read_partitions_of(delivered), delivered))

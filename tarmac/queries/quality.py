@@ -63,6 +63,18 @@ RECONCILIATION_SQL = f"""
     GROUP BY ALL"""
 
 
+def zero_fill_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far live monthly means stray from the reports because the feed sends 0 for a missing delay."""
+    return quality.zero_fill_bias(flight_history(spark, data_dir))
+
+
+ZERO_FILL_BIAS_SQL = """
+    SELECT OP_CARRIER, YEAR, MONTH, count(*) AS TOTAL_FLIGHTS, count(*) - count(ARR_DELAY) AS N_FILLED,
+           avg(ARR_DELAY) AS AVG_ARR_DELAY, coalesce(sum(ARR_DELAY), 0) / count(*) AS LIVE_AVG_ARR_DELAY,
+           LIVE_AVG_ARR_DELAY - AVG_ARR_DELAY AS BIAS_MINUTES
+    FROM flight_history GROUP BY OP_CARRIER, YEAR, MONTH"""
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of messages lost from the topic, which a consumer skips without complaint."""
     return offsets.offset_gaps(live_messages(spark, data_dir))

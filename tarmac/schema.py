@@ -5,19 +5,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-_AIRPORT_FIELDS = (
-    "AirportID", "AirportSeqID", "CityMarketID", "", "CityName", "State", "StateFips", "StateName", "Wac",
-)
-_DIVERSION_STOP_FIELDS = (
-    "Airport", "AirportID", "AirportSeqID", "WheelsOn", "TotalGTime", "LongestGTime", "WheelsOff", "TailNum",
-)
-
 # The 109 columns of a Bureau of Transportation Statistics on-time file, in file order.
 RAW_COLUMNS = (
     "Year", "Quarter", "Month", "DayofMonth", "DayOfWeek", "FlightDate",
-    "Reporting_Airline", "DOT_ID_Reporting_Airline", "IATA_CODE_Reporting_Airline", "Tail_Number",
-    "Flight_Number_Reporting_Airline",
-    *(end + field for end in ("Origin", "Dest") for field in _AIRPORT_FIELDS),
+    "Reporting_Airline", "DOT_ID_Reporting_Airline", "IATA_CODE_Reporting_Airline",
+    "Tail_Number", "Flight_Number_Reporting_Airline",
+    "OriginAirportID", "OriginAirportSeqID", "OriginCityMarketID", "Origin",
+    "OriginCityName", "OriginState", "OriginStateFips", "OriginStateName", "OriginWac",
+    "DestAirportID", "DestAirportSeqID", "DestCityMarketID", "Dest",
+    "DestCityName", "DestState", "DestStateFips", "DestStateName", "DestWac",
     "CRSDepTime", "DepTime", "DepDelay", "DepDelayMinutes", "DepDel15", "DepartureDelayGroups", "DepTimeBlk",
     "TaxiOut", "WheelsOff", "WheelsOn", "TaxiIn",
     "CRSArrTime", "ArrTime", "ArrDelay", "ArrDelayMinutes", "ArrDel15", "ArrivalDelayGroups", "ArrTimeBlk",
@@ -26,7 +22,16 @@ RAW_COLUMNS = (
     "CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay",
     "FirstDepTime", "TotalAddGTime", "LongestAddGTime",
     "DivAirportLandings", "DivReachedDest", "DivActualElapsedTime", "DivArrDelay", "DivDistance",
-    *(f"Div{stop}{field}" for stop in range(1, 6) for field in _DIVERSION_STOP_FIELDS),
+    "Div1Airport", "Div1AirportID", "Div1AirportSeqID", "Div1WheelsOn",
+    "Div1TotalGTime", "Div1LongestGTime", "Div1WheelsOff", "Div1TailNum",
+    "Div2Airport", "Div2AirportID", "Div2AirportSeqID", "Div2WheelsOn",
+    "Div2TotalGTime", "Div2LongestGTime", "Div2WheelsOff", "Div2TailNum",
+    "Div3Airport", "Div3AirportID", "Div3AirportSeqID", "Div3WheelsOn",
+    "Div3TotalGTime", "Div3LongestGTime", "Div3WheelsOff", "Div3TailNum",
+    "Div4Airport", "Div4AirportID", "Div4AirportSeqID", "Div4WheelsOn",
+    "Div4TotalGTime", "Div4LongestGTime", "Div4WheelsOff", "Div4TailNum",
+    "Div5Airport", "Div5AirportID", "Div5AirportSeqID", "Div5WheelsOn",
+    "Div5TotalGTime", "Div5LongestGTime", "Div5WheelsOff", "Div5TailNum",
 )
 
 

@@ -11,8 +11,9 @@ from tarmac.runtime import checkpointed
 from tarmac.schema import RAW_SCHEMA
 
 # Quotes protect commas, and a backslash is ordinary text. Short lines are padded with nulls and
-# surplus fields, such as the empty one after a trailing comma, are ignored.
-CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# surplus fields, such as the empty one after a trailing comma, are ignored. A line with more than
+# maxColumns fields would stop the job, so that limit is set far above any real line.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": "500000"}
 MAX_SCANNED_BYTES = 1 << 29
 MAX_SKIPPED_BY_NAME = 2_000
 
@@ -60,16 +61,17 @@ def _scan_headers(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-def read_records(
-    spark: SparkSession, pattern: str, rejected: DataFrame, max_skipped_by_name: int = MAX_SKIPPED_BY_NAME
-) -> DataFrame:
-    """The records of the matching files, every field as text, except the files in ``rejected``.
+def read_records(spark: SparkSession, pattern: str) -> DataFrame:
+    """The records of the files that match now, every field as text.
 
-    Fields are matched by position, so every file that fails ``check_headers`` must be rejected.
-    A short list of them prunes the file listing; a long one is applied by a join.
+    Fields are matched by position, so the files that fail ``check_headers`` must be skipped.
     """
-    records = spark.read.csv(pattern, schema=RAW_SCHEMA, header=True, **CSV_OPTIONS)
-    skipped = [row.path for row in rejected.select("path").take(max_skipped_by_name + 1)]
+    return spark.read.csv(pattern, schema=RAW_SCHEMA, header=True, **CSV_OPTIONS)
+
+
+def skip_files(records: DataFrame, files: DataFrame, max_skipped_by_name: int = MAX_SKIPPED_BY_NAME) -> DataFrame:
+    """``read_records`` without the given paths. A few of them prune the file listing; many need a join."""
+    skipped = [row.path for row in files.select("path").take(max_skipped_by_name + 1)]
     if len(skipped) <= max_skipped_by_name:
         return records.where(~F.col(_FILE_PATH).isin(skipped))
-    return records.withColumn("path", F.col(_FILE_PATH)).join(rejected, "path", "left_anti").drop("path")
+    return records.withColumn("path", F.col(_FILE_PATH)).join(files, "path", "left_anti").drop("path")

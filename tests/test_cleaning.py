@@ -55,7 +55,7 @@ def test_rows_are_counted_even_if_none_is_kept(spark, tmp_path):
 def raw_folder(tmp_path):
     # These files, the broken ones included, are made up for the test.
     swapped = HEADER.replace('"Origin",', "@").replace('"Dest",', '"Origin",').replace("@", '"Dest",')
-    odd_lines = ["", HEADER, "2023,1,1,3,2,2023-01-03", csv_line(record("2023-01-04")) + "surplus,fields"]
+    odd_lines = ["", HEADER, "2023,1,1,3,2,2023-01-03", csv_line(record("2023-01-04")) + "surplus," * 30_000]
     contents = {
         "a/2023_1.csv": csv_text(record("2023-01-01", OriginCityName="Port, XY\\")) + "\n".join(odd_lines),
         "a/2023_2 (1).csv": csv_text(record("2023-02-01"), header="\ufeff" + HEADER.upper(), line_end="\r\n"),
@@ -95,8 +95,9 @@ def test_csv_job_keeps_standard_files_and_reports_the_rest(spark, raw_folder, tm
 def test_a_long_list_of_rejected_files_gives_the_same_records(spark, raw_folder):
     pattern = f"{raw_folder}/*/2023*.csv"
     rejected = csv_files.check_headers(spark, pattern).where("STATUS != 'ok'")
-    by_join = csv_files.read_records(spark, pattern, rejected, max_skipped_by_name=1)
-    assert_same_rows(by_join, csv_files.read_records(spark, pattern, rejected))
+    unchecked = csv_files.read_records(spark, pattern)
+    by_join = csv_files.skip_files(unchecked, rejected, max_skipped_by_name=1)
+    assert_same_rows(by_join, csv_files.skip_files(unchecked, rejected))
 
 
 def test_fetching_first_lines_gives_the_verdicts_of_a_scan(spark, raw_folder, monkeypatch):

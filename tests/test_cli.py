@@ -58,8 +58,9 @@ def test_loading_later_deliveries(spark, tmp_path, run):
     run("reload --raw-table ~/reissued --table ~/flights --since 2023-02")
     run("refresh-report --raw-table ~/corrected --table ~/flights --to ~/out --prefix '' --publish-first")
     run("upsert --raw-table ~/corrected --table ~/flights")
+    run("append --raw-table ~/reissued --table ~/flights")
 
-    assert column(flight_table(spark, f"{tmp_path}/flights").read(), "ARR_DELAY") == [2, 6]
+    assert column(flight_table(spark, f"{tmp_path}/flights").read(), "ARR_DELAY") == [1, 2, 6]
     assert column(ParquetFolder(f"{tmp_path}/out").read(spark, report.MONTHLY_DELAY_REPORT), "AVG_ARR_DELAY") == [2, 3]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (quality.conflicting_legs, quality.CONFLICTING_LEGS_SQL),
     (quality.carrier_missing_months, quality.CARRIER_MISSING_MONTHS_SQL),
     (quality.batch_speed_reconciliation, quality.RECONCILIATION_SQL),
+    (quality.zero_fill_bias, quality.ZERO_FILL_BIAS_SQL),
     (quality.topic_offset_gaps, quality.TOPIC_OFFSET_GAPS_SQL),
     (reports.delay_total, reports.DELAY_TOTAL_SQL),
     (reports.delay_year, reports.DELAY_YEAR_SQL),
