@@ -19,17 +19,17 @@ def parse_event(value: Column) -> Column:
     A mistyped field is null on its own. Anything but one well-formed UTF-8 object has no fields.
     """
     text = value.cast("string")
-    return F.when(
-        F.is_valid_utf8(text) & _has_nothing_trailing(text), F.from_json(text, EVENT_SCHEMA, _STANDARD_JSON_ONLY)
-    )
+    event = F.from_json(text, EVENT_SCHEMA, _STANDARD_JSON_ONLY)
+    return F.when(F.is_valid_utf8(text) & _has_nothing_trailing(value), event)
 
 
-def _has_nothing_trailing(text: Column) -> Column:
+def _has_nothing_trailing(value: Column) -> Column:
     """Rule out text after the object, which ``from_json`` would ignore.
 
-    If the first closing brace is the last byte, nothing can follow. Only the rare other messages
-    are parsed again, as array elements: a single value must add exactly one element.
+    If no brace closes before the last byte, nothing can follow. Only the rare other messages are
+    parsed again, as array elements: a single value must add exactly one element.
     """
-    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
-    alone, followed = (F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]"))
-    return ends_at_first_brace | ((alone == 1) & (followed == 2))
+    closes_early = F.substring(value, 1, F.length(value) - 1).cast("string").contains("}")
+    opened = F.concat(F.lit("["), value.cast("string"))
+    alone, followed = (F.json_array_length(F.concat(opened, F.lit(end))) for end in ("]", ",0]"))
+    return ~closes_early | ((alone == 1) & (followed == 2))

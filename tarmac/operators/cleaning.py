@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.derived import calendar_parts, delay_label
 from tarmac.functions.parsing import decimal_number, flag, is_blank, strict_date
-from tarmac.operators.joins import null_safe_join
-from tarmac.schema import FIELDS_BY_NAME, FLIGHT_COLUMNS, REPORTED_FIELDS, Field, require_columns
+from tarmac.operators.joins import fits_broadcast
+from tarmac.schema import FIELDS_BY_NAME, FLIGHT_COLUMNS, LEG, REPORTED_FIELDS, Field, require_columns
 
 
 def type_fields(raw: DataFrame, fields: Sequence[Field] = REPORTED_FIELDS, *extra: Column) -> DataFrame:
@@ -53,13 +53,16 @@ def clean_flights(raw: DataFrame, delay_threshold: float = 0) -> DataFrame:
 
 
 def not_yet_stored(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The delivered flights that equal no stored one, nulls counting as equal.
+    """The distinct delivered flights that equal no stored one, nulls counting as equal.
 
-    The stored side is first cut down to its matches. If Spark finds the delivery small enough to
-    broadcast, the stored flights are then scanned without being shuffled.
+    One grouping both de-duplicates the delivery and compares it. For a small delivery, the hashes of
+    its legs are broadcast first, so that stored flights of other legs are never shuffled.
     """
-    known = null_safe_join(stored, delivered, FLIGHT_COLUMNS, "left_semi")
-    return null_safe_join(delivered, known, FLIGHT_COLUMNS, "left_anti")
+    legs = delivered.select(F.xxhash64(*LEG).alias("leg"))
+    if fits_broadcast(legs):
+        stored = stored.join(F.broadcast(legs), F.xxhash64(*LEG) == F.col("leg"), "left_semi")
+    stacked = delivered.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+    return stacked.groupBy(*FLIGHT_COLUMNS).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
 
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:

@@ -16,19 +16,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def look_up(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    row_id: Sequence[str],
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def fits_broadcast(narrow_rows: DataFrame) -> bool:
+    """Whether a count shows that a table of a few short columns is small enough to broadcast."""
+    return narrow_rows.count() <= MAX_BROADCAST_ROWS
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
     """Left-join a stream with a narrow stored table.
 
     Stateful streams get no adaptive skew handling. So the table is broadcast if a count shows that
     it is small; otherwise each key is spread over several tasks by a hash of ``row_id``.
     """
-    if table.count() <= max_broadcast_rows:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
     salted = rows.withColumn("salt", F.pmod(F.hash(*row_id), F.lit(_SALTS)))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))

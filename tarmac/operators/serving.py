@@ -1,11 +1,11 @@
 """Bringing stored history together with newer data."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.derived import flight_month
 from tarmac.operators import metrics
-from tarmac.schema import CARRIER_MONTH, FLIGHT_COLUMNS
+from tarmac.schema import CARRIER_MONTH
 
 
 def monthly_stats(rows: DataFrame) -> DataFrame:
@@ -20,27 +20,19 @@ def merge_layers(batch_stats: DataFrame, speed_stats: DataFrame) -> DataFrame:
     return batch_stats.withColumn("LAYER", F.lit("batch")).unionByName(recent.withColumn("LAYER", F.lit("speed")))
 
 
-def monthly_delay_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The rows of the monthly delay report that a delivery changes, with ACTION ``inserted`` or ``updated``.
+def monthly_delay_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of the monthly delay report that new flights change, with ACTION ``inserted`` or ``updated``.
 
-    A delivered flight is new unless an equal one is stored. ``stored`` need only cover the delivered
-    months. One grouping both de-duplicates the delivery and compares it with the stored flights.
+    ``stored`` need only cover the months of the new flights.
     """
-    stacked = stored.withColumn("stored", F.lit(True)).unionByName(delivered.withColumn("stored", F.lit(False)))
-    counted = F.greatest("stored_copies", F.lit(1))
-    is_new = F.col("stored_copies") == 0
-
-    def mean(name: str) -> Column:
-        return F.try_divide(F.sum(F.col(name).cast("double") * counted), F.sum(F.when(F.isnotnull(name), counted)))
-
     return (
-        stacked.groupBy(*FLIGHT_COLUMNS)
-        .agg(F.count_if("stored").alias("stored_copies"))
+        new.withColumn("is_new", F.lit(True))
+        .unionByName(stored.withColumn("is_new", F.lit(False)))
         .groupBy(*CARRIER_MONTH)
         .agg(
-            mean("DEP_DELAY").alias("AVG_DEP_DELAY"),
-            mean("ARR_DELAY").alias("AVG_ARR_DELAY"),
-            F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated").alias("ACTION"),
+            F.avg("DEP_DELAY").alias("AVG_DEP_DELAY"),
+            F.avg("ARR_DELAY").alias("AVG_ARR_DELAY"),
+            F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated").alias("ACTION"),
         )
         .where(F.col("ACTION").isNotNull())
     )

@@ -35,5 +35,5 @@ def append_new_flights(flights: DataFrame, output: str) -> int:
     table.prepare_change(flights.schema)
     if not table.partition_folders():
         return append(flights.distinct())
-    with cached(flights.distinct()) as delivered:
-        return append(not_yet_stored(delivered, table.read_partitions_of(delivered)))
+    with cached(flights):
+        return append(not_yet_stored(flights, table.read_partitions_of(flights)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarmac.operators import reports, serving
-from tarmac.operators.cleaning import dated_flights
+from tarmac.operators.cleaning import dated_flights, not_yet_stored
 from tarmac.runtime import checkpointed, run_concurrently
 from tarmac.schema import CARRIER_MONTH
 from tarmac.sources.destinations import Destination, Publisher
@@ -55,7 +55,8 @@ def refresh_monthly_delay(
     identifies its rows by carrier and month.
     """
     delivered = dated_flights(raw)
-    changes = checkpointed(serving.monthly_delay_changes(table.read_partitions_of(delivered), delivered))
+    stored = table.read_partitions_of(delivered)
+    changes = checkpointed(serving.monthly_delay_changes(stored, not_yet_stored(delivered, stored)))
     destination.upsert(changes.drop("ACTION"), prefix + MONTHLY_DELAY_REPORT, CARRIER_MONTH)
     logger.info("Refreshed %d rows of %s%s", changes.count(), prefix, MONTHLY_DELAY_REPORT)
     return changes

@@ -63,7 +63,7 @@ class ParquetFolder:
         ParquetTable(rows.sparkSession, self.path(name)).replace(rows)
 
     def upsert(self, rows: DataFrame, name: str, keys: Sequence[str]) -> None:
-        ParquetTable(rows.sparkSession, self.path(name)).upsert(rows, keys)
+        ParquetTable(rows.sparkSession, self.path(name), schema=rows.schema).upsert(rows, keys)
 
     def write_batch(self, rows: DataFrame, table: LiveTable, batch_id: int) -> int:
         written = Counted(rows)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarmac import filesystem
-from tarmac.operators.joins import null_safe_join
+from tarmac.operators.joins import fits_broadcast, null_safe_join
+from tarmac.runtime import cached
 from tarmac.schema import FLIGHT_SCHEMA
 
 _READY = "_READY"
@@ -34,13 +35,13 @@ class ParquetTable:
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which ``rows`` belong. No other partition is even listed."""
         if not self.partition_by:
-            return self._load(self.path, rows.schema)
+            return self.read()
         wanted = rows.select(*self.partition_by).distinct().collect()
         if stored := self.partition_folders():
             names = ("/".join(f"{column}={row[column]}" for column in self.partition_by) for row in wanted)
-            return self._load([stored[name] for name in names if name in stored], rows.schema, basePath=self.path)
+            return self._load([stored[name] for name in names if name in stored], self.schema, basePath=self.path)
         # An unpartitioned copy. The filters on single columns let Parquet skip its row groups.
-        found = self._load(self.path, rows.schema)
+        found = self.read()
         for column in self.partition_by:
             found = found.where(F.col(column).isin(sorted({row[column] for row in wanted})))
         return found.where(F.concat_ws("/", *self.partition_by).isin(["/".join(map(str, row)) for row in wanted]))
@@ -97,10 +98,16 @@ class ParquetTable:
         next write finishes from that copy, so no stored row is ever lost.
         """
         self.prepare_change(rows.schema)
-        stored = self.read_partitions_of(rows)
-        merged = null_safe_join(stored, rows.select(*keys).distinct(), keys, "left_anti").unionByName(rows)
         stage = filesystem.OwnFolder(self.spark, self._staging, "upsert")
-        self._clustered(merged).write.parquet(f"{stage.path}/rows", partitionBy=list(self.partition_by))
+        with cached(rows.select(*dict.fromkeys([*keys, *self.partition_by])).distinct()) as changed:
+            stored = self.read_partitions_of(changed)
+            if fits_broadcast(changed):
+                # The stored rows then pass from file to file without any shuffle.
+                kept = null_safe_join(stored, F.broadcast(changed), keys, "left_anti")
+                merged = kept.unionByName(self._clustered(rows))
+            else:
+                merged = self._clustered(null_safe_join(stored, changed, keys, "left_anti").unionByName(rows))
+            merged.write.parquet(f"{stage.path}/rows", partitionBy=list(self.partition_by))
         filesystem.touch(self.spark, f"{stage.path}/{_READY}")
         self._apply(stage.path, rows.schema)
         stage.remove()

@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tarmac.operators import joins
 from tests.comparison import connect
 
 
@@ -38,6 +39,13 @@ def duck(data_dir):
     return connect(data_dir)
 
 
+@pytest.fixture(params=["broadcast", "too large to broadcast"])
+def either_join(request, monkeypatch):
+    """Runs a test on both sides of the broadcast size check."""
+    if request.param != "broadcast":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+
+
 @pytest.fixture
 def job_log(caplog):
     caplog.set_level(logging.INFO, logger="tarmac")

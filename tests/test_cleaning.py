@@ -138,7 +138,7 @@ def test_reloading_replaces_whole_months_and_sets_earlier_rows_aside(spark, tmp_
     assert set((tmp_path / "flights/YEAR=2023/MONTH=11").iterdir()) == untouched
 
 
-def test_upserting_replaces_all_versions_of_a_leg(spark, tmp_path):
+def test_upserting_replaces_all_versions_of_a_leg(spark, tmp_path, either_join):
     table = flight_table(spark, f"{tmp_path}/flights")
     replaced = [flight(ARR_DELAY=1.0), flight(ARR_DELAY=2.0), flight(ORIGIN=None, ARR_DELAY=3.0)]
     table.replace(flights(spark, *replaced, flight(ORIGIN="", ARR_DELAY=4.0), flight("2023-04-01", ARR_DELAY=5.0)))

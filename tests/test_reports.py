@@ -36,7 +36,7 @@ def test_a_rerun_replaces_every_report_and_can_order_them(spark, tmp_path, job_l
         assert keys == sorted(keys)
 
 
-def test_refreshing_changes_only_affected_rows_and_can_be_repeated(spark, tmp_path):
+def test_refreshing_changes_only_affected_rows_and_can_be_repeated(spark, tmp_path, either_join):
     table, folder = flight_table(spark, f"{tmp_path}/flights"), ParquetFolder(f"{tmp_path}/reports")
     unattributed = flight("2023-02-01", OP_CARRIER=None)
     table.replace(flights(spark, flight("2022-01-01"), flight("2023-01-01"), unattributed, unattributed))

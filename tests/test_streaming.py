@@ -163,10 +163,10 @@ def test_hours_are_utc_in_any_session_time_zone(spark):
         assert aggregates.hourly_by_airport(events).select(F.unix_seconds("HOUR_START")).first()[0] == SENT.timestamp()
 
 
-def test_a_lookup_table_too_large_to_broadcast_gives_the_same_rows(spark):
+def test_a_lookup_equals_a_left_join(spark, either_join):
     rows = spark.range(300).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 10, 9)) AS key")
     table = spark.range(5).selectExpr("id AS key", "id * 2 AS found")
-    assert_same_rows(look_up(rows, table, ["key"], ["id"], max_broadcast_rows=0), rows.join(table, "key", "left"))
+    assert_same_rows(look_up(rows, table, ["key"], ["id"]), rows.join(table, "key", "left"))
 
 
 def test_each_flight_is_stored_once_across_deliveries_and_restarts(spark, small_data_dir, tmp_path, settings):
@@ -180,7 +180,7 @@ def test_each_flight_is_stored_once_across_deliveries_and_restarts(spark, small_
     assert_same_rows(flight_table(spark, output).read(), connect(small_data_dir).sql(CLEAN_FLIGHTS_SQL))
 
 
-def test_a_replayed_delivery_adds_only_what_is_missing(spark, tmp_path):
+def test_a_replayed_delivery_adds_only_what_is_missing(spark, tmp_path, either_join):
     rows = [flight(DEST=None), flight(DEST=""), flight("2020-01-01")]
     assert append_new_flights(flights(spark, rows[0], rows[0]), str(tmp_path)) == 1
     assert append_new_flights(flights(spark, *rows), str(tmp_path)) == 2
