@@ -37,7 +37,8 @@ def delay_chains(raw: DataFrame) -> DataFrame:
 
     A flight continues a chain if it reports late-aircraft delay and leaves from the airport at which
     the aircraft's previous flight arrived late. Repeated records are merged first, so a window holds
-    only the distinct flights of one aircraft on one date.
+    only the distinct flights of one aircraft on one date: even for a placeholder tail number, at most
+    one per route and clock time.
     """
     rotation = Window.partitionBy(*_AIRCRAFT_DAY).orderBy(*_FLIGHT_ORDER)
 

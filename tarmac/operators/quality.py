@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.derived import all_filled, all_present, month_number, year_and_month
+from tarmac.runtime import checkpointed
 from tarmac.schema import CARRIER_MONTH, LEG
 
 
@@ -26,16 +27,14 @@ def carrier_missing_months(flights: DataFrame) -> DataFrame:
 
     Flights are reduced to distinct carrier-months first, so a carrier's list is bounded by the calendar.
     """
-    flown = flights.select("OP_CARRIER", month_number(F.year("FL_DATE"), F.month("FL_DATE")).alias("number")).distinct()
+    number = month_number(F.year("FL_DATE"), F.month("FL_DATE")).alias("number")
+    flown = checkpointed(flights.select("OP_CARRIER", number).distinct())
     span = flown.agg(F.sequence(F.min("number"), F.max("number"))).scalar()
-    # Rows without a carrier are dropped by giving them no months rather than by a filter. A filter
-    # would be pushed into the scan, and the span could then no longer share that scan.
-    missing = F.when(F.col("OP_CARRIER").isNotNull(), F.array_except(span, "months"))
     year, month = year_and_month(F.col("number"))
     return (
-        flown.groupBy("OP_CARRIER")
-        .agg(F.collect_list("number").alias("months"))
-        .select("OP_CARRIER", missing.alias("missing"))
+        flown.where(F.col("OP_CARRIER").isNotNull())
+        .groupBy("OP_CARRIER")
+        .agg(F.array_except(span, F.collect_list("number")).alias("missing"))
         .select("OP_CARRIER", F.explode("missing").alias("number"))
         .select("OP_CARRIER", year.alias("YEAR"), month.alias("MONTH"))
     )

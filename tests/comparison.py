@@ -38,9 +38,9 @@ def _equal(left, right) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | duckdb.DuckDBPyRelation) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | duckdb.DuckDBPyRelation) -> None:
     """Equal column names, types and rows, in any row order."""
-    got = actual.toArrow()
+    got = actual.toArrow() if isinstance(actual, DataFrame) else actual
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else pa.table(expected.arrow())
     got_columns, wanted_columns = ([(f.name, _plain_type(f.type)) for f in side.schema] for side in (got, wanted))
     assert got_columns == wanted_columns, f"columns {got_columns} instead of {wanted_columns}"

@@ -1,5 +1,6 @@
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -7,6 +8,14 @@ from pyspark.sql import SparkSession
 from tarmac.operators import joins
 from tests.comparison import connect
 
+# On tables this small, nearly all time goes into planning and compiling, which these settings shorten.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
+        .config(map=QUICK_START)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -39,6 +49,21 @@ def duck(data_dir):
     return connect(data_dir)
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, tables):
+    """A query's rows on the module's ``tables``. All its selected queries are started at once, to save time."""
+
+    def run(query):
+        return query(spark.newSession(), tables).toArrow()
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    queries = [item.callspec.params["query"] for item in selected if "result_of" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        results = {query: pool.submit(run, query) for query in queries}
+        yield lambda query: results[query].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(params=["broadcast", "too large to broadcast"])
 def either_join(request, monkeypatch):
     """Runs a test on both sides of the broadcast size check."""

@@ -20,13 +20,13 @@ FIXED_ROW_COUNTS = {
 
 
 @pytest.fixture(scope="module")
-def empty_data_dir(tmp_path_factory, small_data_dir):
+def tables(tmp_path_factory, small_data_dir):
     folder = tmp_path_factory.mktemp("empty")
     for name in TABLES:
         pq.write_table(pq.read_schema(f"{small_data_dir}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
     return str(folder)
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_query_on_empty_tables(spark, empty_data_dir, name):
-    assert len(named_queries()[name](spark, empty_data_dir).collect()) == FIXED_ROW_COUNTS.get(name, 0)
+@pytest.mark.parametrize("query", list(named_queries().values()))
+def test_query_on_empty_tables(result_of, query):
+    assert result_of(query).num_rows == FIXED_ROW_COUNTS.get(query.__name__, 0)

@@ -23,7 +23,7 @@ JSON_NUMBERS = [*[0, 1, 7.5, -3] * 3, 2, 1.0, None, "5", "", True, [1], {"a": 1}
 
 
 @pytest.fixture(scope="module")
-def hostile_dir(spark, tmp_path_factory):
+def tables(spark, tmp_path_factory):
     draw = random.Random(5)
 
     def pick(values, *names):
@@ -77,5 +77,5 @@ FLIGHT_CASES = [
 
 
 @pytest.mark.parametrize(("query", "sql"), FLIGHT_CASES, ids=[query.__name__ for query, _ in FLIGHT_CASES])
-def test_query_matches_its_sql_on_hostile_tables(spark, hostile_dir, query, sql):
-    assert_same_rows(query(spark, hostile_dir), connect(hostile_dir).sql(sql))
+def test_query_matches_its_sql_on_hostile_tables(result_of, tables, query, sql):
+    assert_same_rows(result_of(query), connect(tables).sql(sql))

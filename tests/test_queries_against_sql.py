@@ -73,9 +73,14 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def tables(data_dir):
+    return data_dir
+
+
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_its_sql(spark, data_dir, duck, query, sql):
-    assert_same_rows(query(spark, data_dir), duck.sql(sql))
+def test_query_matches_its_sql(result_of, duck, query, sql):
+    assert_same_rows(result_of(query), duck.sql(sql))
 
 
 def test_published_events_match_their_sql(spark, data_dir, duck):
