@@ -1,7 +1,7 @@
 """Jobs for airline on-time data. Paths may be on any file system that Spark can reach."""
 
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -286,9 +286,17 @@ def _merge_stats(spark: SparkSession, args: Namespace) -> None:
     report.publish_merged_stats(_flights(spark, args), speed_stats, _publisher(args))
 
 
+def _query_name(parser: ArgumentParser) -> None:
+    queries = named_queries()
+    parser.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    summaries = (f"  {name:34} {query.__doc__.splitlines()[0]}" for name, query in sorted(queries.items()))
+    parser.epilog = "\n".join(["queries:", *summaries])
+    parser.formatter_class = RawDescriptionHelpFormatter
+
+
 @_job(
     "query",
-    _option("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s"),
+    _query_name,
     _option("--data", required=True, metavar="FOLDER", help="the folder with the input tables"),
     _OPTIONAL_DESTINATION,
 )
