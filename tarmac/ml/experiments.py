@@ -5,6 +5,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.ml.convergence import fit_to_convergence
 from tarmac.ml.evaluation import count_outcomes, with_measures
 from tarmac.ml.features import FeatureCoding
 from tarmac.ml.linear import LinearModel, fit_svm, fit_vectors, score, svm, training_vectors
@@ -78,12 +79,9 @@ def backtest(flights: DataFrame) -> DataFrame:
     return summary_frame(flights.sparkSession, list(chain.from_iterable(years)), _BACKTEST_SCHEMA)
 
 
-def converged_weights(flights: DataFrame, max_iterations: int = 500, tolerance: float = 5e-4) -> DataFrame:
-    """What each standardised feature contributes to the delay model once its solver has converged.
-
-    The solver stops when its last 20 iterations together have gained less than ``tolerance``.
-    """
-    model = fit_svm(DELAY.examples(flights), solver=svm(max_iterations=max_iterations, tolerance=tolerance))
+def converged_weights(flights: DataFrame) -> DataFrame:
+    """What each standardised feature contributes to the delay model once it is fitted to convergence."""
+    model = fit_to_convergence(DELAY.examples(flights))
     records = []
     if model:
         records = [

@@ -83,9 +83,9 @@ def score(
     return rows.withColumn(margin, value).withColumn(prediction, (F.col(margin) > 0).cast("int"))
 
 
-def svm(regularisation: float = 0.1, max_iterations: int = 10, tolerance: float = 1e-6) -> LinearSVC:
+def svm(regularisation: float = 0.1, max_iterations: int = 10) -> LinearSVC:
     """A support vector solver, by default with the standard settings of both models."""
-    return LinearSVC(regParam=regularisation, maxIter=max_iterations, tol=tolerance, **_SOLVER_INPUT)
+    return LinearSVC(regParam=regularisation, maxIter=max_iterations, **_SOLVER_INPUT)
 
 
 def training_vectors(examples: DataFrame, coding: FeatureCoding, balanced: bool = False) -> DataFrame:

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from tarmac.ml import evaluation, experiments
+from tarmac.ml.convergence import fit_to_convergence
 from tarmac.ml.features import NUMERIC_FEATURES, count_examples
 from tarmac.ml.forest import ForestModel, fit_forest, score_forest
 from tarmac.ml.linear import LinearModel, fit_svm, load_if_usable, score
@@ -218,6 +219,25 @@ def test_converged_weights_are_within_half_a_percent_of_the_minimum(spark, data_
     assert reached <= 1.005 * dual_bound(features, signs)
 
 
+def test_convergence_on_separable_flights_reaches_the_known_minimum(two_carriers):
+    model = fit_to_convergence(count_examples(two_carriers, "IS_DELAY"), tolerance=1e-4)
+    weights = {slot.name: weight for slot, weight in zip(model.coding.slots, model.weights)}
+    # The least weights that give every flight a margin of 1 share the work between the two indicators.
+    needed = 0.5 * (60 / 59) ** 0.5
+    assert (weights["CARRIER=L"], weights["CARRIER=P"]) == pytest.approx((needed, -needed), abs=0.01)
+    assert weights["MONTH"] == weights["DISTANCE"] == 0
+
+
+def test_convergence_without_any_varying_feature_predicts_the_commoner_label(spark):
+    model = fit_to_convergence(count_examples(flights(spark, flight(), flight(), flight(ARR_DELAY=1.0)), "IS_DELAY"))
+    assert model.weights == (0,) * 5 and model.intercept == pytest.approx(-1, abs=0.01)
+
+
+def test_a_fit_that_cannot_prove_convergence_fails(two_carriers):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_to_convergence(count_examples(two_carriers, "IS_DELAY"), max_passes=1)
+
+
 def test_new_flights_are_all_scored_and_the_riskiest_listed(spark, data_dir, duck, eligible):
     published = models.score_new_flights(spark, data_dir)
     unchanged = published.columns[:-4]
