@@ -310,6 +310,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = ArgumentParser(prog="tarmac", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, (job, options) in _JOBS.items():

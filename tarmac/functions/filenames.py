@@ -14,4 +14,5 @@ def file_name(path: Column | str) -> Column:
 
 
 def archive_name(year: Column, month: Column) -> Column:
+    """The file name under which a month's archive is kept."""
     return F.format_string(ARCHIVE_NAME_FORMAT, year, month)

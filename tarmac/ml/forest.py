@@ -20,6 +20,8 @@ _PRIOR_FLIGHTS = 5
 
 @dataclass(frozen=True)
 class ForestModel:
+    """The trees, with the carrier statistics that their features are built from."""
+
     coding: FeatureCoding
     trees: RandomForestClassificationModel
 

@@ -15,6 +15,7 @@ def save_document(spark: SparkSession, document: dict, folder: str) -> None:
 
 
 def load_document(spark: SparkSession, folder: str) -> dict:
+    """The document that ``save_document`` stored in ``folder``."""
     line = spark.read.text(folder).first() if filesystem.exists(spark, folder) else None
     if line is None:
         raise ValueError(f"{folder} holds no model")

@@ -83,6 +83,7 @@ def flight_fingerprint() -> Column:
 
 
 def training_columns(target: Target) -> list[str]:
+    """The features, the route and the outcome, with the label last."""
     names = ("MONTH", "DAYOFMONTH", "DAYOFWEEK", "OP_CARRIER", "ORIGIN", "DEST", target.source, "DISTANCE")
     return [*(name for name in names if name != target.label), target.label]
 

@@ -22,6 +22,7 @@ class Report:
 
 
 def report_name(family: str, grain: str) -> str:
+    """A report's published name, before the job's prefix."""
     return f"s_{family}_{grain}_carrier"
 
 

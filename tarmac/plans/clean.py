@@ -18,6 +18,8 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CleaningSummary:
+    """Raw records read, and flights left after dropping undated and repeated ones."""
+
     rows_read: int
     rows_kept: int
 

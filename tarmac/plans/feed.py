@@ -21,6 +21,8 @@ TOPIC_COPY = LiveTable("flight_streaming_topic_copy", MESSAGE_ID, "append", trig
 
 @dataclass(frozen=True)
 class PublishingSummary:
+    """How many records became events, and how many had an unreadable number."""
+
     sent: int
     skipped: int
 

@@ -25,6 +25,7 @@ _SUMMARY_SCHEMA = (
 
 
 def model_path(model_folder: str, target: Target, variant: str = "linear") -> str:
+    """Where a model is saved, such as ``<model_folder>/delay_linear``."""
     return f"{model_folder.rstrip('/')}/{target.name}_{variant}"
 
 

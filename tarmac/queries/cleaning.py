@@ -28,6 +28,7 @@ def typed_sql(column: str, sql_type: str) -> str:
 
 
 def calendar_sql(date: str) -> str:
+    """DuckDB's way to derive the calendar columns. Its weekdays start at Sunday 0."""
     return (
         f"year({date})::int AS YEAR, month({date})::int AS MONTH, "
         f"day({date})::int AS DAYOFMONTH, (dayofweek({date}) + 1)::int AS DAYOFWEEK"
@@ -35,6 +36,7 @@ def calendar_sql(date: str) -> str:
 
 
 def cleaned_sql(raw_table: str) -> str:
+    """DuckDB's way to clean a table of raw records."""
     fields = ", ".join(f"{typed_sql('raw.' + field.raw, field.type)} AS {field.name}" for field in REPORTED_FIELDS)
     return f"""
         SELECT DISTINCT *, {calendar_sql("FL_DATE")}, (ARR_DELAY > 0)::int AS IS_DELAY

@@ -106,6 +106,7 @@ MESSAGE_ID = ("topic", "partition", "offset")
 
 
 def fields_named(names: Iterable[str]) -> list[Field]:
+    """The reported fields with these clean names, for parsing only part of a record."""
     return [FIELDS_BY_NAME[name] for name in names]
 
 

@@ -19,6 +19,8 @@ _ROW_IN_TASK = (1 << 33) - 1
 
 
 class Topic(Protocol):
+    """Carries live events from the publishing job to the streams."""
+
     def publish(self, messages: DataFrame) -> None:
         """Send a table of binary ``key`` and ``value``, from all tasks at once."""
 

@@ -1,6 +1,7 @@
 """Starting streaming queries so that they can resume, and waiting for several at once."""
 
 import logging
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _SMALL_STATE_PARTITIONS = 4
+# A query takes its settings from the session as it starts, so two must not start at once.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,7 @@ class StreamGroup:
         interval = f"{self.settings.trigger_seconds or table.trigger_seconds} seconds"
         trigger = {"availableNow": True} if self.settings.catch_up else {"processingTime": interval}
         writer = rows.writeStream.foreachBatch(write_and_report).trigger(**trigger)
-        with session_settings(rows.sparkSession, _state_settings(rows.sparkSession, table)):
+        with _STARTING, session_settings(rows.sparkSession, _state_settings(rows.sparkSession, table)):
             checkpoint = f"{self.settings.checkpoints}/{table.name}"
             self._queries.append(writer.start(outputMode=table.mode, checkpointLocation=checkpoint))
 
