@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from tarmac.schema import EVENT_SCHEMA
 
-_STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FAULTY = "faulty text"
+_STANDARD_JSON_ONLY = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FAULTY,
+}
 
 
 def render_event(event: Column) -> Column:
@@ -14,12 +19,16 @@ def render_event(event: Column) -> Column:
 
 
 def parse_event(value: Column) -> Column:
-    """JSON bytes as an event struct.
+    """JSON bytes as a struct that holds the event's fields.
 
     A mistyped field is null on its own. Anything but one well-formed UTF-8 object has no fields.
     """
     text = value.cast("string")
-    event = F.from_json(text, EVENT_SCHEMA, _STANDARD_JSON_ONLY)
+    parsed = F.from_json(text, f"{EVENT_SCHEMA}, `{_FAULTY}` string", _STANDARD_JSON_ONLY)
+    # The parser takes a syntax error inside a field for a wrong type, and reads on. With no field to
+    # read it cannot, so that tells the two apart. Only a message with some fault is parsed again.
+    well_formed = F.from_json(text, f"`{_FAULTY}` string", _STANDARD_JSON_ONLY)[_FAULTY].isNull()
+    event = F.get(F.filter(F.array(parsed), lambda fields: fields[_FAULTY].isNull() | well_formed), 0)
     return F.when(F.is_valid_utf8(text) & _has_nothing_trailing(value), event)
 
 

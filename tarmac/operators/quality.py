@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.derived import all_filled, all_present, month_number, year_and_month
+from tarmac.functions.derived import all_filled, all_present, calendar_parts, month_number, year_and_month
+from tarmac.functions.parsing import loose_date
 from tarmac.runtime import checkpointed
 from tarmac.schema import CARRIER_MONTH, LEG
+from tarmac.streaming.events import draft_events, filled
 
 
 def conflicting_legs(flights: DataFrame) -> DataFrame:
@@ -69,18 +71,26 @@ def reconcile_with_feed(flights: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def zero_fill_bias(flights: DataFrame) -> DataFrame:
-    """How far the feed's zeros would move each carrier's monthly mean arrival delay.
+def zero_fill_bias(raw: DataFrame) -> DataFrame:
+    """How far the feed's zeros move the monthly mean delays of the events that raw records become.
 
     The feed sends 0 for a missing delay, so cancelled and diverted flights count as punctual in live
-    means but not in the reports, and a served trend jumps where the layers meet. BIAS_MINUTES is the
-    size of that jump.
+    means but not in the reports, and a served trend jumps where the layers meet. For both delays, this
+    gives the values filled in, the mean without and with them, and the size of that jump in minutes.
     """
-    true_mean, sent_mean = F.avg("ARR_DELAY"), F.avg(F.zeroifnull("ARR_DELAY"))
-    return flights.groupBy(*CARRIER_MONTH).agg(
-        F.count("*").alias("TOTAL_FLIGHTS"),
-        F.count_if(F.col("ARR_DELAY").isNull()).alias("N_FILLED"),
-        true_mean.alias("AVG_ARR_DELAY"),
-        sent_mean.alias("LIVE_AVG_ARR_DELAY"),
-        (sent_mean - true_mean).alias("BIAS_MINUTES"),
+    figures = [F.count("*").alias("N_EVENTS")]
+    for name in ("DEP_DELAY", "ARR_DELAY"):
+        true_mean, sent_mean = F.avg(name), F.avg(filled(name))
+        figures += [
+            F.count_if(F.col(name).isNull()).alias(f"N_FILLED_{name}"),
+            true_mean.alias(f"AVG_{name}"),
+            sent_mean.alias(f"LIVE_AVG_{name}"),
+            (sent_mean - true_mean).alias(f"{name}_BIAS"),
+        ]
+    return (
+        draft_events(raw, fill_missing=False)
+        .where("sendable")
+        .withColumns({"OP_CARRIER": filled("OP_CARRIER"), **calendar_parts(loose_date(F.col("FL_DATE")))})
+        .groupBy(*CARRIER_MONTH)
+        .agg(*figures)
     )

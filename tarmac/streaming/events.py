@@ -16,6 +16,11 @@ from tarmac.schema import EVENT_COLUMNS, EVENT_FIELDS, MESSAGE_ID
 _FILLERS = {"string": "''", "float": "0F", "int": "0"}
 
 
+def filled(name: str) -> Column:
+    """An event field as it is sent by default: a missing number as 0, and missing text as empty."""
+    return F.expr(f"coalesce({name}, {_FILLERS[EVENT_FIELDS[EVENT_COLUMNS.index(name)].type]})")
+
+
 def draft_events(raw: DataFrame, fill_missing: bool = True) -> DataFrame:
     """The 13 event fields of every raw record, and whether it is ``sendable``.
 
@@ -26,10 +31,7 @@ def draft_events(raw: DataFrame, fill_missing: bool = True) -> DataFrame:
     numbers = [field for field in EVENT_FIELDS if field.type != "string"]
     blanks = (is_blank(F.col(field.raw)).alias(f"{field.name}_blank") for field in numbers)
     sendable = " AND ".join(f"({field.name} IS NOT NULL OR {field.name}_blank)" for field in numbers)
-    sent = (
-        F.expr(f"coalesce({field.name}, {_FILLERS[field.type]}) AS {field.name}") if fill_missing else field.name
-        for field in EVENT_FIELDS
-    )
+    sent = (filled(name).alias(name) if fill_missing else name for name in EVENT_COLUMNS)
     event = F.struct(*sent, F.expr(sendable).alias("sendable"))
     return type_fields(raw, EVENT_FIELDS, *blanks).select(_evaluated_once(event))
 
@@ -51,12 +53,13 @@ def decode_events(messages: DataFrame, keep: Sequence[str] = MESSAGE_ID) -> Data
     measures = {field.name: finite(F.col(field.name)) for field in EVENT_FIELDS if field.type == "float"}
     return (
         messages.select(*keep, _evaluated_once(parse_event(F.col("value"))))
+        .select(*keep, *EVENT_COLUMNS)
         .withColumns({**measures, "FL_DATE_TS": loose_date(F.col("FL_DATE"))})
         .withColumns({**calendar_parts("FL_DATE_TS"), "IS_DELAY_ACTUAL": delay_label(F.col("ARR_DELAY"))})
     )
 
 
-def faulty_messages(messages: DataFrame) -> DataFrame:
+def faulty_messages(messages: DataFrame, keep: Sequence[str] = MESSAGE_ID) -> DataFrame:
     """The messages that cannot be dated, attributed or scored, with the first REASON that applies."""
     no_field = reduce(operator.and_, (F.col(name).isNull() for name in EVENT_COLUMNS))
     reason = (
@@ -67,8 +70,8 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("DISTANCE").isNull(), "no_distance")
     )
     return (
-        decode_events(messages, keep=(*MESSAGE_ID, "value"))
-        .select(*MESSAGE_ID, reason.alias("REASON"), "value")
+        decode_events(messages, keep=(*keep, "value"))
+        .select(*keep, reason.alias("REASON"), "value")
         .where(F.col("REASON").isNotNull())
     )
 

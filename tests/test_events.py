@@ -1,8 +1,9 @@
 """The event format. All messages, the deliberately broken ones included, are made up for the tests."""
 
 import json
+import random
 
-from tarmac.operators.quality import reconcile_with_feed
+from tarmac.operators.quality import reconcile_with_feed, zero_fill_bias
 from tarmac.operators.serving import monthly_stats
 from tarmac.schema import EVENT_COLUMNS
 from tarmac.streaming.events import decode_events, draft_events, faulty_messages, to_messages
@@ -24,6 +25,37 @@ def test_anything_but_one_well_formed_object_has_no_fields(spark):
     assert decoded_fields(spark, broken) == [{}] * len(broken)
 
 
+def test_a_syntax_error_inside_a_field_makes_the_whole_message_unreadable(spark):
+    broken = [
+        rb'{"FL_DATE":"2024-05-01","OP_CARRIER":"AA","ORIGIN":"B\q,"DISTANCE":5}',
+        b'{"FL_DATE":"2024-05-01","OP_CARRIER":"AA","ORIGIN":"B\n,"DISTANCE":5}',
+    ]
+    assert decoded_fields(spark, broken) == [{}, {}]
+    assert column(faulty_messages(messages(spark, *broken)), "REASON") == ["unreadable"] * 2
+
+
+def test_mutated_messages_have_fields_exactly_if_a_strict_parser_accepts_them(spark):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def is_json_object(value):
+        try:
+            return isinstance(json.loads(value.decode(), parse_constant=refuse), dict)
+        except ValueError:
+            return False
+
+    rng, mutants = random.Random(0), []
+    insertions = [b"", b"\\q", b"\\u12", b"NaN", b"//", *(bytes([byte]) for byte in b"\"'\\{}[],:\n\t\x00\xff 0-.ex")]
+    for _ in range(6000):
+        value = rng.choice([event(), event(TAXI_IN="mistyped", NOTE=[{"a": "é"}], ORIGIN={"b": [1]})])
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randint(0, len(value))
+            value = value[:at] + rng.choice(insertions) + value[at + rng.randint(0, 1) :]
+        mutants.append(value)
+    decoded = decoded_fields(spark, mutants)
+    assert [value for value, fields in zip(mutants, decoded) if bool(fields) != is_json_object(value)] == []
+
+
 def test_a_mistyped_field_spoils_only_itself(spark):
     cases = {
         b'{"DISTANCE": "5", "DEST": "A"}': {"DEST": "A"},
@@ -65,6 +97,12 @@ def test_filled_zeros_dilute_live_means_unless_nulls_are_kept(spark):
         assert column(monthly_stats(decode_events(sent, keep=())), "AVG_ARR_DELAY") == [mean]
 
 
+def test_the_bias_of_filled_zeros_covers_both_delays_of_the_events_that_are_sent(spark):
+    delays = [("6", "12"), (None, None), ("3", None), ("x", "99")]
+    raw = records(spark, *(record("2024-5-1", DepDelay=departure, ArrDelay=arrival) for departure, arrival in delays))
+    assert tuples(zero_fill_bias(raw)) == [("AA", 2024, 5, 3, 1, 4.5, 3.0, -1.5, 2, 12.0, 4.0, -8.0)]
+
+
 def test_reconciliation_counts_each_leg_once_by_its_largest_delay(spark):
     stored = [("1", None), ("2", -5.0), ("2", -3.0), ("3", 4.0), ("4", 0.0), ("", 0.0)]
     sent = [("1", 0.0), ("2", -3.0), ("2", None), ("3", 5.0), ("5", 0.0), ("5", 0.0), (None, 0.0)]
