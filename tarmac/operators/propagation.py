@@ -36,30 +36,61 @@ def delay_chains(raw: DataFrame) -> DataFrame:
     """Each run of two or more flights that pass a delay on, described by the flight where it began.
 
     A flight continues a chain if it reports late-aircraft delay and leaves from the airport at which
-    the aircraft's previous flight arrived late. Repeated records are merged first, so a window holds
-    only the distinct flights of one aircraft on one date: even for a placeholder tail number, at most
-    one per route and clock time.
+    the aircraft's previous flight arrived late.
+
+    A placeholder tail number can stand for any number of aircraft, so chains are first formed hour by
+    hour. Only each hour's first and last chain then meet those of the rest of the day.
     """
-    rotation = Window.partitionBy(*_AIRCRAFT_DAY).orderBy(*_FLIGHT_ORDER)
+    flights = aircraft_flights(raw).select(
+        *_AIRCRAFT_DAY,
+        F.substring("CRSDepTime", 1, 2).alias("hour"),
+        F.struct(*_FLIGHT_ORDER, "arrival_delay", "inherited_delay").alias("first"),
+        F.struct(*_FLIGHT_ORDER, "arrival_delay").alias("last"),
+        F.lit(1).alias("flights"),
+        F.lit(0.0).alias("inherited"),
+        F.lit(True).alias("opens"),
+    )
+    by_hour = _join_neighbours(flights).where("opens OR closes OR flights > 1")
+    inner_hour = F.when(~F.col("opens") & ~F.col("closes"), F.col("hour"))
+    return (
+        _join_neighbours(by_hour.withColumn("hour", inner_hour))
+        .where("flights > 1")
+        .select(
+            *_AIRCRAFT_DAY,
+            *(f"first.{name}" for name in _FLIGHT_ORDER),
+            F.col("first.arrival_delay").alias("ROOT_ARR_DELAY"),
+            F.col("flights").cast("int").alias("N_FLIGHTS"),
+            F.col("last.DEST").alias("LAST_DEST"),
+            F.col("inherited").alias("INHERITED_MINUTES"),
+        )
+    )
+
 
-    def continues(offset: int) -> Column:
-        """Whether the flight ``offset`` places on from this one continues the flight before it."""
-        inherited, origin = (F.lead(name, offset).over(rotation) for name in ("inherited_delay", "ORIGIN"))
-        late, dest = (F.lead(name, offset - 1).over(rotation) for name in ("arrival_delay", "DEST"))
-        return ((inherited > 0) & (late > 0) & (origin == dest)).eqNullSafe(True)
+def _join_neighbours(pieces: DataFrame) -> DataFrame:
+    """Within each aircraft, date and ``hour``, join every piece that ``opens`` to the one before if it continues that.
 
-    flight = F.struct(*_FLIGHT_ORDER, F.col("arrival_delay").alias("ROOT_ARR_DELAY"))
+    In the result, ``opens`` and ``closes`` mark the first and last chain there.
+    """
+    group = (*_AIRCRAFT_DAY, "hour")
+    rotation = Window.partitionBy(*group).orderBy("first")
+    first, before = F.col("first"), F.lag("last").over(rotation)
+    continues = (first["inherited_delay"] > 0) & (before["arrival_delay"] > 0) & (first["ORIGIN"] == before["DEST"])
+    marks = {
+        "is_root": ~(F.col("opens") & continues).eqNullSafe(True),
+        "is_first": before.isNull(),
+        "is_last": F.lead("flights").over(rotation).isNull(),
+    }
+    taken_over = F.when(F.col("is_root"), 0.0).otherwise(first["inherited_delay"])
     return (
-        aircraft_flights(raw)
-        .withColumns({"is_root": ~continues(0), "is_continued": continues(1)})
-        .where(~F.col("is_root") | F.col("is_continued"))
+        pieces.withColumns(marks)
         .withColumn("chain", F.count_if("is_root").over(rotation.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*_AIRCRAFT_DAY, "chain")
+        .groupBy(*group, "chain")
         .agg(
-            F.min(flight).alias("root"),
-            F.count("*").cast("int").alias("N_FLIGHTS"),
-            F.max(flight)["DEST"].alias("LAST_DEST"),
-            F.sum(F.when(~F.col("is_root"), F.col("inherited_delay"))).alias("INHERITED_MINUTES"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("flights").alias("flights"),
+            F.sum(F.col("inherited") + taken_over).alias("inherited"),
+            F.bool_or("is_first").alias("opens"),
+            F.bool_or("is_last").alias("closes"),
         )
-        .select(*_AIRCRAFT_DAY, "root.*", "N_FLIGHTS", "LAST_DEST", "INHERITED_MINUTES")
     )

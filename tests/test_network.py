@@ -1,5 +1,6 @@
 """Delay as it moves through aircraft rotations and the route network."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -55,3 +56,23 @@ def test_chains_break_where_the_aircraft_or_the_delay_does_not_carry_over(spark)
         ("0600", "A", "B", 30.0, 3, "D", 35.0),
         ("1400", "X", "F", 40.0, 2, "G", 5.0),
     ]
+
+
+def test_chains_across_hours_of_a_placeholder_tail_match_a_plain_loop(spark):
+    rng = random.Random(0)
+    times = sorted(rng.sample(range(1200), 150) + rng.sample(range(1200, 2400), 12))
+    hops = [(f"{time:04}", *rng.choices("AAAAAAAAAB", k=2), *rng.choices(range(12), k=2)) for time in times]
+    chains = []
+    for before, hop in zip([None, *hops], hops):
+        if before and hop[4] > 0 and before[3] > 0 and hop[1] == before[2]:
+            chains[-1].append(hop)
+        else:
+            chains.append([hop])
+    names = ("CRSDepTime", "Origin", "Dest", "ArrDelay", "LateAircraftDelay")
+    raw = records(spark, *(record(Tail_Number="UNKNOWN", **dict(zip(names, map(str, hop)))) for hop in hops))
+    assert any(len({hop[0][:2] for hop in chain}) > 2 for chain in chains)
+    assert [row[2:] for row in tuples(delay_chains(raw))] == [
+        (*chain[0][:4], len(chain), chain[-1][2], sum(hop[4] for hop in chain[1:]))
+        for chain in chains
+        if len(chain) > 1
+    ]
