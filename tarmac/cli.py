@@ -8,13 +8,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.ml.linear import LinearModel
+from tarmac.ml.pipelines import export_pipeline, load_model
 from tarmac.ml.targets import TARGETS, Target
 from tarmac.operators.cleaning import clean_flights, dated_flights
-from tarmac.plans import batch_layer, clean, deliveries, feed, report, score, speed_layer, train
+from tarmac.operators.serving import monthly_stats
+from tarmac.plans import batch_layer, clean, deliveries, feed, intake, live_search, report, score, speed_layer, train
 from tarmac.queries import named_queries
 from tarmac.schema import RAW_SCHEMA
-from tarmac.sources.archives import archive_records, read_archives
+from tarmac.sources.archives import read_archives, unpack_archives
 from tarmac.sources.destinations import Console, ParquetFolder, SearchBulkFiles, SearchCluster
+from tarmac.sources.live_tables import TARGET_FILE_BYTES, AppendedTable, BatchLog
 from tarmac.sources.parquet_table import flight_table
 from tarmac.sources.topics import LIVE_TOPIC, FolderTopic, KafkaTopic, Topic, stream_parquet
 from tarmac.streaming.runner import StreamSettings
@@ -57,10 +61,13 @@ def _key_values(flag: str, what: str) -> Options:
     return _option(flag, type=pair, action="append", default=[], metavar="KEY=VALUE", help=f"{what}; repeatable")
 
 
-_RAW = _one_of(
-    _option("--csv", metavar="PATTERN", help="raw CSV files"),
-    _option("--archives", metavar="PATTERN", help="monthly ZIP archives"),
-    _option("--raw-table", metavar="PATH", help="raw records stored as Parquet"),
+_RAW = _all_of(
+    _one_of(
+        _option("--csv", metavar="PATTERN", help="raw CSV files"),
+        _option("--archives", metavar="PATTERN", help="monthly ZIP archives"),
+        _option("--raw-table", metavar="PATH", help="raw records stored as Parquet"),
+    ),
+    _option("--audit", metavar="FOLDER", help="where to list the files found and rejected (default: TABLE.audit)"),
 )
 _TABLE = _option("--table", required=True, metavar="PATH", help="the clean flight table")
 _MODELS = _option("--models", required=True, metavar="FOLDER", help="the folder of the saved models")
@@ -69,9 +76,13 @@ _TO_FOLDER = _option("--to", metavar="FOLDER", help="publish as Parquet tables")
 _TO_SEARCH = _option("--search", metavar="NODES", help="publish as Elasticsearch indices")
 _TO_BULK_FILES = _option("--bulk-files", metavar="FOLDER", help="publish as Elasticsearch bulk requests")
 _SEARCH_OPTIONS = _key_values("--search-option", "a setting of the Elasticsearch connector")
-_DESTINATION = _all_of(_one_of(_TO_FOLDER, _TO_SEARCH), _SEARCH_OPTIONS)
-_OPTIONAL_DESTINATION = _all_of(_one_of(_TO_FOLDER, _TO_SEARCH, required=False), _SEARCH_OPTIONS)
-_PUBLISHER = _all_of(_one_of(_TO_FOLDER, _TO_SEARCH, _TO_BULK_FILES), _SEARCH_OPTIONS)
+_DESTINATION = _all_of(_one_of(_TO_FOLDER, _TO_SEARCH, _TO_BULK_FILES), _SEARCH_OPTIONS)
+_OPTIONAL_DESTINATION = _all_of(_one_of(_TO_FOLDER, _TO_SEARCH, _TO_BULK_FILES, required=False), _SEARCH_OPTIONS)
+_EXCHANGE = _all_of(
+    _option("--model", required=True, choices=[target.name for target in TARGETS], help="which classifier"),
+    _MODELS,
+    _option("--pipeline", required=True, metavar="FOLDER", help="the classifier as an MLlib PipelineModel"),
+)
 _TOPIC = _all_of(
     _one_of(
         _option("--kafka", metavar="SERVERS", help="Kafka bootstrap servers"),
@@ -80,15 +91,20 @@ _TOPIC = _all_of(
     _option("--topic", default=LIVE_TOPIC, help="the topic's name (default: %(default)s)"),
     _key_values("--topic-option", "a setting of the Kafka connector or the file stream"),
 )
-_START = _option(
-    "--start", choices=("earliest", "latest"), help="where a new job begins (default: latest on Kafka, else earliest)"
-)
+_START = _option("--start", choices=("earliest", "latest"), default="latest", help="where a new job begins on Kafka")
 _KEEP_NULLS = _option("--keep-nulls", action="store_true", help="send missing values as null instead of 0")
 _CHECKPOINTS = _option("--checkpoints", required=True, metavar="FOLDER", help="shared folder from which to resume")
 _STREAM = _all_of(
     _CHECKPOINTS,
     _option("--catch-up", action="store_true", help="stop after processing what is there"),
     _option("--trigger-seconds", type=int, metavar="N", help="override the interval between micro-batches"),
+    _option(
+        "--small-state-partitions",
+        type=int,
+        default=StreamSettings.small_state_partitions,
+        metavar="N",
+        help="for state bounded by carriers and dates; 0 takes the session's (default: %(default)s)",
+    ),
 )
 _DRAW_SETTINGS = ("sample_fraction", "sample_seed", "split_seed")
 
@@ -109,10 +125,12 @@ def _targets(args: Namespace) -> list[Target]:
 
 
 def _raw(spark: SparkSession, args: Namespace) -> DataFrame:
+    audit = intake.audit_folder(args.table) if "table" in args else None
+    audit = ParquetFolder(args.audit) if args.audit else audit
     if args.csv:
-        return clean.read_checked_csv(spark, args.csv)
+        return intake.read_checked_csv(spark, args.csv, audit)
     if args.archives:
-        return archive_records(read_archives(spark, args.archives))
+        return intake.accepted_records(unpack_archives(read_archives(spark, args.archives)), audit)
     return spark.read.parquet(args.raw_table)
 
 
@@ -120,24 +138,26 @@ def _flights(spark: SparkSession, args: Namespace) -> DataFrame:
     return flight_table(spark, args.table).read()
 
 
-def _destination(args: Namespace) -> ParquetFolder | SearchCluster | None:
+def _destination(args: Namespace) -> ParquetFolder | SearchCluster | SearchBulkFiles | None:
     if args.search:
         return SearchCluster(args.search, dict(args.search_option))
+    if args.bulk_files:
+        return SearchBulkFiles(args.bulk_files)
     return ParquetFolder(args.to) if args.to else None
 
 
-def _publisher(args: Namespace) -> ParquetFolder | SearchCluster | SearchBulkFiles:
-    return _destination(args) or SearchBulkFiles(args.bulk_files)
+def _topic(args: Namespace, starting_offsets: str = "latest") -> Topic:
+    if args.kafka:
+        return KafkaTopic(args.kafka, args.topic, starting_offsets, dict(args.topic_option))
+    return FolderTopic(args.topic_folder, args.topic, dict(args.topic_option))
 
 
-def _topic(args: Namespace, starting_offsets: str | None = None) -> Topic:
-    if args.kafka:
-        return KafkaTopic(args.kafka, args.topic, starting_offsets or "latest", dict(args.topic_option))
-    return FolderTopic(args.topic_folder, args.topic, starting_offsets or "earliest", dict(args.topic_option))
+def _model_path(args: Namespace) -> str:
+    return train.model_path(args.models, next(target for target in TARGETS if target.name == args.model))
 
 
 def _stream_settings(args: Namespace) -> StreamSettings:
-    return StreamSettings(args.checkpoints, args.catch_up, args.trigger_seconds)
+    return StreamSettings(args.checkpoints, args.catch_up, args.trigger_seconds, args.small_state_partitions)
 
 
 def _month(text: str) -> datetime:
@@ -179,10 +199,35 @@ def _clean_stream(spark: SparkSession, args: Namespace) -> None:
     deliveries.clean_deliveries(stream_parquet(spark, args.deliveries, RAW_SCHEMA), args.table, _stream_settings(args))
 
 
-@_job("report", _TABLE, _PUBLISHER, _PREFIX, _option("--ordered", action="store_true", help="sort by time, carrier"))
+@_job(
+    "watch-csv",
+    _option("--folder", required=True, help="where raw CSV files land, at any depth"),
+    _option("--names", default="*.csv", metavar="PATTERN", help="the names of deliveries (default: %(default)s)"),
+    _TABLE,
+    _STREAM,
+)
+def _watch_csv(spark: SparkSession, args: Namespace) -> None:
+    """Check CSV files as they land and add their new flights to the flight table."""
+    deliveries.watch_csv_folder(spark, args.folder, args.names, args.table, _stream_settings(args))
+
+
+@_job(
+    "load-extracts",
+    _option("--csv", default=[], metavar="PATTERN", help="CSV files"),
+    _option("--archives", default=[], metavar="PATTERN", help="ZIP archives"),
+    _TABLE,
+    _option("--output", required=True, metavar="PATH", help="the flight table to make of the extracts"),
+)
+def _load_extracts(spark: SparkSession, args: Namespace) -> None:
+    """Complete the download form's 27-column extracts to a flight table of their own."""
+    archives = read_archives(spark, args.archives)
+    clean.load_form_extracts(args.csv, archives, flight_table(spark, args.table), args.output)
+
+
+@_job("report", _TABLE, _DESTINATION, _PREFIX, _option("--ordered", action="store_true", help="sort by time, carrier"))
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Publish the 13 carrier reports."""
-    report.publish_carrier_reports(_flights(spark, args), _publisher(args), args.prefix, args.ordered)
+    report.publish_carrier_reports(_flights(spark, args), _destination(args), args.prefix, args.ordered)
 
 
 @_job(
@@ -194,7 +239,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     _option("--publish-first", action="store_true", help="first replace the report with the flight table's"),
 )
 def _refresh_report(spark: SparkSession, args: Namespace) -> None:
-    """Update the rows of the monthly delay report that a delivery affects."""
+    """Add a delivery to the flight table and update the rows of the monthly delay report that it affects."""
     if args.publish_first:
         report.publish_monthly_delay(_flights(spark, args), _destination(args), args.prefix)
     report.refresh_monthly_delay(_raw(spark, args), flight_table(spark, args.table), _destination(args), args.prefix)
@@ -219,17 +264,29 @@ def _train_alternatives(spark: SparkSession, args: Namespace) -> None:
     train.train_balanced(_flights(spark, args), args.models)
 
 
-@_job("score", _RAW, _MODELS, _PUBLISHER)
+@_job("export-model", _EXCHANGE)
+def _export_model(spark: SparkSession, args: Namespace) -> None:
+    """Save a trained classifier as a pipeline that any Spark program can load."""
+    export_pipeline(spark, LinearModel.load(spark, _model_path(args)), args.pipeline)
+
+
+@_job("import-model", _EXCHANGE)
+def _import_model(spark: SparkSession, args: Namespace) -> None:
+    """Adopt a pipeline that another Spark program trained, for scoring without retraining."""
+    load_model(spark, args.pipeline).save(spark, _model_path(args))
+
+
+@_job("score", _RAW, _MODELS, _DESTINATION)
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Publish both models' predictions for a delivery."""
-    score.publish_predictions(clean_flights(_raw(spark, args)), args.models, _publisher(args))
+    score.publish_predictions(clean_flights(_raw(spark, args)), args.models, _destination(args))
 
 
-@_job("batch", _RAW, _TABLE, _PUBLISHER, _MODELS, _PREFIX)
+@_job("batch", _RAW, _TABLE, _DESTINATION, _MODELS, _PREFIX)
 def _batch(spark: SparkSession, args: Namespace) -> None:
     """Clean, report and train in one run."""
     table = flight_table(spark, args.table)
-    batch_layer.run_batch_layer(_raw(spark, args), table, _publisher(args), args.models, args.prefix).show()
+    batch_layer.run_batch_layer(_raw(spark, args), table, _destination(args), args.models, args.prefix).show()
 
 
 @_job("publish", _RAW, _TOPIC, _KEEP_NULLS)
@@ -272,6 +329,31 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
             outputs.route_months(flight_table(spark, args.history).read())
 
 
+@_job(
+    "live-search",
+    _TOPIC,
+    _START,
+    _MODELS,
+    _TABLE,
+    _option("--bulk-files", required=True, metavar="FOLDER", help="where to write the requests"),
+    _STREAM,
+)
+def _live_search(spark: SparkSession, args: Namespace) -> None:
+    """Keep scored events, monthly statistics and their merge with history current as bulk requests."""
+    topic, requests = _topic(args, args.start), SearchBulkFiles(args.bulk_files)
+    live_search.publish_live_search(topic, args.models, _flights(spark, args), requests, _stream_settings(args))
+
+
+@_job(
+    "compact",
+    _option("--live-table", required=True, metavar="PATH", help="the folder of a table of live events"),
+    _option("--target-bytes", type=int, default=TARGET_FILE_BYTES, metavar="N", help="default: %(default)s"),
+)
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a live table's finished days."""
+    print(f"Compacted {AppendedTable(BatchLog(spark, args.live_table.rstrip('/'))).compact(args.target_bytes)} days")
+
+
 @_job("replay", _RAW, _TOPIC, _DESTINATION, _CHECKPOINTS, _KEEP_NULLS)
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the live monthly statistics by sending raw records through an empty topic."""
@@ -279,11 +361,17 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
     speed_layer.replay_to_stats(_raw(spark, args), topic, _destination(args), args.checkpoints, not args.keep_nulls)
 
 
-@_job("merge-stats", _TABLE, _option("--live", required=True, metavar="FOLDER", help="the stream's --to"), _PUBLISHER)
+@_job(
+    "merge-stats",
+    _TABLE,
+    _DESTINATION,
+    _option("--live", metavar="FOLDER", help="the stream's --to (default: it published to the same destination)"),
+)
 def _merge_stats(spark: SparkSession, args: Namespace) -> None:
     """Publish history and the live monthly statistics as one table."""
-    speed_stats = ParquetFolder(args.live).read_live(spark, speed_layer.MONTHLY_STATS)
-    report.publish_merged_stats(_flights(spark, args), speed_stats, _publisher(args))
+    flights, live = _flights(spark, args), ParquetFolder(args.live) if args.live else _destination(args)
+    speed_stats = live.read_live(spark, speed_layer.MONTHLY_STATS, monthly_stats(flights).schema)
+    report.publish_merged_stats(flights, speed_stats, _destination(args))
 
 
 def _query_name(parser: ArgumentParser) -> None:

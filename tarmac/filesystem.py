@@ -3,9 +3,13 @@
 import re
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Tells the folders that this process made from all others.
+_THIS_RUN = uuid.uuid4().hex
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -38,9 +42,18 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.createNewFile(hadoop_path)
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file."""
     fs, hadoop_path = _resolve(spark, path)
-    if not fs.rename(hadoop_path, _resolve(spark, new_path)[1]):
+    with closing(fs.create(hadoop_path)) as file:
+        file.write(text.encode())
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that must be free."""
+    (fs, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(source, target):
         raise OSError(f"could not rename {path} to {new_path}")
 
 
@@ -60,13 +73,36 @@ def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
-def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Refuse a path that holds anything but an earlier write by Spark, so that a typo destroys nothing."""
-    written_by_spark = ",".join(["part-*", "_*", ".*.crc", ".spark-staging-*", *(f"{name}=*" for name in partition_by)])
+def require_replaceable(spark: SparkSession, path: str, also: Sequence[str] = ()) -> None:
+    """Refuse a path that holds anything but an earlier write by Spark, so that a typo destroys nothing.
+
+    ``also`` has the patterns of further names that such a write makes.
+    """
+    written_by_spark = ",".join(["part-*", "_*", ".*.crc", ".spark-staging-*", *also])
     if is_file(spark, path) or len(_glob(spark, path, "*")) > len(_glob(spark, path, f"{{{written_by_spark}}}")):
         raise FileExistsError(f"{path} holds something other than a table, so it is not replaced")
 
 
+def own_name(label: str) -> str:
+    """A unique name for a folder that this process is about to make, by which ``retire`` knows it."""
+    return f"{label}-{uuid.uuid4().hex[:8]}-{_THIS_RUN}"
+
+
+def mark_as_own(spark: SparkSession, folder: str) -> None:
+    """Tell ``retire`` that this process made a folder whose name it could not choose."""
+    touch(spark, f"{folder}/_{_THIS_RUN}")
+
+
+def retire(spark: SparkSession, folder: str, attic: str) -> None:
+    """Take a replaced folder out of its table. It is deleted if this process made it, and else kept in ``attic``."""
+    parent, name = folder.split("/")[-2:]
+    if name.endswith(_THIS_RUN) or exists(spark, f"{folder}/_{_THIS_RUN}"):
+        fs, hadoop_path = _resolve(spark, folder)
+        fs.delete(hadoop_path, True)
+    else:
+        rename(spark, folder, f"{attic}/{_THIS_RUN}/{parent}/{name}")
+
+
 class OwnFolder:
     """A folder that this process creates under a unique name, and so may also remove."""
 

@@ -1,39 +1,81 @@
-"""Checking a CSV header line against the standard raw layout."""
+"""Splitting CSV lines, and matching a header against the layouts that the jobs can read."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarmac.schema import RAW_COLUMNS, REQUIRED_RAW_COLUMNS
+from tarmac.schema import FORM_FIELDS, RAW_COLUMNS, REQUIRED_RAW_COLUMNS
 
 _BOM_OR_EMPTY_LAST_FIELD = r'^\x{FEFF}|,("")?\z'
-_FIELD_AND_COMMA = r'("[^"]*"|[^,]*),'
-_ENCLOSED_IN_QUOTES = r'^"([^"]*)"\z'
+_FIELD_AND_COMMA = r'"?((?<=")[^"]*+(?:""[^"]*+)*+(?=",)|(?<!")[^,]*+)"?,'
 
 
-def _name_array(names: Iterable[str]) -> Column:
-    return F.split(F.lit(",".join(names)), ",")
+def csv_fields(line: Column) -> Column:
+    """However many fields a line has, without the quotes that enclose them. Doubled quotes stay doubled."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
 
 
 def header_names(header: Column) -> Column:
     """The unquoted, lower-case names in a header, less a byte-order mark and one empty last field."""
-    line = F.concat(F.lower(F.regexp_replace(header, _BOM_OR_EMPTY_LAST_FIELD, "")), F.lit(","))
-    fields = F.regexp_extract_all(line, F.lit(_FIELD_AND_COMMA), 1)
-    return F.transform(fields, lambda field: F.regexp_replace(field, _ENCLOSED_IN_QUOTES, "$1"))
+    return csv_fields(F.lower(F.regexp_replace(header, _BOM_OR_EMPTY_LAST_FIELD, "")))
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The headers that a reader accepts. Its methods take ``header_names``.
+
+    ``columns`` maps each name that it looks for to the raw column that this fills. A ``fixed`` layout has
+    exactly these names in order. Otherwise the ``required`` ones may stand anywhere, and the first of a name
+    counts. Case never matters, nor does the ``ignored`` character.
+    """
+
+    columns: Mapping[str, str]
+    required: tuple[str, ...]
+    fixed: bool = False
+    ignored: str = ""
+
+    def verdict(self, names: Column) -> dict[str, Column]:
+        """STATUS (``ok``, ``missing_columns`` or ``other_layout``) and the required MISSING_COLUMNS."""
+        found = F.array_intersect(self._comparable(_name_array(self.required)), self._comparable(names))
+        missing = F.aggregate(
+            found,
+            _name_array(self.required),
+            lambda left, name: F.filter(left, lambda other: self._plain(other) != name),
+        )
+        fits = names == self._comparable(_name_array(self.columns)) if self.fixed else F.lit(True)
+        status = F.when(F.size(found) < len(self.required), "missing_columns").when(fits, "ok")
+        return {"STATUS": status.otherwise("other_layout"), "MISSING_COLUMNS": F.array_join(missing, ",")}
 
+    def accepts(self, names: Column) -> Column:
+        return self.verdict(names)["STATUS"] == "ok"
 
-def has_standard_layout(names: Column) -> Column:
-    """True if ``header_names`` found exactly the raw columns, in order."""
-    return names == _name_array(name.lower() for name in RAW_COLUMNS)
+    def positions(self, names: Column) -> Column:
+        """Where each of the columns stands, from 0, or -1 if nowhere. Null means that they stand in order."""
+        if self.fixed:
+            return F.lit(None).cast("array<int>")
+        wanted, present = self._comparable(_name_array(self.columns)), self._comparable(names)
+        return F.zip_with(
+            F.array_repeat(present, len(self.columns)),
+            wanted,
+            lambda header, name: F.array_position(header, name).cast("int") - 1,
+        )
+
+    def _plain(self, name: Column) -> Column:
+        return F.replace(F.lower(name), F.lit(self.ignored))
+
+    def _comparable(self, names: Column) -> Column:
+        return F.transform(names, lambda name: self._plain(name))
+
+
+def _name_array(names: Iterable[str]) -> Column:
+    return F.split(F.lit(",".join(names)), ",")
 
 
-def header_verdict(names: Column) -> dict[str, Column]:
-    """STATUS (``ok``, ``missing_columns`` or ``other_layout``) and the MISSING_COLUMNS cleaning needs."""
-    missing = F.filter(_name_array(REQUIRED_RAW_COLUMNS), lambda name: ~F.array_contains(names, F.lower(name)))
-    status = (
-        F.when(has_standard_layout(names), "ok")
-        .when(F.size(missing) > 0, "missing_columns")
-        .otherwise("other_layout")
-    )
-    return {"STATUS": status, "MISSING_COLUMNS": F.array_join(missing, ",")}
+# The monthly files as published, any file with the columns that cleaning needs, and the download form's extracts.
+STANDARD = Layout({name: name for name in RAW_COLUMNS}, REQUIRED_RAW_COLUMNS, fixed=True)
+BY_NAME = Layout(STANDARD.columns, REQUIRED_RAW_COLUMNS)
+FORM_EXTRACT = Layout(
+    {field.name: field.raw for field in FORM_FIELDS}, tuple(field.name for field in FORM_FIELDS), ignored="_"
+)

@@ -18,61 +18,81 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLOCK_SIZE = 1 << 20
 
-CSV_BLOCK_SCHEMA = "header string, lines string"
+CSV_BLOCK_SCHEMA = "path string, archive long, header string, lines string, fault string"
+_CSV_BLOCK = pa.schema(
+    {"path": pa.string(), "archive": pa.int64(), "header": pa.string(), "lines": pa.string(), "fault": pa.string()}
+)
+_CSV_MEMBERS = pa.list_(pa.struct({"size": pa.int64(), "header": pa.string()}))
 
 
-def _is_csv(member: zipfile.ZipInfo) -> bool:
-    return member.filename.lower().endswith(".csv")
+class _DamagedArchiveError(Exception):
+    pass
 
 
-def _verified_csv_sizes(content: bytes | None) -> list[int] | None:
-    """Reading a member to its end verifies its checksum."""
+def _csv_blocks(content: bytes | None) -> Iterator[tuple[zipfile.ZipInfo, str, str]]:
+    """Each CSV member with its header, once for every block of whole lines and at least once.
+
+    All members are read to their end, which verifies their checksums.
+    """
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
             for member in archive.infolist():
-                with archive.open(member) as unpacked:
-                    while unpacked.read(_BLOCK_SIZE):
+                with io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="replace") as text:
+                    if member.filename.lower().endswith(".csv"):
+                        header = text.readline().rstrip("\n")
+                        yield member, header, text.read(_BLOCK_SIZE) + text.readline()
+                        while block := text.read(_BLOCK_SIZE):
+                            yield member, header, block + text.readline()
+                    while text.buffer.read(_BLOCK_SIZE):
                         pass
-            return [member.file_size for member in archive.infolist() if _is_csv(member)]
-    except Exception:
+    except Exception as error:
         # Damage surfaces as almost any error type, depending on which header or decompressor it hits.
+        raise _DamagedArchiveError from error
+
+
+def _members(content: bytes | None) -> list[dict] | None:
+    try:
+        headers = {member: header for member, header, _ in _csv_blocks(content)}
+    except _DamagedArchiveError:
         return None
+    return [{"size": member.file_size, "header": header} for member, header in headers.items()]
 
 
-def csv_member_sizes(content: Column) -> Column:
-    """The unpacked sizes of an archive's CSV members; null unless every member is fully readable."""
+def csv_members(content: Column) -> Column:
+    """The unpacked size and the header of an archive's CSV members; null unless every member is fully readable."""
 
-    @F.arrow_udf("array<bigint>")
-    def sizes(contents: pa.Array) -> pa.Array:
-        return pa.array([_verified_csv_sizes(each.as_py()) for each in contents], pa.list_(pa.int64()))
+    @F.arrow_udf("array<struct<size: bigint, header: string>>")
+    def members(contents: pa.Array) -> pa.Array:
+        return pa.array([_members(each.as_py()) for each in contents], _CSV_MEMBERS)
 
-    return sizes(content)
+    return members(content)
 
 
-def _csv_blocks(content: bytes | None) -> Iterator[dict[str, str]]:
-    if not _verified_csv_sizes(content):
-        return
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for member in filter(_is_csv, archive.infolist()):
-            with io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="replace") as text:
-                header = text.readline().rstrip("\n")
-                while block := text.read(_BLOCK_SIZE):
-                    yield {"header": header, "lines": block + text.readline()}
+def _rows(path: str, content: bytes | None) -> Iterator[dict[str, str]]:
+    fault = "no_csv_member"
+    try:
+        for member, header, lines in _csv_blocks(content):
+            fault = None
+            yield {"path": f"{path}!{member.filename}", "header": header, "lines": lines}
+    except _DamagedArchiveError:
+        fault = "corrupt"
+    if fault:
+        yield {"path": path, "fault": fault}
 
 
 def unpack_csv_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: the CSV members of each sound ``content`` as blocks of whole lines.
+    """For ``mapInArrow`` on path, archive (an id) and content: the CSV members as blocks of whole lines.
 
-    Every block carries its member's header. A damaged archive gives nothing rather than a part.
+    Every block carries its member's header. An archive with a ``fault`` ends in a row that names it, and
+    the blocks before that row must not be used.
     """
-    blocks, size = [], 0
+    rows, size = [], 0
     for batch in batches:
-        for content in batch.column("content"):
-            for block in _csv_blocks(content.as_py()):
-                blocks.append(block)
-                size += len(block["header"]) + len(block["lines"])
+        for path, archive, content in zip(batch["path"].to_pylist(), batch["archive"].to_pylist(), batch["content"]):
+            for row in _rows(path, content.as_py()):
+                rows.append({"archive": archive, **row})
+                size += len(row.get("header", "")) + len(row.get("lines", ""))
                 if size >= _BLOCK_SIZE:
-                    yield pa.RecordBatch.from_pylist(blocks)
-                    blocks, size = [], 0
-    if blocks:
-        yield pa.RecordBatch.from_pylist(blocks)
+                    yield pa.RecordBatch.from_pylist(rows, _CSV_BLOCK)
+                    rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _CSV_BLOCK)

@@ -25,7 +25,11 @@ _TERMS = ("MONTH", "DAYOFMONTH", "DAYOFWEEK", "DISTANCE", "one")
 
 @dataclass(frozen=True)
 class _Point:
-    """What one pass tells about a weight vector, whose last entry is the intercept."""
+    """What one pass tells about a weight vector: one weight per term, then one per carrier.
+
+    The weight of the constant term is the intercept. A carrier's slot is its ``scale`` times that term.
+    Curvatures are kept per carrier, as matrices over the terms.
+    """
 
     weights: np.ndarray
     objective: float
@@ -36,9 +40,14 @@ class _Point:
     # The curvature of a quadratic that lies above the loss. A step on it is short but never goes uphill.
     safe_curvature: np.ndarray
 
-    def step(self, damping: float) -> np.ndarray:
+    def step(self, damping: float, scales: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+        """Carriers do not interact, so they are eliminated first and only a system of the terms is solved."""
         blended = (1 - damping) * self.curvature + damping * self.safe_curvature
-        return self.weights - np.linalg.solve(blended, self.gradient)
+        (term_ridge, own_ridge), (by_term, by_carrier) = _split(ridge), _split(self.gradient)
+        own, coupling = own_ridge + blended[:, -1, -1] * scales**2, blended[:, -1] * scales[:, None]
+        reduced = np.diag(term_ridge) + blended.sum(axis=0) - coupling.T @ (coupling / own[:, None])
+        term_step = np.linalg.solve(reduced, by_term - coupling.T @ (by_carrier / own))
+        return self.weights - np.concatenate([term_step, (by_carrier - coupling @ term_step) / own])
 
 
 def fit_to_convergence(
@@ -50,19 +59,20 @@ def fit_to_convergence(
         logger.warning("Training skipped: %s", coding.obstacle)
         return None
 
-    expansions = _expansions(coding)
-    weights, width, damping, lower_bound, accepted = np.zeros(len(coding.slots) + 1), 1.0, 0.5, 0.0, None
+    scales = np.array([slot.scale for slot in coding.carrier_slots])
+    ridge = regularisation * (np.arange(len(_TERMS) + len(scales)) != _TERMS.index("one"))
+    weights, width, damping, lower_bound, accepted = np.zeros(len(ridge)), 1.0, 0.5, 0.0, None
     with cached(_terms(examples, coding)) as terms:
         for _ in range(max_passes):
-            point = _measure(terms, expansions, weights, width, regularisation)
+            point = _measure(terms, scales, weights, width, ridge)
             lower_bound = max(lower_bound, point.lower_bound)
             if point.objective <= (1 + tolerance) * lower_bound:
-                return LinearModel(coding, tuple(weights[:-1].tolist()), float(weights[-1]))
+                return _model(coding, weights)
             if accepted is None or point.smoothed_objective < accepted.smoothed_objective:
                 accepted, damping = point, damping / 2
             else:
                 damping = min(1.0, damping * 4)
-            weights, width = accepted.step(damping), min(width, point.objective - lower_bound)
+            weights, width = accepted.step(damping, scales, ridge), min(width, point.objective - lower_bound)
     raise RuntimeError(f"the weights did not converge in {max_passes} passes")
 
 
@@ -76,16 +86,14 @@ def _terms(examples: DataFrame, coding: FeatureCoding) -> DataFrame:
     )
 
 
-def _expansions(coding: FeatureCoding) -> np.ndarray:
-    """For each carrier, the matrix that turns an example's terms into its feature vector and a final 1."""
-    numeric = {slot: np.eye(len(_TERMS))[_TERMS.index(slot.name)] for slot in coding.numeric}
-    one, slots = np.eye(len(_TERMS))[-1], coding.slots
-    return np.array(
-        [
-            [*(numeric[slot] if slot in numeric else slot.standardise(float(slot == own)) * one for slot in slots), one]
-            for own in coding.carrier_slots
-        ]
-    )
+def _split(vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return vector[: len(_TERMS)], vector[len(_TERMS) :]
+
+
+def _model(coding: FeatureCoding, weights: np.ndarray) -> LinearModel:
+    (*calendar, distance, intercept), by_carrier = (part.tolist() for part in _split(weights))
+    intercept -= sum(weight * slot.standardise(0.0) for slot, weight in zip(coding.carrier_slots, by_carrier))
+    return LinearModel(coding, (*calendar, *by_carrier, distance), intercept)
 
 
 def _sum_of_products(factor: str) -> Column:
@@ -94,9 +102,10 @@ def _sum_of_products(factor: str) -> Column:
     return F.expr(f"array({', '.join(f'array({row})' for row in rows)}) AS {factor}")
 
 
-def _measure(terms: DataFrame, expansions: np.ndarray, weights: np.ndarray, width: float, penalty: float) -> _Point:
-    by_term = zip(_TERMS, (weights @ expansions).T)
-    margin = sum(F.col(term) * doubles(by_carrier)[F.col("carrier")] for term, by_carrier in by_term)
+def _measure(terms: DataFrame, scales: np.ndarray, weights: np.ndarray, width: float, ridge: np.ndarray) -> _Point:
+    by_term, by_carrier = _split(weights)
+    margin = doubles(by_carrier * scales)[F.col("carrier")]
+    margin += sum(F.col(term) * doubles(by_term)[number] for number, term in enumerate(_TERMS))
     groups = (
         terms.withColumn("slack", 1 - F.col("sign") * margin)
         .selectExpr("*", f"sqrt(slack * slack + {float(width) ** 2!r}D) AS smooth_abs")
@@ -112,21 +121,25 @@ def _measure(terms: DataFrame, expansions: np.ndarray, weights: np.ndarray, widt
         )
         .collect()
     )
-    ridge = np.diag([*[penalty] * (len(weights) - 1), 0.0])
-    up, down = (sum(expansions[row.carrier] @ row.pull for row in groups if row.sign == sign) for sign in (1, -1))
 
-    def curvature(name: str) -> np.ndarray:
-        return ridge + sum(expansions[row.carrier] @ row[name] @ expansions[row.carrier].T for row in groups)
+    def per_carrier(name: str, signs: tuple[int, ...] = (1, -1)) -> np.ndarray:
+        rows = [row for row in groups if row.sign in signs]
+        totals = np.zeros((len(scales), *np.shape(rows[0][name])))
+        np.add.at(totals, [row.carrier for row in rows], [row[name] for row in rows])
+        return totals
 
+    pulls = (per_carrier("pull", (sign,)) for sign in (1, -1))
+    up, down = (np.concatenate([pull.sum(axis=0), pull[:, -1] * scales]) for pull in pulls)
     # Scaled so that both classes pull equally hard, the pulls are a feasible point of the dual problem.
-    balanced = min(up[-1], down[-1])
-    net_pull = balanced * (up / up[-1] - down / down[-1])
+    total_up, total_down = up[_TERMS.index("one")], down[_TERMS.index("one")]
+    balanced = min(total_up, total_down)
+    net_pull = balanced * (up / total_up - down / total_down)
     return _Point(
         weights=weights,
-        objective=sum(row.loss for row in groups) + weights @ ridge @ weights / 2,
-        smoothed_objective=sum(row.smoothed_loss for row in groups) + weights @ ridge @ weights / 2,
-        lower_bound=2 * balanced - net_pull @ net_pull / (2 * penalty),
-        gradient=ridge @ weights - (up - down),
-        curvature=curvature("bend"),
-        safe_curvature=curvature("safe_bend"),
+        objective=sum(row.loss for row in groups) + ridge @ weights**2 / 2,
+        smoothed_objective=sum(row.smoothed_loss for row in groups) + ridge @ weights**2 / 2,
+        lower_bound=2 * balanced - net_pull @ net_pull / (2 * ridge.max()),
+        gradient=ridge * weights - (up - down),
+        curvature=per_carrier("bend"),
+        safe_curvature=per_carrier("safe_bend"),
     )

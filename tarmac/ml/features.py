@@ -6,19 +6,21 @@ features and LABEL, each with the number of FLIGHTS it stands for. The objective
 solver's input stops growing long before the table does.
 """
 
+import json
 import math
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml import Transformer
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.runtime import checkpointed
 
 NUMERIC_FEATURES = ("MONTH", "DAYOFMONTH", "DAYOFWEEK", "DISTANCE")
 FEATURE_COLUMNS = (*NUMERIC_FEATURES, "OP_CARRIER")
-# Carrier codes have two characters, so a count near this means that the column holds something else.
-MAX_CARRIERS = 10_000
 
 
 def count_examples(flights: DataFrame, label: str, by: Sequence[Column | str] = ()) -> DataFrame:
@@ -37,7 +39,26 @@ def as_examples(flights: DataFrame, label: str) -> DataFrame:
 
 def doubles(values: Sequence[float]) -> Column:
     """A constant array, built in one call however long it is."""
-    return F.expr(f"CAST(array({', '.join(f'{float(value)!r}D' for value in values)}) AS array<double>)")
+    return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
+
+
+def carrier_number(codes: Sequence[str]) -> Column:
+    """The position of OP_CARRIER among ``codes``, or their number if it is none of them.
+
+    The codes become a constant hash table, so the cost per row does not depend on how many they are.
+    """
+    buckets = [{} for _ in range(len(codes) + 1)]
+    for number, code in enumerate(codes):
+        buckets[zlib.crc32(code.encode()) % len(buckets)][code] = number
+    table, carrier = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>"), F.col("OP_CARRIER")
+    bucket = table[(F.crc32(carrier) % len(buckets)).cast("int")]
+    return F.coalesce(F.try_element_at(bucket, carrier), F.lit(len(codes)))
+
+
+def number_carriers(flights: DataFrame) -> DataFrame:
+    """Each OP_CARRIER's N_ROWS, and the INDEX_CARRIER that a ``FeatureCoding`` of these flights gives it."""
+    rank = F.row_number().over(Window.orderBy(F.desc("N_ROWS"), "OP_CARRIER"))
+    return flights.groupBy("OP_CARRIER").agg(F.count("*").alias("N_ROWS")).withColumn("INDEX_CARRIER", rank - 1)
 
 
 @dataclass(frozen=True)
@@ -48,6 +69,10 @@ class Slot:
     mean: float
     deviation: float
 
+    @property
+    def scale(self) -> float:
+        return 1 / self.deviation if self.deviation else 0.0
+
     def standardise(self, value: Column | float) -> Column | float:
         """A constant slot carries no information and gives 0."""
         return (value - self.mean) / self.deviation if self.deviation else value * 0.0
@@ -77,6 +102,7 @@ class FeatureCoding:
 
     @classmethod
     def learn(cls, examples: DataFrame) -> "FeatureCoding":
+        """One aggregation, which returns a row per carrier: as much as the model itself holds."""
         moments = [
             F.expr(
                 f"struct(sum(FLIGHTS * double({name})) AS total, sum(FLIGHTS * double({name}) * {name}) AS squares,"
@@ -87,11 +113,9 @@ class FeatureCoding:
         per_carrier = (
             examples.groupBy("OP_CARRIER")
             .agg(F.expr("sum(FLIGHTS) AS flights"), F.expr("sum(FLIGHTS * LABEL) AS positives"), *moments)
-            .orderBy(F.desc("flights"), "OP_CARRIER")
-            .take(MAX_CARRIERS + 1)
+            .collect()
         )
-        if len(per_carrier) > MAX_CARRIERS:
-            raise ValueError(f"OP_CARRIER has more than {MAX_CARRIERS} values, too many for one feature each")
+        per_carrier.sort(key=lambda row: (-row.flights, row.OP_CARRIER))
         carriers = tuple(Carrier(row.OP_CARRIER, row.flights, row.positives or 0) for row in per_carrier)
         flights = sum(carrier.flights for carrier in carriers)
         numeric = tuple(_pool(name, [row[name] for row in per_carrier], flights) for name in NUMERIC_FEATURES)
@@ -130,10 +154,19 @@ class FeatureCoding:
         return [*calendar, *self.carrier_slots, distance]
 
     def carrier_index(self) -> Column:
-        codes = F.array(*(F.lit(carrier.code) for carrier in self.carriers)).cast("array<string>")
-        position = F.coalesce(F.array_position(codes, F.col("OP_CARRIER")), F.lit(0))
-        # Positions count from 1, and 0 means absent, which wraps around to the last number.
-        return F.pmod(position - 1, F.lit(len(self.carriers) + 1)).cast("int")
+        return carrier_number([carrier.code for carrier in self.carriers])
+
+    def stages(self, spark: SparkSession) -> list[Transformer]:
+        """The stock MLlib stages that add INDEX_CARRIER, ONEHOT_CARRIER and a sparse FEATURES_UNSCALED."""
+        codes = [carrier.code for carrier in self.carriers]
+        indexer = StringIndexerModel.from_labels(codes, "OP_CARRIER", "INDEX_CARRIER", handleInvalid="keep")
+        # The encoder learns its width from the indexer's metadata, and needs no rows.
+        no_rows = indexer.transform(spark.range(0).select(F.lit("").alias("OP_CARRIER")))
+        encoder = OneHotEncoder(inputCol="INDEX_CARRIER", outputCol="ONEHOT_CARRIER").fit(no_rows)
+        *calendar, distance = NUMERIC_FEATURES
+        inputs = [*calendar, "ONEHOT_CARRIER", distance]
+        assembler = VectorAssembler(inputCols=inputs, outputCol="FEATURES_UNSCALED", handleInvalid="keep")
+        return [indexer, encoder, assembler]
 
     def unscaled(self) -> Column:
         """The feature vector as an array of the flight's own values."""

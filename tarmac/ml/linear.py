@@ -1,16 +1,17 @@
 """Linear classifiers: fitted by MLlib, applied as column expressions."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.ml.features import FEATURE_COLUMNS, FeatureCoding, Slot, doubles
+from tarmac.ml.features import FEATURE_COLUMNS, FeatureCoding, carrier_number, doubles
 from tarmac.ml.storage import load_document, save_document
 from tarmac.schema import missing_columns
 
@@ -18,10 +19,32 @@ logger = logging.getLogger(__name__)
 
 Solver = LinearSVC | LogisticRegression
 
-# The features arrive standardised, so the penalty applies to the weights as they are.
+# The features arrive scaled, so the penalty applies to the weights as they are.
 _SOLVER_INPUT = {"labelCol": "LABEL", "weightCol": "weight", "standardization": False}
 
 
+@dataclass(frozen=True)
+class LinearFormula:
+    """A margin in the flight's own units: so much ``per_unit`` of each number, and a constant ``per_carrier``."""
+
+    intercept: float
+    per_unit: Mapping[str, float]
+    per_carrier: Mapping[str, float]
+
+    def margin(self) -> Column:
+        """The score; null where the date or the distance is.
+
+        No vector is built. Scoring is a lookup and four products, the same in batch and on a stream.
+        """
+        constants = [self.intercept + weight for weight in (*self.per_carrier.values(), 0.0)]
+        by_carrier = doubles(constants)[carrier_number(list(self.per_carrier))]
+        return sum((F.col(name).cast("double") * weight for name, weight in self.per_unit.items()), start=by_carrier)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the formula, replacing the earlier model."""
+        save_document(spark, asdict(self), folder)
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """An intercept and one weight per standardised slot, with the coding that defines the slots."""
@@ -34,43 +57,36 @@ class LinearModel:
         if len(self.weights) != len(self.coding.slots):
             raise ValueError(f"{len(self.weights)} weights for {len(self.coding.slots)} features")
 
-    def margin(self) -> Column:
-        """The model's score; null where the date or the distance is.
+    @classmethod
+    def from_uncentred(cls, coding: FeatureCoding, weights: Sequence[float], intercept: float) -> "LinearModel":
+        """From a fit on slots that were scaled but not centred, which moves nothing but the intercept."""
+        shift = sum(weight * slot.standardise(0.0) for slot, weight in zip(coding.slots, weights))
+        return cls(coding, tuple(weights), intercept - shift)
 
-        No vector is built. All carrier slots together come to one constant per carrier, so scoring
-        is a lookup and four products, the same in batch and on a stream.
-        """
-        weight = dict(zip(self.coding.slots, self.weights))
+    @classmethod
+    def from_dict(cls, saved: dict) -> "LinearModel":
+        return cls(FeatureCoding.from_dict(saved["coding"]), tuple(saved["weights"]), saved["intercept"])
 
-        def term(slot: Slot, value: Column | float) -> Column | float:
-            return slot.standardise(value) * weight[slot]
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
+        return cls.from_dict(load_document(spark, folder))
 
-        unknown = self.intercept + sum(term(slot, 0.0) for slot in self.coding.carrier_slots)
-        known = [unknown - term(slot, 0.0) + term(slot, 1.0) for slot in self.coding.carrier_slots]
-        by_carrier = doubles([*known, unknown])[self.coding.carrier_index()]
-        return sum((term(slot, F.col(slot.name).cast("double")) for slot in self.coding.numeric), start=by_carrier)
+    def margin(self) -> Column:
+        """The model's score, multiplied out to a ``LinearFormula``."""
+        coding, weight = self.coding, dict(zip(self.coding.slots, self.weights))
+        return LinearFormula(
+            self.intercept + sum(weight[slot] * slot.standardise(0.0) for slot in weight),
+            {slot.name: weight[slot] * slot.scale for slot in coding.numeric},
+            {carrier.code: weight[slot] * slot.scale for carrier, slot in zip(coding.carriers, coding.carrier_slots)},
+        ).margin()
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model with its feature preparation, replacing the earlier one."""
         save_document(spark, asdict(self), folder)
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
-        saved = load_document(spark, folder)
-        return cls(FeatureCoding.from_dict(saved["coding"]), tuple(saved["weights"]), saved["intercept"])
-
-
-def load_if_usable(spark: SparkSession, folder: str) -> LinearModel | None:
-    """The saved model, or None with a warning if it is absent or damaged."""
-    try:
-        return LinearModel.load(spark, folder)
-    except (PySparkException, Py4JJavaError, KeyError, TypeError, ValueError) as error:
-        logger.warning("No usable model in %s, so predictions will be null: %s", folder, str(error).partition("\n")[0])
-        return None
-
 
 def score(
-    rows: DataFrame, model: LinearModel | None, margin: str = "MARGIN", prediction: str = "PREDICTION"
+    rows: DataFrame, model: LinearModel | LinearFormula | None, margin: str = "MARGIN", prediction: str = "PREDICTION"
 ) -> DataFrame:
     """Add a margin and a 0/1 prediction to every row of a table or stream.
 
@@ -89,11 +105,19 @@ def svm(regularisation: float = 0.1, max_iterations: int = 10) -> LinearSVC:
 
 
 def training_vectors(examples: DataFrame, coding: FeatureCoding, balanced: bool = False) -> DataFrame:
-    """The solver's input. An example weighs its flights or, if ``balanced``, their share of its class."""
+    """The solver's input. An example weighs its flights or, if ``balanced``, their share of its class.
+
+    Slots are scaled but not centred, so a vector has five entries however many carriers there are.
+    """
+    if coding.obstacle:
+        return examples
     weight = F.col("FLIGHTS")
     if balanced:
         weight /= F.when(F.col("LABEL") == 1, coding.positives).otherwise(coding.flights - coding.positives)
-    return examples.select("LABEL", weight.alias("weight"), array_to_vector(coding.standardised()).alias("features"))
+    scales = Vectors.dense([slot.scale for slot in coding.slots])
+    scaler = ElementwiseProduct(scalingVec=scales, inputCol="FEATURES_UNSCALED", outputCol="features")
+    vectors = PipelineModel([*coding.stages(examples.sparkSession), scaler]).transform(examples)
+    return vectors.select("LABEL", weight.alias("weight"), "features")
 
 
 def fit_vectors(vectors: DataFrame, coding: FeatureCoding, solver: Solver) -> LinearModel | None:
@@ -102,7 +126,7 @@ def fit_vectors(vectors: DataFrame, coding: FeatureCoding, solver: Solver) -> Li
         logger.warning("Training skipped: %s", coding.obstacle)
         return None
     fitted = solver.fit(vectors)
-    return LinearModel(coding, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+    return LinearModel.from_uncentred(coding, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
 def fit_svm(

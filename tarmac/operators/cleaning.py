@@ -32,14 +32,15 @@ def type_fields(raw: DataFrame, fields: Sequence[Field] = REPORTED_FIELDS, *extr
     return parsed.select(*map(typed, fields), *extra)
 
 
-def _dated_and_labelled(typed: DataFrame, delay_threshold: float) -> DataFrame:
+def dated_and_labelled(typed: DataFrame, delay_threshold: float = 0) -> DataFrame:
+    """The typed rows that have a date, with its calendar columns and the delay label."""
     derived = {**calendar_parts("FL_DATE"), "IS_DELAY": delay_label(F.col("ARR_DELAY"), delay_threshold)}
     return typed.where(F.col("FL_DATE").isNotNull()).withColumns(derived)
 
 
 def dated_flights(raw: DataFrame, delay_threshold: float = 0) -> DataFrame:
     """All 40 clean columns for each record with a readable date, repeats included."""
-    return _dated_and_labelled(type_fields(raw), delay_threshold)
+    return dated_and_labelled(type_fields(raw), delay_threshold)
 
 
 def clean_flights(raw: DataFrame, delay_threshold: float = 0) -> DataFrame:
@@ -49,7 +50,7 @@ def clean_flights(raw: DataFrame, delay_threshold: float = 0) -> DataFrame:
     number is spelled collapse, while differing reports of one leg all stay. Each task drops its own
     repeats before the shuffle, so a heavily repeated record makes no hot partition.
     """
-    return _dated_and_labelled(type_fields(raw).distinct(), delay_threshold)
+    return dated_and_labelled(type_fields(raw).distinct(), delay_threshold)
 
 
 def not_yet_stored(delivered: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.derived import month_number, year_and_month
 from tarmac.functions.filenames import DOWNLOAD_NAME_PATTERN, archive_name, file_name
-from tarmac.functions.headers import header_names, header_verdict
-from tarmac.functions.zip_members import csv_member_sizes
+from tarmac.functions.headers import BY_NAME, STANDARD, header_names
+from tarmac.functions.zip_members import csv_members
 
 # The years whose monthly archives are collected.
 FIRST_YEAR = 2015
@@ -58,7 +58,7 @@ def check_csv_lines(lines: DataFrame) -> DataFrame:
     records = F.col("filled_lines") - (F.trim("header") != "").cast("long")
     return (
         files.withColumn("names", header_names(F.col("header")))
-        .withColumns(header_verdict(F.col("names")))
+        .withColumns(STANDARD.verdict(F.col("names")))
         .select("path", "STATUS", "MISSING_COLUMNS", records.alias("N_RECORDS"), "N_BYTES")
     )
 
@@ -76,29 +76,39 @@ def screen_downloads(downloads: DataFrame) -> DataFrame:
     return downloads.withColumns({"refusal": refusal, "content": F.when(refusal.isNull(), F.col("content"))})
 
 
+def accepted_downloads(downloads: DataFrame) -> DataFrame:
+    """The path and content of the downloads that ``screen_downloads`` does not refuse."""
+    return screen_downloads(downloads).where(F.col("refusal").isNull()).select("path", "content")
+
+
 def check_downloads(downloads: DataFrame) -> DataFrame:
-    """Replace each download's content by its STATUS and, if ``ok``, the count and size of its CSV files."""
-    sizes = F.col("sizes")
+    """Replace each download's content by its STATUS and, if ``ok``, the count and size of its CSV files.
+
+    IS_USABLE says whether one of them has the columns that cleaning needs.
+    """
+    members = F.col("members")
     return (
         screen_downloads(downloads)
-        .withColumn("sizes", csv_member_sizes(F.col("content")))
+        .withColumn("members", csv_members(F.col("content")))
         .withColumns(
             {
-                "STATUS": F.coalesce("refusal", F.when(sizes.isNull(), "corrupt").otherwise("ok")),
-                "N_CSV_MEMBERS": F.array_size(sizes),
-                "CSV_BYTES": F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size),
+                "STATUS": F.coalesce("refusal", F.when(members.isNull(), "corrupt").otherwise("ok")),
+                "N_CSV_MEMBERS": F.array_size(members),
+                "CSV_BYTES": F.aggregate(members["size"], F.lit(0).cast("long"), lambda total, size: total + size),
+                "IS_USABLE": F.exists(members["header"], lambda header: BY_NAME.accepts(header_names(header))),
             }
         )
-        .drop("content", "refusal", "sizes")
+        .drop("content", "refusal", "members")
     )
 
 
 def months_to_refetch(checked: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """From ``check_downloads``: the months without a usable archive, and how their last attempt ended."""
+    outcome = F.when(F.col("STATUS") == "ok", "no_usable_member").otherwise(F.col("STATUS")).alias("STATUS")
     attempts = checked.groupBy(file_name("path").alias("archive_name")).agg(
-        F.bool_or(F.col("STATUS") == "ok").alias("usable"),
+        F.bool_or("IS_USABLE").alias("usable"),
         F.count("*").alias("attempts"),
-        F.max(F.struct("fetched_at", "path", "STATUS")).alias("latest"),
+        F.max(F.struct("fetched_at", "path", outcome)).alias("latest"),
     )
     return (
         expected_archives(checked.sparkSession, first_year, last_year)

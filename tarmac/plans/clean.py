@@ -1,20 +1,26 @@
 """Building the clean flight table and loading later deliveries into it."""
 
 import logging
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.functions.derived import flight_month, month_number
+from tarmac.functions.headers import FORM_EXTRACT
 from tarmac.operators.cleaning import clean_flights
-from tarmac.runtime import Counted
+from tarmac.operators.extracts import clean_extracts
+from tarmac.plans.intake import accepted_records, audit_folder, read_checked_csv
+from tarmac.runtime import Counted, session_settings
 from tarmac.schema import LEG
-from tarmac.sources import csv_files
+from tarmac.sources.archives import unpack_archives
+from tarmac.sources.csv_files import Delivery, read_csv_files
 from tarmac.sources.parquet_table import ParquetTable, flight_table
 
 logger = logging.getLogger(__name__)
 
+_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 @dataclass(frozen=True)
 class CleaningSummary:
@@ -24,36 +30,39 @@ class CleaningSummary:
     rows_kept: int
 
 
-def read_checked_csv(spark: SparkSession, pattern: str) -> DataFrame:
-    """The records of the matching files that have the standard header.
+def store_clean(raw: DataFrame, table: ParquetTable, delay_threshold: float = 0) -> CleaningSummary:
+    """Replace the flight table with the cleaned records. If none is left, the table stays as it is."""
+    read = Counted(raw)
+    return _replace_flights(table, read, clean_flights(read.rows, delay_threshold))
+
 
-    Logs what the raw folder holds, and each rejected file with the columns that it lacks.
-    """
-    listing = csv_files.list_files(spark, csv_files.folder_of(pattern))
-    for file in listing.hint("rebalance").sortWithinPartitions("path").toLocalIterator():
-        logger.info("Found %s (%d bytes)", file.path, file.length)
+def clean_csv_files(spark: SparkSession, pattern: str, output: str) -> CleaningSummary:
+    """Turn the CSV files that match a pattern into the flight table at ``output``."""
+    return store_clean(read_checked_csv(spark, pattern, audit_folder(output)), flight_table(spark, output))
 
-    # The files to read are fixed first, so that none can arrive after the check and slip through.
-    records = csv_files.read_records(spark, pattern)
-    rejected = csv_files.check_headers(spark, pattern).where(F.col("STATUS") != "ok")
-    for file in rejected.toLocalIterator():
-        fault = f"missing {file.MISSING_COLUMNS}" if file.MISSING_COLUMNS else "columns not in the standard layout"
-        logger.warning("Rejected %s: %s", file.path, fault)
-    return csv_files.skip_files(records, rejected)
 
+def load_form_extracts(csv_pattern: str, archives: DataFrame, history: ParquetTable, output: str) -> CleaningSummary:
+    """Turn the form extracts among CSV files and ZIP archives into a flight table of their own at ``output``."""
+    if output.rstrip("/") == history.path.rstrip("/"):
+        raise ValueError("the extracts must not replace the flight table that completes them")
+    loose, packed = read_csv_files(history.spark, csv_pattern, FORM_EXTRACT), unpack_archives(archives, FORM_EXTRACT)
+    both = Delivery(loose.records.unionByName(packed.records), loose.rejected.unionByName(packed.rejected))
+    read = Counted(accepted_records(both, audit_folder(output)))
+    return _replace_flights(flight_table(history.spark, output), read, clean_extracts(read.rows, history.read()))
 
-def store_clean(raw: DataFrame, table: ParquetTable, delay_threshold: float = 0) -> CleaningSummary:
-    """Replace the flight table with the cleaned records."""
-    read = Counted(raw)
-    kept = Counted(clean_flights(read.rows, delay_threshold))
-    table.replace(kept.rows)
+
+def _replace_flights(table: ParquetTable, read: Counted, flights: DataFrame) -> CleaningSummary:
+    kept = Counted(flights)
+    with _in_large_tasks(table.spark):
+        if not table.replace(kept.rows, rebalance=False, allow_empty=False):
+            logger.warning("The delivery holds no flight, so %s stays as it is", table.path)
     logger.info("Read %d records and kept %d flights in %s", read.total, kept.total, table.path)
     return CleaningSummary(read.total, kept.total)
 
 
-def clean_csv_files(spark: SparkSession, pattern: str, output: str) -> CleaningSummary:
-    """Turn the CSV files that match a pattern into the flight table at ``output``."""
-    return store_clean(read_checked_csv(spark, pattern), flight_table(spark, output))
+def _in_large_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Clean flights are written straight from the de-duplicating shuffle, a file per task and month."""
+    return session_settings(spark, {_TASK_SIZE: spark.conf.get(_TASK_SIZE, None) or "1g"})
 
 
 def reload_months(raw: DataFrame, table: ParquetTable, first_year: int, first_month: int) -> int:
@@ -64,7 +73,8 @@ def reload_months(raw: DataFrame, table: ParquetTable, first_year: int, first_mo
     """
     too_early = flight_month() < month_number(first_year, first_month)
     delivered = Counted(clean_flights(raw), too_early)
-    table.replace_partitions(delivered.rows.where(~too_early))
+    with _in_large_tasks(table.spark):
+        table.replace_partitions(delivered.rows.where(~too_early))
     logger.info("Set aside %d flights dated before %04d-%02d", delivered.matching, first_year, first_month)
     return delivered.matching
 

@@ -1,15 +1,25 @@
 """Cleaning raw deliveries as they land."""
 
-from pyspark.sql import DataFrame
+import logging
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tarmac import filesystem
 from tarmac.operators.cleaning import dated_flights, not_yet_stored
+from tarmac.plans.intake import accepted_records, audit_folder
 from tarmac.runtime import Counted, cached
-from tarmac.schema import FLIGHT_COLUMNS
+from tarmac.schema import FLIGHT_COLUMNS, REQUIRED_RAW_COLUMNS
+from tarmac.sources.csv_files import read_csv_files
+from tarmac.sources.destinations import ParquetFolder
 from tarmac.sources.live_tables import LiveTable
-from tarmac.sources.parquet_table import flight_table
+from tarmac.sources.parquet_table import ParquetTable, flight_table
+from tarmac.sources.topics import FILES_PER_BATCH
 from tarmac.streaming.runner import StreamGroup, StreamSettings
 
+logger = logging.getLogger(__name__)
+
 _CLEAN_FLIGHTS = LiveTable("clean_flights", FLIGHT_COLUMNS, "append", trigger_seconds=60)
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def clean_deliveries(deliveries: DataFrame, output: str, settings: StreamSettings) -> None:
@@ -23,6 +33,40 @@ def clean_deliveries(deliveries: DataFrame, output: str, settings: StreamSetting
         streams.start(dated_flights(deliveries), _CLEAN_FLIGHTS, lambda batch, _: append_new_flights(batch, output))
 
 
+def watch_csv_folder(
+    spark: SparkSession,
+    folder: str,
+    name_pattern: str,
+    output: str,
+    settings: StreamSettings,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Like ``clean_deliveries``, for CSV files that land whole anywhere under a folder.
+
+    The stream keeps track of the files. Each batch of them is checked and read like any other delivery,
+    so a large file is split over many tasks. A rejected file is reported and stops nothing.
+    """
+    options = {"recursiveFileLookup": True, "pathGlobFilter": name_pattern, "maxFilesPerTrigger": files_per_batch}
+    landed = spark.readStream.load(folder, format="binaryFile", schema=_FILE_SCHEMA, **options).select("path")
+
+    def load(files: DataFrame, batch_id: int) -> int:
+        delivery = read_csv_files(spark, [filesystem.escape_glob(file.path) for file in files.collect()])
+        audit = ParquetFolder(audit_folder(output).path(f"batch={batch_id}"))
+        with cached(accepted_records(delivery, audit).select(*REQUIRED_RAW_COLUMNS)) as raw:
+            logger.info("%s: read %d rows in batch %d", _CLEAN_FLIGHTS.name, raw.count(), batch_id)
+            return append_new_flights(dated_flights(raw), output)
+
+    flight_table(spark, output).prepare_change()
+    with StreamGroup(settings) as streams:
+        streams.start(landed, _CLEAN_FLIGHTS, load)
+
+
+def stored_on_dates_of(flights: DataFrame, table: ParquetTable) -> DataFrame:
+    """The stored flights of the dates that ``flights`` have. Files are in date order, so Parquet skips the rest."""
+    dates = [f"DATE '{day}'" for (day,) in flights.select("FL_DATE").distinct().collect()]
+    return table.read_partitions_of(flights).where(f"FL_DATE IN ({', '.join(dates) or 'NULL'})")
+
+
 def append_new_flights(flights: DataFrame, output: str) -> int:
     """Append the distinct flights that the table lacks, and return their number."""
     table = flight_table(flights.sparkSession, output)
@@ -32,8 +76,8 @@ def append_new_flights(flights: DataFrame, output: str) -> int:
         table.append(added.rows)
         return added.total
 
-    table.prepare_change(flights.schema)
+    table.prepare_change()
     if not table.partition_folders():
         return append(flights.distinct())
     with cached(flights):
-        return append(not_yet_stored(flights, table.read_partitions_of(flights)))
+        return append(not_yet_stored(flights, stored_on_dates_of(flights, table)))

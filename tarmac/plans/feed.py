@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tarmac.runtime import Counted
 from tarmac.schema import MESSAGE_ID
 from tarmac.sources.destinations import StreamSink
-from tarmac.sources.live_tables import LiveTable
+from tarmac.sources.live_tables import SENT_DATE, LiveTable, sent_date
 from tarmac.sources.topics import FolderTopic, Topic
 from tarmac.streaming.events import draft_events, to_messages
 from tarmac.streaming.runner import StreamGroup, StreamSettings
@@ -39,4 +39,4 @@ def publish_events(raw: DataFrame, topic: Topic, fill_missing: bool = True) -> P
 def echo_topic(spark: SparkSession, topic: Topic, sink: StreamSink, settings: StreamSettings) -> None:
     """Pass every record of a topic to a sink, byte for byte."""
     with StreamGroup(settings) as streams:
-        streams.publish(topic.subscribe(spark, settings.checkpoints), TOPIC_COPY, sink)
+        streams.publish(topic.subscribe(spark).withColumn(SENT_DATE, sent_date()), TOPIC_COPY, sink)

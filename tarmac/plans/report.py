@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tarmac.operators import reports, serving
 from tarmac.operators.cleaning import dated_flights, not_yet_stored
-from tarmac.runtime import checkpointed, run_concurrently
+from tarmac.runtime import cached, checkpointed, run_concurrently
 from tarmac.schema import CARRIER_MONTH
 from tarmac.sources.destinations import Destination, Publisher
 from tarmac.sources.parquet_table import ParquetTable
@@ -17,7 +17,7 @@ logger = logging.getLogger(__name__)
 
 # Published table names.
 REPORT_PREFIX = "flight_batch_analysis_"
-MONTHLY_DELAY_REPORT = reports.report_name("delay", "year_month")
+MONTHLY_DELAY_REPORT = reports.report_name("delay", "year_month") + "_keyed"
 MERGED_STATS = "flight_serving_monthly_stats"
 
 
@@ -37,27 +37,29 @@ def publish_carrier_reports(
 
 
 def publish_monthly_delay(flights: DataFrame, destination: Publisher, prefix: str = REPORT_PREFIX) -> None:
-    """Replace just the monthly delay report."""
+    """Replace the refreshable monthly delay report. Its rows have keys, so it has a name of its own."""
     rows = reports.carrier_report(flights, "delay", "year_month")
     destination.replace(rows, prefix + MONTHLY_DELAY_REPORT, CARRIER_MONTH)
 
 
 def refresh_monthly_delay(
-    raw: DataFrame, table: ParquetTable, destination: Destination, prefix: str = REPORT_PREFIX
+    raw: DataFrame, table: ParquetTable, destination: Destination, prefix: str = REPORT_PREFIX, store: bool = True
 ) -> DataFrame:
-    """Upsert the rows of the monthly delay report that a delivery affects, and return them.
+    """Upsert the rows of ``publish_monthly_delay`` that a delivery affects, add it to the table, and return them.
 
     Only the delivered months of the flight table are read. Their means are recomputed rather than
-    adjusted, so a repeated refresh changes nothing. The flight table is left as it is: append the
-    delivery to it before refreshing with the next one.
-
-    In a search index, the report must have been published by ``publish_monthly_delay``, which
-    identifies its rows by carrier and month.
+    adjusted, and the new flights are stored last, so the job can be run again after a stop at any point.
+    Turn ``store`` off only if the table is read-only; the next refresh then forgets this delivery.
     """
-    delivered = dated_flights(raw)
-    stored = table.read_partitions_of(delivered)
-    changes = checkpointed(serving.monthly_delay_changes(stored, not_yet_stored(delivered, stored)))
+    if store:
+        table.prepare_change()
+    with cached(dated_flights(raw)) as delivered:
+        stored = table.read_partitions_of(delivered)
+        new = checkpointed(not_yet_stored(delivered, stored))
+    changes = checkpointed(serving.monthly_delay_changes(stored, new))
     destination.upsert(changes.drop("ACTION"), prefix + MONTHLY_DELAY_REPORT, CARRIER_MONTH)
+    if store:
+        table.append(new)
     logger.info("Refreshed %d rows of %s%s", changes.count(), prefix, MONTHLY_DELAY_REPORT)
     return changes
 

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 
 from tarmac.ml.features import NUMERIC_FEATURES
-from tarmac.ml.linear import load_if_usable, score
+from tarmac.ml.linear import score
+from tarmac.ml.pipelines import load_if_usable
 from tarmac.ml.targets import TARGETS
 from tarmac.plans.train import model_path
 from tarmac.schema import LEG

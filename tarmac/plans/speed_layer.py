@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.ml.linear import load_if_usable, score
+from tarmac import filesystem
+from tarmac.ml.linear import score
+from tarmac.ml.pipelines import load_if_usable
 from tarmac.ml.targets import CANCELLATION, DELAY, Target
 from tarmac.operators.serving import monthly_stats
 from tarmac.operators.streaks import longest_and_current_streak
@@ -10,7 +12,7 @@ from tarmac.plans.feed import publish_events
 from tarmac.plans.train import model_path
 from tarmac.schema import CARRIER_MONTH, MESSAGE_ID
 from tarmac.sources.destinations import StreamSink
-from tarmac.sources.live_tables import LiveTable
+from tarmac.sources.live_tables import SENT_DATE, LiveTable, sent_date
 from tarmac.sources.parquet_table import ParquetTable
 from tarmac.sources.topics import Topic
 from tarmac.streaming import aggregates
@@ -43,13 +45,13 @@ class LiveOutputs(StreamGroup):
         super().__init__(settings)
         self._spark = spark
         self._sink = sink
-        self._messages = topic.subscribe(spark, settings.checkpoints)
-        self._timed_events = decode_events(self._messages, keep=(*MESSAGE_ID, "timestamp"))
-        self._events = self._timed_events.drop("timestamp")
+        self._messages = topic.subscribe(spark).withColumn(SENT_DATE, sent_date())
+        self._timed_events = decode_events(self._messages, keep=(*MESSAGE_ID, "timestamp", SENT_DATE))
+        self.decoded = self._timed_events.drop("timestamp")
 
     def events(self) -> None:
         """Every message, decoded."""
-        self.publish(self._events, EVENTS, self._sink)
+        self.publish(self.decoded, EVENTS, self._sink)
 
     def scored_events(self, model_folder: str) -> None:
         """Every event with the delay model's prediction, or with null if that model cannot be loaded."""
@@ -61,11 +63,11 @@ class LiveOutputs(StreamGroup):
 
     def quarantine(self) -> None:
         """The faulty messages, with their reasons."""
-        self.publish(faulty_messages(self._messages), QUARANTINE, self._sink)
+        self.publish(faulty_messages(self._messages, keep=(*MESSAGE_ID, SENT_DATE)), QUARANTINE, self._sink)
 
     def monthly_stats(self) -> None:
         """Running statistics per carrier and month of the flight date."""
-        self.publish(monthly_stats(self._events), MONTHLY_STATS, self._sink)
+        self.publish(monthly_stats(self.decoded), MONTHLY_STATS, self._sink)
 
     def latest_flights(self) -> None:
         """One current row per leg."""
@@ -81,7 +83,7 @@ class LiveOutputs(StreamGroup):
         A late event can join, split or remove streaks, so they are derived anew from the daily means
         in every batch. Those are few: one per carrier and date.
         """
-        daily = aggregates.daily_carrier_delay(self._events)
+        daily = aggregates.daily_carrier_delay(self.decoded)
         self.publish(daily, DELAY_STREAKS, self._sink, finish=longest_and_current_streak)
 
     def route_months(self, history: DataFrame) -> None:
@@ -92,12 +94,12 @@ class LiveOutputs(StreamGroup):
         """
         stored = ParquetTable(self._spark, f"{self.settings.checkpoints}/route_baseline")
         baseline = stored.write_once(aggregates.route_baseline(history))
-        self.publish(aggregates.versus_baseline(self._events, baseline), ROUTE_MONTHS, self._sink)
+        self.publish(aggregates.versus_baseline(self.decoded, baseline), ROUTE_MONTHS, self._sink)
 
     def _scored(self, model_folder: str, target: Target) -> DataFrame:
         """The model is loaded once, here; restart the job to pick up a newer one."""
         model = load_if_usable(self._spark, model_path(model_folder, target))
-        return score(self._events, model, target.margin, target.prediction)
+        return score(self.decoded, model, target.margin, target.prediction)
 
 
 def run_speed_layer(
@@ -112,7 +114,14 @@ def run_speed_layer(
 def replay_to_stats(
     raw: DataFrame, topic: Topic, sink: StreamSink, checkpoints: str, fill_missing: bool = True
 ) -> None:
-    """Rebuild the monthly statistics by sending raw records through a topic that is read from its start."""
+    """Rebuild the monthly statistics by sending raw records through a topic that is read from its start.
+
+    The topic must be empty and the checkpoint new, or earlier events would be counted again.
+    """
+    if filesystem.exists(raw.sparkSession, f"{checkpoints}/{MONTHLY_STATS.name}"):
+        raise FileExistsError(f"{checkpoints} has been used for the monthly statistics before")
+    if not topic.is_empty(raw.sparkSession):
+        raise FileExistsError("the topic already holds messages")
     publish_events(raw, topic, fill_missing)
     with LiveOutputs(raw.sparkSession, topic, sink, StreamSettings(checkpoints, catch_up=True)) as outputs:
         outputs.monthly_stats()

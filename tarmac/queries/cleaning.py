@@ -83,7 +83,7 @@ CAST_FAILURE_PROFILE_SQL = " UNION ALL ".join(
 
 def _stored_history(spark: SparkSession, data_dir: str) -> ParquetTable:
     table = flight_table(spark, f"{work_folder(spark, 'history')}/flights")
-    table.replace(flight_history(spark, data_dir), already_clustered=True)
+    table.replace(flight_history(spark, data_dir), rebalance=False)
     return table
 
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import inventory
 from tarmac.operators.cleaning import clean_flights
+from tarmac.plans.intake import accepted_records
 from tarmac.schema import RAW_COLUMNS, REQUIRED_RAW_COLUMNS
-from tarmac.sources.archives import archive_records
+from tarmac.sources.archives import unpack_archives
+from tarmac.sources.csv_files import Delivery
 from tarmac.sources.dataset import read_table
 
 
@@ -45,13 +47,22 @@ def archive_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months for which no download has given a usable archive yet."""
+    """The months for which no download has given an archive with readable flights yet."""
     return inventory.months_to_refetch(inventory.check_downloads(read_table(spark, data_dir, "archive_downloads")))
 
 
+def _unpacked_downloads(spark: SparkSession, data_dir: str) -> Delivery:
+    return unpack_archives(inventory.accepted_downloads(read_table(spark, data_dir, "archive_downloads")))
+
+
 def archive_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean flights inside the usable archives, without unpacking them to disk first."""
-    return clean_flights(archive_records(inventory.screen_downloads(read_table(spark, data_dir, "archive_downloads"))))
+    return clean_flights(accepted_records(_unpacked_downloads(spark, data_dir)))
+
+
+def archive_skipped_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives and CSV members from which no flights are read, with the reason."""
+    return _unpacked_downloads(spark, data_dir).rejected
 
 
 def file_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,23 @@
 """Training data, features, models and the monitoring of their predictions."""
 
 from dataclasses import replace
+from functools import reduce
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.ml import evaluation, experiments, ranking, targets
-from tarmac.ml.features import NUMERIC_FEATURES, FeatureCoding, as_examples
-from tarmac.ml.linear import load_if_usable, score
+from tarmac.ml.features import NUMERIC_FEATURES, FeatureCoding, as_examples, number_carriers
+from tarmac.ml.linear import score
+from tarmac.ml.pipelines import export_pipeline, load_if_usable, load_model
 from tarmac.ml.targets import CANCELLATION, DELAY, TARGETS, Target
 from tarmac.operators.cleaning import clean_flights, type_fields
 from tarmac.plans import train
 from tarmac.plans.score import PREDICTIONS, publish_predictions
 from tarmac.queries.cleaning import CLEAN_FLIGHTS_SQL
-from tarmac.runtime import run_concurrently, summary_frame, work_folder
+from tarmac.runtime import checkpointed, run_concurrently, work_folder
 from tarmac.schema import LEG, fields_named
 from tarmac.sources.dataset import flight_history, raw_flights, read_table
 from tarmac.sources.destinations import ParquetFolder
@@ -71,11 +76,7 @@ def _delay_coding(spark: SparkSession, data_dir: str) -> FeatureCoding:
 
 def index_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training carriers, numbered by frequency as the models encode them."""
-    numbered = [
-        {"OP_CARRIER": carrier.code, "N_ROWS": carrier.flights, "INDEX_CARRIER": number}
-        for number, carrier in enumerate(_delay_coding(spark, data_dir).carriers)
-    ]
-    return summary_frame(spark, numbered, "OP_CARRIER string, N_ROWS bigint, INDEX_CARRIER int")
+    return number_carriers(delay_training_set(spark, data_dir))
 
 
 CARRIER_INDEX_SQL = f"""
@@ -190,6 +191,30 @@ def score_new_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder.read(spark, PREDICTIONS)
 
 
+def model_exchange_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new flights' margins by each model as trained, as exported, and as imported from Spark's own copy."""
+    history, root = flight_history(spark, data_dir), work_folder(spark, "exchange")
+    flights = clean_flights(raw_flights(spark, data_dir))
+    flights = checkpointed(flights.select(*LEG, *NUMERIC_FEATURES, *(target.label for target in TARGETS)))
+
+    def exchange(target: Target) -> DataFrame:
+        model, imported = train.train_on_all(history, f"{root}/models", target), None
+        name, label = F.lit(target.name).alias("MODEL"), F.col(target.label).alias("LABEL")
+        rows = score(flights.select(name, *LEG, *NUMERIC_FEATURES, label), model).drop("PREDICTION")
+        compared = rows.withColumn("EXPORTED_MARGIN", F.lit(None).cast("double"))
+        if model:
+            exported, copy = (f"{root}/{name}/{target.name}" for name in ("exported", "copied"))
+            export_pipeline(spark, model, exported)
+            pipeline = PipelineModel.load(exported)
+            pipeline.save(copy)
+            margin = F.when(F.col("DISTANCE").isNotNull(), vector_to_array(F.col("rawPrediction"))[1])
+            compared = pipeline.transform(rows).select(*rows.columns, margin.alias("EXPORTED_MARGIN"))
+            imported = load_model(spark, copy)
+        return score(compared, imported, margin="IMPORTED_MARGIN")
+
+    return reduce(DataFrame.unionByName, run_concurrently(spark, exchange, TARGETS))
+
+
 def likely_delayed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the ten new flights that the delay model rates most likely to be late."""
     model = train.train_on_all(flight_history(spark, data_dir), work_folder(spark, "models"), DELAY)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.operators import offsets, quality
 from tarmac.operators.cleaning import type_fields
 from tarmac.queries.cleaning import CLEAN_FLIGHTS_SQL
-from tarmac.queries.streams import DECODED_EVENTS_SQL
+from tarmac.queries.streams import DECODED_EVENTS_SQL, enriched_sql, sent_events_sql
 from tarmac.schema import LEG, fields_named
 from tarmac.sources.dataset import flight_history, live_messages, raw_flights
 from tarmac.streaming.events import decode_events
@@ -65,14 +65,17 @@ RECONCILIATION_SQL = f"""
 
 def zero_fill_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far live monthly means stray from the reports because the feed sends 0 for a missing delay."""
-    return quality.zero_fill_bias(flight_history(spark, data_dir))
+    return quality.zero_fill_bias(raw_flights(spark, data_dir))
 
 
-ZERO_FILL_BIAS_SQL = """
-    SELECT OP_CARRIER, YEAR, MONTH, count(*) AS TOTAL_FLIGHTS, count(*) - count(ARR_DELAY) AS N_FILLED,
-           avg(ARR_DELAY) AS AVG_ARR_DELAY, coalesce(sum(ARR_DELAY), 0) / count(*) AS LIVE_AVG_ARR_DELAY,
-           LIVE_AVG_ARR_DELAY - AVG_ARR_DELAY AS BIAS_MINUTES
-    FROM flight_history GROUP BY OP_CARRIER, YEAR, MONTH"""
+_BIAS_SQL = """
+    count(*) FILTER (NOT has_{0}) AS N_FILLED_{0}, avg({0}) FILTER (has_{0}) AS AVG_{0}, avg({0}) AS LIVE_AVG_{0},
+    LIVE_AVG_{0} - AVG_{0} AS {0}_BIAS"""
+_GIVEN_DELAYS = ("coalesce(DepDelay, '') <> '' AS has_DEP_DELAY", "coalesce(ArrDelay, '') <> '' AS has_ARR_DELAY")
+ZERO_FILL_BIAS_SQL = f"""
+    SELECT OP_CARRIER, YEAR, MONTH, count(*) AS N_EVENTS,
+           {_BIAS_SQL.format("DEP_DELAY")}, {_BIAS_SQL.format("ARR_DELAY")}
+    FROM ({enriched_sql(sent_events_sql(*_GIVEN_DELAYS))}) GROUP BY OP_CARRIER, YEAR, MONTH"""
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,7 +194,7 @@ def search_index_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bulk_files = SearchBulkFiles(work_folder(spark, "search"))
     report.publish_carrier_reports(flight_history(spark, data_dir), bulk_files)
-    return bulk_files.read_requests(spark)
+    return bulk_files.read_documents(spark)
 
 
 def refresh_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +202,7 @@ def refresh_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = ParquetFolder(work_folder(spark, "refresh"))
     history = flight_table(spark, table_path(data_dir, "flight_history"))
     report.publish_monthly_delay(history.read(), folder)
-    changes = report.refresh_monthly_delay(raw_flights(spark, data_dir), history, folder)
+    changes = report.refresh_monthly_delay(raw_flights(spark, data_dir), history, folder, store=False)
     published = folder.read(spark, report.REPORT_PREFIX + report.MONTHLY_DELAY_REPORT)
     actions = changes.select(*CARRIER_MONTH, "ACTION")
     return null_safe_join(published, actions, CARRIER_MONTH, "left").fillna("kept", "ACTION")

@@ -9,15 +9,15 @@ from tarmac.ml.features import NUMERIC_FEATURES
 from tarmac.ml.targets import CANCELLATION, DELAY, Target
 from tarmac.operators.joins import null_safe_join
 from tarmac.operators.serving import monthly_stats
-from tarmac.plans import feed, report, speed_layer
+from tarmac.plans import feed, live_search, report, speed_layer
 from tarmac.plans.speed_layer import LiveOutputs
 from tarmac.plans.train import train_on_all
 from tarmac.queries.cleaning import calendar_sql, typed_sql
 from tarmac.queries.reports import DELAY_METRICS_SQL, DISTANCE_METRIC_SQL, streak_days_sql
 from tarmac.runtime import work_folder
-from tarmac.schema import CARRIER_MONTH, EVENT_COLUMNS, EVENT_FIELDS, MESSAGE_ID, Field
+from tarmac.schema import CARRIER_MONTH, EVENT_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA, MESSAGE_ID, Field
 from tarmac.sources.dataset import flight_history, live_messages, raw_flights, table_path
-from tarmac.sources.destinations import ParquetFolder
+from tarmac.sources.destinations import ParquetFolder, SearchBulkFiles
 from tarmac.sources.live_tables import LiveTable
 from tarmac.sources.topics import FolderTopic
 from tarmac.streaming.events import decode_events
@@ -61,9 +61,13 @@ def _sent_field_sql(field: Field) -> str:
     return f"if(coalesce({text}, '') = '', {filler}, {typed_sql(text, field.type)}) AS {field.name}"
 
 
-SENT_EVENTS_SQL = f"""
-    SELECT * FROM (SELECT {", ".join(map(_sent_field_sql, EVENT_FIELDS))} FROM raw_flights)
-    WHERE COLUMNS(*) IS NOT NULL"""
+def sent_events_sql(*extra: str) -> str:
+    """DuckDB's way to the events that are sent, with further non-null expressions on their raw records."""
+    columns = ", ".join([*map(_sent_field_sql, EVENT_FIELDS), *extra])
+    return f"SELECT * FROM (SELECT {columns} FROM raw_flights) WHERE COLUMNS(*) IS NOT NULL"
+
+
+SENT_EVENTS_SQL = sent_events_sql()
 
 
 def topic_echo_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +94,8 @@ def _json_field_sql(field: Field) -> str:
     return f"CASE WHEN {is_number} THEN {typed_sql(text, field.type)} END AS {field.name}"
 
 
-def _enriched_sql(events: str) -> str:
+def enriched_sql(events: str) -> str:
+    """DuckDB's way to add the date, calendar and label to events."""
     return rf"""
         WITH split AS (
             SELECT *, regexp_extract(trim(FL_DATE), '(?s)^(\d{{4}})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?$',
@@ -104,7 +109,7 @@ def _enriched_sql(events: str) -> str:
         SELECT *, {calendar_sql("FL_DATE_TS")}, (ARR_DELAY > 0)::int AS IS_DELAY_ACTUAL FROM dated"""
 
 
-_MESSAGES_WITH_EVENTS = _enriched_sql(f"""
+_MESSAGES_WITH_EVENTS = enriched_sql(f"""
     SELECT * EXCLUDE (text, body), {", ".join(map(_json_field_sql, EVENT_FIELDS))}
     FROM (SELECT *, CASE WHEN json_valid(text) THEN text END AS body
           FROM (SELECT *, try(decode(value)) AS text FROM ({TOPIC_COPY_SQL})))""")
@@ -171,7 +176,7 @@ def replay_to_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.read_live(spark, speed_layer.MONTHLY_STATS)
 
 
-REPLAYED_MONTHLY_STATS_SQL = _monthly_stats_sql(_enriched_sql(SENT_EVENTS_SQL))
+REPLAYED_MONTHLY_STATS_SQL = _monthly_stats_sql(enriched_sql(SENT_EVENTS_SQL))
 
 
 def merged_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,6 +194,23 @@ MERGED_MONTHLY_STATS_SQL = f"""
     WHERE YEAR * 100 + MONTH > (SELECT coalesce(max(YEAR * 100 + MONTH), 0) FROM flight_history)"""
 
 
+_DOCUMENT_FIELDS = (
+    f"topic string, partition int, offset bigint, {EVENT_SCHEMA}, FL_DATE_TS date, YEAR int, MONTH int, "
+    "DAYOFMONTH int, DAYOFWEEK int, IS_DELAY_ACTUAL int, PREDICTED_IS_DELAY int, AVG_DEP_DELAY double, "
+    "AVG_ARR_DELAY double, TOTAL_CANCELLED bigint, TOTAL_DIVERTED bigint, TOTAL_DISTANCE double, LAYER string"
+)
+
+
+def live_search_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that the bulk requests for scored events, statistics and their merge leave in the indices."""
+    root, history = work_folder(spark, "live-search"), flight_history(spark, data_dir)
+    requests, settings = SearchBulkFiles(f"{root}/requests"), StreamSettings(f"{root}/checkpoints", catch_up=True)
+    models = _folder_with_model(spark, data_dir, DELAY)
+    live_search.publish_live_search(_live_topic(data_dir), models, history, requests, settings)
+    documents = requests.read_documents(spark).withColumnRenamed("DOCUMENT_ID", "DOC_ID")
+    return documents.select("*", F.inline(F.array(F.from_json("DOCUMENT", _DOCUMENT_FIELDS))))
+
+
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live messages that cannot be dated, attributed or scored, with the reason."""
     return _caught_up(spark, data_dir, speed_layer.QUARANTINE, LiveOutputs.quarantine)

@@ -1,6 +1,5 @@
 """Session-level helpers: shared work folders, caching, row counts and concurrent jobs."""
 
-import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
@@ -9,7 +8,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,15 +25,15 @@ MAX_CONCURRENT_JOBS = 8
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may fall back on a temporary folder. On a cluster, other
-    executors could not read it and it would vanish with its machine.
+    A cluster must name one. Only a single-machine session may do without: it then works in the
+    application's own folder, which Spark clears when it stops.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="tarmac-")
+        root = f"file:{SparkFiles.getRootDirectory()}/work"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -46,6 +45,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def first_row_of_each_task(rows: DataFrame) -> DataFrame:
+    """The half of ``limit(1)`` that makes each task stop reading. The DataFrame API does not offer it alone."""
+    spark = rows.sparkSession
+    sql = spark._jvm.org.apache.spark.sql
+    local_limit = rows.limit(1)._jdf.queryExecution().analyzed().child()
+    return DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, local_limit), spark)
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new folder under the checkpoint root that lasts until the application ends."""
     folder = OwnFolder(spark, checkpoint_root(spark), label)

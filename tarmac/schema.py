@@ -84,6 +84,12 @@ REPORTED_FIELDS = (
 FIELDS_BY_NAME = {field.name: field for field in REPORTED_FIELDS}
 REQUIRED_RAW_COLUMNS = tuple(field.raw for field in REPORTED_FIELDS)
 
+# The reported columns that follow from an airport code or a delay. The download form's extracts lack them.
+PLACE_NAMES = {"ORIGIN": ("OriginCityName", "OriginStateName"), "DEST": ("DestCityName", "DestStateName")}
+DELAY_DETAILS = {"DEP_DELAY": ("DepDelayMinutes", "DepDel15"), "ARR_DELAY": ("ArrDelayMinutes", "ArrDel15")}
+_NOT_ON_THE_FORM = {name for names in (PLACE_NAMES | DELAY_DETAILS).values() for name in names}
+FORM_FIELDS = tuple(field for field in REPORTED_FIELDS if field.name not in _NOT_ON_THE_FORM)
+
 # Integer columns that cleaning computes from FL_DATE and ARR_DELAY.
 DERIVED_COLUMNS = ("YEAR", "MONTH", "DAYOFMONTH", "DAYOFWEEK", "IS_DELAY")
 FLIGHT_COLUMNS = (*FIELDS_BY_NAME, *DERIVED_COLUMNS)

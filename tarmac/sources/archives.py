@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.headers import has_standard_layout, header_names
+from tarmac.functions.headers import BY_NAME, Layout, header_names
 from tarmac.functions.zip_members import CSV_BLOCK_SCHEMA, unpack_csv_blocks
-from tarmac.schema import RAW_SCHEMA
-from tarmac.sources.csv_files import CSV_OPTIONS
+from tarmac.operators.joins import look_up
+from tarmac.runtime import checkpointed
+from tarmac.sources.csv_files import Delivery, parse_lines
 
 
 def read_archives(spark: SparkSession, pattern: str) -> DataFrame:
@@ -14,18 +15,32 @@ def read_archives(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.load(pattern, format="binaryFile")
 
 
-def archive_records(archives: DataFrame) -> DataFrame:
-    """The records in each ``content``, from CSV members with the standard layout.
+def unpack_archives(archives: DataFrame, layout: Layout = BY_NAME) -> Delivery:
+    """The records in each ``content``, from the CSV members whose header the layout accepts.
 
-    Payloads that are no sound ZIP, such as error pages, give nothing. A ZIP cannot be split, so one
-    task unpacks it; its text is then spread over the cluster for parsing, which is most of the work.
+    Other CSV members are rejected as ``<path>!<member>``. So is, as a whole, an archive with
+    ``no_csv_member`` or one that is ``corrupt`` anywhere, such as an error page.
+
+    A ZIP cannot be split, so one task inflates it, once. Damage may only show at its end, so the text is
+    stored before it is used, spread over the cluster for parsing, which is most of the work.
     """
-    return (
-        archives.select("content")
+    names, is_accepted = F.col("names"), F.col("STATUS") == "ok"
+    blocks = checkpointed(
+        archives.select("path", F.xxhash64("content").alias("archive"), "content")
         .mapInArrow(unpack_csv_blocks, CSV_BLOCK_SCHEMA)
+        .withColumn("names", header_names(F.col("header")))
+        .withColumns(layout.verdict(names))
+        .select(
+            *("path", "archive", "MISSING_COLUMNS"),
+            F.coalesce("fault", "STATUS").alias("STATUS"),
+            F.xxhash64("header").alias("header_hash"),
+            F.when(is_accepted, layout.positions(names)).alias("positions"),
+            F.when(is_accepted, F.col("lines")).alias("lines"),
+        )
         .hint("rebalance")
-        .where(has_standard_layout(header_names(F.col("header"))))
-        .select(F.explode(F.split("lines", "\n")).alias("line"))
-        .where(F.trim("line") != "")
-        .select(F.inline(F.array(F.from_csv("line", F.lit(RAW_SCHEMA), CSV_OPTIONS))))
     )
+    damaged = blocks.where(F.col("STATUS") == "corrupt").select("archive", F.lit(True).alias("damaged"))
+    sound = look_up(blocks.where(is_accepted), checkpointed(damaged.distinct()), ["archive"], row_id=["lines"])
+    lines = sound.where(F.col("damaged").isNull()).withColumn("line", F.explode(F.split("lines", "\n")))
+    rejected = blocks.where(~is_accepted).select("path", "STATUS", "MISSING_COLUMNS").distinct()
+    return Delivery(parse_lines(lines, layout), rejected)

@@ -1,23 +1,29 @@
 """Raw flight records from CSV files on any file system."""
 
 import re
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.first_lines import first_line
-from tarmac.functions.headers import header_names, header_verdict
-from tarmac.runtime import checkpointed
-from tarmac.schema import RAW_SCHEMA
+from tarmac.functions.headers import STANDARD, Layout, csv_fields, header_names
+from tarmac.operators.joins import look_up
+from tarmac.runtime import checkpointed, first_row_of_each_task, session_settings
 
-# Quotes protect commas, and a backslash is ordinary text. Short lines are padded with nulls and
-# surplus fields, such as the empty one after a trailing comma, are ignored. A line with more than
-# maxColumns fields would stop the job, so that limit is set far above any real line.
-CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": "500000"}
-MAX_SCANNED_BYTES = 1 << 29
-MAX_SKIPPED_BY_NAME = 2_000
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
 
-_FILE_PATH = "_metadata.file_path"
+
+@dataclass(frozen=True)
+class Delivery:
+    """Raw records, and the path, STATUS and MISSING_COLUMNS of each file that was left out."""
+
+    records: DataFrame
+    rejected: DataFrame
 
 
 def folder_of(pattern: str) -> str:
@@ -31,47 +37,51 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).drop("content")
 
 
-def check_headers(spark: SparkSession, pattern: str, max_scanned_bytes: int = MAX_SCANNED_BYTES) -> DataFrame:
-    """The path, STATUS and MISSING_COLUMNS of each non-empty file that matches a pattern.
+def read_csv_files(spark: SparkSession, patterns: str | list[str], layout: Layout = STANDARD) -> Delivery:
+    """The records of the matching files whose first line the layout accepts. No match gives no records.
 
-    Spark cannot read just the start of a file. So for a large input, tasks fetch each first line
-    through Arrow. A small input, or one that Arrow cannot open, is scanned as unparsed text instead.
+    The files are listed once, so none can land between the check and the read.
     """
-    files = spark.read.load(pattern, format="binaryFile").select(F.col(_FILE_PATH).alias("path"), "length")
-    is_large = files.agg(F.sum("length") > max_scanned_bytes).first()[0]
-    headers = _fetch_headers(files) if is_large else None
-    if headers is None:
-        headers = _scan_headers(spark, pattern)
-    names = headers.select("path", header_names(F.col("header")).alias("names"))
-    return checkpointed(names.withColumns(header_verdict(F.col("names"))).drop("names"))
-
-
-def _fetch_headers(files: DataFrame) -> DataFrame | None:
-    headers = checkpointed(files.select("path", first_line(F.col("path")).alias("header")).hint("rebalance"))
-    return headers if headers.where(F.col("header").isNull()).isEmpty() else None
-
-
-def _scan_headers(spark: SparkSession, pattern: str) -> DataFrame:
-    return (
-        spark.read.text(pattern)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(F.col(_FILE_PATH).alias("path"), "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("path")
-        .agg(F.min_by("value", "position").alias("header"))
-    )
+    lines = _text_files(spark, patterns).selectExpr("_metadata.file_path AS path", "value AS line")
+    files = _judge_headers(lines, layout)
+    accepted = files.where(F.col("STATUS") == "ok").select("path", "positions", "header_hash")
+    records = parse_lines(look_up(lines, accepted, ["path"], row_id=["line"]), layout)
+    return Delivery(records, files.where(F.col("STATUS") != "ok").select("path", "STATUS", "MISSING_COLUMNS"))
 
 
-def read_records(spark: SparkSession, pattern: str) -> DataFrame:
-    """The records of the files that match now, every field as text.
+def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The layout's raw columns from each ``line``, given the ``positions`` and ``header_hash`` of its file.
 
-    Fields are matched by position, so the files that fail ``check_headers`` must be skipped.
+    Empty and absent fields are null and surplus ones are ignored. Blank lines and repeats of the header
+    are no records, and neither are lines without a header.
     """
-    return spark.read.csv(pattern, schema=RAW_SCHEMA, header=True, **CSV_OPTIONS)
-
-
-def skip_files(records: DataFrame, files: DataFrame, max_skipped_by_name: int = MAX_SKIPPED_BY_NAME) -> DataFrame:
-    """``read_records`` without the given paths. A few of them prune the file listing; many need a join."""
-    skipped = [row.path for row in files.select("path").take(max_skipped_by_name + 1)]
-    if len(skipped) <= max_skipped_by_name:
-        return records.where(~F.col(_FILE_PATH).isin(skipped))
-    return records.withColumn("path", F.col(_FILE_PATH)).join(files, "path", "left_anti").drop("path")
+    is_record = (F.xxhash64("line") != F.col("header_hash")) & (F.trim("line") != "")
+    values = (
+        f"""replace(nullif(get(fields, coalesce(positions[{number}], {number})), ''), '""', '"') AS {name}"""
+        for number, name in enumerate(layout.columns.values())
+    )
+    # The generator keeps later filters from splitting each line again.
+    fields = F.explode(F.array(csv_fields(F.col("line"))))
+    return lines.where(is_record).select("positions", fields.alias("fields")).selectExpr(*values)
+
+
+def _text_files(spark: SparkSession, patterns: str | list[str]) -> DataFrame:
+    try:
+        return spark.read.text(patterns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or not isinstance(patterns, str):
+            raise
+        return spark.read.text([])
+
+
+def _judge_headers(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Each file's verdict, from a task of its own that stops reading after the first line."""
+    names = F.col("names")
+    with session_settings(lines.sparkSession, _ONE_TASK_PER_FILE):
+        return checkpointed(
+            first_row_of_each_task(lines)
+            .hint("rebalance")
+            .select("path", F.xxhash64("line").alias("header_hash"), header_names(F.col("line")).alias("names"))
+            .withColumns({**layout.verdict(names), "positions": layout.positions(names)})
+            .drop("names")
+        )

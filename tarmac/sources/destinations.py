@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,18 @@ from pyspark.sql.types import StructType
 
 from tarmac import filesystem
 from tarmac.runtime import Counted, cached
-from tarmac.sources.live_tables import BatchFolders, LiveTable
+from tarmac.sources.live_tables import (
+    SENT_DATE,
+    AppendedTable,
+    BatchLog,
+    LiveTable,
+    UpdatedTable,
+    claim_for_current_stream,
+)
 from tarmac.sources.parquet_table import ParquetTable
 
+_RESET_FILE = "0-reset.http"
+
 
 class Publisher(Protocol):
     """Takes whole tables."""
@@ -46,15 +56,16 @@ class Console:
         with cached(rows):
             count = rows.count()
             print(f"{table.name}, batch {batch_id}: {count} rows")
-            rows.show(self.rows_shown)
+            rows.drop(SENT_DATE).show(self.rows_shown)
             return count
 
 
 @dataclass(frozen=True)
 class ParquetFolder:
-    """Keeps each table in the folder ``<root>/<name>``."""
+    """Keeps each table in the folder ``<root>/<name>``. A stream compacts its own after every so many batches."""
 
     root: str
+    compact_every: int | None = 120
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -66,15 +77,27 @@ class ParquetFolder:
         ParquetTable(rows.sparkSession, self.path(name), schema=rows.schema).upsert(rows, keys)
 
     def write_batch(self, rows: DataFrame, table: LiveTable, batch_id: int) -> int:
-        written = Counted(rows)
-        BatchFolders(rows.sparkSession, self.path(table.name), table).write(written.rows, batch_id)
-        return written.total
+        log = BatchLog(rows.sparkSession, self.path(table.name))
+        claim_for_current_stream(log.spark, log.path)
+        if table.mode != "append":
+            return UpdatedTable(log, table).write(rows, batch_id)
+        added = AppendedTable(log).write(rows, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            AppendedTable(log).compact()
+        return added
 
     def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
         return ParquetTable(spark, self.path(name), schema=schema).read()
 
-    def read_live(self, spark: SparkSession, table: LiveTable, schema: StructType | None = None) -> DataFrame:
-        return BatchFolders(spark, self.path(table.name), table).read(schema)
+    def read_live(
+        self, spark: SparkSession, table: LiveTable, schema: StructType | None = None, sent_on: date | None = None
+    ) -> DataFrame:
+        """A live table as of its last whole batch. Of an appended one, ``sent_on`` reads a single UTC day."""
+        log = BatchLog(spark, self.path(table.name))
+        if table.mode != "append":
+            return UpdatedTable(log, table).read(schema)
+        rows = AppendedTable(log).read(schema)
+        return (rows.where(F.col(SENT_DATE) == sent_on) if sent_on else rows).drop(SENT_DATE)
 
 
 def document_id(keys: Sequence[str]) -> Column:
@@ -103,9 +126,14 @@ class SearchCluster:
 
     def write_batch(self, rows: DataFrame, table: LiveTable, batch_id: int) -> int:
         with cached(rows):
-            self._index(rows, table.name, table.keys, "overwrite" if table.mode == "complete" else "append")
+            mode = "overwrite" if table.mode == "complete" else "append"
+            self._index(rows.drop(SENT_DATE), table.name, table.keys, mode)
             return rows.count()
 
+    def read_live(self, spark: SparkSession, table: LiveTable, schema: StructType) -> DataFrame:
+        options = {"es.nodes": self.nodes, "es.resource": table.name, **self.options}
+        return spark.read.load(format="org.elasticsearch.spark.sql", schema=schema, **options)
+
     def _index(self, rows: DataFrame, name: str, keys: Sequence[str], mode: str) -> None:
         options = {"es.nodes": self.nodes, "es.resource": name, "es.spark.dataframe.write.null": "true"}
         if keys:
@@ -116,30 +144,60 @@ class SearchCluster:
 
 @dataclass(frozen=True)
 class SearchBulkFiles:
-    """Writes each table under ``<root>/<name>`` as request bodies for Elasticsearch's bulk API.
+    """Writes each change of a table as requests under ``<root>/<name>/batch=<number>``.
 
-    This serves a search cluster that Spark has no connector for or no route to: drop the index,
-    then post each file to ``/_bulk``.
+    This serves a search cluster that Spark has no connector for or no route to. Apply the batches that
+    have a ``_COMMITTED`` marker, and the files in each, in the order of their names. A batch that replaces
+    the index begins with ``0-reset.http``, whose lines are requests without a body; each ``part-`` file is a
+    body for ``POST /_bulk``. Applying a batch twice in a row does no harm.
     """
 
     root: str
     documents_per_file: int = 10_000
 
     def replace(self, rows: DataFrame, name: str, keys: Sequence[str] = ()) -> None:
-        target = [F.lit(name).alias("_index"), *([document_id(keys).alias("_id")] if keys else [])]
-        action = F.to_json(F.struct(F.struct(*target).alias("index")))
-        document = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        requests, path = rows.select(F.concat_ws("\n", action, document)), f"{self.root}/{name}"
-        filesystem.require_replaceable(rows.sparkSession, path)
-        requests.write.save(path, "text", "overwrite", maxRecordsPerFile=self.documents_per_file)
-
-    def read_requests(self, spark: SparkSession) -> DataFrame:
-        """INDEX_NAME, DOCUMENT_ID (null where the cluster is to generate it) and DOCUMENT of every request."""
-        bodies = spark.read.text(self.root, wholetext=True, recursiveFileLookup=True)
-        requests = bodies.select(F.explode(F.regexp_extract_all("value", F.lit(r"([^\n]+\n[^\n]+)\n"))).alias("lines"))
+        self._write(rows, name, keys, self._log(rows.sparkSession, name).last() + 1, reset=True)
+
+    def upsert(self, rows: DataFrame, name: str, keys: Sequence[str]) -> None:
+        self._write(rows, name, keys, self._log(rows.sparkSession, name).last() + 1, reset=False)
+
+    def write_batch(self, rows: DataFrame, table: LiveTable, batch_id: int) -> int:
+        claim_for_current_stream(rows.sparkSession, self._log(rows.sparkSession, table.name).path)
+        documents = Counted(rows.drop(SENT_DATE))
+        self._write(documents.rows, table.name, table.keys, batch_id, reset=table.mode == "complete")
+        return documents.total
+
+    def read_documents(self, spark: SparkSession, name: str = "*") -> DataFrame:
+        """INDEX_NAME, DOCUMENT_ID (null where the cluster generates it) and DOCUMENT once all requests are applied."""
+        folders = []
+        for log in (BatchLog(spark, path) for path in filesystem.matches(spark, self.root, name)):
+            folders += map(log.folder, log.since_last(_RESET_FILE))
+        bodies = spark.read.text(list(map(filesystem.escape_glob, folders)), wholetext=True, pathGlobFilter="part-*")
         action, document = (F.substring_index("lines", "\n", line) for line in (1, -1))
-        return requests.select(
-            F.get_json_object(action, "$.index._index").alias("INDEX_NAME"),
-            F.get_json_object(action, "$.index._id").alias("DOCUMENT_ID"),
-            document.alias("DOCUMENT"),
+        pairs = F.regexp_extract_all("value", F.lit(r"([^\n]+\n[^\n]+)\n"))
+        index, given_id = (F.get_json_object(action, f"$.index.{field}") for field in ("_index", "_id"))
+        order = F.struct("file", "number")
+        return (
+            bodies.select(F.col("_metadata.file_path").alias("file"), F.posexplode(pairs).alias("number", "lines"))
+            .withColumns({"INDEX_NAME": index, "DOCUMENT_ID": given_id})
+            .groupBy("INDEX_NAME", "DOCUMENT_ID", F.when(F.col("DOCUMENT_ID").isNull(), order))
+            .agg(F.max_by(document, order).alias("DOCUMENT"))
+            .select("INDEX_NAME", "DOCUMENT_ID", "DOCUMENT")
         )
+
+    def read_live(self, spark: SparkSession, table: LiveTable, schema: StructType) -> DataFrame:
+        return self.read_documents(spark, table.name).select(F.inline(F.array(F.from_json("DOCUMENT", schema))))
+
+    def _log(self, spark: SparkSession, name: str) -> BatchLog:
+        return BatchLog(spark, f"{self.root.rstrip('/')}/{name}")
+
+    def _write(self, rows: DataFrame, name: str, keys: Sequence[str], batch_id: int, reset: bool) -> None:
+        log = self._log(rows.sparkSession, name)
+        target = [F.lit(name).alias("_index"), *([document_id(keys).alias("_id")] if keys else [])]
+        action = F.to_json(F.struct(F.struct(*target).alias("index")))
+        requests = rows.select(F.concat_ws("\n", action, F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))
+        requests.write.save(log.folder(batch_id), "text", "overwrite", maxRecordsPerFile=self.documents_per_file)
+        if reset:
+            drop_and_create = f"DELETE /{name}?ignore_unavailable=true\nPUT /{name}\n"
+            filesystem.write_text(log.spark, f"{log.folder(batch_id)}/{_RESET_FILE}", drop_and_create)
+        log.commit(batch_id)

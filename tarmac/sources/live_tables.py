@@ -1,15 +1,21 @@
 """Tables that a stream keeps up to date, and their layout as Parquet folders."""
 
 from dataclasses import dataclass
+from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarmac import filesystem
+from tarmac.runtime import Counted, session_settings
+
+SENT_DATE = "SENT_DATE"
+TARGET_FILE_BYTES = 256 << 20
 
 _COMMITTED = "_COMMITTED"
+_SECONDS_PER_DAY = 86_400
 
 
 @dataclass(frozen=True)
@@ -27,53 +33,184 @@ class LiveTable:
     growing_state: bool = False
 
 
+def sent_date() -> Column:
+    """The UTC date of a message's timestamp, by which appended rows are filed."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / _SECONDS_PER_DAY).cast("int"))
+
+
+def claim_for_current_stream(spark: SparkSession, folder: str) -> None:
+    """Tie a folder to the stream that first writes to it. One with another checkpoint would reuse its batch numbers."""
+    stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if stream_id and not filesystem.exists(spark, f"{folder}/_stream/{stream_id}"):
+        if filesystem.last_match(spark, folder, "_stream/*"):
+            raise RuntimeError(f"{folder} was written under another checkpoint")
+        filesystem.touch(spark, f"{folder}/_stream/{stream_id}")
+
+
 @dataclass(frozen=True)
-class BatchFolders:
-    """A live table as one Parquet folder per micro-batch, so a replayed batch replaces itself.
+class BatchLog:
+    """Numbered folders, of which only those count that were committed after being written."""
+
+    spark: SparkSession
+    path: str
+
+    def folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id:010d}"
+
+    def commit(self, batch_id: int) -> None:
+        filesystem.touch(self.spark, f"{self.folder(batch_id)}/{_COMMITTED}")
+
+    def is_committed(self, batch_id: int) -> bool:
+        return filesystem.exists(self.spark, f"{self.folder(batch_id)}/{_COMMITTED}")
+
+    def last(self) -> int:
+        """The number of the last committed batch, or -1."""
+        marker = filesystem.last_match(self.spark, self.path, f"batch=*/{_COMMITTED}")
+        return int(marker.split("/")[-2].removeprefix("batch=")) if marker else -1
+
+    def since_last(self, file_name: str) -> range:
+        """The committed batches from the last one that has such a file, or all that are left if none has."""
+        first = last = self.last()
+        while self.is_committed(first - 1) and not filesystem.exists(self.spark, f"{self.folder(first)}/{file_name}"):
+            first -= 1
+        return range(max(first, 0), last + 1)
+
+    def load(self, batch_ids: range, schema: StructType | None) -> DataFrame:
+        """The rows of these batches, each with its number as ``batch``."""
+        if not batch_ids:
+            if schema is None:
+                raise FileNotFoundError(f"no batch has been written to {self.path}")
+            return self.spark.createDataFrame([], schema).withColumn("batch", F.lit(0))
+        folders = [filesystem.escape_glob(self.folder(batch_id)) for batch_id in batch_ids]
+        return self.spark.read.load(folders, format="parquet", schema=schema, basePath=self.path)
+
+
+@dataclass(frozen=True)
+class UpdatedTable:
+    """A live table in update or complete mode, as one folder per micro-batch. A replayed batch replaces itself.
 
     An update writes only its changed rows, and readers take the newest row of each key. Every
     ``snapshot_every`` batches the whole table is written instead, which bounds what must be merged
     and leaves all earlier folders free to expire.
     """
 
-    spark: SparkSession
-    path: str
+    log: BatchLog
     table: LiveTable
     snapshot_every: int = 100
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        if filesystem.exists(self.spark, self._folder(batch_id + 1)):
-            raise RuntimeError(f"{self.path} is ahead of its stream; it was written under another checkpoint")
+    def write(self, rows: DataFrame, batch_id: int) -> int:
+        """Apply a micro-batch and return its row count."""
+        if self.log.is_committed(batch_id + 1):
+            raise RuntimeError(f"{self.log.path} is ahead of its stream; it was written under another checkpoint")
+        changes = Counted(rows)
+        rows = changes.rows
         if self.table.mode == "update" and batch_id > 0 and batch_id % self.snapshot_every == 0:
-            earlier = self._since_snapshot(batch_id - 1, rows.schema)
+            earlier = self.log.load(self._since_snapshot(batch_id - 1), rows.schema)
             rows = self._newest(rows.withColumn("batch", F.lit(batch_id)).unionByName(earlier))
-        rows.write.parquet(self._folder(batch_id), mode="overwrite")
-        filesystem.touch(self.spark, f"{self._folder(batch_id)}/{_COMMITTED}")
+        rows.write.parquet(self.log.folder(batch_id), mode="overwrite")
+        self.log.commit(batch_id)
+        return changes.total
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table as of its last whole batch. Given a schema, a table without batches is empty."""
-        marker = filesystem.last_match(self.spark, self.path, f"batch=*/{_COMMITTED}")
-        if marker is None:
-            if schema is None:
-                raise FileNotFoundError(f"no batch has been written to {self.path}")
-            return self.spark.createDataFrame([], schema)
-        last = int(marker.split("/")[-2].removeprefix("batch="))
-        if self.table.mode == "append":
-            return self._load([self.path], schema).where(F.col("batch") <= last).drop("batch")
-        if self.table.mode == "complete" or last % self.snapshot_every == 0:
-            return self._load([self._folder(last)], schema).drop("batch")
-        return self._newest(self._since_snapshot(last, schema))
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id:010d}"
-
-    def _load(self, folders: list[str], schema: StructType | None) -> DataFrame:
-        return self.spark.read.load(folders, format="parquet", schema=schema, basePath=self.path)
+        batch_ids = self._since_snapshot(self.log.last())
+        versions = self.log.load(batch_ids, schema)
+        return self._newest(versions) if len(batch_ids) > 1 else versions.drop("batch")
 
-    def _since_snapshot(self, last: int, schema: StructType | None) -> DataFrame:
-        snapshot = last - last % self.snapshot_every
-        return self._load([self._folder(batch_id) for batch_id in range(snapshot, last + 1)], schema)
+    def _since_snapshot(self, last: int) -> range:
+        snapshot = last if self.table.mode == "complete" else last - last % self.snapshot_every
+        return range(max(snapshot, 0), last + 1)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.table.keys).orderBy(F.desc("batch")))
         return versions.withColumn("age", age).where(F.col("age") == 1).drop("age", "batch")
+
+
+@dataclass(frozen=True)
+class AppendedTable:
+    """A growing live table: a folder per recent micro-batch, and ``days/SENT_DATE=<day>`` for all before.
+
+    A compaction writes a new ``version`` of each day that it touches. A single marker then makes all of
+    them count, and the batches up to its number not, so a stop at any moment loses and repeats no row.
+    The stream may go on meanwhile, but only one compaction may run at a time.
+    """
+
+    log: BatchLog
+
+    def write(self, rows: DataFrame, batch_id: int) -> int:
+        """Add a micro-batch unless the table has it already, and return the number of rows added."""
+        if self.log.is_committed(batch_id) or batch_id <= _last_batch_of(self._versions()):
+            return 0
+        added = Counted(rows)
+        added.rows.write.parquet(self.log.folder(batch_id), mode="overwrite")
+        filesystem.mark_as_own(self.log.spark, self.log.folder(batch_id))
+        self.log.commit(batch_id)
+        return added.total
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """All rows of the whole batches. A filter on SENT_DATE opens no other compacted day."""
+        last, versions = self.log.last(), self._versions()
+        recent = range(_last_batch_of(versions) + 1, last + 1)
+        if not (days := self._day_folders(versions)):
+            return self.log.load(recent, schema).drop("batch")
+        compacted = self._load_days(list(days.values()))
+        return compacted.unionByName(self.log.load(recent, compacted.schema).drop("batch")) if recent else compacted
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
+        """If the recent batches have rows of a closed day, merge them into their days, and say how many those are.
+
+        A day is closed once the table holds a later one. Days without new rows are not touched.
+        """
+        spark, last, versions = self.log.spark, self.log.last(), self._versions()
+        touched, stored = set(), self._day_folders(versions)
+        if last > _last_batch_of(versions):
+            rows = self.log.load(range(_last_batch_of(versions) + 1, last + 1), None).drop("batch")
+            touched = {day for (day,) in rows.select(SENT_DATE).distinct().collect()}
+        open_day = max(filter(None, [*touched, *stored]), default=None)
+        if touched <= {open_day}:
+            self._retire_replaced()
+            return 0
+
+        if earlier := [stored[day] for day in touched if day in stored]:
+            rows = rows.unionByName(self._load_days(earlier), allowMissingColumns=True)
+        version = filesystem.own_name(f"{last:010d}")
+        with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes)}):
+            merged = rows.withColumn("version", F.lit(version)).hint("rebalance", SENT_DATE)
+            merged.write.parquet(self._days, mode="append", partitionBy=[SENT_DATE, "version"])
+        filesystem.touch(spark, f"{self._days}/_versions/{version}")
+        self._retire_replaced()
+        return len(touched)
+
+    @property
+    def _days(self) -> str:
+        return f"{self.log.path}/days"
+
+    def _versions(self) -> set[str]:
+        return {marker.rpartition("/")[2] for marker in filesystem.matches(self.log.spark, self._days, "_versions/*")}
+
+    def _day_folders(self, versions: set[str]) -> dict[date | None, str]:
+        """The folder of each day's latest committed version."""
+        folders = {}
+        for folder in filesystem.matches(self.log.spark, self._days, f"{SENT_DATE}=*/version=*"):
+            day, version = (name.partition("=")[2] for name in folder.split("/")[-2:])
+            if version in versions:
+                folders[date.fromisoformat(day) if day[0].isdigit() else None] = folder
+        return folders
+
+    def _load_days(self, folders: list[str]) -> DataFrame:
+        patterns = [filesystem.escape_glob(folder) for folder in folders]
+        return self.log.spark.read.load(patterns, format="parquet", basePath=self._days).drop("version")
+
+    def _retire_replaced(self) -> None:
+        """Take out the folders that no longer count, those of a stopped compaction included."""
+        spark, versions = self.log.spark, self._versions()
+        current, through = set(self._day_folders(versions).values()), _last_batch_of(versions)
+        days = filesystem.matches(spark, self._days, f"{SENT_DATE}=*/version=*")
+        batches = filesystem.matches(spark, self.log.path, "batch=*")
+        merged_batches = [folder for folder in batches if int(folder.rpartition("=")[2]) <= through]
+        for folder in [*merged_batches, *(folder for folder in days if folder not in current)]:
+            filesystem.retire(spark, folder, f"{self.log.path}.replaced")
+
+
+def _last_batch_of(versions: set[str]) -> int:
+    return max((int(version.partition("-")[0]) for version in versions), default=-1)

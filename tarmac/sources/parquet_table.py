@@ -15,19 +15,26 @@ from tarmac.schema import FLIGHT_SCHEMA
 
 _READY = "_READY"
 _APPLIED = "_APPLIED"
+_WHOLE_TABLE = "_WHOLE_TABLE"
 
 
 @dataclass(frozen=True)
 class ParquetTable:
     """A folder of Parquet files that any reader can open. It allows one writer at a time.
 
-    ``partition_by`` is for non-null calendar columns, so that the list of partitions stays short.
+    ``partition_by`` is for non-null calendar columns, so that the list of partitions stays short. Files
+    are ordered by ``sort_by``, so that a filter on those columns skips most of them.
+
+    New contents are first written beside the table, and then moved in. So a failed write leaves the table
+    as it was, and the next write finishes a move that was stopped. What they replace is kept as
+    ``<path>.staging/<change>/replaced`` until someone expires it.
     """
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
     schema: StructType | None = None
+    sort_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         return self._load(self.path, self.schema)
@@ -48,15 +55,22 @@ class ParquetTable:
 
     def partition_folders(self) -> dict[str, str]:
         """The path of each stored partition, by a name such as ``YEAR=2023/MONTH=7``."""
-        pattern = "/".join(f"{column}=*" for column in self.partition_by)
-        folders = filesystem.matches(self.spark, self.path, pattern) if pattern else []
-        return {"/".join(folder.split("/")[-len(self.partition_by) :]): folder for folder in folders}
+        return self._parts(self.path) if self.partition_by else {}
 
-    def replace(self, rows: DataFrame, already_clustered: bool = False) -> None:
-        """Make ``rows`` the whole table. ``already_clustered`` saves the shuffle if they come in partition order."""
-        filesystem.require_replaceable(self.spark, self.path, self.partition_by)
-        self._finish_stopped_upserts(rows.schema)
-        self._save(rows if already_clustered else self._clustered(rows), "overwrite", partitionOverwriteMode="static")
+    def replace(self, rows: DataFrame, rebalance: bool = True, allow_empty: bool = True) -> bool:
+        """Make ``rows`` the whole table, and say whether that was done.
+
+        Without ``rebalance`` they are written from the tasks that they are in, which saves a shuffle.
+        """
+        filesystem.require_replaceable(self.spark, self.path, [f"{name}=*" for name in self.partition_by])
+        filesystem.make_folder(self.spark, self.path)
+        self._finish_stopped_changes()
+        stage = self._stage(self._clustered(rows) if rebalance else rows)
+        if not allow_empty and self._load(filesystem.escape_glob(f"{stage.path}/rows"), rows.schema).isEmpty():
+            stage.remove()
+            return False
+        self._commit(stage, _WHOLE_TABLE, _READY)
+        return True
 
     def write_once(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` unless an earlier call has stored its own, and return what is stored."""
@@ -66,14 +80,14 @@ class ParquetTable:
             filesystem.touch(self.spark, marker)
         return self._load(self.path, rows.schema)
 
-    def prepare_change(self, schema: StructType) -> None:
-        """Create the table if need be, check its layout and finish any upsert that was stopped."""
+    def prepare_change(self) -> None:
+        """Create the table if need be, check its layout and finish any change that was stopped."""
         if self.partition_by and (
             filesystem.is_file(self.spark, self.path) or filesystem.last_match(self.spark, self.path, "*.parquet")
         ):
             raise ValueError(f"{self.path} is not partitioned by {', '.join(self.partition_by)}; replace it first")
         filesystem.make_folder(self.spark, self.path)
-        self._finish_stopped_upserts(schema)
+        self._finish_stopped_changes()
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``.
@@ -81,24 +95,21 @@ class ParquetTable:
         Each append gets an attempt number of its own. Otherwise it would also commit the finished
         tasks of an earlier append that was stopped, and so add their rows twice.
         """
-        self.prepare_change(rows.schema)
+        self.prepare_change()
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}
-        self._save(self._clustered(rows), "append", **attempt)
+        self._save(self._clustered(rows), self.path, "append", **attempt)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace each partition that ``rows`` has a row in, and leave the others alone."""
-        self.prepare_change(rows.schema)
-        self._save(self._clustered(rows), "overwrite", partitionOverwriteMode="dynamic")
+        """Replace each partition that ``rows`` has a row in, and leave the others alone. Nothing is shuffled."""
+        self.prepare_change()
+        self._commit(self._stage(rows), _READY)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Let all stored rows of each key in ``rows`` give way to its new rows. Null matches null.
 
-        The keys must determine the partition; only the partitions of ``rows`` are read and rewritten.
-        Their new contents are first staged beside the table. If a run stops while overwriting, the
-        next write finishes from that copy, so no stored row is ever lost.
+        The keys must determine the partition; only the partitions of ``rows`` are read, and written once.
         """
-        self.prepare_change(rows.schema)
-        stage = filesystem.OwnFolder(self.spark, self._staging, "upsert")
+        self.prepare_change()
         with cached(rows.select(*dict.fromkeys([*keys, *self.partition_by])).distinct()) as changed:
             stored = self.read_partitions_of(changed)
             if fits_broadcast(changed):
@@ -107,10 +118,8 @@ class ParquetTable:
                 merged = kept.unionByName(self._clustered(rows))
             else:
                 merged = self._clustered(null_safe_join(stored, changed, keys, "left_anti").unionByName(rows))
-            merged.write.parquet(f"{stage.path}/rows", partitionBy=list(self.partition_by))
-        filesystem.touch(self.spark, f"{stage.path}/{_READY}")
-        self._apply(stage.path, rows.schema)
-        stage.remove()
+            stage = self._stage(merged)
+        self._commit(stage, *([] if self.partition_by else [_WHOLE_TABLE]), _READY)
 
     @property
     def _staging(self) -> str:
@@ -125,18 +134,54 @@ class ParquetTable:
         """Few files per partition; adaptive execution splits a large partition over many tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
-        rows.write.save(self.path, "parquet", mode, list(self.partition_by), **options)
-
-    def _apply(self, stage: str, schema: StructType) -> None:
-        self._save(self._load(f"{stage}/rows", schema), "overwrite", partitionOverwriteMode="dynamic")
+    def _save(self, rows: DataFrame, path: str, mode: str, **options: str) -> None:
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        rows.write.save(path, "parquet", mode, list(self.partition_by), **options)
+
+    def _parts(self, folder: str) -> dict[str, str]:
+        """What is moved as one, by its name within the table: the partitions or, without any, the files."""
+        patterns = [f"{column}=*" for column in self.partition_by] or ["part-*"]
+        paths = filesystem.matches(self.spark, folder, "/".join(patterns))
+        return {"/".join(path.split("/")[-len(patterns) :]): path for path in paths}
+
+    def _stage(self, rows: DataFrame) -> filesystem.OwnFolder:
+        stage = filesystem.OwnFolder(self.spark, self._staging, "change")
+        try:
+            self._save(rows, f"{stage.path}/rows", "error")
+        except BaseException:
+            stage.remove()
+            raise
+        return stage
+
+    def _commit(self, stage: filesystem.OwnFolder, *markers: str) -> None:
+        for marker in markers:
+            filesystem.touch(self.spark, f"{stage.path}/{marker}")
+        self._apply(stage.path)
+        if not filesystem.exists(self.spark, f"{stage.path}/replaced"):
+            stage.remove()
+
+    def _apply(self, stage: str) -> None:
+        """Move a staged change into the table. After a stop at any point, this can simply be done again."""
+
+        def set_aside(name: str) -> None:
+            if filesystem.exists(self.spark, f"{self.path}/{name}"):
+                filesystem.rename(self.spark, f"{self.path}/{name}", f"{stage}/replaced/{name}")
+
+        if filesystem.exists(self.spark, f"{stage}/{_WHOLE_TABLE}"):
+            for path in filesystem.matches(self.spark, self.path, "*"):
+                set_aside(path.rpartition("/")[2])
+            filesystem.rename(self.spark, f"{stage}/{_WHOLE_TABLE}", f"{stage}/{_WHOLE_TABLE}{_APPLIED}")
+        for name, path in self._parts(f"{stage}/rows").items():
+            set_aside(name)
+            filesystem.rename(self.spark, path, f"{self.path}/{name}")
         filesystem.rename(self.spark, f"{stage}/{_READY}", f"{stage}/{_APPLIED}")
 
-    def _finish_stopped_upserts(self, schema: StructType) -> None:
+    def _finish_stopped_changes(self) -> None:
         for marker in filesystem.matches(self.spark, self._staging, f"*/{_READY}"):
-            self._apply(marker.removesuffix(f"/{_READY}"), schema)
+            self._apply(marker.removesuffix(f"/{_READY}"))
 
 
 def flight_table(spark: SparkSession, path: str) -> ParquetTable:
     """The clean flight table, one partition per month. It can also read an unpartitioned copy."""
-    return ParquetTable(spark, path, ("YEAR", "MONTH"), StructType.fromDDL(FLIGHT_SCHEMA))
+    return ParquetTable(spark, path, ("YEAR", "MONTH"), StructType.fromDDL(FLIGHT_SCHEMA), sort_by=("FL_DATE",))

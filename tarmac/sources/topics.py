@@ -2,18 +2,21 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Literal, Protocol
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import filesystem
-from tarmac.operators.joins import look_up
 from tarmac.schema import MESSAGE_SCHEMA
 from tarmac.sources.parquet_table import ParquetTable
 
 LIVE_TOPIC = "live-data"
 
+# By default a micro-batch takes at most this much. The rest of a backlog waits for the next ones.
+MESSAGES_PER_BATCH = 50_000_000
+FILES_PER_BATCH = 500
+
 # monotonically_increasing_id() counts a task's rows in its lowest 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
 
@@ -24,8 +27,11 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Send a table of binary ``key`` and ``value``, from all tasks at once."""
 
-    def subscribe(self, spark: SparkSession, checkpoints: str) -> DataFrame:
-        """A stream of records with the broker's seven columns, for the job with these checkpoints."""
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        """A stream of records with the broker's seven columns."""
+
+    def is_empty(self, spark: SparkSession) -> bool:
+        """Whether the topic holds no message."""
 
 
 @dataclass(frozen=True)
@@ -45,18 +51,23 @@ class KafkaTopic:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         messages.select("key", "value").write.save(format="kafka", mode="append", **options)
 
-    def subscribe(self, spark: SparkSession, checkpoints: str) -> DataFrame:
+    def subscribe(self, spark: SparkSession) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
             "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": str(MESSAGES_PER_BATCH),
             # A day's events share a key and so a partition, which must not end up in one task.
             "minPartitions": str(spark.sparkContext.defaultParallelism),
             **self.options,
         }
         return spark.readStream.load(format="kafka", **options)
 
+    def is_empty(self, spark: SparkSession) -> bool:
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **self.options}
+        return spark.read.load(format="kafka", **options).isEmpty()
+
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """A stream of the Parquet files that are, or later appear, at ``path``."""
@@ -64,6 +75,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str)
         # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{filesystem.escape_glob(folder)}{slash}{{{filesystem.escape_glob(name)}}}"
+    if "maxBytesPerTrigger" not in options:
+        options.setdefault("maxFilesPerTrigger", str(FILES_PER_BATCH))
     return spark.readStream.load(path, format="parquet", schema=schema, **options)
 
 
@@ -71,13 +84,12 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str)
 class FolderTopic:
     """A topic kept as Parquet files, for replays and for running without a broker.
 
-    Subscriptions behave as on Kafka, except that by default they start at the ``earliest`` message.
+    A new subscription starts with the first file.
     ``options`` go to the file stream, for example ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``.
     """
 
     path: str
     name: str = LIVE_TOPIC
-    starting_offsets: Literal["earliest", "latest"] = "earliest"
     options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame) -> None:
@@ -95,17 +107,11 @@ class FolderTopic:
         )
         ParquetTable(spark, self.path).append(records)
 
-    def subscribe(self, spark: SparkSession, checkpoints: str) -> DataFrame:
-        records = stream_parquet(spark, self.path, MESSAGE_SCHEMA, **{"ignoreMissingFiles": "true", **self.options})
-        if self.starting_offsets == "earliest":
-            return records
-        newest = self.read(spark).groupBy("topic", "partition").agg(F.max("offset").alias("backlog_end"))
-        at_first_start = ParquetTable(spark, f"{checkpoints}/starting_offsets").write_once(newest)
-        return (
-            look_up(records, at_first_start, ("topic", "partition"), row_id=["offset"])
-            .where(F.col("backlog_end").isNull() | (F.col("offset") > F.col("backlog_end")))
-            .select(*records.columns)
-        )
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        return stream_parquet(spark, self.path, MESSAGE_SCHEMA, **{"ignoreMissingFiles": "true", **self.options})
+
+    def is_empty(self, spark: SparkSession) -> bool:
+        return not filesystem.exists(spark, self.path) or self.read(spark).isEmpty()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every record published so far."""

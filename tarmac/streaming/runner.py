@@ -22,7 +22,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_SMALL_STATE_PARTITIONS = 4
 # A query takes its settings from the session as it starts, so two must not start at once.
 _STARTING = threading.Lock()
 
@@ -34,11 +33,16 @@ class StreamSettings:
     ``checkpoints`` is a shared folder; a job restarted with the same one resumes where it stopped.
     With ``catch_up`` the job ends once it has processed what was there when it started.
     ``trigger_seconds`` overrides the interval of every output.
+
+    State that is bounded by carriers and the calendar is not worth a file from every shuffle partition in
+    every batch, so it gets ``small_state_partitions``; None leaves that to the session. A query keeps the
+    number that it first started with.
     """
 
     checkpoints: str
     catch_up: bool = False
     trigger_seconds: int | None = None
+    small_state_partitions: int | None = 4
 
 
 class StreamGroup:
@@ -83,18 +87,19 @@ class StreamGroup:
         interval = f"{self.settings.trigger_seconds or table.trigger_seconds} seconds"
         trigger = {"availableNow": True} if self.settings.catch_up else {"processingTime": interval}
         writer = rows.writeStream.foreachBatch(write_and_report).trigger(**trigger)
-        with _STARTING, session_settings(rows.sparkSession, _state_settings(rows.sparkSession, table)):
+        with _STARTING, session_settings(rows.sparkSession, _state_settings(rows.sparkSession, table, self.settings)):
             checkpoint = f"{self.settings.checkpoints}/{table.name}"
             self._queries.append(writer.start(outputMode=table.mode, checkpointLocation=checkpoint))
 
 
-def _state_settings(spark: SparkSession, table: LiveTable) -> dict[str, str]:
+def _state_settings(spark: SparkSession, table: LiveTable, settings: StreamSettings) -> dict[str, str]:
     """Settings that a query copies at its first start and then keeps in its checkpoint.
 
     State that grows goes to RocksDB, unless the session says otherwise, and is spread over all
-    shuffle partitions. State bounded by carriers and the calendar is not worth a file from each of
-    them in every batch.
+    shuffle partitions.
     """
     if table.growing_state:
         return {key: spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
-    return {} if table.mode == "append" else {_PARTITIONS: str(_SMALL_STATE_PARTITIONS)}
+    if table.mode == "append" or not settings.small_state_partitions:
+        return {}
+    return {_PARTITIONS: str(settings.small_state_partitions)}

@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's, and with each other."""
 
+import json
 import math
 from pathlib import Path
 
@@ -16,6 +17,22 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def applied_requests(root: Path) -> dict[str, dict]:
+    """The documents of each index by id, after doing what a folder of search requests asks."""
+    indices = {}
+    for file in sorted(root.glob("*/batch=*/[!._]*")):
+        lines = file.read_text().splitlines()
+        if file.suffix == ".http":
+            name = file.parts[-3]
+            assert lines == [f"DELETE /{name}?ignore_unavailable=true", f"PUT /{name}"]
+            indices[name] = {}
+            continue
+        for action, document in zip(lines[::2], lines[1::2]):
+            target = json.loads(action)["index"]
+            indices.setdefault(target["_index"], {})[target.get("_id", object())] = json.loads(document)
+    return indices
+
+
 def _plain_type(arrow_type: pa.DataType) -> pa.DataType:
     if pa.types.is_timestamp(arrow_type):
         return pa.timestamp("us")

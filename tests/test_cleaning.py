@@ -4,14 +4,14 @@ from datetime import date
 import pytest
 
 from tarmac.operators import cleaning
-from tarmac.plans import clean
+from tarmac.plans import clean, intake
 from tarmac.plans.batch_layer import run_batch_layer
-from tarmac.runtime import session_settings
-from tarmac.schema import RAW_COLUMNS, MissingColumnsError
-from tarmac.sources import csv_files
+from tarmac.runtime import session_settings, summary_frame
+from tarmac.schema import FORM_FIELDS, RAW_COLUMNS, MissingColumnsError
+from tarmac.sources.csv_files import read_csv_files
 from tarmac.sources.destinations import ParquetFolder
 from tarmac.sources.parquet_table import flight_table
-from tests.builders import HEADER, column, csv_line, csv_text, flight, flights, record, records, tuples
+from tests.builders import HEADER, column, csv_line, csv_text, flight, flights, record, records, tuples, zipped
 from tests.comparison import assert_same_rows
 
 
@@ -55,9 +55,9 @@ def test_rows_are_counted_even_if_none_is_kept(spark, tmp_path):
 def raw_folder(tmp_path):
     # These files, the broken ones included, are made up for the test.
     swapped = HEADER.replace('"Origin",', "@").replace('"Dest",', '"Origin",').replace("@", '"Dest",')
-    odd_lines = ["", HEADER, "2023,1,1,3,2,2023-01-03", csv_line(record("2023-01-04")) + "surplus," * 30_000]
+    odd_lines = ["", HEADER, "2023,1,1,3,2,2023-01-03", csv_line(record("2023-01-04")) + "surplus," * 1_000_000]
     contents = {
-        "a/2023_1.csv": csv_text(record("2023-01-01", OriginCityName="Port, XY\\")) + "\n".join(odd_lines),
+        "a/2023_1.csv": csv_text(record("2023-01-01", OriginCityName='Port ""A"", XY\\')) + "\n".join(odd_lines),
         "a/2023_2 (1).csv": csv_text(record("2023-02-01"), header="\ufeff" + HEADER.upper(), line_end="\r\n"),
         "b/2023_2.csv": csv_text(record("2023-02-01"), header=",".join(RAW_COLUMNS)),
         "b/2023_3 [é 100%].csv": csv_text(record("2023-03-01"), header=swapped),
@@ -81,34 +81,56 @@ def test_csv_job_keeps_standard_files_and_reports_the_rest(spark, raw_folder, tm
     summary = clean.clean_csv_files(spark, f"{raw_folder}/*/2023*.csv", table.path)
 
     assert tuples(table.read(), "FL_DATE", "OP_CARRIER", "OriginCityName") == [
-        (date(2023, 1, 1), "AA", "Port, XY\\"),
+        (date(2023, 1, 1), "AA", 'Port "A", XY\\'),
         (date(2023, 1, 3), None, None),
         (date(2023, 1, 4), "AA", None),
         (date(2023, 2, 1), "AA", None),
     ]
-    assert summary == clean.CleaningSummary(rows_read=6, rows_kept=4)
-    assert f"2024_1.csv ({(raw_folder / 'b/2024_1.csv').stat().st_size} bytes)" in job_log.text
+    # Neither the blank line nor the repeated header is a record.
+    assert summary == clean.CleaningSummary(rows_read=5, rows_kept=4)
+    audit = intake.audit_folder(table.path)
+    sizes = {file.path.rpartition("/raw/")[2]: file.length for file in audit.read(spark, intake.RAW_FILES).collect()}
+    assert len(sizes) == 8 and sizes["b/2024_1.csv"] == (raw_folder / "b/2024_1.csv").stat().st_size
+    assert column(audit.read(spark, intake.REJECTED_FILES), "STATUS") == ["missing_columns"] * 3 + ["other_layout"]
     assert "2023_4.csv: missing FlightDate\n" in job_log.text
     assert job_log.text.count("Rejected") == 4
 
 
-def test_a_long_list_of_rejected_files_gives_the_same_records(spark, raw_folder):
-    pattern = f"{raw_folder}/*/2023*.csv"
-    rejected = csv_files.check_headers(spark, pattern).where("STATUS != 'ok'")
-    unchecked = csv_files.read_records(spark, pattern)
-    by_join = csv_files.skip_files(unchecked, rejected, max_skipped_by_name=1)
-    assert_same_rows(by_join, csv_files.skip_files(unchecked, rejected))
-
-
-def test_fetching_first_lines_gives_the_verdicts_of_a_scan(spark, raw_folder, monkeypatch):
-    scanned = csv_files.check_headers(spark, f"{raw_folder}/*/*")
-    monkeypatch.delattr(csv_files, "_scan_headers")
-    assert_same_rows(csv_files.check_headers(spark, f"{raw_folder}/*/*", max_scanned_bytes=0), scanned)
-
-
-def test_compressed_files_are_scanned_however_large(spark, tmp_path):
-    (tmp_path / "2023_1.csv.gz").write_bytes(gzip.compress(csv_text(record()).encode()))
-    assert column(csv_files.check_headers(spark, str(tmp_path), max_scanned_bytes=0), "STATUS") == ["ok"]
+@pytest.mark.parametrize("pattern", ["b/2023_5.csv", "*/1999*.csv"], ids=["only an error page", "no match"])
+def test_a_delivery_without_flights_leaves_the_table_alone(spark, raw_folder, tmp_path, pattern, job_log):
+    table = flight_table(spark, f"{tmp_path}/flights")
+    table.replace(flights(spark, flight()))
+    assert clean.clean_csv_files(spark, f"{raw_folder}/{pattern}", table.path) == clean.CleaningSummary(0, 0)
+    assert table.read().count() == 1 and "stays as it is" in job_log.text
+
+
+def test_the_header_check_reads_only_the_start_of_a_file(spark, tmp_path):
+    # The file is cut off on purpose: reading it to its end would fail.
+    text = csv_text(record()) + "padding\n" * 1_000_000
+    (tmp_path / "2023_1.csv.gz").write_bytes(gzip.compress(text.encode(), compresslevel=1)[:-1000])
+    assert read_csv_files(spark, str(tmp_path)).rejected.count() == 0
+
+
+def test_form_extracts_are_read_by_name_and_completed_from_history(spark, tmp_path, either_join):
+    history = flight_table(spark, f"{tmp_path}/history")
+    names = [("Beta", "S"), ("Alpha", "T"), ("Alpha", None), ("Alpha", None)]
+    stored = [flight(OriginCityName=city, OriginStateName=state) for city, state in names]
+    history.replace(flights(spark, *stored, flight(DestCityName="Bee", DestStateName="U")))
+    header = ",".join(["Arr_Delay", "fl_date", "origin", "DEST", "depdelay", *(field.name for field in FORM_FIELDS)])
+    (tmp_path / "loose.csv").write_text(f"{header}\n15,2023-03-01,BBB,AAA,-2\n15.0,2023-03-01,BBB,AAA,-2\n1,never")
+    (tmp_path / "standard.csv").write_text(csv_text(record()))
+    members = {"a.CSV": f"{header}\n,2023-03-02,aaa,,14", "b.csv": "FL_DATE,ORIGIN"}
+    archives = summary_frame(spark, [{"path": "a.zip", "content": zipped(members)}], "path string, content binary")
+
+    summary = clean.load_form_extracts(f"{tmp_path}/*.csv", archives, history, f"{tmp_path}/extracts")
+
+    completed = ("OriginCityName", "DestCityName", "DestStateName", "DepDelayMinutes", "DepDel15", "ArrDel15")
+    assert tuples(flight_table(spark, f"{tmp_path}/extracts").read(), "DAYOFMONTH", *completed) == [
+        (1, "Bee", "Alpha", "T", 0, 0, 1),
+        (2, None, None, None, 14, 0, None),
+    ]
+    assert summary == clean.CleaningSummary(rows_read=4, rows_kept=2)
+    assert intake.audit_folder(f"{tmp_path}/extracts").read(spark, intake.REJECTED_FILES).count() == 2
 
 
 def test_the_raw_folder_is_not_replaced_by_mistake(spark, raw_folder):
@@ -122,7 +144,7 @@ def test_a_file_split_over_many_tasks_is_judged_by_its_first_line(spark, tmp_pat
     (tmp_path / "good.csv").write_text(csv_text(*rows))
     (tmp_path / "bad.csv").write_text("note\n" + csv_text(record()) * 20)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
-        assert clean.read_checked_csv(spark, f"{tmp_path}/*.csv").count() == 100
+        assert intake.read_checked_csv(spark, f"{tmp_path}/*.csv").count() == 100
 
 
 def test_reloading_replaces_whole_months_and_sets_earlier_rows_aside(spark, tmp_path):

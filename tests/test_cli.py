@@ -5,10 +5,12 @@ import shlex
 import pytest
 
 from tarmac import cli
-from tarmac.plans import report, score, speed_layer
+from tarmac.plans import live_search, report, score, speed_layer
+from tarmac.schema import FORM_FIELDS
 from tarmac.sources.destinations import ParquetFolder
 from tarmac.sources.parquet_table import flight_table
-from tests.builders import column, csv_text, record, records, tuples, zipped
+from tests.builders import column, csv_text, event, messages, record, records, tuples, zipped
+from tests.comparison import applied_requests
 
 
 def month_of_records(month, delays=(("L", "20"), ("P", "-5"))):
@@ -31,7 +33,9 @@ def test_from_csv_files_to_the_merged_view(spark, tmp_path, run, capsys):
     run("clean --csv ~/2023*.csv --table ~/flights")
     run("report --table ~/flights --to ~/out --prefix x_ --ordered")
     run("train --table ~/flights --models ~/models --delay-sample-fraction 1")
-    run("score --archives ~/*.zip --models ~/models --to ~/out")
+    run("export-model --model delay --models ~/models --pipeline ~/pipeline")
+    run("import-model --model delay --models ~/imported --pipeline ~/pipeline")
+    run("score --archives ~/*.zip --models ~/imported --to ~/out")
     run("publish --archives ~/*.zip --topic-folder ~/topic")
     run("echo --topic-folder ~/topic --checkpoints ~/checkpoints --catch-up")
     run("stream --topic-folder ~/topic --models ~/models --to ~/out --checkpoints ~/state --catch-up --also events")
@@ -64,6 +68,33 @@ def test_loading_later_deliveries(spark, tmp_path, run):
     assert column(ParquetFolder(f"{tmp_path}/out").read(spark, report.MONTHLY_DELAY_REPORT), "AVG_ARR_DELAY") == [2, 3]
 
 
+def test_from_a_watched_folder_to_search_requests(spark, tmp_path, run):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/2023_3.csv").write_text(csv_text(record(OriginCityName="Port", OriginStateName="XY")))
+    (tmp_path / "raw/form.csv").write_text(",".join(field.name for field in FORM_FIELDS) + "\n2022-01-01,AA,1,AAA")
+    run("watch-csv --folder ~/raw --table ~/flights --checkpoints ~/watch --catch-up")
+    run("load-extracts --csv ~/raw/*.csv --table ~/flights --output ~/extracts")
+    assert tuples(flight_table(spark, f"{tmp_path}/extracts").read(), "YEAR", "OriginCityName") == [(2022, "Port")]
+
+    publishing = "--table ~/flights --bulk-files ~/requests"
+    for first_offset, carriers in ((0, ["AA", None]), (86_400, ["AA", ""])):
+        sent = messages(spark, *(event(OP_CARRIER=code) for code in carriers), first_offset=first_offset)
+        sent.write.parquet(f"{tmp_path}/topic", mode="append")
+        run(f"live-search --topic-folder ~/topic --models ~ {publishing} --checkpoints ~/search --catch-up")
+    run(f"merge-stats {publishing}")
+
+    indices = applied_requests(tmp_path / "requests")
+    assert len(indices[speed_layer.SCORED_EVENTS.name]) == 4
+    miles = {stats["OP_CARRIER"]: stats["TOTAL_DISTANCE"] for stats in indices[speed_layer.MONTHLY_STATS.name].values()}
+    assert miles == {"AA": 200, None: 100, "": 100}
+    assert sorted(stats["LAYER"] for stats in indices[live_search.MERGED_INDEX].values()) == ["batch"] + ["speed"] * 3
+    assert indices[report.MERGED_STATS] == indices[live_search.MERGED_INDEX]
+
+    run("echo --topic-folder ~/topic --to ~/out --checkpoints ~/echo --catch-up")
+    run("compact --live-table ~/out/flight_streaming_topic_copy")
+    assert spark.read.parquet(f"{tmp_path}/out/flight_streaming_topic_copy/days").count() == 4
+
+
 def test_a_named_query_can_be_published(spark, small_data_dir, tmp_path, run):
     run(f"query training_guard --data {small_data_dir} --to ~/out")
     assert column(spark.read.parquet(f"{tmp_path}/out/training_guard"), "model") == ["cancellation", "delay"]

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
-from tarmac.plans import feed, report, speed_layer
-from tarmac.queries import reports
-from tarmac.sources.destinations import SearchCluster
+from tarmac.plans import feed, live_search, report, speed_layer
+from tarmac.queries import reports, streams
+from tarmac.sources.destinations import SearchBulkFiles, SearchCluster
 from tarmac.sources.topics import KafkaTopic
 from tests.builders import flight, flights, record, records
+from tests.comparison import applied_requests, assert_same_rows
 
 
 @pytest.fixture
@@ -65,6 +66,31 @@ def test_bulk_requests_hold_every_row_of_every_report(spark, data_dir, duck):
     assert all((row.DOCUMENT_ID is not None) == ("_total_" in row.INDEX_NAME) for row in requests)
 
 
+def test_applying_two_publications_leaves_exactly_the_second(spark, tmp_path):
+    def documents(folder):
+        return {name: sorted(map(str, index.values())) for name, index in applied_requests(folder).items()}
+
+    earlier = flights(spark, flight(), flight("2020-01-01", OP_CARRIER="BB", ARR_DELAY=5.0))
+    later = flights(spark, flight())
+    for folder, rows in (("both", earlier), ("both", later), ("later", later)):
+        report.publish_carrier_reports(rows, SearchBulkFiles(f"{tmp_path}/{folder}"))
+    assert documents(tmp_path / "both") == documents(tmp_path / "later")
+    assert sorted(map(len, documents(tmp_path / "both").values())) == [0] + [1] * 12
+    assert SearchBulkFiles(f"{tmp_path}/both").read_documents(spark).count() == 12
+
+
+def test_live_search_requests_hold_the_events_the_statistics_and_their_merge(spark, data_dir, duck):
+    documents = streams.live_search_publish_job(spark, data_dir)
+    for index, sql in {
+        speed_layer.SCORED_EVENTS.name: streams.DECODED_EVENTS_SQL,
+        speed_layer.MONTHLY_STATS.name: streams.LIVE_MONTHLY_STATS_SQL,
+        live_search.MERGED_INDEX: streams.MERGED_MONTHLY_STATS_SQL,
+    }.items():
+        held, expected = documents.where(f"INDEX_NAME = '{index}'").toArrow(), duck.sql(sql)
+        assert_same_rows(held.select(expected.columns), expected)
+        assert json.loads(held["DOCUMENT"][0].as_py()).keys() - {"PREDICTED_IS_DELAY"} == set(expected.columns)
+
+
 def test_events_go_to_the_live_topic_as_bytes(spark, saved):
     feed.publish_events(records(spark, record()), KafkaTopic("broker.example:9092"))
     [(options, [message])] = saved
@@ -86,11 +112,12 @@ def test_counts_do_not_wait_for_a_connector_that_reports_nothing(spark, monkeypa
 
 def test_a_subscription_starts_at_the_newest_offsets_and_survives_expiry(spark, monkeypatch):
     monkeypatch.setattr(DataStreamReader, "load", lambda _, **options: options)
-    assert KafkaTopic("broker.example:9092").subscribe(spark, "unused") == {
+    assert KafkaTopic("broker.example:9092").subscribe(spark) == {
         "format": "kafka",
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "live-data",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": "50000000",
         "minPartitions": str(spark.sparkContext.defaultParallelism),
     }

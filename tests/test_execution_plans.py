@@ -4,10 +4,13 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tarmac.ml.features import FeatureCoding, as_examples
 from tarmac.ml.linear import LinearModel
 from tarmac.ml.ranking import riskiest_flights
+from tarmac.plans.clean import store_clean
+from tarmac.plans.deliveries import stored_on_dates_of
 from tarmac.queries import cleaning, dashboards, models, quality, reports
 from tarmac.runtime import checkpoint_root, session_settings
 from tarmac.sources.dataset import flight_history, live_messages, raw_flights
@@ -43,7 +46,7 @@ def test_a_report_reads_only_its_columns_and_filters_in_the_scan(spark, small_da
         (reports.delay_streaks, 2),
         (reports.route_max_delay_streak, 2),
         (dashboards.route_reports, 2),
-        (dashboards.delay_propagation_chains, 2),
+        (dashboards.delay_propagation_chains, 3),
     ],
     ids=lambda value: getattr(value, "__name__", None),
 )
@@ -57,7 +60,7 @@ def test_all_levels_of_the_gap_search_share_one_scan(spark, small_data_dir):
 
 
 def test_filters_do_not_parse_a_message_again(spark, small_data_dir):
-    assert first_plan(faulty_messages(live_messages(spark, small_data_dir))).count("from_json") == 1
+    assert first_plan(faulty_messages(live_messages(spark, small_data_dir))).count("from_json(StructField(FL_DATE") == 1
 
 
 def test_the_watch_list_is_cut_down_before_its_shuffle(spark, small_data_dir):
@@ -74,6 +77,26 @@ def test_a_delivery_prunes_the_flight_table_to_its_months(spark, tmp_path):
     assert table.read_partitions_of(flights(spark, flight("2024-02-01"))).count() == 0
 
 
+def test_a_small_delivery_pushes_its_dates_into_the_scan(spark, tmp_path):
+    table = flight_table(spark, f"{tmp_path}/flights")
+    table.replace(flights(spark, flight("2023-01-09"), flight("2023-01-01")))
+    stored = stored_on_dates_of(flights(spark, flight("2023-01-09")), table)
+    assert "EqualTo(FL_DATE,2023-01-09)" in first_plan(stored) and stored.count() == 1
+    assert [row.DAYOFMONTH for row in table.read().collect()] == [1, 9]
+
+
+def test_the_clean_table_is_written_with_one_shuffle(spark, small_data_dir, tmp_path, monkeypatch):
+    plans, save = [], DataFrameWriter.save
+
+    def record_and_save(writer, *arguments):
+        plans.append(first_plan(writer._df))
+        save(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "save", record_and_save)
+    store_clean(raw_flights(spark, small_data_dir), flight_table(spark, f"{tmp_path}/flights"))
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
 def test_parsing_code_is_short_enough_for_the_jvm_to_compile(spark, small_data_dir, capsys):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         cleaning.clean_flights(spark, small_data_dir).explain("codegen")

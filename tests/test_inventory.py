@@ -12,8 +12,8 @@ from tarmac.operators import inventory
 from tarmac.queries import files
 from tarmac.queries.cleaning import cleaned_sql
 from tarmac.runtime import summary_frame
-from tarmac.schema import RAW_COLUMNS
-from tarmac.sources.archives import archive_records, read_archives
+from tarmac.schema import RAW_COLUMNS, REQUIRED_RAW_COLUMNS
+from tarmac.sources.archives import read_archives, unpack_archives
 from tests.builders import HEADER, SENT, column, csv_text, record, tuples, zipped
 from tests.comparison import assert_same_rows
 
@@ -96,32 +96,53 @@ def test_no_damaged_byte_stops_the_archive_check(spark):
 
 
 def test_refetch_list_names_months_without_a_usable_archive(spark):
-    later = SENT + timedelta(hours=1)
+    later, usable = SENT + timedelta(hours=1), zipped({"note.csv": "", "month.csv": csv_text(record())})
     attempts = downloads(
         spark,
-        *({"path": f"a/bts_ontime_2020_{month:02}.zip"} for month in range(3, 13)),
+        *({"path": f"a/bts_ontime_2020_{month:02}.zip", "content": usable} for month in range(3, 11)),
+        {"path": "a/bts_ontime_2020_11.zip", "content": zipped({"readme.txt": csv_text()})},
+        {"path": "a/bts_ontime_2020_12.zip", "content": zipped({"other_layout.csv": "FL_DATE"})},
         {"path": "b/bts_ontime_2020_03.zip", "fetched_at": later, "http_status": 503},
         {"path": "a/bts_ontime_2020_02.zip", "fetched_at": later, "content": b""},
         {"path": "b/bts_ontime_2020_02.zip", "http_status": 503},
     )
     wanted = inventory.months_to_refetch(inventory.check_downloads(attempts), 2020, 2020)
-    assert tuples(wanted, "month", "N_ATTEMPTS", "LAST_STATUS") == [(1, 0, None), (2, 2, "corrupt")]
+    assert tuples(wanted, "month", "N_ATTEMPTS", "LAST_STATUS") == [
+        (1, 0, None),
+        (2, 2, "corrupt"),
+        (11, 1, "no_usable_member"),
+        (12, 1, "no_usable_member"),
+    ]
 
 
-def test_archives_give_back_every_record_of_their_standard_members(spark, tmp_path):
+def test_archives_give_back_every_readable_record_and_report_the_rest(spark, tmp_path, either_join):
     many = [record(Flight_Number_Reporting_Airline=str(number), OriginCityName="Zoë, XY") for number in range(6000)]
     members = {
         "large.csv": csv_text(*many, line_end="\r\n"),
         "more/REST.CSV": csv_text(record(Flight_Number_Reporting_Airline="last"), header="\ufeff" + HEADER).rstrip(),
         "other_layout.csv": csv_text(record(), header="FL_DATE,OP_CARRIER"),
+        "by_name.csv": f"x,originCITYname,Flight_Number_Reporting_Airline,{','.join(REQUIRED_RAW_COLUMNS)}\n,C,n",
         "readme.txt": csv_text(record()),
     }
     (tmp_path / "sound.zip").write_bytes(zipped(members))
     (tmp_path / "cut_off.zip").write_bytes(zipped(members)[:5000])
     (tmp_path / "page.zip").write_text("<html></html>")
-    raw = archive_records(read_archives(spark, f"{tmp_path}/*.zip"))
-    expected = sorted([*((str(number), "Zoë, XY") for number in range(6000)), ("last", None)])
-    assert tuples(raw, "Flight_Number_Reporting_Airline", "OriginCityName") == expected
+    ends_badly = zipped({"sound.csv": csv_text(record()), "note": "payload"}, zipfile.ZIP_STORED)
+    (tmp_path / "ends_badly.zip").write_bytes(ends_badly.replace(b"payload", b"paYload"))
+    (tmp_path / "empty.zip").write_bytes(zipped({}))
+    delivery = unpack_archives(read_archives(spark, f"{tmp_path}/*.zip"))
+    expected = sorted([*((str(number), "Zoë, XY") for number in range(6000)), ("last", None), ("n", "C")])
+    assert tuples(delivery.records, "Flight_Number_Reporting_Airline", "OriginCityName") == expected
+    assert {path.rpartition("/")[2]: status for path, status in tuples(delivery.rejected, "path", "STATUS")} == {
+        "sound.zip!other_layout.csv": "missing_columns",
+        "empty.zip": "no_csv_member",
+        **dict.fromkeys(["cut_off.zip", "page.zip", "ends_badly.zip"], "corrupt"),
+    }
+
+
+def has_needed_columns(text):
+    header = next(csv.reader(io.StringIO(text.decode("utf-8-sig"))), [])
+    return {name.lower() for name in REQUIRED_RAW_COLUMNS} <= {name.lower() for name in header}
 
 
 @pytest.fixture(scope="module")
@@ -140,16 +161,20 @@ def usable_archives(duck):
 def test_archive_check_matches_unpacking_by_hand(spark, data_dir, usable_archives):
     usable = files.archive_check(spark, data_dir).where("STATUS = 'ok'").drop("STATUS")
     assert tuples(usable) == sorted((path, len(texts), sum(map(len, texts))) for path, texts in usable_archives.items())
-    held = {path.rpartition("/")[2] for path in usable_archives}
+    held = {path.rpartition("/")[2] for path, texts in usable_archives.items() if any(map(has_needed_columns, texts))}
     wanted = set(column(files.archive_refetch_list(spark, data_dir), "archive_name"))
     assert not held & wanted and len(held | wanted) == 120
 
 
 def test_archive_flights_match_unpacking_by_hand(spark, data_dir, duck, usable_archives):
-    rows = []
+    rows, skipped = [], 0
     for text in (text for texts in usable_archives.values() for text in texts):
         header, *lines = csv.reader(io.StringIO(text.decode("utf-8-sig")))
-        if [name.lower() for name in header if name] == [name.lower() for name in RAW_COLUMNS]:
-            rows += [{name: value or None for name, value in zip(RAW_COLUMNS, line)} for line in lines]
-    duck.register("unpacked", pa.Table.from_pylist(rows, pa.schema([(name, pa.string()) for name in RAW_COLUMNS])))
+        if has_needed_columns(text):
+            rows += [{name.lower(): value or None for name, value in zip(header, line)} for line in lines]
+        else:
+            skipped += 1
+    schema = pa.schema({name.lower(): pa.string() for name in RAW_COLUMNS})
+    duck.register("unpacked", pa.Table.from_pylist(rows, schema))
+    assert column(files.archive_skipped_members(spark, data_dir), "STATUS").count("missing_columns") == skipped
     assert_same_rows(files.archive_flights(spark, data_dir), duck.sql(cleaned_sql("unpacked")))

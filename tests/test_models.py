@@ -10,7 +10,8 @@ from tarmac.ml import evaluation, experiments
 from tarmac.ml.convergence import fit_to_convergence
 from tarmac.ml.features import NUMERIC_FEATURES, count_examples
 from tarmac.ml.forest import ForestModel, fit_forest, score_forest
-from tarmac.ml.linear import LinearModel, fit_svm, load_if_usable, score
+from tarmac.ml.linear import LinearModel, fit_svm, score
+from tarmac.ml.pipelines import load_if_usable
 from tarmac.ml.ranking import CANDIDATE
 from tarmac.ml.targets import CANCELLATION, DELAY, TARGETS
 from tarmac.plans import train

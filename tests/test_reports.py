@@ -45,7 +45,7 @@ def test_refreshing_changes_only_affected_rows_and_can_be_repeated(spark, tmp_pa
     raw = records(spark, record("2023-01-01"), revised, revised, record("2023-03-01", ArrDelay=None))
 
     for _ in range(2):
-        changes = report.refresh_monthly_delay(raw, table, folder, prefix="")
+        changes = report.refresh_monthly_delay(raw, table, folder, prefix="", store=False)
         assert tuples(changes, "MONTH", "ACTION") == [(2, "updated"), (3, "inserted")]
         assert tuples(folder.read(spark, report.MONTHLY_DELAY_REPORT)) == [
             (None, 2023, 2, 0.0, 3.0),
@@ -55,6 +55,30 @@ def test_refreshing_changes_only_affected_rows_and_can_be_repeated(spark, tmp_pa
         ]
 
 
+def test_deliveries_in_a_row_give_the_recomputed_mean(spark, tmp_path):
+    table, folder = flight_table(spark, f"{tmp_path}/flights"), ParquetFolder(f"{tmp_path}/reports")
+    table.replace(flights(spark, flight()))
+    report.publish_monthly_delay(table.read(), folder, prefix="")
+    for minutes in ("30", "90", "90"):
+        report.refresh_monthly_delay(records(spark, record(ArrDelay=minutes)), table, folder, prefix="")
+    assert tuples(folder.read(spark, report.MONTHLY_DELAY_REPORT), "AVG_ARR_DELAY") == [(40,)]
+    assert report.MONTHLY_DELAY_REPORT not in report.publish_carrier_reports(table.read(), folder, prefix="")
+
+
+def test_a_refresh_parses_its_delivery_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    raw = records(spark, record())
+    table, folder = flight_table(spark, f"{tmp_path}/flights"), ParquetFolder(f"{tmp_path}/reports")
+    report.refresh_monthly_delay(raw.mapInArrow(counted, raw.schema), table, folder)
+    assert reads.value == 1
+
+
 def test_live_statistics_are_served_only_after_the_last_stored_month(spark):
     live = flights(spark, flight("2023-12-31", OP_CARRIER="BB"), flight("2024-01-01"), flight(YEAR=None, MONTH=None))
 

@@ -1,6 +1,5 @@
 """Streams must give the same tables however their input is cut up, and across failures and restarts."""
 
-from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -11,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.joins import look_up
 from tarmac.plans import feed, speed_layer
-from tarmac.plans.deliveries import append_new_flights, clean_deliveries
+from tarmac.plans.deliveries import append_new_flights, clean_deliveries, watch_csv_folder
 from tarmac.plans.speed_layer import LiveOutputs
 from tarmac.queries import streams
 from tarmac.queries.cleaning import CLEAN_FLIGHTS_SQL
 from tarmac.runtime import session_settings
 from tarmac.schema import MESSAGE_ID, RAW_SCHEMA
+from tarmac.sources import topics
 from tarmac.sources.dataset import flight_history
 from tarmac.sources.destinations import ParquetFolder
 from tarmac.sources.parquet_table import flight_table
@@ -24,7 +24,7 @@ from tarmac.sources.topics import FolderTopic, stream_parquet
 from tarmac.streaming import aggregates
 from tarmac.streaming.events import decode_events
 from tarmac.streaming.runner import StreamSettings
-from tests.builders import SENT, column, event, flight, flights, messages, record, records, tuples
+from tests.builders import SENT, column, csv_text, event, flight, flights, messages, record, records, tuples
 from tests.comparison import assert_same_rows, connect
 
 
@@ -107,29 +107,78 @@ def test_either_output_fails_the_job_and_a_restart_repeats_nothing(spark, topic,
     assert tuples(scored, "offset", "PREDICTED_IS_DELAY") == [(offset, None) for offset in range(4)]
     miles = tuples(stats, "OP_CARRIER", "YEAR", "TOTAL_DISTANCE")
     assert miles == [("AA", 2023, 100), ("AA", 2024, 200), ("BB", 2024, 100)]
-    assert "No usable model" in job_log.text and f"{failing.name}: wrote 2 rows in batch 1" in job_log.text
+    rewritten = 0 if failing.mode == "append" else 2
+    assert "No usable model" in job_log.text and f"{failing.name}: wrote {rewritten} rows in batch 1" in job_log.text
 
 
-def test_subscribing_from_the_latest_offsets_skips_only_the_first_backlog(spark, topic, sink, settings):
-    newest_only = replace(topic, starting_offsets="latest")
-    later = messages(spark, b"new", {"value": b"other", "partition": 1}, first_offset=1)
-    for batch in (messages(spark, b"old"), later):
-        send(topic, batch)
-        feed.echo_topic(spark, newest_only, sink, settings)
-    assert column(sink.read_live(spark, feed.TOPIC_COPY), "value") == [b"new", b"other"]
+class FailsBeforeWriting(FailsAfterWriting):
+    def write_batch(self, rows, table, batch_id):
+        if (table, batch_id) == (self.table, 1):
+            raise ConnectionError("sink unreachable")
+        return self.sink.write_batch(rows, table, batch_id)
 
 
 def test_a_subscription_carries_on_past_expired_messages(spark, topic, sink, settings):
     for offset in range(3):
         send(topic, messages(spark, event(), first_offset=offset))
     with pytest.raises(StreamingQueryException):
-        feed.echo_topic(spark, topic, FailsAfterWriting(sink, feed.TOPIC_COPY), settings)
+        feed.echo_topic(spark, topic, FailsBeforeWriting(sink, feed.TOPIC_COPY), settings)
     next(file for file in Path(topic.path).glob("part-*") if pq.read_table(file)["offset"].to_pylist() == [1]).unlink()
 
     feed.echo_topic(spark, topic, sink, settings)
     assert column(sink.read_live(spark, feed.TOPIC_COPY), "offset") == [0, 2]
 
 
+def test_a_backlog_runs_as_several_batches_and_is_compacted_on_the_way(spark, topic, settings, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "FILES_PER_BATCH", 2)
+    for day in range(5):
+        send(topic, messages(spark, event(), first_offset=day * 86_400))
+    sink = ParquetFolder(f"{tmp_path}/tables", compact_every=2)
+    feed.echo_topic(spark, FolderTopic(topic.path), sink, settings)
+
+    assert [folder.name for folder in tmp_path.glob("tables/*/batch=*")] == ["batch=0000000002"]
+    assert_same_rows(sink.read_live(spark, feed.TOPIC_COPY), topic.read(spark))
+    assert column(sink.read_live(spark, feed.TOPIC_COPY, sent_on=date(2024, 5, 2)), "offset") == [86_400]
+
+
+def test_a_new_checkpoint_may_not_write_into_a_table_of_one_batch(spark, topic, sink, settings, tmp_path):
+    send(topic, messages(spark, event()))
+    feed.echo_topic(spark, topic, sink, settings)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        feed.echo_topic(spark, topic, sink, StreamSettings(f"{tmp_path}/other", catch_up=True))
+
+
+def test_a_replay_refuses_a_used_topic_or_checkpoint(spark, topic, sink, settings, tmp_path):
+    raw = records(spark, record())
+    speed_layer.replay_to_stats(raw, topic, sink, settings.checkpoints)
+    for again in ((topic, sink, f"{tmp_path}/new"), (FolderTopic(f"{tmp_path}/new"), sink, settings.checkpoints)):
+        with pytest.raises(FileExistsError):
+            speed_layer.replay_to_stats(raw, *again)
+    assert column(sink.read_live(spark, speed_layer.MONTHLY_STATS), "TOTAL_DISTANCE") == [100]
+
+
+def test_small_state_takes_the_partitions_of_the_settings(spark, topic, sink, tmp_path):
+    send(topic, messages(spark, event()))
+    with LiveOutputs(spark, topic, sink, StreamSettings(str(tmp_path), True, small_state_partitions=2)) as outputs:
+        outputs.monthly_stats()
+    assert len(list(tmp_path.glob(f"{speed_layer.MONTHLY_STATS.name}/state/0/[0-9]*"))) == 2
+
+
+def test_watched_files_are_checked_and_stored_once_across_batches_and_restarts(spark, tmp_path, settings, job_log):
+    first, second = csv_text(record("2023-01-01")), csv_text(record("2023-01-01"), record("1999-01-01"))
+    for landed in (
+        {"a/1.csv": first, "b/c/2 [é].csv": second, "a/3.csv.tmp": csv_text(record())},
+        {"a/4.csv": "<html>", "b/1.csv": first, "b/5.csv": csv_text(record("2024-01-01"))},
+    ):
+        for name, text in landed.items():
+            (path := tmp_path / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
+            path.write_text(text)
+        watch_csv_folder(spark, f"{tmp_path}/raw", "*.csv", f"{tmp_path}/flights", settings, files_per_batch=2)
+    assert column(flight_table(spark, f"{tmp_path}/flights").read(), "YEAR") == [1999, 2023, 2024]
+    assert "4.csv: missing FlightDate," in job_log.text
+    assert "read 3 rows in batch 0" in job_log.text and "wrote 2 rows in batch 0" in job_log.text
+
+
 def test_late_events_join_split_and_remove_streaks(spark, topic, sink, settings):
     def after(*delays):
         send(topic, messages(spark, *(event(f"2024-05-{day}", ARR_DELAY=delay) for day, delay in delays)))

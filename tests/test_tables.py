@@ -1,10 +1,17 @@
 """Stored tables must come out right when a write is stopped or repeated."""
 
+from datetime import date
+from itertools import count
+
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from tarmac import filesystem
 from tarmac.runtime import summary_frame
 from tarmac.schema import LEG
-from tarmac.sources.live_tables import BatchFolders, LiveTable
+from tarmac.sources.live_tables import SENT_DATE, AppendedTable, BatchLog, LiveTable, UpdatedTable
 from tarmac.sources.parquet_table import ParquetTable, flight_table
 from tests.builders import column, flight, flights, tuples
 
@@ -13,22 +20,50 @@ def pairs(spark, *rows):
     return summary_frame(spark, [{"key": key, "value": value} for key, value in rows], "key string, value int")
 
 
-@pytest.fixture
-def stopped_upsert(spark, tmp_path, monkeypatch):
-    """A table whose upsert stopped at the worst moment: old files gone, new ones not yet in place."""
-    table = flight_table(spark, f"{tmp_path}/flights")
-    table.replace(flights(spark, flight(ARR_DELAY=1.0), flight(OP_CARRIER="BB", ARR_DELAY=2.0)))
+def sent_on(spark, *days):
+    rows = [{"day": day, SENT_DATE: day and date(2024, 5, day)} for day in days]
+    return summary_frame(spark, rows, f"day int, {SENT_DATE} date")
+
+
+def stop_at(patch, operation, call):
+    """Make the given call of a file operation, counted from 0, fail before it has any effect."""
+    original, calls = getattr(filesystem, operation), count()
 
-    def empty_the_table_and_stop(*_):
-        flights(spark).write.parquet(table.path, mode="overwrite", partitionBy=["YEAR", "MONTH"])
-        raise InterruptedError
+    def stopping(*arguments):
+        if next(calls) == call:
+            raise InterruptedError
+        original(*arguments)
 
+    patch.setattr(filesystem, operation, stopping)
+
+
+@pytest.fixture(params=range(3), ids=["before the move", "old month gone", "new month in place"])
+def stopped_upsert(request, spark, tmp_path, monkeypatch):
+    table = flight_table(spark, f"{tmp_path}/flights")
+    table.replace(flights(spark, flight(ARR_DELAY=1.0), flight(OP_CARRIER="BB", ARR_DELAY=2.0)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ParquetTable, "_apply", empty_the_table_and_stop)
+        stop_at(patch, "rename", request.param)
         table.upsert(flights(spark, flight(ARR_DELAY=3.0)), LEG)
     return table
 
 
+def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
+    table = flight_table(spark, f"{tmp_path}/flights")
+    table.replace(flights(spark, flight(ARR_DELAY=1.0)))
+    with pytest.raises((PySparkException, Py4JJavaError), match="disk full"):
+        table.replace(table.read().withColumn("ORIGIN", F.raise_error("disk full").cast("string")), rebalance=False)
+    assert column(table.read(), "ARR_DELAY") == [1]
+
+
+def test_an_upsert_writes_its_month_once_and_keeps_the_replaced_one(spark, tmp_path, monkeypatch):
+    table, writes, save = flight_table(spark, f"{tmp_path}/flights"), count(), ParquetTable._save
+    table.replace(flights(spark, flight(ARR_DELAY=1.0)))
+    monkeypatch.setattr(ParquetTable, "_save", lambda *arguments: (next(writes), save(*arguments)))
+    table.upsert(flights(spark, flight(ARR_DELAY=2.0)), LEG)
+    assert next(writes) == 1 and column(table.read(), "ARR_DELAY") == [2]
+    assert column(spark.read.parquet(f"{table.path}.staging/*/replaced"), "ARR_DELAY") == [1]
+
+
 def test_rerunning_a_stopped_upsert_loses_no_stored_row(spark, stopped_upsert):
     stopped_upsert.upsert(flights(spark, flight(ARR_DELAY=3.0)), LEG)
     assert column(stopped_upsert.read(), "ARR_DELAY") == [2, 3]
@@ -56,32 +91,65 @@ def test_an_unpartitioned_flight_table_is_readable_but_not_changed_by_month(spar
 
 
 @pytest.mark.parametrize(
-    ("mode", "expected"),
-    [
-        ("append", [(None, 0), (None, 3), ("a", 0), ("a", 1), ("b", 0), ("c", 2)]),
-        ("update", [(None, 3), ("a", 1), ("b", 0), ("c", 2)]),
-        ("complete", [(None, 3)]),
-    ],
+    ("mode", "expected"), [("update", [(None, 3), ("a", 1), ("b", 0), ("c", 2)]), ("complete", [(None, 3)])]
 )
 def test_writing_every_batch_twice_changes_nothing(spark, tmp_path, mode, expected):
-    folders = BatchFolders(spark, str(tmp_path), LiveTable("t", ("key",), mode, 1), snapshot_every=2)
+    table = UpdatedTable(BatchLog(spark, str(tmp_path)), LiveTable("t", ("key",), mode, 1), snapshot_every=2)
     for batch_id, rows in enumerate([[("a", 0), ("b", 0), (None, 0)], [("a", 1)], [("c", 2)], [(None, 3)]]):
-        folders.write(pairs(spark, *rows), batch_id)
-        folders.write(pairs(spark, *rows), batch_id)
-    assert tuples(folders.read()) == expected
-    assert any("batch=0000000001" in path for path in folders.read().inputFiles()) == (mode == "append")
+        table.write(pairs(spark, *rows), batch_id)
+        table.write(pairs(spark, *rows), batch_id)
+    assert tuples(table.read()) == expected
+    assert not any("batch=0000000001" in path for path in table.read().inputFiles())
+
+
+@pytest.fixture
+def events(spark, tmp_path):
+    return AppendedTable(BatchLog(spark, f"{tmp_path}/events"))
 
 
-def test_readers_skip_an_unfinished_batch(spark, tmp_path):
-    folders = BatchFolders(spark, str(tmp_path), LiveTable("t", ("key",), "append", 1))
-    folders.write(pairs(spark, ("a", 0)), 0)
-    pairs(spark, ("b", 1)).write.parquet(f"{tmp_path}/batch=0000000001")
-    assert tuples(folders.read()) == [("a", 0)]
+def test_readers_skip_an_unfinished_batch(spark, events):
+    events.write(sent_on(spark, 1), 0)
+    sent_on(spark, 2).write.parquet(events.log.folder(1))
+    assert column(events.read(), "day") == [1]
 
 
-def test_a_new_checkpoint_may_not_write_into_an_old_table(spark, tmp_path):
-    folders = BatchFolders(spark, str(tmp_path), LiveTable("t", ("key",), "update", 1))
+def test_compaction_merges_closed_days_and_changes_no_row(spark, tmp_path, events):
+    def files_of(day):
+        return list(tmp_path.glob(f"events/days/{SENT_DATE}=2024-05-0{day}/*/part-*"))
+
+    assert [events.write(sent_on(spark, 1, 1), 0) for _ in range(2)] == [2, 0]
+    assert events.compact() == 0
+    events.write(sent_on(spark, 1, 2, 3, None), 1)
+    assert events.compact() == 4
+    assert len(untouched := files_of(1)) == 1 and not list(tmp_path.glob("events/batch=*"))
+
+    assert events.write(sent_on(spark, 1, 2, 3, None), 1) == 0
+    events.write(sent_on(spark, 2), 2)
+    for days_compacted in (1, 0):
+        assert column(events.read(), "day") == [None, 1, 1, 1, 2, 2, 3]
+        assert events.compact() == days_compacted
+    assert files_of(1) == untouched and len(files_of(2)) == 1
+
+    # The other day's file is spoilt on purpose, so that opening it would fail.
+    files_of(3)[0].write_bytes(b"spoilt")
+    assert column(events.read().where(f"{SENT_DATE} = '2024-05-02'"), "day") == [2, 2]
+
+
+@pytest.mark.parametrize(("operation", "call"), [("touch", 0), ("retire", 0), ("retire", 1)])
+def test_a_stopped_compaction_loses_and_repeats_nothing(spark, events, monkeypatch, operation, call):
     for batch_id in range(2):
-        folders.write(pairs(spark, ("a", batch_id)), batch_id)
-    with pytest.raises(RuntimeError, match="another checkpoint"):
-        folders.write(pairs(spark, ("a", 9)), 0)
+        events.write(sent_on(spark, 1, 2), batch_id)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at(patch, operation, call)
+        events.compact()
+    for _ in range(2):
+        assert column(events.read(), "day") == [1, 1, 2, 2]
+        events.compact()
+    assert len(events.read().inputFiles()) == 2
+
+
+def test_compaction_keeps_the_replaced_files_of_another_run_outside_the_table(spark, events):
+    sent_on(spark, 1, 2).write.parquet(events.log.folder(0))
+    events.log.commit(0)
+    events.compact()
+    assert events.log.last() == -1 and spark.read.parquet(f"{events.log.path}.replaced/*/*/*").count() == 2

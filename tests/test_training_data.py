@@ -8,8 +8,9 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Vec
 from pyspark.sql import functions as F
 
 from tarmac.ml import targets
-from tarmac.ml.features import FeatureCoding, as_examples, count_examples
-from tarmac.ml.linear import LinearModel, fit_svm, svm, training_vectors
+from tarmac.ml.convergence import fit_to_convergence
+from tarmac.ml.features import NUMERIC_FEATURES, FeatureCoding, as_examples, count_examples, number_carriers
+from tarmac.ml.linear import LinearModel, fit_svm, score, svm, training_vectors
 from tarmac.ml.targets import DELAY, TARGETS
 from tarmac.queries import models
 from tarmac.schema import LEG
@@ -73,6 +74,20 @@ def test_carriers_go_by_frequency_then_code_and_unknown_ones_set_no_slot(spark):
     ]
 
 
+def test_twenty_thousand_carrier_codes_are_numbered_and_fitted(spark):
+    rows = spark.range(60_000).selectExpr(
+        "concat('c', id % 20000) AS OP_CARRIER",
+        "int(id % 2) AS IS_DELAY",
+        *(f"int(id % {7 + 2 * n}) AS {name}" for n, name in enumerate(NUMERIC_FEATURES)),
+    )
+    examples = count_examples(rows, "IS_DELAY")
+    coding, numbered = FeatureCoding.learn(examples), number_carriers(rows)
+    assert numbered.where(F.col("INDEX_CARRIER") == coding.carrier_index()).count() == 20_000
+    assert training_vectors(examples, coding).first().features.numNonzeros() <= 5
+    for model in (fit_svm(examples, coding), fit_to_convergence(examples, tolerance=0.5)):
+        assert score(rows, model).where("PREDICTION != IS_DELAY").count() == 0
+
+
 @pytest.mark.parametrize("copies", [1, 7])
 def test_constant_slots_standardise_to_zero(spark, copies):
     rows = flights(spark, *[flight(DISTANCE=0.1)] * copies)
@@ -109,7 +124,7 @@ def test_counted_examples_pose_the_same_problem_as_their_flights(spark, small_da
     assert coding == FeatureCoding.learn(as_examples(rows, "IS_DELAY"))
 
     fitted = svm().fit(training_vectors(counted, coding))
-    model = LinearModel(coding, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+    model = LinearModel.from_uncentred(coding, fitted.coefficients.toArray().tolist(), fitted.intercept)
     loss = F.greatest(1 - (2 * F.col("IS_DELAY") - 1) * model.margin(), F.lit(0.0))
     over_all_flights = rows.agg(F.avg(loss)).first()[0] + 0.05 * sum(weight**2 for weight in model.weights)
     assert fitted.summary().objectiveHistory[-1] == pytest.approx(over_all_flights, rel=1e-9)
