@@ -57,13 +57,14 @@ def _template_words(spark: SparkSession, templates: Sequence[Template]) -> DataF
         pieces = template.text.replace("]", "[").split("[")
         if len(pieces) == 1 or len(pieces) % 2 == 0:
             raise ValueError(f"the template for {template.label} needs key phrases in matching square brackets")
-        parts += [{"template": number, "label": template.label, "part": i, "text": text} for i, text in enumerate(pieces)]
-    in_order = Window.partitionBy("template").orderBy("part", "within")
+        for part, text in enumerate(pieces):
+            parts.append({"template": number, "label": template.label, "part": part, "text": text})
+    offset = F.row_number().over(Window.partitionBy("template").orderBy("part", "within"))
     return (
         summary_frame(spark, parts, "template int, label string, part int, text string")
         .withColumn("words", words(F.col("text")))
         .select("*", F.posexplode("words").alias("within", "word"))
-        .withColumns({"phrase": F.when(F.col("part") % 2 == 1, F.col("words")), "offset": F.row_number().over(in_order)})
+        .withColumns({"phrase": F.when(F.col("part") % 2 == 1, F.col("words")), "offset": offset})
         .drop("text", "words")
     )
 

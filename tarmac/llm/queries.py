@@ -30,12 +30,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, the likelier label, and the verdict of its language's threshold."""
-    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int")
-    return (
-        toxicity_model(spark, data_dir)
-        .screen(documents(spark, data_dir))
-        .select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected")
-    )
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    screened = toxicity_model(spark, data_dir).screen(documents(spark, data_dir))
+    return screened.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "threshold", "rejected")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

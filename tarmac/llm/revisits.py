@@ -42,7 +42,8 @@ def canonical_url(url: Column) -> Column:
     """
 
     def spelt(rest: Column) -> Column:
-        host = F.regexp_replace(F.lower(F.regexp_extract(rest, r"^([^/?]*@)?([^/?]*)", 2)), r"^www\.|\.?(:80|:443)?\z", "")
+        authority = F.lower(F.regexp_extract(rest, r"^([^/?]*@)?([^/?]*)", 2))
+        host = F.regexp_replace(authority, r"^www\.|\.?(:80|:443)?\z", "")
         path = F.regexp_extract(rest, r"^[^/?]*/?([^?]*)", 1)
         parameters = F.split(F.regexp_extract(rest, r"(?s)\?(.*)", 1), "&")
         kept = F.sort_array(F.filter(parameters, lambda each: ~each.rlike(_EMPTY_OR_TRACKING_PARAMETER)))
@@ -74,9 +75,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     original = F.struct("row_id", "record_id", "captured_at", "status", "headers", "payload")
     originals = captures.where("NOT is_revisit").select(original.alias("original"))
     revisits = captures.where("is_revisit").drop("status", "payload")
-    paired = revisits.join(stored(_latest_responses(captures), "warc-as-of"), ["canonical_url", "instant"], "left").join(
-        originals, F.col("original_row") == F.col("original.row_id"), "left"
-    )
+    placed = revisits.join(stored(_latest_responses(captures), "warc-as-of"), ["canonical_url", "instant"], "left")
+    paired = placed.join(originals, F.col("original_row") == F.col("original.row_id"), "left")
     usable = F.col("resolution").isin("resolved", "unverified")
     stored_headers, new_headers = F.col("original.headers"), F.col("headers")
     return paired.withColumn("resolution", _resolution(stored_headers, new_headers)).select(
@@ -136,8 +136,8 @@ def _resolution(stored_headers: Column, new_headers: Column) -> Column:
     )
     # A weak tag also confirms the strong one of the same value, but not the other way round.
     agree = F.coalesce(new_tag.isin(old_tag, F.concat(F.lit("W/"), old_tag)), new_date == old_date)
-    verdict = bound(agree, lambda same: F.when(same, "resolved").when(~same, "validator_mismatch").otherwise("unverified"))
-    return F.when(stored_headers.isNull(), "no_original").otherwise(verdict)
+    verdict = bound(agree, lambda same: F.when(same, "resolved").when(~same, "validator_mismatch"))
+    return F.when(stored_headers.isNull(), "no_original").otherwise(F.coalesce(verdict, F.lit("unverified")))
 
 
 def _merged_headers(stored_headers: Column, new_headers: Column) -> Column:

@@ -33,7 +33,8 @@ class ToxicityModel:
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
         """The rows that ``screen`` does not reject, with their own columns only."""
         score, threshold, rejected = (spare_name(docs, name) for name in ("score", "threshold", "rejected"))
-        return self._with_verdict(docs, score, threshold, rejected).where(~F.col(rejected)).drop(score, threshold, rejected)
+        judged = self._with_verdict(docs, score, threshold, rejected)
+        return judged.where(~F.col(rejected)).drop(score, threshold, rejected)
 
     def _with_verdict(self, docs: DataFrame, score: str, threshold: str, rejected: str) -> DataFrame:
         name = spare_name(docs, "calibration")

@@ -19,7 +19,8 @@ def brute_force(text, items, span=13):
                 hit.update(range(start, start + length))
                 item_ids.add(item_id)
     spans = zip(sorted(at for at in hit if at - 1 not in hit), sorted(at + 1 for at in hit if at + 1 not in hit))
-    return len(tokens), len(hit), tuple(spans), tuple(sorted(item_ids - {None})), bool(hit) and 20 * len(hit) >= len(tokens)
+    contaminated = bool(hit) and 20 * len(hit) >= len(tokens)
+    return len(tokens), len(hit), tuple(spans), tuple(sorted(item_ids - {None})), contaminated
 
 
 def test_matches_brute_force_on_items_of_every_length_and_odd_rows(spark, either_join):

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -12,7 +13,12 @@ PHRASES = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["
 
 def base_result(text):
     tokens = words(text)
-    places = [(at, label) for at in range(len(tokens)) for label, each in PHRASES.items() if tokens[at : at + len(each)] == each]
+    places = [
+        (at, label)
+        for at in range(len(tokens))
+        for label, phrase in PHRASES.items()
+        if tokens[at : at + len(phrase)] == phrase
+    ]
     first, last = (places[0][0], places[-1][0]) if places else (None, None)
     return len(tokens), len(places), first, last, ",".join(sorted({label for _, label in places}))
 
@@ -25,7 +31,7 @@ def test_query_finds_every_place_of_the_licence_names(spark, tmp_path):
     rows = [*enumerate(texts), (None, "MIT license"), (303, texts[303]), (303, "apache license")]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     result = licence_mentions(spark, str(tmp_path)).collect()
-    assert sorted(map(str, (tuple(row[:6]) for row in result))) == sorted(str((i, *base_result(text))) for i, text in rows)
+    assert Counter(row[:6] for row in result) == Counter((doc_id, *base_result(text)) for doc_id, text in rows)
     assert all(row.labels == row.base_labels and row.score == bool(row.n_base) for row in result)
 
 

@@ -34,7 +34,8 @@ def revisit(name, url, minute, *headers):
 
 def resolved(spark, records):
     parsed = parse_records(table(spark, [(each,) for each in records], "record binary").repartition(3))
-    return resolve_revisits(parsed.withColumns({name: F.lit(0) for name in ("row_id", "original", "instant")})).collect()
+    clashing = dict.fromkeys(["row_id", "original", "instant"], F.lit(0))
+    return resolve_revisits(parsed.withColumns(clashing)).collect()
 
 
 def test_canonical_urls(spark):
@@ -90,7 +91,8 @@ def test_validators_ties_and_odd_records(spark):
 
 def test_only_permitted_headers_are_merged(spark):
     stored = ["Content-Length: 4", "Set-Cookie: a", "Set-Cookie: b", "X-Hop: old", "Link: one,\r\n\ttwo"]
-    new = ["content-length: 0", "Content-Encoding: br", "set-cookie: c", "Connection: close, X-Hop", "X-Hop: new", "Age:5"]
+    new = ["content-length: 0", "Content-Encoding: br", "set-cookie: c", "Age:5"]
+    new += ["Connection: close, X-Hop", "X-Hop: new"]
     (row,) = resolved(spark, [response("page", "http://a/", 0, *stored), revisit("again", "http://a/", 1, *new)])
     assert row.status == 200
     assert [f"{name}: {value}" for name, value in row.headers] == [
@@ -100,7 +102,8 @@ def test_only_permitted_headers_are_merged(spark):
 
 def test_as_of_join_matches_brute_force_on_a_hot_url(spark):
     rng = random.Random(0)
-    events = [(f"{i:04}", f"http://{rng.choice('aaabcd')}/", rng.randrange(900), rng.random() < 0.04) for i in range(900)]
+    urls = [f"http://{host}/" for host in rng.choices("aaabcd", k=900)]
+    events = [(f"{i:04}", url, rng.randrange(900), rng.random() < 0.04) for i, url in enumerate(urls)]
     rows = resolved(spark, [(response if is_full else revisit)(*event) for *event, is_full in events])
     responses = [(url, minute, name) for name, url, minute, is_full in events if is_full]
     assert {row.record_id: row.original_id for row in rows} == {

@@ -38,8 +38,8 @@ def test_counts_match_a_plain_loop(spark, tmp_path, layout, block_tokens):
         data = bytes(layout.header_bytes) + np.array(tokens, layout.dtype).tobytes() + b"\x01"
         (tmp_path / f"shard é {number}.bin").write_bytes(data)
     files = list_token_files(spark, str(tmp_path))
-    files = files.union(files).union(table(spark, [(None, 9), ("file:/gone", None)], FILES)).withColumn("block", F.lit(1))
-    rows = document_token_counts(files, layout, block_tokens).collect()
+    files = files.union(files).union(table(spark, [(None, 9), ("file:/gone", None)], FILES))
+    rows = document_token_counts(files.withColumn("block", F.lit(1)), layout, block_tokens).collect()
     assert sorted((int(row.path[-5]), *row[1:]) for row in rows) == [
         (number, *document) for number, tokens in enumerate(contents) for document in brute_force(tokens)
     ]
@@ -60,5 +60,6 @@ def test_prefix_scan_carries_totals_across_stretches(spark):
     rows = [(key, at, rng.choice([None, 1, 5])) for key in ("hot", None) for at in rng.sample(range(-200, 200), 90)]
     scanned = totals_before(table(spark, rows, "key string, at long, n long"), "key", "at", {"n": F.sum}, span=7)
     assert {(key, at): n for key, at, n in scanned.collect()} == {
-        (key, at): sum(n or 0 for other, before, n in rows if other == key and before < at) or None for key, at, _ in rows
+        (key, at): sum(n or 0 for other, before, n in rows if other == key and before < at) or None
+        for key, at, _ in rows
     }

@@ -62,7 +62,7 @@ def test_likeness(spark):
     pairs = table(spark, rows, "left string, right string, expected double")
     for side in ("left", "right"):
         pairs = fingerprint_documents(pairs, side, side, k=1, window=1)
-    assert all(got == wanted for got, wanted in pairs.select(likeness(F.col("left"), F.col("right")), "expected").collect())
+    assert pairs.where(likeness(F.col("left"), F.col("right")) == F.col("expected")).count() == len(rows)
 
 
 def test_a_very_long_text_takes_linear_time_and_no_table_gives_no_rows(spark):
