@@ -28,8 +28,8 @@ def scan_licences(
 
     A match has the ``word`` (from 0) at which the first key phrase starts, the index of the ``template``, its
     ``label`` and a ``score``: the share, by IDF, of the template's postings that the document has within
-    ``slack`` words of their place. The index takes the rarer half of a template's words, ``rare_words`` at
-    most. Every place counts, also where templates overlap.
+    ``slack`` words of their place. The index takes the rarer half of a template's words, from two up to
+    ``rare_words``. Every place counts, also where templates overlap.
 
     Each row is judged by its own text, whether its id is null or repeated. Null and empty texts have no
     words and no matches. Other columns are ignored.
@@ -76,9 +76,8 @@ def _postings(template_words: DataFrame, census: DataFrame, rare_words: int) ->
     idf = F.round(1000 * (1 + F.log((census.count() + 1) / (F.zeroifnull("count") + 1)))).cast("long")
     template = Window.partitionBy("template")
     rarest_first = (F.desc("idf"), "offset")
-    is_rare = F.row_number().over(template.orderBy(*rarest_first)) <= F.least(
-        F.count("*").over(template) / 2, F.lit(rare_words)
-    )
+    n_rare = F.least(F.greatest(F.count("*").over(template) / 2, F.lit(2)), F.lit(rare_words))
+    is_rare = F.row_number().over(template.orderBy(*rarest_first)) <= n_rare
     leads_part = F.row_number().over(Window.partitionBy("template", "part").orderBy(*rarest_first)) == 1
     key_part = F.when(F.col("phrase").isNotNull(), F.col("part"))
     return (

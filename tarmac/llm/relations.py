@@ -50,4 +50,5 @@ def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
 def filter_by_key(docs: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
     """The documents whose key is (``left_semi``) or is not (``left_anti``) a ``document`` of ``keyed``."""
     key = spare_name(docs, "document")
-    return docs.join(keyed.select(F.col("document").alias(key)), document_key() == F.col(key), how)
+    keys = broadcast_if_small(keyed.select(F.col("document").alias(key)))
+    return docs.join(keys, document_key() == F.col(key), how)
