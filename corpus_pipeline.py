@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, data_dir)``, and all but the last return the co
 Odd rows fare as the docstrings of the operators in ``tarmac.llm`` say.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +25,12 @@ def toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines within one edit of an earlier one. A changed document gets a new n_chars, or goes if it is blank."""
-    rewritten = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    others = F.struct("*").withField("text", F.lit(""))
+    rewritten = dedup_lines(docs.select("doc_id", "text", others.alias("row")))
     changed, row, text = F.col("n_exact") + F.col("n_near") > 0, F.col("row"), F.col("text")
-    updated = row.withField("text", text).withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    kept = rewritten.where(~changed | ~is_blank(text))
-    return kept.select(F.when(changed, updated).otherwise(row).alias("row")).select("row.*")
+    n_chars = F.when(changed, F.length(text)).otherwise(row["n_chars"])
+    updated = row.withField("text", text).withField("n_chars", n_chars)
+    return rewritten.where(~changed | ~is_blank(text)).select(updated.alias("row")).select("row.*")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,3 +63,11 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.data).write.parquet(args.output)
