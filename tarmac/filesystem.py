@@ -67,10 +67,10 @@ def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
 
 
-def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The last of ``matches``, if any, without fetching the others from the JVM."""
+def outer_matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The first and the last of ``matches``, if any, without fetching the others from the JVM."""
     found = _glob(spark, folder, pattern)
-    return found[len(found) - 1].getPath().toString() if found else None
+    return [found[index].getPath().toString() for index in (0, len(found) - 1)] if found else []
 
 
 def require_replaceable(spark: SparkSession, path: str, also: Sequence[str] = ()) -> None:

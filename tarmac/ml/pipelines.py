@@ -53,7 +53,7 @@ def load_model(spark: SparkSession, folder: str) -> LinearModel | LinearFormula:
             return _formula_of(PipelineModel.load(folder))
         saved = load_document(spark, folder)
         return LinearModel.from_dict(saved) if "coding" in saved else LinearFormula(**saved)
-    except (PySparkException, Py4JJavaError, KeyError, TypeError, ValueError) as error:
+    except (PySparkException, Py4JJavaError, AttributeError, ImportError, LookupError, TypeError, ValueError) as error:
         reason = str(error).partition("\n\t")[0].replace("\n", " ")
         raise UnusableModelError(f"No usable model in {folder}: {reason}") from error
 

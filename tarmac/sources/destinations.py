@@ -71,7 +71,7 @@ class ParquetFolder:
         return f"{self.root.rstrip('/')}/{name}"
 
     def replace(self, rows: DataFrame, name: str, keys: Sequence[str] = ()) -> None:
-        ParquetTable(rows.sparkSession, self.path(name)).replace(rows)
+        ParquetTable(rows.sparkSession, self.path(name)).overwrite(rows)
 
     def upsert(self, rows: DataFrame, name: str, keys: Sequence[str]) -> None:
         ParquetTable(rows.sparkSession, self.path(name), schema=rows.schema).upsert(rows, keys)

@@ -42,7 +42,7 @@ def claim_for_current_stream(spark: SparkSession, folder: str) -> None:
     """Tie a folder to the stream that first writes to it. One with another checkpoint would reuse its batch numbers."""
     stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
     if stream_id and not filesystem.exists(spark, f"{folder}/_stream/{stream_id}"):
-        if filesystem.last_match(spark, folder, "_stream/*"):
+        if filesystem.outer_matches(spark, folder, "_stream/*"):
             raise RuntimeError(f"{folder} was written under another checkpoint")
         filesystem.touch(spark, f"{folder}/_stream/{stream_id}")
 
@@ -63,17 +63,21 @@ class BatchLog:
     def is_committed(self, batch_id: int) -> bool:
         return filesystem.exists(self.spark, f"{self.folder(batch_id)}/{_COMMITTED}")
 
+    def committed(self) -> range:
+        """The numbers of the committed batches that have not been expired."""
+        markers = filesystem.outer_matches(self.spark, self.path, f"batch=*/{_COMMITTED}")
+        first, last = [int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers] or (0, -1)
+        return range(first, last + 1)
+
     def last(self) -> int:
         """The number of the last committed batch, or -1."""
-        marker = filesystem.last_match(self.spark, self.path, f"batch=*/{_COMMITTED}")
-        return int(marker.split("/")[-2].removeprefix("batch=")) if marker else -1
+        return self.committed().stop - 1
 
     def since_last(self, file_name: str) -> range:
-        """The committed batches from the last one that has such a file, or all that are left if none has."""
-        first = last = self.last()
-        while self.is_committed(first - 1) and not filesystem.exists(self.spark, f"{self.folder(first)}/{file_name}"):
-            first -= 1
-        return range(max(first, 0), last + 1)
+        """The committed batches from the last one that has such a file, or all if none has."""
+        batch_ids = self.committed()
+        having = (n for n in reversed(batch_ids) if filesystem.exists(self.spark, f"{self.folder(n)}/{file_name}"))
+        return range(next(having, batch_ids.start), batch_ids.stop)
 
     def load(self, batch_ids: range, schema: StructType | None) -> DataFrame:
         """The rows of these batches, each with its number as ``batch``."""
@@ -149,8 +153,7 @@ class AppendedTable:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """All rows of the whole batches. A filter on SENT_DATE opens no other compacted day."""
-        last, versions = self.log.last(), self._versions()
-        recent = range(_last_batch_of(versions) + 1, last + 1)
+        recent, versions = self._state()
         if not (days := self._day_folders(versions)):
             return self.log.load(recent, schema).drop("batch")
         compacted = self._load_days(list(days.values()))
@@ -161,10 +164,10 @@ class AppendedTable:
 
         A day is closed once the table holds a later one. Days without new rows are not touched.
         """
-        spark, last, versions = self.log.spark, self.log.last(), self._versions()
+        spark, (recent, versions) = self.log.spark, self._state()
         touched, stored = set(), self._day_folders(versions)
-        if last > _last_batch_of(versions):
-            rows = self.log.load(range(_last_batch_of(versions) + 1, last + 1), None).drop("batch")
+        if recent:
+            rows = self.log.load(recent, None).drop("batch")
             touched = {day for (day,) in rows.select(SENT_DATE).distinct().collect()}
         open_day = max(filter(None, [*touched, *stored]), default=None)
         if touched <= {open_day}:
@@ -173,7 +176,7 @@ class AppendedTable:
 
         if earlier := [stored[day] for day in touched if day in stored]:
             rows = rows.unionByName(self._load_days(earlier), allowMissingColumns=True)
-        version = filesystem.own_name(f"{last:010d}")
+        version = filesystem.own_name(f"{recent[-1]:010d}")
         with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes)}):
             merged = rows.withColumn("version", F.lit(version)).hint("rebalance", SENT_DATE)
             merged.write.parquet(self._days, mode="append", partitionBy=[SENT_DATE, "version"])
@@ -185,6 +188,11 @@ class AppendedTable:
     def _days(self) -> str:
         return f"{self.log.path}/days"
 
+    def _state(self) -> tuple[range, set[str]]:
+        """The recent batches and the versions. Listed in this order, they fit together even during a compaction."""
+        batch_ids, versions = self.log.committed(), self._versions()
+        return range(max(batch_ids.start, _last_batch_of(versions) + 1), batch_ids.stop), versions
+
     def _versions(self) -> set[str]:
         return {marker.rpartition("/")[2] for marker in filesystem.matches(self.log.spark, self._days, "_versions/*")}
 

@@ -62,9 +62,8 @@ class ParquetTable:
 
         Without ``rebalance`` they are written from the tasks that they are in, which saves a shuffle.
         """
-        filesystem.require_replaceable(self.spark, self.path, [f"{name}=*" for name in self.partition_by])
+        self._prepare_replacement()
         filesystem.make_folder(self.spark, self.path)
-        self._finish_stopped_changes()
         stage = self._stage(self._clustered(rows) if rebalance else rows)
         if not allow_empty and self._load(filesystem.escape_glob(f"{stage.path}/rows"), rows.schema).isEmpty():
             stage.remove()
@@ -72,18 +71,23 @@ class ParquetTable:
         self._commit(stage, _WHOLE_TABLE, _READY)
         return True
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table in place, keeping no old version: for results that can be recomputed."""
+        self._prepare_replacement()
+        self._save(self._clustered(rows), self.path, "overwrite", partitionOverwriteMode="static")
+
     def write_once(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` unless an earlier call has stored its own, and return what is stored."""
         marker = f"{self.path}/{_READY}"
         if not filesystem.exists(self.spark, marker):
-            self.replace(rows)
+            self.overwrite(rows)
             filesystem.touch(self.spark, marker)
         return self._load(self.path, rows.schema)
 
     def prepare_change(self) -> None:
         """Create the table if need be, check its layout and finish any change that was stopped."""
         if self.partition_by and (
-            filesystem.is_file(self.spark, self.path) or filesystem.last_match(self.spark, self.path, "*.parquet")
+            filesystem.is_file(self.spark, self.path) or filesystem.outer_matches(self.spark, self.path, "*.parquet")
         ):
             raise ValueError(f"{self.path} is not partitioned by {', '.join(self.partition_by)}; replace it first")
         filesystem.make_folder(self.spark, self.path)
@@ -145,6 +149,10 @@ class ParquetTable:
         paths = filesystem.matches(self.spark, folder, "/".join(patterns))
         return {"/".join(path.split("/")[-len(patterns) :]): path for path in paths}
 
+    def _prepare_replacement(self) -> None:
+        filesystem.require_replaceable(self.spark, self.path, [f"{name}=*" for name in self.partition_by])
+        self._finish_stopped_changes()
+
     def _stage(self, rows: DataFrame) -> filesystem.OwnFolder:
         stage = filesystem.OwnFolder(self.spark, self._staging, "change")
         try:
