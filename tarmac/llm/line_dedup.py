@@ -9,6 +9,10 @@ A line has a variant or two per character, far more than is worth shuffling. Key
 coarse to fine. A coarse key leaves a whole range open around each hole and stands for all the variants
 with their holes in those ranges. If no other line has that key, none of them can find a partner.
 Otherwise the ranges are cut up, until single places remain. No match is lost on the way.
+
+Exact repeats are set aside first, by a 128-bit digest. Texts are shuffled twice: to fetch the lines
+with a shared key, and to be rewritten. The lists that they meet there grow with the corpus, so those are
+never broadcast.
 """
 
 from collections.abc import Callable
@@ -42,7 +46,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     removals = removed.groupBy(F.col("place.document").alias("document")).agg(
         F.collect_set("place.line_no").alias("line_nos"), F.count_if("near").cast("int").alias("n_near")
     )
-    return _rewrite(docs, stored(removals, "removed-lines"))
+    return _rewrite(docs, stored(removals, "removed-lines").hint("merge"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -106,7 +110,7 @@ def _suspects(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
     return (
         docs.select(document_key().alias("document"), "text")
-        .join(stored(wanted, "wanted-lines"), "document")
+        .join(stored(wanted, "wanted-lines").hint("merge"), "document")
         .select(F.inline(bound(F.split("text", "\n"), with_text)))
         .distinct()
     )
