@@ -15,7 +15,8 @@ with a shared key, and to be rewritten. The lists that they meet there grow with
 never broadcast.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from itertools import accumulate, combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ from pyspark.sql import functions as F
 from tarmac.llm.relations import document_key, spare_name, stored
 from tarmac.llm.text import bound, is_blank
 
+# A struct column, or the same fields as separate columns. A variant has its key, its holes, and the size of
+# what remains of the line. A hole lies after ``low`` to ``high`` of those characters, has ``deleted`` one or
+# none, and keeps the ``open`` text of its range, which the key does not cover yet.
+Fields = Column | Mapping[str, Column]
+
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """Remove from ``text`` each line within ``max_edits`` character edits of an earlier line.
@@ -63,7 +69,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _distinct_lines(lines: DataFrame, max_edits: int) -> DataFrame:
     """Each different line's first place, number of copies and coarsest keys. No text is shuffled."""
     return (
-        lines.withColumn("keys", _coarse_variants(F.col("line"), max_edits)["key"])
+        lines.withColumn("length", F.length("line"))
+        .withColumn("keys", F.array(*(variant["key"] for variant in _coarse_variants(max_edits))))
         .groupBy("digest")
         .agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys"))
     )
@@ -72,8 +79,11 @@ def _distinct_lines(lines: DataFrame, max_edits: int) -> DataFrame:
 def _near_repeats(docs: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
     """The first place of each line that has a different, earlier line within the bound."""
     suspects = stored(_suspects(docs, distinct), "suspect-lines")
-    coarse = F.filter(_coarse_variants(F.col("line"), max_edits), lambda each: F.array_contains("keys", each["key"]))
-    variants = suspects.select("place", F.inline(coarse))
+    variants = (
+        suspects.withColumn("length", F.length("line"))
+        .select("place", "keys", F.inline(F.array(*_coarse_variants(max_edits))))
+        .where(F.array_contains("keys", F.col("key")))
+    )
     variants = stored(_shared(_refine(variants, max_edits, lambda places: F.ceil(F.sqrt(places)))), "line-variants")
     variants = _refine(variants, max_edits, lambda places: places)
 
@@ -118,34 +128,29 @@ def _suspects(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def _shared(variants: DataFrame) -> DataFrame:
     """The variants whose key comes more than once."""
-    keys = variants.groupBy("key").count().where("count > 1").select("key")
+    keys = variants.groupBy("key").count().where("key IS NOT NULL AND count > 1").select("key")
     return variants.join(stored(keys, "shared-keys"), "key", "left_semi")
 
 
-def _variant(key: Column, size: Column, holes: list[Column]) -> Column:
-    """``size`` characters remain. A hole lies after ``low`` to ``high`` of them, and ``open`` is the text there."""
-    return F.struct(key.alias("key"), size.alias("size"), F.array(*holes).alias("holes"))
-
-
-def _hole(low: Column, high: Column, deleted: Column, text: Column) -> Column:
-    return F.struct(low.alias("low"), high.alias("high"), deleted.alias("deleted"), text.alias("open"))
-
+def _coarse_variants(max_edits: int) -> list[Column]:
+    """The coarsest variants of ``line``, which has ``length`` characters; the key is null where one does not fit.
 
-def _coarse_variants(line: Column, max_edits: int) -> Column:
-    """With one range more than there are holes, some range always goes into the key whole."""
-
-    def deleting(length: Column, deletions: list[int]) -> Column:
-        size = length - sum(deletions)
-        holes = [
-            _hole(F.lit(0), size, F.lit(deleted), F.substring(line, F.lit(sum(deletions[:i]) + 1), size + deleted))
-            for i, deleted in enumerate(deletions)
-        ]
-        anywhere = _variant(F.xxhash64(size), size, holes)
-        cut = bound(anywhere, lambda each: _narrowed(each, max_edits, lambda n: F.least(n, F.lit(max_edits + 1))))
-        return F.when(size >= 0, cut).otherwise(F.array())
-
-    choices = [[choice >> hole & 1 for hole in range(max_edits)] for choice in range(1 << max_edits)]
-    return bound(F.length(line), lambda length: F.concat(*(deleting(length, choice) for choice in choices)))
+    With one range more than there are holes, some range always goes into the key whole. These keys are
+    made for every line of the corpus, so they are spelt out without lambdas, which Spark cannot compile.
+    """
+    variants = []
+    for deletions in product((0, 1), repeat=max_edits):
+        size = F.col("length") - sum(deletions)
+        width = F.expr(f"int((length - {sum(deletions)}) div {max_edits + 1}) + 1")
+        holes = []
+        for deleted, earlier in zip(deletions, accumulate(deletions, initial=0)):
+            text = F.substr("line", F.lit(earlier + 1)) if earlier else F.col("line")
+            holes.append({"low": F.lit(0), "high": size, "deleted": F.lit(deleted), "open": text})
+        for parts in combinations_with_replacement(range(max_edits + 1), max_edits):
+            ranges = [{"low": part * width, "high": F.least((part + 1) * width - 1, size)} for part in parts]
+            fits = (size >= 0) & (max(parts, default=0) * width <= size)
+            variants.append(_confined({"key": F.xxhash64(size), "size": size}, holes, ranges, fits))
+    return variants
 
 
 def _refine(variants: DataFrame, max_edits: int, parts: Callable[[Column], Column]) -> DataFrame:
@@ -171,15 +176,13 @@ def _cut(hole: Column, parts: Callable[[Column], Column]) -> Column:
     places = hole["high"] - hole["low"] + 1
 
     def ranges(width: Column) -> Column:
-        return F.transform(
-            F.sequence(hole["low"], hole["high"], width),
-            lambda low: F.struct(low.alias("low"), F.least(low + width - 1, hole["high"]).alias("high")),
-        )
+        lows = F.sequence(hole["low"], hole["high"], width)
+        return F.transform(lows, lambda low: _struct(low=low, high=F.least(low + width - 1, hole["high"])))
 
     return bound(F.ceil(places / parts(places)).cast("int"), ranges)
 
 
-def _confined(variant: Column, holes: list[Column], ranges: list[Column]) -> Column:
+def _confined(variant: Fields, holes: list[Fields], ranges: list[Fields], fits: Column | bool = True) -> Column:
     """Confine each hole to a range. The text that this uncovers is hashed into the key."""
     hashed, confined = [variant["key"]], []
     for i, (hole, within) in enumerate(zip(holes, ranges)):
@@ -187,11 +190,15 @@ def _confined(variant: Column, holes: list[Column], ranges: list[Column]) -> Col
         left = F.greatest(hole["low"], ranges[i - 1]["high"]) if i else hole["low"]
         right = F.least(hole["high"], ranges[i + 1]["low"]) if i + 1 < len(holes) else hole["high"]
         hashed += [low, _open_text(hole, left, low), _open_text(hole, high + deleted, right + deleted)]
-        confined.append(_hole(low, high, deleted, _open_text(hole, low, high + deleted)))
-    return _variant(F.xxhash64(*hashed), variant["size"], confined)
+        confined.append(_struct(low=low, high=high, deleted=deleted, open=_open_text(hole, low, high + deleted)))
+    return _struct(key=F.when(F.lit(fits), F.xxhash64(*hashed)), size=variant["size"], holes=F.array(*confined))
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _open_text(hole: Column, start: Column, end: Column) -> Column:
+def _open_text(hole: Fields, start: Column, end: Column) -> Column:
     return F.substring(hole["open"], start - hole["low"] + 1, end - start)
 
 
