@@ -4,41 +4,42 @@ Copies collapse into one fingerprint before any search. The distinct fingerprint
 by the ring's keys and compared in *tiles* of bounded size, which yield spanning links instead of pairs.
 """
 
+from itertools import islice, repeat
+
 import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.pigeonring import BITS, LINK_SCHEMA, Pigeonring
 from tarmac.llm.relations import document_key, filter_by_key, stored
-from tarmac.llm.text import bound, spaced_words
+from tarmac.llm.slabs import map_slabs
 
 TILE_SIZE = 2048
 
+_HASH_SEED = 42
+
 
 def simhash_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """One row per document: document (its key), doc_id, n_rows (how often it comes) and fingerprint.
+    """One row per document: document (its key), doc_id, fingerprint and n_rows (how often it comes).
 
-    A bit is 1 if it is set in the XXH64 of over half the text's word shingles, repeats included. A text
-    with fewer words is one shingle, and one that is null or has no word gets 0.
+    Words are the runs between ASCII white space, with A-Z in lower case. A bit is 1 if it is set in the
+    XXH64 of over half the text's shingles, repeats included. A text with fewer words is one shingle, and
+    one that is null or has no word gets 0.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
 
-    def shingle_hashes(tokens: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(tokens) - shingle_words, F.lit(0)))
-        hashes = F.transform(
-            starts, lambda at: F.xxhash64(F.concat_ws(" ", *(F.get(tokens, at + i) for i in range(shingle_words))))
-        )
-        return F.when(F.size(tokens) > 0, hashes).otherwise(F.array(F.lit(0).cast("long")))
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return pa.array([_simhash(text or b"", shingle_words) for text in texts.to_pylist()], pa.int64())
 
-    majorities = " | ".join(f"if(2 * sum(getbit(hash, {i})) > count(*), shiftleft(1L, {i}), 0L)" for i in range(BITS))
+    fingerprint = map_slabs(F.col("text").cast("binary"), fingerprints, "long")
     return (
-        docs.select(document_key().alias("document"), "doc_id", spaced_words(F.col("text")).alias("words"))
-        .select("document.*", "doc_id", F.posexplode(bound(F.col("words"), shingle_hashes)).alias("position", "hash"))
-        .groupBy("id", "text_hash", "doc_id")
-        .agg(F.count_if(F.col("position") == 0).alias("n_rows"), F.expr(majorities).alias("fingerprint"))
-        .select(F.struct("id", "text_hash").alias("document"), "doc_id", "n_rows", "fingerprint")
+        docs.select(document_key().alias("document"), "doc_id", fingerprint.alias("fingerprint"))
+        .groupBy("document", "doc_id", "fingerprint")
+        .agg(F.count("*").alias("n_rows"))
     )
 
 
@@ -101,6 +102,14 @@ def fingerprint_components(prints: DataFrame, ring: Pigeonring, tile_size: int =
     return connected_components(_links(_tiles_across_slices(members, tile_size), ring).union(roots))
 
 
+def _simhash(text: bytes, shingle_words: int) -> int:
+    words = text.lower().split()
+    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), ">u8")
+    set_bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    return int.from_bytes(np.packbits(set_bits > len(hashes) // 2), "big", signed=True)
+
+
 def _bucket_entries(prints: DataFrame, ring: Pigeonring) -> DataFrame:
     keys = (
         F.struct(F.lit(start).alias("start"), F.lit(int(np.uint64(mask).view(np.int64))).cast("long").alias("mask"))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ASCII_PUNCTUATION_AND_CONTROLS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -16,12 +16,9 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. Null has none."""
-    return _split(text, _ASCII_PUNCTUATION_AND_CONTROLS)
-
-
-def spaced_words(text: Column) -> Column:
-    """The runs between ASCII white space, punctuation included, with A-Z in lower case. Null has none."""
-    return _split(text, string.whitespace)
+    # One pass folds case and separators alike, and a split at one space needs no regular expression.
+    before, after = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), before, after), " "), "")
 
 
 def characters(text: Column) -> Column:
@@ -32,9 +29,3 @@ def characters(text: Column) -> Column:
 def is_blank(text: Column) -> Column:
     """True for a text of nothing but ASCII white space."""
     return ~text.rlike(r"\S")
-
-
-def _split(text: Column, separators: str) -> Column:
-    # One pass folds case and separators alike, and a split at one space needs no regular expression.
-    before, after = string.ascii_uppercase + separators, string.ascii_lowercase + " " * len(separators)
-    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), before, after), " "), "")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import text
 from tarmac.llm.winnowing import fingerprint_documents, likeness
-from tests.llm.corpus import documents, keeps_extra_columns, prose, spaced_words, table, words
+from tests.llm.corpus import documents, keeps_extra_columns, prose, table, words
 
 ODD_TEXTS = [None, "", " .,; ", "one", "a a a a a a a a a a a a a a a a a a", "a b " * 40, "É é ß İ\x00K 😀_x y"]
 
@@ -29,11 +29,9 @@ def winnowed(tokens, k, window):
 
 def test_word_rules_match_their_regular_expressions(spark):
     texts = [*ODD_TEXTS, "x".join(map(chr, range(300))), "tab\tand\x0bmore\x1c\x85 ÜBER"]
-    rows = documents(spark, list(enumerate(texts))).select(
-        "text", *(rule(F.col("text")) for rule in (text.words, text.spaced_words, text.characters))
-    )
-    for source, plain, spaced, characters in rows.collect():
-        assert (plain, spaced, characters) == (words(source), spaced_words(source), list("".join(words(source))))
+    rows = documents(spark, list(enumerate(texts)))
+    for source, *tokens in rows.select("text", text.words(F.col("text")), text.characters(F.col("text"))).collect():
+        assert tokens == [words(source), list("".join(words(source)))]
 
 
 @pytest.mark.parametrize(("k", "window"), [(5, 8), (1, 1), (3, 7), (40, 3)])
