@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.pigeonring import BITS, LINK_SCHEMA, Pigeonring
-from tarmac.llm.relations import document_key, filter_by_key, stored
+from tarmac.llm.relations import broadcast_if_small, document_key, filter_by_key, stored
 from tarmac.llm.slabs import map_slabs
 
 TILE_SIZE = 2048
@@ -86,19 +86,16 @@ def fingerprint_components(prints: DataFrame, ring: Pigeonring, tile_size: int =
     bucket's largest component is compared with every slice.
     """
     entries = _bucket_entries(stored(prints.distinct(), "distinct-fingerprints"), ring)
-    sizes = stored(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket-sizes")
-    slices = entries.join(sizes, "bucket").withColumns(
-        {
-            "tile": F.xxhash64("bucket", _own_slice("size", tile_size)),
-            "probe": F.lit(True),
-            "group": F.col("fingerprint"),
-        }
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    crowded = broadcast_if_small(stored(sizes.where(F.col("size") > tile_size), "crowded-buckets"))
+    tile = F.xxhash64("bucket", F.zeroifnull(_own_slice("size", tile_size)))
+    slices = entries.join(crowded, "bucket", "left").withColumns(
+        {"tile": tile, "probe": F.lit(True), "group": F.col("fingerprint")}
     )
     roots = connected_components(_links(slices, ring))
-    crowded = sizes.where(F.col("size") > tile_size)
     if crowded.isEmpty():
         return roots
-    members = stored(_with_group(entries.join(crowded, "bucket"), roots), "crowded-buckets")
+    members = stored(_with_group(entries.join(crowded, "bucket"), roots), "crowded-members")
     return connected_components(_links(_tiles_across_slices(members, tile_size), ring).union(roots))
 
 
