@@ -41,8 +41,9 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, span: int = 13,
 
     ``spans`` are the maximal runs of hit words as ``(start, end)``, the end excluded. A document is
     contaminated if it has hit words and they make up at least ``percent`` of its words. Each row is
-    judged by its own text, whether its id is null or repeated; a null text has no words. An item
-    without an id hits words but is not listed. Other columns are ignored.
+    judged by its own whole text, whether its id is null or repeated; null and empty texts have no words.
+    An item without an id hits words but is not listed. Other columns are ignored. An empty benchmark hits
+    nothing, and no documents give no rows.
     """
     sizes = docs.select("doc_id", document_key().alias("document"), F.size(words(F.col("text"))).alias("n_words"))
     overlaps = _overlaps(benchmark_matches(docs, benchmark, span)).drop("n_words")

@@ -73,8 +73,8 @@ class LanguageModel:
         """Add each whole text's ``lang_pred`` and a confidence ``score`` from 0 to 1. Nothing is shuffled.
 
         A text that is null or has no letter gets ``und`` and 0, as does every text if nothing was learnt.
-        Exact ties go to the first in alphabetical order. Repeated rows stay, and the two columns replace any
-        of the same names.
+        Exact ties go to the first in alphabetical order. Repeated rows stay, as does an empty table. The two
+        columns replace any of the same names.
         """
         text, guess = F.col("text"), spare_name(docs, "guess")
         readable = F.when(_has_letter(text), F.make_valid_utf8(text))

@@ -31,8 +31,9 @@ def scan_licences(
     ``slack`` words of their place. The index takes the rarer half of a template's words, from two up to
     ``rare_words``. Every place counts, also where templates overlap.
 
-    Each row is judged by its own text, whether its id is null or repeated. Null and empty texts have no
-    words and no matches. Other columns are ignored.
+    Each row is judged by its own whole text, whether its id is null or repeated. Null and empty texts have
+    no words and no matches. Of equally rare words the earlier is indexed. Other columns are ignored, and an
+    empty table gives no rows.
     """
     tokenised = docs.select("doc_id", document_key().alias("document"), words(F.col("text")).alias("words"))
     template_words = stored(_template_words(docs.sparkSession, templates), "licence-words")

@@ -39,7 +39,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 
     Every row is returned, with ``n_lines`` as it had before, ``n_exact`` removed repeats and ``n_near``
     removed near repeats. These replace columns of the same names; others pass through. A null text stays
-    null and has no lines. Rows with equal id and text are one document and get the same result.
+    null and has no lines, an empty one is a blank line, and lines of any length are compared whole. Rows
+    with equal id and text are one document and get the same result. An empty table stays empty.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")

@@ -66,7 +66,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     In the first two cases status and payload are the original's and headers the merged ones; otherwise
     they are null. Of responses at the same time the greatest record_id wins. A repeated response counts
-    once and a repeated revisit gets a row each time. Other columns are ignored.
+    once and a repeated revisit gets a row each time. Payloads pass whole, be they empty or very long. Other
+    columns are ignored, and no records give no rows.
 
     The records are parsed once into a table, and payloads take part in the last join only. A URL with
     very many captures is searched hour by hour, and adaptive execution splits its joins.

@@ -50,7 +50,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``ring.max_distance`` bits, and the
     component id is the smallest doc_id that links lead to. All null and wordless texts thus fall into one
-    component. Rows with equal id and text are one document, and a null id comes after all others.
+    component, while a long text counts with all its shingles. Rows with equal id and text are one document,
+    and a null id comes after all others. Other columns are ignored, and an empty table gives no rows.
     ``tile_size`` bounds what a task compares at once and has no effect on the result.
     """
     prints = stored(simhash_fingerprints(docs, shingle_words), "simhash-fingerprints")

@@ -46,7 +46,8 @@ def document_token_counts(files: DataFrame, layout: TokenFormat, block_tokens: i
 
     The separator is not counted, and two in a row enclose a document of 0 tokens. Tokens after a file's
     last separator are an unterminated document, while bytes short of a token are ignored. So are other
-    columns and rows with a null. A file that is listed twice counts once, with its greater length.
+    columns and rows with a null. A file that is listed twice counts once, with its greater length. A document
+    may span any number of blocks, and no files give no rows.
     """
     blocks = stored(_blocks(files, layout, block_tokens), "token-blocks")
     n_tasks = max(blocks.count() // _BLOCKS_PER_TASK, files.sparkSession.sparkContext.defaultParallelism)

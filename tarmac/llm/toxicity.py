@@ -26,7 +26,7 @@ class ToxicityModel:
 
         The score depends on the text alone, and null scores like an empty text. A null language is a
         language of its own; one without labels gets the default threshold. A score equal to the threshold
-        is rejected. Repeated rows stay. The three columns replace any of the same names.
+        is rejected. Repeated rows stay, as does an empty table. The three columns replace any of the same names.
         """
         return self._with_verdict(docs, "score", "threshold", "rejected")
 

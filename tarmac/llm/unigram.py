@@ -98,7 +98,7 @@ def encode_documents(docs: DataFrame, model: UnigramModel, text: str = "text", o
 
     Null gives null and an empty text no ids. Of equally good cuts, the one with the longest last piece
     wins. A literal whitespace marker is spelt in bytes, so that it does not come back as a space. Repeated
-    rows stay, and a column named like ``output`` is replaced.
+    rows stay, as does an empty table. A column named like ``output`` is replaced.
     """
     return docs.withColumn(output, map_slabs(F.make_valid_utf8(text), model.encode, "array<int>", _ENCODING_SLAB_SIZE))
 

@@ -27,8 +27,9 @@ def fingerprint_documents(
 ) -> DataFrame:
     """Add the ``winnow`` fingerprints of each whole text. Nothing is shuffled.
 
-    Null and empty texts get an empty array. Repeated rows get equal fingerprints. Other columns pass
-    through, but one named like ``output`` is replaced.
+    Null and empty texts get an empty array, and a long one takes time in proportion to its length. Repeated
+    rows get equal fingerprints, and an empty table stays empty. Other columns pass through, but one named
+    like ``output`` is replaced.
     """
     return docs.withColumn(output, winnow(tokenize(F.col(text)), k, window))
 
