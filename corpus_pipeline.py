@@ -1,7 +1,8 @@
 """From raw documents to token ids: drop toxic texts, repeated lines, near copies and benchmark leaks, then encode.
 
-Each stage takes ``(spark, docs, data_dir)``, and all but the last return the columns that they were given.
-Odd rows fare as the docstrings of the operators in ``tarmac.llm`` say.
+Each stage takes ``(spark, docs, data_dir)`` and judges whole texts, however long. All but the last return the
+columns that they were given, whatever their names, and nulls in columns that a stage does not use pass through.
+An empty table stays empty.
 """
 
 from argparse import ArgumentParser
@@ -19,12 +20,18 @@ from tarmac.sources.dataset import read_table
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that reach their language's threshold, with a model fitted on the folder's labels."""
+    """Drop the documents that reach their language's threshold, with a model fitted on the folder's labels.
+
+    A null text scores like an empty one, a null language is one of its own, and repeated rows share their fate.
+    """
     return queries.toxicity_model(spark, data_dir).drop_toxic(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier one. A changed document gets a new n_chars, or goes if it is blank."""
+    """Remove lines within one edit of an earlier one. A changed document gets a new n_chars, or goes if it is blank.
+
+    Null and empty texts stay as they are. A null id comes last, and rows with equal id and text are one document.
+    """
     others = F.struct("*").withField("text", F.lit(""))
     rewritten = dedup_lines(docs.select("doc_id", "text", others.alias("row")))
     changed, row, text = F.col("n_exact") + F.col("n_near") > 0, F.col("row"), F.col("text")
@@ -34,17 +41,26 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes of four-word shingles are linked within four bits."""
+    """Keep the first document of each group whose SimHashes of four-word shingles are linked within four bits.
+
+    All null and wordless texts form one group. A null id comes last, and one of several repeated rows stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents with a twentieth or more of their words in 13-word windows of the folder's benchmark."""
+    """Drop the documents with a twentieth or more of their words in 13-word windows of the folder's benchmark.
+
+    Null and empty texts stay. Each row is judged by its own text, whether its id is null or repeated.
+    """
     return decontaminate(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode each document as SentencePiece ids, and decode them to confirm that nothing is lost."""
+    """Encode each document as SentencePiece ids, and decode them to confirm that nothing is lost.
+
+    Every row gives one with doc_id, token_ids, n_tokens and round_trip. A null text has null ids, an empty one none.
+    """
     return queries.with_checked_pieces(docs)
 
 
