@@ -99,14 +99,9 @@ FROM texts LEFT JOIN totals USING (id) WHERE NOT is_item
 
 def with_checked_pieces(docs: DataFrame) -> DataFrame:
     """The doc_id, token_ids and n_tokens of each document, and whether decoding the ids restores its text."""
-    model = unigram.load_model()
-    encoded = unigram.encode_documents(docs.select("doc_id", "text"), model)
-    return unigram.decode_documents(encoded, model, output="decoded").select(
-        "doc_id",
-        "token_ids",
-        F.zeroifnull(F.array_size("token_ids")).alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = unigram.encode_and_check(docs, unigram.load_model())
+    n_tokens = F.zeroifnull(F.array_size("token_ids"))
+    return encoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), "round_trip")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.double_array import NO_VALUE, DoubleArrayTrie
+from tarmac.llm.relations import spare_name
 from tarmac.llm.slabs import code_points, in_slabs, map_slabs, offsets_of, padded, utf8
 
 WHITESPACE_MARKER = "▁"
@@ -112,6 +113,19 @@ def decode_documents(rows: DataFrame, model: UnigramModel, ids: str = "token_ids
     return rows.withColumn(output, map_slabs(F.col(ids), model.decode, "string"))
 
 
+def encode_and_check(docs: DataFrame, model: UnigramModel) -> DataFrame:
+    """Like ``encode_documents``, but also add ``round_trip``: whether decoding the ids restores the text."""
+
+    def checked(texts: pa.Array) -> pa.Array:
+        ids = model.encode(texts)
+        restored = pc.equal(model.decode(ids), texts).fill_null(True)
+        return pa.StructArray.from_arrays([ids, restored], ["token_ids", "round_trip"])
+
+    name, result_type = spare_name(docs, "encoding"), "struct<token_ids: array<int>, round_trip: boolean>"
+    encoded = docs.withColumn(name, map_slabs(F.make_valid_utf8("text"), checked, result_type, _ENCODING_SLAB_SIZE))
+    return encoded.withColumns({field: F.col(name)[field] for field in ("token_ids", "round_trip")}).drop(name)
+
+
 def load_model(path: str | None = None) -> UnigramModel:
     """The pieces of a SentencePiece file with byte fallback, by default ``piece_bpe_32k.model`` in TOKENIZER_DIR.
 
