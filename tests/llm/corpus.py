@@ -5,12 +5,16 @@ import re
 import string
 
 import pyarrow as pa
+from hypothesis import HealthCheck, settings
 
 from tarmac.runtime import summary_frame
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = ("document", "Key", "words", "hash", "line", "row", "removal", "count", "calibration", "guess", "a.b")
 
+# The first example also pays for imports and Unicode tables, so property tests are not timed.
+untimed = settings(deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
+
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 

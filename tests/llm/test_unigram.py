@@ -5,14 +5,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tarmac.llm import unigram
 from tarmac.llm.double_array import DoubleArrayTrie
 from tarmac.llm.queries import encoded_documents
 from tarmac.llm.slabs import code_points
-from tests.llm.corpus import documents, keeps_extra_columns, prose, table
+from tests.llm.corpus import documents, keeps_extra_columns, prose, table, untimed
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +34,7 @@ def unigram_file(pieces: dict[str, float]) -> bytes:
     return b"".join([*special, *(piece(text, score, 1) for text, score in pieces.items()), *options])
 
 
+@untimed
 @given(st.sets(st.text("abé😀", min_size=1, max_size=4), max_size=30), st.text("abcé😀", max_size=30))
 def test_trie_finds_every_key_at_every_position(keys, text):
     values = {key: number for number, key in enumerate(keys)}
@@ -55,7 +56,7 @@ def test_ids_equal_those_of_the_sentencepiece_library(tmp_path, alphabet):
     assert unigram.load_model(str(path)).encode(pa.array(samples)).to_pylist() == expected
 
 
-@settings(deadline=None)
+@untimed
 @given(st.lists(st.none() | st.text() | st.text("▁ \n\x00<s>unk"), min_size=1))
 def test_any_text_survives_the_round_trip(model, texts):
     assert model.decode(model.encode(pa.array(texts, pa.string()))).to_pylist() == texts
@@ -77,6 +78,11 @@ def test_decoding_odd_ids(spark, model):
     assert all(row.text == row.expected for row in decoded.collect())
 
 
+def test_query_encodes_each_text_once(spark, small_data_dir, capsys):
+    encoded_documents(spark, small_data_dir).explain()
+    assert capsys.readouterr().out.count("makeValid") == 1
+
+
 def test_query_restores_every_document(spark, data_dir):
     assert [tuple(row) for row in encoded_documents(spark, data_dir).groupBy("round_trip").count().collect()] == [
         (True, spark.read.parquet(f"{data_dir}/documents.parquet").count())
