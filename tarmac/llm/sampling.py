@@ -45,4 +45,6 @@ class SampleBounds:
         sizes = examples.select("order", F.octet_length("text")).orderBy("order").limit(self.max_rows).toArrow()
         fitting = int(np.searchsorted(sizes[1].to_numpy().cumsum(dtype=np.int64), self.max_bytes, side="right"))
         within_bounds = F.col("order") <= sizes["order"][fitting - 1].as_py() if fitting else F.lit(False)
-        return examples.where(within_bounds).toArrow().sort_by("order")
+        sample = examples.where(within_bounds).toArrow().sort_by("order")
+        pa.default_memory_pool().release_unused()
+        return sample

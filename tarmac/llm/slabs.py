@@ -31,8 +31,11 @@ def map_slabs(
     """Apply a kernel that gives one result per value to a column of texts or arrays."""
 
     @F.arrow_udf(result_type)
-    def mapped(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(slab) for slab in in_slabs(batch, slab_size)])
+    def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(kernel, in_slabs(batch, slab_size))
+        # The worker may now sit idle beside other stages, and Arrow would hold on to its memory.
+        pa.default_memory_pool().release_unused()
 
     return mapped(values)
 

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,10 +69,9 @@ def fit_toxicity_model(
     known = labels.where(F.col("toxic").cast("int").isin(0, 1))
     known = stored(known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label")), "toxicity-labels")
     texts = docs.select("doc_id", "text", "lang")
-    examples = bounds.collect(texts.join(broadcast_if_small(bounds.draw(known, by="doc_id")), "doc_id"))
-    network = train_convnet(
-        examples["text"].combine_chunks(), examples["label"].to_numpy(), examples["weight"].to_numpy(), settings
-    )
+    drawn = texts.join(broadcast_if_small(bounds.draw(known, by="doc_id")), "doc_id")
+    network = _train(bounds.collect(drawn), settings)
+    pa.default_memory_pool().release_unused()
     scored = texts.join(broadcast_if_small(known), "doc_id").withColumn("score", toxicity_score(F.col("text"), network))
     return ToxicityModel(network, stored(calibrate_thresholds(scored), "toxicity-thresholds"))
 
@@ -93,3 +93,8 @@ def calibrate_thresholds(scored: DataFrame, inertia: float = 10.0) -> DataFrame:
         .groupBy("lang")
         .agg(F.min_by(threshold, F.struct(cost, -threshold)).alias("threshold"))
     )
+
+
+def _train(examples: pa.Table, settings: ConvNetSettings) -> ConvNet:
+    labels, weights = examples["label"].to_numpy(), examples["weight"].to_numpy()
+    return train_convnet(examples["text"].combine_chunks(), labels, weights, settings)
