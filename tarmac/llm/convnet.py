@@ -52,6 +52,16 @@ class ConvNet:
     weights: np.ndarray
     bias: np.ndarray
 
+    def __getstate__(self) -> dict:
+        """Most embedding rows are zero, so only the others travel to the executors."""
+        used = np.flatnonzero(self.embeddings.any(axis=1)).astype(np.int32)
+        return vars(self) | {"embeddings": (self.embeddings.shape, used, self.embeddings[used])}
+
+    def __setstate__(self, state: dict) -> None:
+        shape, used, rows = state["embeddings"]
+        vars(self).update(state, embeddings=np.zeros(shape, rows.dtype))
+        self.embeddings[used] = rows
+
     def predict(self, texts: pa.Array) -> pa.Array:
         """The probability of class 1 for each whole text. Null counts as empty."""
         rows, starts, lengths = self._spaced_out(*_hashed_words(texts, len(self.embeddings)))

@@ -1,3 +1,4 @@
+import pickle
 import random
 import zlib
 
@@ -51,6 +52,12 @@ def test_wider_filters_learn_word_order():
     assert np.mean((net.predict(texts[600:]).to_numpy() >= 0.5) == labels[600:]) > 0.95
 
 
+def test_a_shipped_network_is_small_and_unchanged(model):
+    shipped = pickle.dumps(model.network)
+    assert len(shipped) < model.network.embeddings.nbytes / 4
+    np.testing.assert_equal(vars(pickle.loads(shipped)), vars(model.network))
+
+
 def test_whole_texts_and_odd_rows_are_screened(spark, model):
     clean = prose(random.Random(9), 200_000)
     rows = [(1, clean, "en"), (2, f"{clean} «GROBNIK»", "en"), (3, None, None), (4, "", "xx"), (None, "plözz", None)]
