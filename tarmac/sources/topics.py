@@ -84,8 +84,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str)
 class FolderTopic:
     """A topic kept as Parquet files, for replays and for running without a broker.
 
-    A new subscription starts with the first file.
-    ``options`` go to the file stream, for example ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``.
+    A new subscription starts with the first file. ``options`` go to the file stream, for example
+    ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``.
     """
 
     path: str
