@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tarmac.llm.slabs import code_points, folded, in_slabs, offsets_of, padded, ranges
+from tarmac.llm.slabs import code_points_in_parts, folded, in_slabs, offsets_of, overlapping_parts, padded, ranges
 
 _ROWS_PER_WORD = 3
 _STEM_LENGTH = 5
@@ -65,9 +65,14 @@ class ConvNet:
     def predict(self, texts: pa.Array) -> pa.Array:
         """The probability of class 1 for each whole text. Null counts as empty."""
         rows, starts, lengths = self._spaced_out(*_hashed_words(texts, len(self.embeddings)))
-        responses = self.filters @ self._windows(self.embeddings.take(rows, axis=0)).T
-        bounds = np.stack([starts, starts + lengths], axis=1).ravel()
-        strongest = np.maximum.reduceat(responses, bounds, axis=1)[:, ::2].T
+        spans = np.stack([starts, starts + lengths], axis=1)
+        strongest = np.full((len(texts), len(self.filters)), -np.inf, self.filters.dtype)
+        for at, part in overlapping_parts(rows, self._width):
+            responses = self.filters @ self._windows(self.embeddings.take(part, axis=0)).T
+            bounds = (spans - at).clip(0, len(part) - self._width)
+            present = bounds[:, 0] < bounds[:, 1]
+            maxima = np.maximum.reduceat(responses, bounds[present].ravel(), axis=1)[:, ::2].T
+            strongest[present] = np.maximum(strongest[present], maxima)
         return pa.array(self._probability(self._activated(strongest)))
 
     def gradients(
@@ -151,17 +156,24 @@ def train_convnet(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, sett
 
 def _hashed_words(texts: pa.Array, table_size: int) -> tuple[np.ndarray, np.ndarray]:
     """The embedding rows of every run of letters and digits, and the number of such words per text."""
-    points, offsets = code_points(padded(texts, after=" "))
-    points = folded(points, "LMN")
-    edges = np.flatnonzero(np.diff(points != 0, prepend=False))
+    parts, words_before = [], np.zeros(len(texts) + 1, np.int64)
+    for points, offsets in code_points_in_parts(padded(texts, after=" ")):
+        rows, starts = _word_rows(folded(points, "LMN"), table_size)
+        parts.append(rows)
+        words_before += np.searchsorted(starts, offsets)
+    return np.concatenate(parts), np.diff(words_before)
+
+
+def _word_rows(points: np.ndarray, table_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The embedding rows and the start of every run of characters other than 0."""
+    edges = np.flatnonzero(np.diff(points != 0, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
     powers, inverses = (np.full(len(points), base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 1 << 64)))
     sums = np.concatenate([np.zeros(1, np.uint64), (points * powers).cumsum()])
     whole, stem = ((sums[end] - sums[starts]) * inverses[starts] for end in (ends, ends.clip(0, starts + _STEM_LENGTH)))
     hashes = np.stack([whole, whole, stem], axis=1) * _MIXERS
     hashes = (hashes ^ hashes >> np.uint64(32)) * _MIXERS >> np.uint64(32)
-    rows = 1 + (hashes * np.uint64(table_size - 1) >> np.uint64(32)).astype(np.int32)
-    return rows, np.diff(np.searchsorted(starts, offsets))
+    return 1 + (hashes * np.uint64(table_size - 1) >> np.uint64(32)).astype(np.int32), starts
 
 
 def _untrained(settings: ConvNetSettings, random: np.random.Generator) -> tuple[ConvNet, np.ndarray]:

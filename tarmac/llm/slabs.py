@@ -1,9 +1,11 @@
 """NumPy kernels work on *slabs*: a few whole texts laid end to end in one array.
 
-A kernel's memory thus follows the slab size, or the longest text if that is larger, and never the
-size of a partition.
+A kernel's memory thus follows the slab size and never the size of a partition. A text that is much longer
+than a slab is worked through in *parts*, whose partial results combine exactly, so it costs only a few copies
+of itself.
 """
 
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
 
@@ -14,6 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLAB_SIZE = 1 << 17
+PART_SIZE = 1 << 18
+
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def in_slabs(values: pa.Array, slab_size: int = SLAB_SIZE) -> Iterator[pa.Array]:
@@ -25,6 +30,21 @@ def in_slabs(values: pa.Array, slab_size: int = SLAB_SIZE) -> Iterator[pa.Array]
         yield values[start:end]
 
 
+def parts_between_words(data: bytes | memoryview) -> Iterator[bytes | memoryview]:
+    """Consecutive parts of about ``PART_SIZE`` bytes. They are cut before ASCII white space, which splits no word."""
+    start = 0
+    while cut := _WHITE_SPACE.search(data, start + PART_SIZE):
+        yield data[start : cut.start()]
+        start = cut.start()
+    yield data[start:]
+
+
+def overlapping_parts(values: np.ndarray, overlap: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The start of each part of ``PART_SIZE`` values, and the part with the ``overlap`` values that follow it."""
+    for start in range(0, len(values) - overlap, PART_SIZE):
+        yield start, values[start : start + PART_SIZE + overlap]
+
+
 def map_slabs(
     values: Column, kernel: Callable[[pa.Array], pa.Array], result_type: str, slab_size: int = SLAB_SIZE
 ) -> Column:
@@ -55,8 +75,15 @@ def padded(texts: pa.Array, before: str = "", after: str = "") -> pa.Array:
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Like ``utf8``, but in characters."""
-    points = np.frombuffer(str(utf8(texts)[0].data, "utf-8").encode("utf-32-le"), "<u4")
-    return points, offsets_of(pc.utf8_length(texts).to_numpy())
+    return _decoded(utf8(texts)[0].data), offsets_of(pc.utf8_length(texts).to_numpy())
+
+
+def code_points_in_parts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``code_points`` of each of the ``parts_between_words``, with all texts' offsets from that part's start."""
+    offsets = offsets_of(pc.utf8_length(texts).to_numpy())
+    for points in map(_decoded, parts_between_words(utf8(texts)[0].data)):
+        yield points, offsets
+        offsets = offsets - len(points)
 
 
 def folded(points: np.ndarray, categories: str) -> np.ndarray:
@@ -82,3 +109,7 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """``range(start, start + size)`` for each pair, one after the other."""
     offsets = offsets_of(sizes)
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+
+
+def _decoded(data: memoryview) -> np.ndarray:
+    return np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
