@@ -6,6 +6,7 @@ casts a vote; it has learnt nothing but what tells those two relatives apart.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.relations import spare_name
 from tarmac.llm.sampling import SampleBounds
-from tarmac.llm.slabs import code_points, folded, in_slabs, map_slabs, padded, run_starts
+from tarmac.llm.slabs import code_points, folded, in_slabs, map_slabs, overlapping_parts, padded, run_starts
 from tarmac.llm.svm import LinearSvm, SparseRows, train_svm
 
 UNDETERMINED = "und"
@@ -43,6 +44,9 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _CONFIDENCE_SLOPE = 4.0
 _LONGEST_EXCERPT = 12
 
+# Distinct keys in ascending order, and how often each comes.
+Tally = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Family:
@@ -154,22 +158,37 @@ def _excerpts(texts: list[str]) -> list[str]:
 def _ngram_features(texts: pa.Array) -> SparseRows:
     """The square roots of the shares of each text's hashed n-grams, which makes rows of unit length."""
     points, offsets = code_points(padded(texts, " ", " " * _LONGEST_NGRAM))
-    points = folded(points, "LM") + np.uint32(1)
     key_type = np.min_scalar_type(len(texts) << _FEATURE_BITS)
     first_keys = np.arange(len(texts) + 1, dtype=key_type) << _FEATURE_BITS
-    owners = np.repeat(first_keys[:-1], np.diff(offsets))
-    # The n-grams that would reach into the next text are counted for a row past the last one.
-    owners[offsets[1:, None] - np.arange(1, _LONGEST_NGRAM)] = first_keys[-1]
-
-    keys, hashes = [], np.zeros(len(points) + 1, np.uint32)
+    parts = overlapping_parts(points, _LONGEST_NGRAM - 1)
+    keys, counts = reduce(_added, (_tally_ngrams(part, offsets - at, first_keys) for at, part in parts))
+    row_offsets = np.searchsorted(keys, first_keys)
+    totals = np.add.reduceat(counts, row_offsets[:-1]).astype(np.float32)
+    shares = counts.astype(np.float32) / np.repeat(totals, np.diff(row_offsets))
+    return SparseRows(row_offsets, (keys & (1 << _FEATURE_BITS) - 1).astype(np.int32), np.sqrt(shares))
+
+
+def _tally_ngrams(points: np.ndarray, offsets: np.ndarray, first_keys: np.ndarray) -> Tally:
+    """Count the n-grams that start in a part. A key is the first key of the text plus the n-gram's hash."""
+    points, n_starts = folded(points, "LM") + np.uint32(1), len(points) - _LONGEST_NGRAM + 1
+    owners = np.repeat(first_keys[:-1], np.diff(offsets.clip(0, n_starts)))
+    # The n-grams that would reach into the next text are given to a row past the last one.
+    crossing = offsets[1:, None] - np.arange(1, _LONGEST_NGRAM)
+    owners[crossing[(crossing >= 0) & (crossing < n_starts)]] = first_keys[-1]
+
+    keys, hashes = [], np.zeros(n_starts, np.uint32)
     for shift in range(_LONGEST_NGRAM):
-        hashes = (hashes[:-1] + points[shift:]) * _MULTIPLIER
-        keys.append(owners[: len(hashes)] | hashes >> (32 - _FEATURE_BITS))
+        hashes = (hashes + points[shift : shift + n_starts]) * _MULTIPLIER
+        keys.append(owners | hashes >> (32 - _FEATURE_BITS))
     keys = np.concatenate(keys)
     keys.sort()
     keys = keys[: np.searchsorted(keys, first_keys[-1])]
     starts = run_starts(keys)
-    cells, counts = keys[starts], np.diff(starts, append=len(keys)).astype(np.float32)
-    row_offsets, totals = np.searchsorted(cells, first_keys), np.diff(np.searchsorted(keys, first_keys))
-    shares = counts / np.repeat(totals.astype(np.float32), np.diff(row_offsets))
-    return SparseRows(row_offsets, (cells & (1 << _FEATURE_BITS) - 1).astype(np.int32), np.sqrt(shares))
+    return keys[starts], np.diff(starts, append=len(keys))
+
+
+def _added(one: Tally, other: Tally) -> Tally:
+    keys, counts = map(np.concatenate, zip(one, other))
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
