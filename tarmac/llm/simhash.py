@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.components import connected_components
 from tarmac.llm.pigeonring import BITS, LINK_SCHEMA, Pigeonring
 from tarmac.llm.relations import broadcast_if_small, document_key, filter_by_key, stored
-from tarmac.llm.slabs import map_slabs
+from tarmac.llm.slabs import map_slabs, parts_between_words
 
 TILE_SIZE = 2048
 
@@ -101,11 +101,24 @@ def fingerprint_components(prints: DataFrame, ring: Pigeonring, tile_size: int =
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
+    votes, n_words, words = np.zeros(BITS, np.int64), 0, []
+    for part in parts_between_words(text):
+        new_words = part.lower().split()
+        n_words += len(new_words)
+        # The last words of the part before begin the shingles that cross the cut.
+        words = words[max(len(words) - shingle_words + 1, 0) :] + new_words
+        votes += _bit_votes(words, shingle_words)
+    if n_words < shingle_words:
+        votes = _bit_votes(words, n_words)
+    return int.from_bytes(np.packbits(votes > 0), "big", signed=True)
+
+
+def _bit_votes(words: list[bytes], shingle_words: int) -> np.ndarray:
+    """For each bit, the shingles whose hash has it less those whose hash lacks it."""
+    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(shingle_words))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), ">u8")
-    set_bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(set_bits > len(hashes) // 2), "big", signed=True)
+    set_bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32)
+    return 2 * set_bits - len(hashes)
 
 
 def _bucket_entries(prints: DataFrame, ring: Pigeonring) -> DataFrame:
