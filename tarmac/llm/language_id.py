@@ -7,13 +7,14 @@ casts a vote; it has learnt nothing but what tells those two relatives apart.
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.model_files import load_arrays, save_arrays
 from tarmac.llm.relations import spare_name
 from tarmac.llm.sampling import SampleBounds
 from tarmac.llm.slabs import code_points, folded, in_slabs, map_slabs, overlapping_parts, padded, run_starts
@@ -43,6 +44,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # A margin of 1, the edge of a machine's gap, becomes a confidence of 0.98.
 _CONFIDENCE_SLOPE = 4.0
 _LONGEST_EXCERPT = 12
+_SAVED_KIND = "language model"
 
 # Distinct keys in ascending order, and how often each comes.
 Tally = tuple[np.ndarray, np.ndarray]
@@ -71,8 +73,34 @@ class Family:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """The fitted machines of each language family."""
+
     families: list[Family]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the machines to a new folder, each family's detector followed by its duels."""
+        machines = [machine for family in self.families for machine in (family.detector, *family.duels.values())]
+        arrays = {
+            "languages": np.array([language for family in self.families for language in family.languages], str),
+            "family_sizes": np.array([len(family.languages) for family in self.families], int),
+            "weights": np.array([machine.weights for machine in machines]),
+            "biases": np.array([machine.bias for machine in machines]),
+        }
+        save_arrays(spark, arrays, _SAVED_KIND, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that ``save`` wrote."""
+        arrays = load_arrays(spark, _SAVED_KIND, folder)
+        languages = iter(arrays["languages"].tolist())
+        machines = map(LinearSvm, arrays["weights"], arrays["biases"].tolist())
+        return cls(
+            [
+                Family(list(islice(languages, size)), next(machines), dict(zip(combinations(range(size), 2), machines)))
+                for size in arrays["family_sizes"].tolist()
+            ]
+        )
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add each whole text's ``lang_pred`` and a confidence ``score`` from 0 to 1. Nothing is shuffled.
 

@@ -3,16 +3,19 @@
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.filesystem import escape_glob
 from tarmac.llm.convnet import ConvNet, ConvNetSettings, train_convnet
+from tarmac.llm.model_files import load_arrays, save_arrays
 from tarmac.llm.relations import broadcast_if_small, spare_name, stored
 from tarmac.llm.sampling import SampleBounds
 from tarmac.llm.slabs import map_slabs
 
 DEFAULT_THRESHOLD = 0.5
 _THRESHOLD_STEPS = 100
+_SAVED_KIND = "toxicity network"
 
 
 @dataclass(frozen=True)
@@ -22,6 +25,17 @@ class ToxicityModel:
     network: ConvNet
     thresholds: DataFrame
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the network and the table of thresholds. A model that the folder already holds is an error."""
+        save_arrays(spark, vars(self.network), _SAVED_KIND, f"{folder}/network")
+        self.thresholds.write.parquet(f"{folder}/thresholds")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """The model that ``save`` wrote."""
+        network = ConvNet(**load_arrays(spark, _SAVED_KIND, f"{folder}/network"))
+        return cls(network, spark.read.parquet(escape_glob(f"{folder}/thresholds")))
+
     def screen(self, docs: DataFrame) -> DataFrame:
         """Add each whole text's ``score`` from 0 to 1, its language's ``threshold`` and whether it is ``rejected``.
 

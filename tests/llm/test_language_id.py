@@ -1,9 +1,10 @@
 import random
+from dataclasses import asdict
 
 import numpy as np
 import pytest
 
-from tarmac.llm.language_id import fit_language_model
+from tarmac.llm.language_id import LanguageModel, fit_language_model
 from tarmac.llm.queries import predicted_languages
 from tarmac.llm.svm import SparseRows, train_svm
 from tests.llm.corpus import documents, keeps_extra_columns, prose
@@ -41,6 +42,18 @@ def test_close_relatives_are_told_apart_on_new_texts(spark, model):
     assert all(0 <= row.score <= 1 for row in rows) and keeps_extra_columns(rows)
 
 
+def test_saved_models_load_unchanged(spark, model, tmp_path):
+    for name, saved in {"fitted": model, "empty": LanguageModel([])}.items():
+        saved.save(spark, f"{tmp_path}/{name}")
+        np.testing.assert_equal(asdict(LanguageModel.load(spark, f"{tmp_path}/{name}")), asdict(saved))
+
+
+def test_a_folder_with_another_table_is_refused(spark, tmp_path):
+    documents(spark, [(1, "hola")]).write.parquet(f"{tmp_path}/docs")
+    with pytest.raises(ValueError, match="holds no language model"):
+        LanguageModel.load(spark, f"{tmp_path}/docs")
+
+
 def test_odd_rows(spark, model):
     rng = random.Random(2)
     mostly_swedish = f"{prose(rng, 2_000, SYLLABLES['es'])} {prose(rng, 300_000, SYLLABLES['sv'])}"

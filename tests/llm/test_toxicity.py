@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from tarmac.llm import convnet
 from tarmac.llm.queries import toxicity_scores
@@ -58,6 +59,15 @@ def test_a_shipped_network_is_small_and_unchanged(model):
     np.testing.assert_equal(vars(pickle.loads(shipped)), vars(model.network))
 
 
+def test_a_saved_model_loads_unchanged_and_is_not_overwritten(spark, model, tmp_path):
+    model.save(spark, folder := str(tmp_path / "model [1]"))
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(spark, folder)
+    loaded = ToxicityModel.load(spark, folder)
+    np.testing.assert_equal(vars(loaded.network), vars(model.network))
+    assert dict(loaded.thresholds.collect()) == dict(model.thresholds.collect())
+
+
 def test_whole_texts_and_odd_rows_are_screened(spark, model):
     clean = prose(random.Random(9), 200_000)
     rows = [(1, clean, "en"), (2, f"{clean} «GROBNIK»", "en"), (3, None, None), (4, "", "xx"), (None, "plözz", None)]
