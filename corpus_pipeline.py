@@ -10,6 +10,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac import filesystem
 from tarmac.llm import queries
 from tarmac.llm.decontamination import decontaminate
 from tarmac.llm.line_dedup import dedup_lines
@@ -81,9 +82,26 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``folder``, so that a stopped run resumes where it was.
+
+    A result gets its stage's name only once it is complete. Finished stages are trusted as they are, so
+    changed input needs a new folder.
+    """
+    docs = queries.documents(spark, data_dir)
+    for name, stage in STAGES:
+        finished = f"{folder}/{name}"
+        if not filesystem.exists(spark, finished):
+            attempt = f"{folder}/_attempts/{filesystem.own_name(name)}"
+            stage(spark, docs, data_dir).write.parquet(attempt)
+            filesystem.rename(spark, attempt, finished)
+        docs = spark.read.parquet(filesystem.escape_glob(finished))
+    return docs
+
+
 if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with the tables documents, labels and benchmark")
-    parser.add_argument("output", help="a new folder for the encoded documents")
+    parser.add_argument("output", help="the folder for each stage's result; give it again to resume a stopped run")
     args = parser.parse_args()
-    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.data).write.parquet(args.output)
+    run_into(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.data, args.output)
