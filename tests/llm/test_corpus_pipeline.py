@@ -60,6 +60,23 @@ def test_the_ids_of_a_whole_run_decode_to_the_cleaned_texts(spark, folder):
     assert len(texts) == len(expected) and dict(zip(result["doc_id"].to_pylist(), texts)) == expected
 
 
+def test_a_stopped_run_resumes_with_the_stage_that_was_being_written(spark, folder, tmp_path, monkeypatch):
+    begun = []
+
+    def without(name, unwanted):
+        return name, lambda _, docs, __: begun.append(name) or docs.where(~unwanted)
+
+    doc_id = F.col("doc_id")
+    failing = F.when(doc_id == 7, F.raise_error("stopped")).otherwise(doc_id > 9)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without("low", doc_id < 5), without("high", failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, folder, str(tmp_path))
+    corpus_pipeline.STAGES[1] = without("high", doc_id > 9)
+    result = corpus_pipeline.run_into(spark, folder, str(tmp_path))
+    assert begun == ["low", "high", "high"]
+    assert sorted(row.doc_id for row in result.collect()) == [5, 6, 7, 8, 9]
+
+
 def test_every_stage_takes_an_empty_table(spark, folder):
     nothing = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     assert all(stage(spark, nothing, folder).isEmpty() for _, stage in corpus_pipeline.STAGES)
