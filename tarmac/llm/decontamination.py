@@ -4,6 +4,10 @@ A *window* is ``span`` consecutive words of a benchmark item; a shorter item is
 length and the winnowing width are chosen so that a window holds exactly one fingerprint, which every
 document that contains the window must have too. Each fingerprint hit is extended to the whole window
 around it and compared word for word, so no occurrence is missed and none is invented.
+
+Thousands of items may share a window, such as their instructions, and millions of documents may quote it. So
+documents meet each distinct window once. The items are looked up afterwards, once for all documents that
+quote the same ones.
 """
 
 from functools import reduce
@@ -11,31 +15,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.relations import document_key, filter_by_key, stored
+from tarmac.llm.relations import digest, document_key, filter_by_key, stored
 from tarmac.llm.text import bound, words
 from tarmac.llm.winnowing import winnow
 from tarmac.operators.joins import fits_broadcast
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, span: int = 13) -> DataFrame:
-    """Each occurrence of an item's window: document (its key), n_words, start (from 0), length and item_id.
-
-    ``benchmark`` has ``item_id`` and ``text``. Null and wordless texts match nothing on either side.
-    Repeated items count once, while each copy of a repeated document lists its matches.
-    """
-    windows = stored(_item_windows(benchmark, span), "benchmark-windows")
-    guarantees = [row.guarantee for row in windows.select("guarantee").distinct().collect()] or [span]
-    index = stored(_fingerprint_index(windows, guarantees), "benchmark-index")
-
-    start = F.col("position") - F.col("offset")
-    passage = F.when(start >= 0, F.array_join(F.slice("words", start + 1, F.col("length")), " "))
-    extended = _fingerprint_hits(docs, index, guarantees).select(
-        "document", F.size("words").alias("n_words"), start.alias("start"), "length", passage.alias("passage")
-    )
-    items = windows.select("passage", "length", "item_id")
-    return extended.join(items, ["passage", "length"]).select("document", "n_words", "start", "length", "item_id")
-
-
 def contamination_report(docs: DataFrame, benchmark: DataFrame, span: int = 13, percent: int = 5) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_words, n_hit, spans, item_ids and contaminated.
 
@@ -45,10 +30,13 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, span: int = 13,
     An item without an id hits words but is not listed. Other columns are ignored. An empty benchmark hits
     nothing, and no documents give no rows.
     """
+    windows = stored(_item_windows(benchmark, span), "benchmark-windows")
+    passages = stored(_distinct_passages(windows), "benchmark-passages")
+    overlaps = stored(_overlaps(_occurrences(docs, passages)).drop("n_words"), "benchmark-overlaps")
+    ownership = windows.join(passages, "passage").select("owners", "item_id").distinct()
     sizes = docs.select("doc_id", document_key().alias("document"), F.size(words(F.col("text"))).alias("n_words"))
-    overlaps = _overlaps(benchmark_matches(docs, benchmark, span)).drop("n_words")
     return (
-        sizes.join(stored(overlaps, "benchmark-overlaps"), "document", "left")
+        sizes.join(_with_item_ids(overlaps, stored(ownership, "benchmark-owners")), "document", "left")
         .select(
             "doc_id",
             "n_words",
@@ -61,7 +49,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, span: int = 13,
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, span: int = 13, percent: int = 5) -> DataFrame:
     """``docs``, with all their columns, less the rows that ``contamination_report`` calls contaminated."""
-    contaminated = _overlaps(benchmark_matches(docs, benchmark, span)).where(_is_contaminated(percent))
+    passages = stored(_distinct_passages(_item_windows(benchmark, span)), "benchmark-passages")
+    contaminated = _overlaps(_occurrences(docs, passages)).where(_is_contaminated(percent))
     return filter_by_key(docs, stored(contaminated.select("document"), "contaminated"), "left_anti")
 
 
@@ -94,10 +83,30 @@ def _item_windows(benchmark: DataFrame, span: int) -> DataFrame:
     )
 
 
-def _fingerprint_index(windows: DataFrame, guarantees: list[int]) -> DataFrame:
+def _distinct_passages(windows: DataFrame) -> DataFrame:
+    """Each window once, with ``owners``: a digest of the set of items that have it, made without collecting them."""
+    of_item = digest("item_id")
+    owners = F.struct(*(F.bit_xor(of_item[half]).alias(half) for half in ("low", "high")))
+    return windows.groupBy("passage", "length", "guarantee").agg(owners.alias("owners"))
+
+
+def _occurrences(docs: DataFrame, passages: DataFrame) -> DataFrame:
+    """Each place where a document has a passage: document (its key), n_words, start (from 0), length and owners."""
+    guarantees = [row.guarantee for row in passages.select("guarantee").distinct().collect()] or [1]
+    index = stored(_fingerprint_index(passages, guarantees), "benchmark-index")
+
+    start = F.col("position") - F.col("offset")
+    passage = F.when(start >= 0, F.array_join(F.slice("words", start + 1, F.col("length")), " "))
+    extended = _fingerprint_hits(docs, index, guarantees).select(
+        "document", F.size("words").alias("n_words"), start.alias("start"), "length", passage.alias("passage")
+    )
+    return extended.join(passages, ["passage", "length"]).select("document", "n_words", "start", "length", "owners")
+
+
+def _fingerprint_index(passages: DataFrame, guarantees: list[int]) -> DataFrame:
     """Each fingerprint with the ways to extend it. These are few, however many items share it."""
     parts = (
-        windows.where(F.col("guarantee") == guarantee).select(
+        passages.where(F.col("guarantee") == guarantee).select(
             "length", F.inline(_fingerprints(F.split("passage", " "), guarantee)).alias("offset", "hash")
         )
         for guarantee in guarantees
@@ -131,11 +140,11 @@ def _fingerprint_hits(docs: DataFrame, index: DataFrame, guarantees: list[int])
     )
 
 
-def _overlaps(matches: DataFrame) -> DataFrame:
-    """Per document with a match: n_words, the sorted item_ids, its spans and the n_hit words in them."""
-    found = matches.groupBy("document", "n_words").agg(
+def _overlaps(occurrences: DataFrame) -> DataFrame:
+    """Per document with an occurrence: n_words, the sorted owners that it quotes, its spans and their n_hit words."""
+    found = occurrences.groupBy("document", "n_words").agg(
         F.collect_set(F.struct("start", "length")).alias("windows"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.collect_set("owners")).alias("quoted"),
     )
     covered = F.transform("windows", lambda each: F.sequence(each["start"], each["start"] + each["length"] - 1))
     hit, after_hit = F.col("hit"), F.transform("hit", lambda position: position + 1)
@@ -145,5 +154,13 @@ def _overlaps(matches: DataFrame) -> DataFrame:
         lambda start, end: F.struct(start.alias("start"), end.alias("end")),
     )
     return found.withColumn("hit", F.sort_array(F.array_distinct(F.flatten(covered)))).select(
-        "document", "n_words", "item_ids", spans.alias("spans"), F.size(hit).alias("n_hit")
+        "document", "n_words", "quoted", spans.alias("spans"), F.size(hit).alias("n_hit")
     )
+
+
+def _with_item_ids(overlaps: DataFrame, ownership: DataFrame) -> DataFrame:
+    """Add the sorted item_ids behind each document's owners. Each distinct list is made once."""
+    overlaps = overlaps.withColumn("list", digest("quoted"))
+    wanted = stored(overlaps.select("list", F.explode("quoted").alias("owners")).distinct(), "quoted-owners")
+    lists = wanted.join(ownership, "owners").groupBy("list").agg(F.collect_set("item_id").alias("item_ids"))
+    return overlaps.join(stored(lists.withColumn("item_ids", F.sort_array("item_ids")), "quoted-items"), "list")

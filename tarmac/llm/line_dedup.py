@@ -21,7 +21,7 @@ from itertools import accumulate, combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.relations import document_key, spare_name, stored
+from tarmac.llm.relations import digest, document_key, spare_name, stored
 from tarmac.llm.text import bound, is_blank
 
 # A struct column, or the same fields as separate columns. A variant has its key, its holes, and the size of
@@ -58,12 +58,11 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Each line that is not blank, with its place and a 128-bit digest."""
-    digest = F.struct(F.xxhash64("line").alias("low"), F.xxhash64(F.lit(1), "line").alias("high"))
     return (
         docs.select(document_key().alias("document"), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(~is_blank(F.col("line")))
-        .select(F.struct("document", "line_no").alias("place"), "line", digest.alias("digest"))
+        .select(F.struct("document", "line_no").alias("place"), "line", digest("line").alias("digest"))
     )
 
 

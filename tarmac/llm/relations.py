@@ -20,6 +20,11 @@ def document_key() -> Column:
     return F.struct(position.alias("id"), F.xxhash64("text").alias("text_hash"))
 
 
+def digest(column: str) -> Column:
+    """A 128-bit hash, as its ``low`` and ``high`` half, that stands in for a value too large to shuffle."""
+    return F.struct(F.xxhash64(column).alias("low"), F.xxhash64(F.lit(1), column).alias("high"))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until it clashes with no column of ``rows``."""
     taken = {column.lower() for column in rows.columns}

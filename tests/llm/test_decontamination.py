@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 
-from tarmac.llm import queries
+from tarmac.llm import decontamination, queries
 from tarmac.llm.decontamination import contamination_report, decontaminate
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, keeps_extra_columns, prose, table, words
@@ -48,6 +48,23 @@ def test_documents_go_from_exactly_a_twentieth(spark):
     assert {(row.doc_id, len(words(row.text))) for row in kept} == {(2, 261), (3, 0), (1, 1)}
 
 
+def test_a_passage_that_many_items_share_is_matched_once_and_lists_them_all(spark, monkeypatch):
+    rng = random.Random(1)
+    instructions = prose(rng, 20)
+    items = [(n, f"{instructions} question{n} {prose(rng, 15)}") for n in range(200)]
+    rows = [(i, f"{instructions} answer{i}") for i in range(30)] + [(30, items[7][1][len(instructions) :])]
+    overlaps, n_occurrences = decontamination._overlaps, []
+
+    def counting_overlaps(occurrences):
+        n_occurrences.append(occurrences.where("document.id < 30").count())
+        return overlaps(occurrences)
+
+    monkeypatch.setattr(decontamination, "_overlaps", counting_overlaps)
+    report = contamination_report(documents(spark, rows), table(spark, items, ITEMS)).collect()
+    assert {row.doc_id: tuple(row.item_ids) for row in report} == {i: brute_force(text, items)[3] for i, text in rows}
+    assert n_occurrences == [30 * (20 - 12)]
+
+
 def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), table(spark, [(1, "a b")], ITEMS)).collect() == []
     report = contamination_report(documents(spark, [(1, "a b")]), table(spark, [], ITEMS))
