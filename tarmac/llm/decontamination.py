@@ -10,6 +10,7 @@ documents meet each distinct window once. The items are looked up afterwards, on
 quote the same ones.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,23 +21,36 @@ from tarmac.llm.text import bound, words
 from tarmac.llm.winnowing import winnow
 from tarmac.operators.joins import fits_broadcast
 
+# So many bytes of benchmark text give some 200,000 windows, enough for one task and one file.
+_BENCHMARK_BYTES_PER_FILE = 1 << 20
+
+
+@dataclass(frozen=True)
+class _BenchmarkTables:
+    """The ``windows`` of each item, the distinct ``passages`` among them, and the ``index`` of their fingerprints."""
+
+    windows: DataFrame
+    passages: DataFrame
+    index: DataFrame
+    guarantees: list[int]
+
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, span: int = 13, percent: int = 5) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_words, n_hit, spans, item_ids and contaminated.
 
-    ``spans`` are the maximal runs of hit words as ``(start, end)``, the end excluded. A document is
-    contaminated if it has hit words and they make up at least ``percent`` of its words. Each row is
-    judged by its own whole text, whether its id is null or repeated; null and empty texts have no words.
-    An item without an id hits words but is not listed. Other columns are ignored. An empty benchmark hits
-    nothing, and no documents give no rows.
+    ``benchmark`` has item_id and text. ``spans`` are the maximal runs of hit words as ``(start, end)``, the end
+    excluded. A document is contaminated if it has hit words and they make up at least ``percent`` of its words.
+
+    Each row is judged by its own whole text, whether its id is null or repeated; null and empty texts have no
+    words, on either side. Repeated items count once, and one without an id hits words but is not listed. Other
+    columns are ignored. An empty benchmark hits nothing, and no documents give no rows.
     """
-    windows = stored(_item_windows(benchmark, span), "benchmark-windows")
-    passages = stored(_distinct_passages(windows), "benchmark-passages")
-    overlaps = stored(_overlaps(_occurrences(docs, passages)).drop("n_words"), "benchmark-overlaps")
-    ownership = windows.join(passages, "passage").select("owners", "item_id").distinct()
+    tables = _prepare(benchmark, span)
+    overlaps = stored(_overlaps(_occurrences(docs, tables)).drop("n_words"), "benchmark-overlaps")
+    ownership = tables.windows.join(tables.passages, "passage").select("owners", "item_id").distinct()
     sizes = docs.select("doc_id", document_key().alias("document"), F.size(words(F.col("text"))).alias("n_words"))
     return (
-        sizes.join(_with_item_ids(overlaps, stored(ownership, "benchmark-owners")), "document", "left")
+        sizes.join(_with_item_ids(overlaps, ownership), "document", "left")
         .select(
             "doc_id",
             "n_words",
@@ -49,8 +63,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, span: int = 13,
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, span: int = 13, percent: int = 5) -> DataFrame:
     """``docs``, with all their columns, less the rows that ``contamination_report`` calls contaminated."""
-    passages = stored(_distinct_passages(_item_windows(benchmark, span)), "benchmark-passages")
-    contaminated = _overlaps(_occurrences(docs, passages)).where(_is_contaminated(percent))
+    contaminated = _overlaps(_occurrences(docs, _prepare(benchmark, span))).where(_is_contaminated(percent))
     return filter_by_key(docs, stored(contaminated.select("document"), "contaminated"), "left_anti")
 
 
@@ -65,6 +78,17 @@ def _fingerprints(tokens: Column, guarantee: int) -> Column:
     return winnow(tokens, guarantee - width + 1, width)
 
 
+def _prepare(benchmark: DataFrame, span: int) -> _BenchmarkTables:
+    """The session's partitions suit the corpus, so these tables get as many files as the benchmark's size asks for."""
+    n_bytes = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_files = n_bytes // _BENCHMARK_BYTES_PER_FILE + 1
+    windows = stored(_item_windows(benchmark, span).coalesce(n_files), "benchmark-windows")
+    passages = stored(_distinct_passages(windows).coalesce(n_files), "benchmark-passages")
+    guarantees = [row.guarantee for row in passages.select("guarantee").distinct().collect()] or [span]
+    index = stored(_fingerprint_index(passages, guarantees).coalesce(n_files), "benchmark-index")
+    return _BenchmarkTables(windows, passages, index, guarantees)
+
+
 def _item_windows(benchmark: DataFrame, span: int) -> DataFrame:
     """Short items need denser fingerprints. Rounding their length down to a power of two keeps the kinds few."""
 
@@ -90,17 +114,14 @@ def _distinct_passages(windows: DataFrame) -> DataFrame:
     return windows.groupBy("passage", "length", "guarantee").agg(owners.alias("owners"))
 
 
-def _occurrences(docs: DataFrame, passages: DataFrame) -> DataFrame:
+def _occurrences(docs: DataFrame, tables: _BenchmarkTables) -> DataFrame:
     """Each place where a document has a passage: document (its key), n_words, start (from 0), length and owners."""
-    guarantees = [row.guarantee for row in passages.select("guarantee").distinct().collect()] or [1]
-    index = stored(_fingerprint_index(passages, guarantees), "benchmark-index")
-
     start = F.col("position") - F.col("offset")
     passage = F.when(start >= 0, F.array_join(F.slice("words", start + 1, F.col("length")), " "))
-    extended = _fingerprint_hits(docs, index, guarantees).select(
+    extended = _fingerprint_hits(docs, tables.index, tables.guarantees).select(
         "document", F.size("words").alias("n_words"), start.alias("start"), "length", passage.alias("passage")
     )
-    return extended.join(passages, ["passage", "length"]).select("document", "n_words", "start", "length", "owners")
+    return extended.join(tables.passages, ["passage", "length"]).drop("passage", "guarantee")
 
 
 def _fingerprint_index(passages: DataFrame, guarantees: list[int]) -> DataFrame:
