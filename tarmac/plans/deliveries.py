@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac import filesystem
 from tarmac.operators.cleaning import dated_flights, not_yet_stored
 from tarmac.plans.intake import accepted_records, audit_folder
-from tarmac.runtime import Counted, cached
+from tarmac.runtime import Counted, cached, in_small_tasks, in_tasks_sized_for
 from tarmac.schema import FLIGHT_COLUMNS, REQUIRED_RAW_COLUMNS
 from tarmac.sources.csv_files import read_csv_files
 from tarmac.sources.destinations import ParquetFolder
@@ -29,7 +29,7 @@ def clean_deliveries(deliveries: DataFrame, output: str, settings: StreamSetting
     a second copy of it as state, for ever, and would not know the flights loaded by batch jobs.
     A replayed batch finds its rows already there and adds nothing.
     """
-    with StreamGroup(settings) as streams:
+    with in_small_tasks(deliveries), StreamGroup(settings) as streams:
         streams.start(dated_flights(deliveries), _CLEAN_FLIGHTS, lambda batch, _: append_new_flights(batch, output))
 
 
@@ -78,6 +78,9 @@ def append_new_flights(flights: DataFrame, output: str) -> int:
 
     table.prepare_change()
     if not table.partition_folders():
-        return append(flights.distinct())
+        with in_tasks_sized_for(flights):
+            return append(flights.distinct())
     with cached(flights):
-        return append(not_yet_stored(flights, stored_on_dates_of(flights, table)))
+        stored = stored_on_dates_of(flights, table)
+        with in_tasks_sized_for(flights, stored):
+            return append(not_yet_stored(flights, stored))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tarmac.operators import reports, serving
 from tarmac.operators.cleaning import dated_flights, not_yet_stored
-from tarmac.runtime import cached, checkpointed, run_concurrently
+from tarmac.runtime import cached, checkpointed, in_small_tasks, in_tasks_sized_for, run_concurrently
 from tarmac.schema import CARRIER_MONTH
 from tarmac.sources.destinations import Destination, Publisher
 from tarmac.sources.parquet_table import ParquetTable
@@ -53,9 +53,10 @@ def refresh_monthly_delay(
     """
     if store:
         table.prepare_change()
-    with cached(dated_flights(raw)) as delivered:
+    with in_small_tasks(raw), cached(dated_flights(raw)) as delivered:
         stored = table.read_partitions_of(delivered)
-        new = checkpointed(not_yet_stored(delivered, stored))
+        with in_tasks_sized_for(delivered, stored):
+            new = checkpointed(not_yet_stored(delivered, stored))
     changes = checkpointed(serving.monthly_delay_changes(stored, new))
     destination.upsert(changes.drop("ACTION"), prefix + MONTHLY_DELAY_REPORT, CARRIER_MONTH)
     if store:
