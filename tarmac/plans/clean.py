@@ -1,7 +1,6 @@
 """Building the clean flight table and loading later deliveries into it."""
 
 import logging
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from tarmac.functions.headers import FORM_EXTRACT
 from tarmac.operators.cleaning import clean_flights
 from tarmac.operators.extracts import clean_extracts
 from tarmac.plans.intake import accepted_records, audit_folder, read_checked_csv
-from tarmac.runtime import Counted, session_settings
+from tarmac.runtime import Counted, in_tasks_sized_for
 from tarmac.schema import LEG
 from tarmac.sources.archives import unpack_archives
 from tarmac.sources.csv_files import Delivery, read_csv_files
@@ -19,8 +18,6 @@ from tarmac.sources.parquet_table import ParquetTable, flight_table
 
 logger = logging.getLogger(__name__)
 
-_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-
 
 @dataclass(frozen=True)
 class CleaningSummary:
@@ -33,7 +30,8 @@ class CleaningSummary:
 def store_clean(raw: DataFrame, table: ParquetTable, delay_threshold: float = 0) -> CleaningSummary:
     """Replace the flight table with the cleaned records. If none is left, the table stays as it is."""
     read = Counted(raw)
-    return _replace_flights(table, read, clean_flights(read.rows, delay_threshold))
+    with in_tasks_sized_for(raw):
+        return _replace_flights(table, read, clean_flights(read.rows, delay_threshold))
 
 
 def clean_csv_files(spark: SparkSession, pattern: str, output: str) -> CleaningSummary:
@@ -47,24 +45,22 @@ def load_form_extracts(csv_pattern: str, archives: DataFrame, history: ParquetTa
         raise ValueError("the extracts must not replace the flight table that completes them")
     loose, packed = read_csv_files(history.spark, csv_pattern, FORM_EXTRACT), unpack_archives(archives, FORM_EXTRACT)
     both = Delivery(loose.records.unionByName(packed.records), loose.rejected.unionByName(packed.rejected))
-    read = Counted(accepted_records(both, audit_folder(output)))
-    return _replace_flights(flight_table(history.spark, output), read, clean_extracts(read.rows, history.read()))
+    raw = accepted_records(both, audit_folder(output))
+    read = Counted(raw)
+    flights = clean_extracts(read.rows, history.read())
+    with in_tasks_sized_for(raw):
+        return _replace_flights(flight_table(history.spark, output), read, flights)
 
 
 def _replace_flights(table: ParquetTable, read: Counted, flights: DataFrame) -> CleaningSummary:
+    """Clean flights are written straight from the de-duplicating shuffle, a file per task and month."""
     kept = Counted(flights)
-    with _in_large_tasks(table.spark):
-        if not table.replace(kept.rows, rebalance=False, allow_empty=False):
-            logger.warning("The delivery holds no flight, so %s stays as it is", table.path)
+    if not table.replace(kept.rows, rebalance=False, allow_empty=False):
+        logger.warning("The delivery holds no flight, so %s stays as it is", table.path)
     logger.info("Read %d records and kept %d flights in %s", read.total, kept.total, table.path)
     return CleaningSummary(read.total, kept.total)
 
 
-def _in_large_tasks(spark: SparkSession) -> AbstractContextManager:
-    """Clean flights are written straight from the de-duplicating shuffle, a file per task and month."""
-    return session_settings(spark, {_TASK_SIZE: spark.conf.get(_TASK_SIZE, None) or "1g"})
-
-
 def reload_months(raw: DataFrame, table: ParquetTable, first_year: int, first_month: int) -> int:
     """Replace every month, from the given one on, that the delivery has a flight in.
 
@@ -73,7 +69,7 @@ def reload_months(raw: DataFrame, table: ParquetTable, first_year: int, first_mo
     """
     too_early = flight_month() < month_number(first_year, first_month)
     delivered = Counted(clean_flights(raw), too_early)
-    with _in_large_tasks(table.spark):
+    with in_tasks_sized_for(raw):
         table.replace_partitions(delivered.rows.where(~too_early))
     logger.info("Set aside %d flights dated before %04d-%02d", delivered.matching, first_year, first_month)
     return delivered.matching
@@ -81,5 +77,6 @@ def reload_months(raw: DataFrame, table: ParquetTable, first_year: int, first_mo
 
 def upsert_legs(raw: DataFrame, table: ParquetTable) -> None:
     """Merge a delivery leg by leg: all stored versions of a delivered leg give way to the new ones."""
-    table.upsert(clean_flights(raw), LEG)
+    with in_tasks_sized_for(raw):
+        table.upsert(clean_flights(raw), LEG)
     logger.info("Merged the delivery into %s", table.path)

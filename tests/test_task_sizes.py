@@ -2,12 +2,13 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tarmac import runtime
 from tarmac.operators.cleaning import not_yet_stored
-from tarmac.plans import deliveries, report
-from tarmac.queries import reports
+from tarmac.plans import clean, deliveries, report
+from tarmac.queries import cleaning, reports
 from tarmac.schema import RAW_SCHEMA
 from tarmac.sources.parquet_table import flight_table
 from tarmac.sources.topics import stream_parquet
@@ -15,6 +16,7 @@ from tarmac.streaming.runner import StreamSettings
 from tests.builders import column, flight, flights, record, records, tuples
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+SHUFFLE_READ_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 # Spark counts each file as 4 MB at least, so these tiny ones are dealt out like a table of 96 MB.
 FILES, ROWS_PER_FILE = 24, 20
 ROWS = FILES * ROWS_PER_FILE
@@ -47,6 +49,11 @@ def half_revised_records(spark, day):
     return records(spark, *rows)
 
 
+def rows_in_largest_file(stored):
+    """With one month in each input, a file holds just the rows that one task has sorted."""
+    return max(column(stored.groupBy(F.input_file_name()).count(), "count"))
+
+
 @pytest.fixture
 def largest_compared_tasks(monkeypatch):
     """The most rows in one task of the delivered, the stored and the new flights, as a job compares them."""
@@ -84,6 +91,36 @@ def test_a_stream_compares_flights_in_small_tasks(session, tmp_path, largest_com
     assert max(largest_compared_tasks) <= ROWS / 4
 
 
+@pytest.mark.parametrize("load", [cleaning.reload_months, cleaning.upsert_flight_legs], ids=lambda load: load.__name__)
+def test_history_is_stored_in_small_tasks(session, tmp_path, load):
+    write_files(numbered_flights(session, "2023-03-01"), tmp_path / "flight_history.parquet")
+    records(session, record("2024-01-01")).write.parquet(f"{tmp_path}/raw_flights.parquet")
+
+    stored = load(session, str(tmp_path))
+
+    assert column(stored, "MONTH") == [1] + [3] * ROWS
+    assert rows_in_largest_file(stored) <= ROWS / 4
+
+
+@pytest.mark.parametrize(
+    "load", [clean.store_clean, lambda raw, table: clean.reload_months(raw, table, 2023, 12)], ids=["clean", "reload"]
+)
+def test_a_delivery_is_written_in_small_tasks(session, tmp_path, monkeypatch, load):
+    write_files(half_revised_records(session, "2024-01-01"), tmp_path / "raw")
+    table, merged_up_to, save = flight_table(session, f"{tmp_path}/flights"), [], DataFrameWriter.save
+
+    def record_and_save(writer, *arguments):
+        merged_up_to.append(session.conf.get(SHUFFLE_READ_SIZE))
+        save(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "save", record_and_save)
+    load(session.read.parquet(f"{tmp_path}/raw"), table)
+
+    assert column(table.read(), "ARR_DELAY") == [0] * (ROWS // 2) + [9] * (ROWS // 2)
+    assert rows_in_largest_file(table.read()) <= ROWS / 4
+    assert merged_up_to == ["32m"]
+
+
 @pytest.mark.parametrize(
     ("name", "own_size", "size"), [("a.csv.bz2", "1GB", "16m"), ("a.csv.bz2", "8192", "8192"), ("a.CSV", "1g", "1g")]
 )
